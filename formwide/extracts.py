@@ -1,6 +1,6 @@
 """The three kinds of extract: a whole questionnaire, a subset of its variables, or a history in slots."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE, FOLLOW_UP, HISTORY, LEADING_COLUMNS
 from formwide.functions.text import export_text
-from formwide.operators.cells import place_answers
+from formwide.operators.cells import narrow_to_forms, place_answers
 from formwide.operators.history import fill_slots
 from formwide.operators.layout import Layout, collect_layouts, output_columns
 from formwide.operators.pivot import fill_unanswered, pivot_cells, spread_cells
-from formwide.operators.visits import attach_forms
+from formwide.operators.visits import attach_forms, forms_of_subjects
 from formwide.scale.small import pin
 from formwide.study import Study
 
@@ -47,14 +47,18 @@ def extract_form(
 
     ``clean`` makes the texts fit for a delivered file; without it they are left as they were typed.
     """
-    return _extract_entries(study, form_type, study.entries(form_type), subjects, clean)
+    entries = study.entries(form_type)
+    layouts, records = _assemble(study, entries, place_answers, [form_type], subjects, clean)
+    return Extract(form_type, entries, layouts[form_type], records)
 
 
 def extract_subset(
     study: Study, form_type: int = FOLLOW_UP, subjects: DataFrame | None = None, clean: bool = False
 ) -> Extract:
     """Like :func:`extract_form`, for the variables that match the study's table of name prefixes."""
-    return _extract_entries(study, form_type, study.selected_entries(form_type), subjects, clean)
+    entries = study.selected_entries(form_type)
+    layouts, records = _assemble(study, entries, place_answers, [form_type], subjects, clean)
+    return Extract(form_type, entries, layouts[form_type], records)
 
 
 def extract_history(
@@ -62,48 +66,41 @@ def extract_history(
 ) -> Extract:
     """Like :func:`extract_form`, with a column per variable, episode and slot."""
     slots = study.slots(form_type)
-    _, layouts = _lay_out(study, slots, [form_type])
-    placed = fill_slots(study.responses, slots, study.options.strict).withColumn("column_no", F.col("ordinal"))
-    return Extract(form_type, slots, layouts[form_type], _assemble(study, placed, layouts, subjects, clean))
+    layouts, records = _assemble(study, slots, fill_slots, [form_type], subjects, clean)
+    return Extract(form_type, slots, layouts[form_type], records)
 
 
 def extract_questionnaires(
     study: Study, subjects: DataFrame | None = None, clean: bool = False
 ) -> tuple[dict[int, Layout], DataFrame]:
     """The layouts and records of every listed questionnaire that has variables, in one pass over the answers."""
-    columns, layouts = _lay_out(study, study.entries(*study.form_codes))
-    placed = place_answers(study.responses, columns, study.options.strict)
-    return layouts, _assemble(study, placed, layouts, subjects, clean)
+    return _assemble(study, study.entries(*study.form_codes), place_answers, [], subjects, clean)
 
 
-def _extract_entries(
-    study: Study, form_type: int, entries: DataFrame, subjects: DataFrame | None, clean: bool
-) -> Extract:
-    columns, layouts = _lay_out(study, entries, [form_type])
-    placed = place_answers(study.responses, columns, study.options.strict)
-    return Extract(form_type, entries, layouts[form_type], _assemble(study, placed, layouts, subjects, clean))
-
+def _assemble(
+    study: Study,
+    variables: DataFrame,
+    place: Callable[[DataFrame, DataFrame, bool], DataFrame],
+    form_types: Sequence[int],
+    subjects: DataFrame | None,
+    clean: bool,
+) -> tuple[dict[int, Layout], DataFrame]:
+    """Layouts and records of the form types that have ``variables``, and of ``form_types`` in any case.
 
-def _lay_out(
-    study: Study, variables: DataFrame, form_types: Sequence[int] = ()
-) -> tuple[DataFrame, dict[int, Layout]]:
-    """The output columns, and a layout for each form type that has any or is among ``form_types``."""
+    ``place`` assigns responses to output columns.
+    """
     columns = pin(output_columns(variables, study.options.naming.max_length))
     layouts = dict.fromkeys(form_types, Layout()) | collect_layouts(columns)
+    width = F.lit(0)
     for form_type, layout in layouts.items():
         if study.options.strict and any(layout.name_problems().values()):
             raise ValueError(f"form type {form_type} has unusable column names: {layout.name_problems()}")
-    return columns, layouts
-
+        width = F.when(F.col("form_type_id") == form_type, layout.width).otherwise(width)
 
-def _assemble(
-    study: Study, placed: DataFrame, layouts: Mapping[int, Layout], subjects: DataFrame | None, clean: bool
-) -> DataFrame:
+    subjects = study.subjects if subjects is None else subjects
+    responses = narrow_to_forms(study.responses, forms_of_subjects(study.forms_of(*layouts), subjects))
+    placed = place(responses, columns, study.options.strict)
     if clean:
         placed = placed.withColumn("value", export_text(F.col("value")))
-    width = F.lit(0)
-    for form_type, layout in layouts.items():
-        width = F.when(F.col("form_type_id") == form_type, layout.width).otherwise(width)
     contents = pivot_cells(placed, ["form_id", "form_type_id"], width)
-    subjects = study.subjects if subjects is None else subjects
-    return fill_unanswered(attach_forms(subjects, study.forms, list(layouts), contents), width)
+    return layouts, fill_unanswered(attach_forms(subjects, study.forms, list(layouts), contents), width)

@@ -1,5 +1,6 @@
 """Read dates and numbers out of answer texts. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -48,3 +49,8 @@ def utc_day(instant: Column) -> Column:
 def utc_midnight(day: date) -> Column:
     """The instant at which a day begins in UTC."""
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+
+
+def period_number(instant: Column, starts: Sequence[date]) -> Column:
+    """How many of the UTC days ``starts`` had begun at an instant; 0 if it is unknown."""
+    return sum((F.when(instant >= utc_midnight(start), 1).otherwise(0) for start in starts), F.lit(0))

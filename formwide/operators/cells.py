@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwide.functions.text import or_blank
-from formwide.scale.small import broadcast_if_small, keep_listed
+from formwide.scale.scratch import materialize_if_large
+from formwide.scale.small import broadcast_if_small, fits_one_task, keep_listed
 
 CELL = ("form_id", "input_id")
 
@@ -14,6 +15,17 @@ def responses_to(responses: DataFrame, entries: DataFrame) -> DataFrame:
     return keep_listed(responses, entries, "input_id").where(F.col("form_id").isNotNull())
 
 
+def narrow_to_forms(responses: DataFrame, forms: DataFrame) -> DataFrame:
+    """Drop the responses of other forms during the scan, where that is cheap: many responses, few ``forms``.
+
+    This only saves work. Callers still join with their forms afterwards.
+    """
+    if fits_one_task(responses):
+        return responses
+    wanted = materialize_if_large(forms.select("form_id"))
+    return responses.join(wanted, "form_id", "left_semi") if fits_one_task(wanted) else responses
+
+
 def latest_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     """The row with the highest ``response_id`` per form and input; ``strict`` refuses a second one.
 
@@ -44,13 +56,8 @@ def cell_detail() -> Column:
 
 def on_own_forms(answers: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
     """Add entry and form to rows keyed by form and input; drop answers to another questionnaire's input."""
-    entry_types = entries.select("input_id", F.col("form_type_id").alias("_entry_type"))
-    placed = answers.join(broadcast_if_small(entry_types), "input_id").withColumnRenamed(
-        "_entry_type", "form_type_id"
-    )
     # The entries' names and labels are added last, so that they are not shuffled with the answers.
-    described = broadcast_if_small(entries.drop("form_type_id"))
-    return placed.join(forms, ["form_id", "form_type_id"]).join(described, "input_id")
+    return answers.join(forms, "form_id").join(broadcast_if_small(entries), ["input_id", "form_type_id"])
 
 
 def current_cells(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:

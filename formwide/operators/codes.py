@@ -4,7 +4,6 @@ A code table has the columns ``column_no``, ``value`` and ``code``. Hand-typed c
 categories as rows, so nothing here assumes that a code table is small.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +16,7 @@ from formwide.operators.pivot import pivot_onto, unpivot_cells
 from formwide.scale.ordering import OrderedGroups
 from formwide.scale.scratch import materialize
 from formwide.scale.skew import lookup_join
-from formwide.scale.small import is_among
+from formwide.scale.small import constant, is_among
 
 CATEGORY = ("column_no", "value")
 
@@ -80,7 +79,7 @@ def apply_codes(records: DataFrame, codes: CodeTable, column_numbers: Sequence[i
         books[column_no - 1][value] = code
     # Most cells are blank; looking their code up directly spares a search through the column's values.
     embedded = [{"blank": book.pop("", None), "filled": book} for book in books]
-    by_column = F.from_json(F.lit(json.dumps(embedded)), "array<struct<blank:int, filled:map<string,int>>>")
+    by_column = constant(embedded, "array<struct<blank:int, filled:map<string,int>>>")
 
     def look_up(text: Column, book: Column) -> Column:
         return F.when(is_blank(text), book["blank"]).otherwise(F.try_element_at(book["filled"], text))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwide.functions import names
-from formwide.scale.small import broadcast_if_small, collect_small
+from formwide.scale.small import broadcast_if_small, collect_small, constant
 
 # What a variable becomes in an analysis table.
 CODE = "code"
@@ -75,9 +75,7 @@ def select_kind(entries: DataFrame, kind: str) -> DataFrame:
 def select_by_prefix(entries: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Keep each entry whose name starts with any prefix, once, and close the gaps in the ordinals."""
     listed = sorted({row.varname for row in collect_small(prefixes.dropna(), "name prefixes")})
-    matching = F.filter(
-        F.lit(listed).cast("array<string>"), lambda prefix: names.starts_like(F.col("name"), prefix)
-    )
+    matching = F.filter(constant(listed, "array<string>"), lambda prefix: names.starts_like(F.col("name"), prefix))
     renumbered = F.row_number().over(Window.partitionBy("form_type_id").orderBy("ordinal"))
     selected = entries.withColumn("n_prefixes", F.size(matching)).where(F.col("n_prefixes") > 0)
     return selected.withColumn("ordinal", renumbered)

@@ -13,6 +13,11 @@ from formwide.scale.skew import lookup_join
 VISIT = ("patient_id", "form_type_id", "visit_month")
 
 
+def forms_of_subjects(forms: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The forms that belong to the given patients, with the patients' columns."""
+    return lookup_join(forms, subjects, ["patient_id"], spread_by="form_id")
+
+
 def attach_forms(
     subjects: DataFrame, forms: DataFrame, form_types: Sequence[int], contents: DataFrame | None = None
 ) -> DataFrame:
@@ -22,7 +27,7 @@ def attach_forms(
     are added, because their null form ids would otherwise all be sent to one task.
     """
     forms = select_form_type(forms, *form_types)
-    attended = lookup_join(forms, subjects, ["patient_id"], spread_by="form_id")
+    attended = forms_of_subjects(forms, subjects)
     if contents is not None:
         attended = attended.join(contents, ["form_id", "form_type_id"], "left")
     expected = subjects.withColumn("form_type_id", F.explode(F.lit(list(form_types)).cast("array<bigint>")))

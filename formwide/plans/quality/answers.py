@@ -1,0 +1,65 @@
+"""Missing and implausible answers."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formwide.functions.text import is_blank
+from formwide.operators.cells import CELL
+from formwide.operators.dictionary import TEXT, select_kind
+from formwide.operators.measurements import number_at, numbers_in, sort_numbers
+from formwide.scale.scratch import materialize
+from formwide.scale.small import broadcast_if_small, pin
+from formwide.study import Source, Study
+
+
+def _filled_cells(study: Study) -> DataFrame:
+    return study.cells(study.dictionary).where(F.col("nominal") | ~is_blank(F.col("value")))
+
+
+def form_completeness(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of its questions that each form answers, and the last column it reaches."""
+    study = Study.of(spark, source)
+    questions = F.size(F.collect_set("elem_id"))
+    asked = study.dictionary.groupBy("form_type_id").agg(questions.alias("n_questions"))
+    answered = _filled_cells(study).groupBy("form_id").agg(
+        questions.alias("n_answered"), F.max("ordinal").alias("last_ordinal")
+    )
+    forms = study.forms.join(answered, "form_id", "left").join(broadcast_if_small(asked), "form_type_id", "left")
+    share = F.try_divide("n_answered", "n_questions").alias("share")
+    counted = forms.fillna(0, ["n_questions", "n_answered"])
+    return counted.select("form_id", "form_type_id", "n_questions", "n_answered", share, "last_ordinal")
+
+
+def question_missingness(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each question goes unanswered, per visit month and (``all_months``) overall."""
+    study = Study.of(spark, source)
+    question, month = ("elem_id", "form_type_id"), "visit_month"
+    questions = broadcast_if_small(study.dictionary.select(*question).distinct())
+    asked = study.forms.groupBy("form_type_id", month).agg(F.count("*").alias("n_forms")).join(questions, "form_type_id")
+    answered = _filled_cells(study).groupBy(*question, month).agg(F.count_distinct("form_id").alias("n_answered"))
+    # A union, unlike a join, needs no special care for the null month.
+    counts = asked.unionByName(answered, allowMissingColumns=True).fillna(0, ["n_forms", "n_answered"])
+    totals = counts.groupingSets([(*question, month), question], *question, month).agg(
+        (F.grouping(month) == 1).alias("all_months"),
+        F.sum("n_forms").alias("n_forms"),
+        (F.sum("n_forms") - F.sum("n_answered")).alias("n_missing"),
+    )
+    missing_share = (F.col("n_missing") / F.col("n_forms")).alias("missing_share")
+    return totals.select("elem_id", "all_months", month, "form_type_id", "n_forms", "n_missing", missing_share)
+
+
+def numeric_outliers(spark: SparkSession, source: Source, reach: int = 3) -> DataFrame:
+    """The measurements more than ``reach`` interquartile ranges outside their variable's exact quartiles."""
+    study = Study.of(spark, source)
+    cells = study.cells(select_kind(study.dictionary, TEXT))
+    numbers = materialize(numbers_in(cells).select(*CELL, "column_name", "number"))
+    tally = numbers.groupBy("input_id", "number").agg(F.count("*").alias("n_cells"))
+    quarter = F.col("n_numbers") / 4
+    quartiles = sort_numbers(tally).rows().groupBy("input_id").agg(
+        number_at(quarter).alias("q1"), number_at(3 * quarter).alias("q3")
+    )
+    number, q1, q3 = F.col("number"), F.col("q1"), F.col("q3")
+    side = F.when(number < q1 - reach * (q3 - q1), "low").when(number > q3 + reach * (q3 - q1), "high")
+    judged = numbers.join(broadcast_if_small(pin(quartiles)), "input_id").withColumn("side", side)
+    figures = (figure.cast("double") for figure in (number, q1, q3))
+    return judged.dropna(subset="side").select(*CELL, "column_name", *figures, "side")

@@ -1,0 +1,69 @@
+"""Answers and visits that were entered more than once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formwide.conventions import HISTORY
+from formwide.operators.cells import CELL, on_own_forms, responses_to
+from formwide.operators.visits import VISIT, kept_forms
+from formwide.scale.scratch import materialize, materialize_if_large
+from formwide.scale.skew import lookup_join
+from formwide.study import Source, Study
+
+
+def conflicting_answers(spark: SparkSession, source: Source) -> DataFrame:
+    """The inputs answered several times on one form. One version means a double submission, more a change.
+
+    History forms are left out, because they repeat inputs by design.
+    """
+    study = Study.of(spark, source)
+    entries = study.dictionary.where(F.col("form_type_id") != HISTORY)
+    responses = responses_to(study.responses, entries)
+    # Ids alone single out the few repeated cells, so only their texts are compared.
+    spans = responses.groupBy(*CELL).agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
+    repeated = on_own_forms(spans.where(F.col("first_id") < F.col("last_id")), entries, study.forms)
+    saves = lookup_join(responses, repeated.select(*CELL), CELL, spread_by="response_id")
+    return (
+        saves.select(*CELL, "response_id", "val", "resp_precision")
+        .distinct()
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("n_responses"),
+            F.count_distinct(F.struct("val", "resp_precision")).alias("n_versions"),
+            F.min("response_id").alias("first_id"),
+            F.max("response_id").alias("last_id"),
+            F.min_by("val", "response_id").alias("first_val"),
+            F.max_by("val", "response_id").alias("last_val"),
+        )
+    )
+
+
+def duplicate_visit_forms(spark: SparkSession, source: Source) -> DataFrame:
+    """Each form that a later entry of the same visit supersedes, compared cell by cell with the kept one."""
+    study = Study.of(spark, source)
+    entered = study.forms.select("form_id", *VISIT).dropna()
+    kept = kept_forms(study.forms).withColumnRenamed("form_id", "kept_form_id")
+    paired = lookup_join(entered, kept, VISIT, spread_by="form_id")
+    superseded = materialize_if_large(paired.where(F.col("form_id") != F.col("kept_form_id")))
+    involved = superseded.select(F.explode(F.array("form_id", "kept_form_id")).alias("form_id")).distinct()
+
+    cells = study.cells(study.dictionary, study.forms.join(involved, "form_id"))
+    contents = materialize(
+        cells.groupBy("form_id").agg(F.collect_list(F.struct("input_id", "value", "detail")).alias("cells"))
+    )
+    compared = lookup_join(superseded, contents.toDF("kept_form_id", "kept"), ["kept_form_id"], "form_id", "left")
+    compared = compared.join(contents.toDF("form_id", "here"), "form_id", "left")
+
+    n_here, n_kept, n_equal, n_both = (
+        F.coalesce(F.array_size(cells), F.lit(0))
+        for cells in ("here", "kept", F.array_intersect("here", "kept"), F.array_intersect("here.input_id", "kept.input_id"))
+    )
+    return compared.select(
+        "form_id",
+        "kept_form_id",
+        *VISIT,
+        n_equal.alias("n_equal"),
+        (n_both - n_equal).alias("n_different"),
+        (n_here - n_both).alias("n_only_here"),
+        (n_kept - n_both).alias("n_only_kept"),
+    )

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from formwide.scale.scratch import materialize
+from formwide.scale.scratch import materialize, materialize_if_large
 from formwide.scale.skew import SHARES, find_hot_keys, hot_key_rows, with_shares
 from formwide.scale.small import fits_one_task
 
@@ -48,10 +48,9 @@ class OrderedGroups:
         Hot groups are spotted on ``sized_by``, a table with the same keys that is cheap to scan. Without
         one, large ``rows`` are written out first, so that they are not computed twice.
         """
-        if sized_by is None and not fits_one_task(rows):
-            rows = materialize(rows)
-        census = rows if sized_by is None else sized_by
-        hot_keys = None if fits_one_task(census) else find_hot_keys(census, keys, hot_key_rows(rows))
+        if sized_by is None:
+            rows = sized_by = materialize_if_large(rows)
+        hot_keys = None if fits_one_task(sized_by) else find_hot_keys(sized_by, keys, hot_key_rows(rows))
         if hot_keys is None:
             return cls(rows, keys, order, is_cut=False)
         marked = with_shares(rows, keys, hot_keys).withColumn(_GROUP, F.struct(*keys))

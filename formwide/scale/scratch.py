@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formwide.scale.small import fits_one_task
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
@@ -38,3 +40,8 @@ def save_table(frame: DataFrame, folder: str, partition_by: str | None = None) -
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once. Later plans start from the written copy and know its real size."""
     return save_table(frame, fresh_folder(frame.sparkSession, "scratch"), partition_by)
+
+
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` a table, unless it is known to be so small that recomputing it costs less."""
+    return frame if fits_one_task(frame) else materialize(frame)

@@ -60,45 +60,58 @@ def with_shares(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> Da
 
 
 def _salt_sides(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, hot_keys: DataFrame
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: DataFrame, spread: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's ``rows`` out to its shares, and give every share the key's ``other`` rows."""
-    dealt = with_shares(rows, keys, hot_keys).withColumn(_SALT, F.pmod(F.xxhash64(spread_by), SHARES))
-    every_share = F.explode(F.sequence(F.lit(0), F.col(SHARES) - 1))
-    copied = with_shares(other, keys, hot_keys).withColumn(_SALT, every_share)
+    dealt = with_shares(rows, keys, hot_keys).withColumn(salt, F.pmod(spread, SHARES))
+    copied = with_shares(other, keys, hot_keys).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(SHARES) - 1)))
     return dealt.drop(SHARES), copied.drop(SHARES)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``lookup`` that has few rows per key.
 
     A lookup below the session's broadcast threshold needs no shuffle. Beyond it, hot keys are salted with
-    a hash of the column ``spread_by``, so a retried task sends each row to the same place.
+    a hash of the column ``spread_by``, so a retried task sends each row to the same place. They are
+    spotted on ``rows``, or on ``sized_by`` if a table with the same keys is cheaper to scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     keys = list(keys)
     if fits_one_task(lookup) or fits_one_task(rows):
         return rows.join(lookup, keys, how)
-    hot_keys = find_hot_keys(rows, keys, hot_key_rows(rows))
+    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys, hot_key_rows(rows))
     if hot_keys is None:
         return rows.join(lookup, keys, how)
-    dealt, copied = _salt_sides(rows, lookup, keys, spread_by, hot_keys)
+    dealt, copied = _salt_sides(rows, lookup, keys, hot_keys, F.xxhash64(spread_by), _SALT)
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join where a key may have many rows on both sides, so its output dwarfs its input.
+def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join where a key may have many distinct rows on both sides, so its output dwarfs its input.
 
-    Such a key is spread much earlier than in :func:`lookup_join`, however few bytes the sides hold.
+    The matches of such a key are cut into tiles that different tasks produce. That starts at the square
+    root of the usual hot key size, however few bytes the sides hold.
     """
-    keys = list(keys)
-    hot_keys = find_hot_keys(left, keys, math.isqrt(hot_key_rows(left)))
-    if hot_keys is None:
-        return left.join(right, keys)
-    dealt, copied = _salt_sides(left, right, keys, spread_by, hot_keys)
-    # A stated number of partitions keeps adaptive execution from merging the small inputs again.
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    return dealt.repartition(tasks, *keys, _SALT).join(copied, [*keys, _SALT]).drop(_SALT)
+    keys, salts = list(keys), []
+    side_rows = math.isqrt(hot_key_rows(left))
+    hot_left, hot_right = find_hot_keys(left, keys, side_rows), find_hot_keys(right, keys, side_rows)
+    left_row, right_row = F.xxhash64(*left.columns), F.xxhash64(*right.columns)
+    if hot_left is not None:
+        salts.append(f"{_SALT}_left")
+        left, right = _salt_sides(left, right, keys, hot_left, left_row, salts[-1])
+    if hot_right is not None:
+        salts.append(f"{_SALT}_right")
+        right, left = _salt_sides(right, left, keys, hot_right, right_row, salts[-1])
+    if salts:
+        # A stated number of partitions keeps adaptive execution from merging the small inputs again.
+        tasks = left.sparkSession.sparkContext.defaultParallelism
+        left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
+    return left.join(right, keys + salts).drop(*salts)

@@ -1,5 +1,6 @@
 """Small tables. Nothing is collected or broadcast unless its size has been checked here."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -59,6 +60,11 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame if rows is None else local_frame(frame.sparkSession, rows, frame.schema)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A small nested value as a literal, passed to the JVM in one call instead of one for each item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def is_among(name: str, integers: Iterable[int]) -> Column:
     """``Column.isin`` for hundreds of integers, built in one call to the JVM instead of one for each."""
     listed = ", ".join(f"{integer:d}" for integer in sorted(set(integers)))
