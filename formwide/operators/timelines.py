@@ -12,7 +12,7 @@ from formwide.scale.skew import lookup_join
 
 def coarsen_intervals(intervals: DataFrame, key: str, max_gap: int) -> DataFrame:
     """Unite the intervals that start in the same stretch of ``max_gap``: they belong together in any case."""
-    stretches = intervals.groupBy(key, F.floor(F.col("start") / max_gap).alias("stretch"))
+    stretches = intervals.groupBy(key, (F.col("start") - F.pmod("start", F.lit(max_gap))).alias("stretch"))
     united = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("weight").alias("weight"))
     return united.drop("stretch")
 
