@@ -44,6 +44,17 @@ def latest_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     return latest.drop("_first_id")
 
 
+def latest_responses_to(responses: DataFrame, entries: DataFrame, strict: bool = False) -> DataFrame:
+    """:func:`latest_responses` of the responses to ``entries``, with texts only where an entry shows them.
+
+    Nine responses in ten merely tick an option. Without their texts they can be hashed instead of sorted.
+    """
+    only_ticked = F.col("nominal") & ~F.col("has_detail")
+    ticks = responses_to(responses, entries.where(only_ticked)).drop("var_name", "val", "resp_precision")
+    texts = responses_to(responses, entries.where(~only_ticked))
+    return latest_responses(texts, strict).unionByName(latest_responses(ticks, strict), allowMissingColumns=True)
+
+
 def cell_value() -> Column:
     """A chosen option shows its label, whatever was stored with it; a free field shows what was typed."""
     return F.when(F.col("nominal"), F.col("label")).otherwise(or_blank(F.col("val")))
@@ -62,7 +73,7 @@ def on_own_forms(answers: DataFrame, entries: DataFrame, forms: DataFrame) -> Da
 
 def current_cells(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
     """The ``value`` and ``detail`` of each answered entry on each form, with the columns of both."""
-    latest = latest_responses(responses_to(responses, entries))
+    latest = latest_responses_to(responses, entries)
     return on_own_forms(latest, entries, forms).withColumns({"value": cell_value(), "detail": cell_detail()})
 
 
@@ -71,7 +82,7 @@ def place_answers(responses: DataFrame, columns: DataFrame, strict: bool = False
 
     ``form_type_id`` is the column's; the caller's join with the forms drops answers on other types.
     """
-    latest = latest_responses(responses_to(responses, columns), strict)
+    latest = latest_responses_to(responses, columns, strict)
     value = F.when(F.col("is_detail"), cell_detail()).otherwise(cell_value())
     placed = latest.join(broadcast_if_small(columns), "input_id")
     return placed.select("form_id", "form_type_id", "column_no", value.alias("value"), "response_id")

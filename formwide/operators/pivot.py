@@ -25,8 +25,7 @@ def pivot_cells(
 
     def after_its_gap(cell: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("filled", index - 1)["column_no"], F.lit(0))
-        gap = F.array_repeat(F.lit(blank), cell["column_no"] - previous - 1)
-        return F.concat(gap, F.array(cell["value"]))
+        return F.array_append(F.array_repeat(F.lit(blank), cell["column_no"] - previous - 1), cell["value"])
 
     last_gap = F.array_repeat(F.lit(blank), width - F.element_at("filled", -1)["column_no"])
     cells = F.concat(F.flatten(F.transform("filled", after_its_gap)), last_gap)

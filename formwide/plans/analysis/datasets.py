@@ -56,12 +56,17 @@ def _code_listing(codes: CodeTable, layout: Layout, folder: str) -> list[str]:
     return [f"{names[row.column_no - 1]}: {row.code} = {row.value}" for row in rows]
 
 
+def load_dataset(study: Study, extract_folder: str, layout: Layout, folder: str) -> Dataset:
+    """Store a delivered extract as a dataset, checking every line's terminator and number of fields."""
+    records = read_extract(study.spark, extract_folder, layout.header_line)
+    return write_dataset(records, layout, folder, study.options.date_format)
+
+
 def build_dataset(study: Study, mode: Mode, output: str | None = None) -> Dataset:
-    """Deliver a mode's extract, load it back with checks, and store it as ``<output>/<mode>_dataset``."""
+    """Deliver a mode's extract and load it as ``<output>/<mode>_dataset``, so the two cannot differ."""
     output = output_folder(study.spark, output, "dataset")
     extract, delivered = deliver_extract(study, mode, output)
-    records = read_extract(study.spark, delivered, extract.layout.header_line)
-    return write_dataset(records, extract.layout, f"{output}/{mode.name}_dataset", study.options.date_format)
+    return load_dataset(study, delivered, extract.layout, f"{output}/{mode.name}_dataset")
 
 
 def analysis_dataset_full(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

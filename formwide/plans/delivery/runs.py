@@ -1,6 +1,6 @@
 """A complete delivery: an extract together with its two scripts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from itertools import product
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.conventions import SEPARATOR
+from formwide.operators.layout import Layout
 from formwide.operators.scripts import label_script, recode_script
 from formwide.plans.delivery.exports import DEFAULT_RUN_TIME, deliver_extract, tag_extract
 from formwide.plans.delivery.modes import Mode, choose_mode
@@ -24,6 +25,7 @@ class Delivery:
     """What a run wrote, and where."""
 
     mode: Mode
+    layout: Layout
     output_name: str
     extract_folder: str
     recode_script: str
@@ -36,16 +38,22 @@ def run_extraction(
     do_subset: bool = False,
     do_history: bool = False,
     run_time: datetime | None = None,
+    form_type: int | None = None,
     n_files: int | None = None,
 ) -> Delivery:
-    """Deliver the extract that the switches select, and its scripts. Inputs are checked before any writing."""
+    """Deliver the extract that the switches select, and its scripts. Inputs are checked before any writing.
+
+    ``form_type`` applies the selected mode to another questionnaire than its own.
+    """
     mode = choose_mode(do_subset, do_history)
+    if form_type is not None:
+        mode = replace(mode, form_type=form_type)
     study.require(mode.tables)
     run_time = run_time or datetime.now()
     extract, folder = deliver_extract(study, mode, output, run_time, n_files)
     stem = folder.removesuffix(".csv")
     name = f"{tag_extract(study, mode.form_type, run_time)}.csv"
-    delivery = Delivery(mode, name, folder, f"{stem}_recode.sps", f"{stem}_labels.sps")
+    delivery = Delivery(mode, extract.layout, name, folder, f"{stem}_recode.sps", f"{stem}_labels.sps")
     write_script(study.spark, delivery.recode_script, recode_script(extract.variables))
     write_script(study.spark, delivery.label_script, label_script(extract.variables))
     return delivery

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from formwide.plans.statements import load_statement
 from formwide.sources.tables import SCHEMAS, table_path
 
 
@@ -21,6 +22,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def stated_rows(name: str, folder: str) -> list[dict]:
+    """The rows that the SQL file ``name`` gives, as a starting point for a brute-force check."""
+    return run_sql(load_statement(name), folder).to_pylist()
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]
