@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE, FOLLOW_UP, HISTORY, LEADING_COLUMNS
 from formwide.functions.text import export_text
-from formwide.operators.cells import narrow_to_forms, place_answers
+from formwide.operators.cells import narrow_to_forms, place_answers, responses_on
 from formwide.operators.history import fill_slots
 from formwide.operators.layout import Layout, collect_layouts, output_columns
 from formwide.operators.pivot import fill_unanswered, pivot_cells, spread_cells
@@ -98,8 +98,10 @@ def _assemble(
         width = F.when(F.col("form_type_id") == form_type, layout.width).otherwise(width)
 
     subjects = study.subjects if subjects is None else subjects
-    responses = narrow_to_forms(study.responses, forms_of_subjects(study.forms_of(*layouts), subjects))
-    placed = place(responses, columns, study.options.strict)
+    forms = forms_of_subjects(study.forms_of(*layouts), subjects)
+    # A strict run must not trip over forms that it does not export.
+    restrict = responses_on if study.options.strict else narrow_to_forms
+    placed = place(restrict(study.responses, forms), columns, study.options.strict)
     if clean:
         placed = placed.withColumn("value", export_text(F.col("value")))
     contents = pivot_cells(placed, ["form_id", "form_type_id"], width)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formwide.functions.text import or_blank
 from formwide.scale.scratch import materialize_if_large
+from formwide.scale.skew import lookup_join
 from formwide.scale.small import broadcast_if_small, fits_one_task, keep_listed
 
 CELL = ("form_id", "input_id")
@@ -15,15 +16,20 @@ def responses_to(responses: DataFrame, entries: DataFrame) -> DataFrame:
     return keep_listed(responses, entries, "input_id").where(F.col("form_id").isNotNull())
 
 
+def responses_on(responses: DataFrame, forms: DataFrame) -> DataFrame:
+    """The responses on the given forms."""
+    return lookup_join(responses, forms.select("form_id"), ["form_id"], spread_by="response_id", how="left_semi")
+
+
 def narrow_to_forms(responses: DataFrame, forms: DataFrame) -> DataFrame:
-    """Drop the responses of other forms during the scan, where that is cheap: many responses, few ``forms``.
+    """:func:`responses_on` where it pays and needs no shuffle: many responses and few ``forms``. Otherwise all.
 
     This only saves work. Callers still join with their forms afterwards.
     """
     if fits_one_task(responses):
         return responses
     wanted = materialize_if_large(forms.select("form_id"))
-    return responses.join(wanted, "form_id", "left_semi") if fits_one_task(wanted) else responses
+    return responses_on(responses, wanted) if fits_one_task(wanted) else responses
 
 
 def latest_responses(responses: DataFrame, strict: bool = False) -> DataFrame:

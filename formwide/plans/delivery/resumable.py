@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formwide.conventions import FOLLOW_UP, SEPARATOR
 from formwide.extracts import extract_form
 from formwide.scale.scratch import output_folder
-from formwide.scale.small import local_frame
+from formwide.scale.small import constant, local_frame
 from formwide.sources import files
 from formwide.sources.extract_files import read_lines, record_lines, write_extract
 from formwide.sources.reports import read_report, write_report
@@ -86,9 +86,9 @@ class BatchedExport:
         """Cut the cohort list into stretches with about equally many patients."""
         shares = [step / self.n_batches for step in range(self.n_batches + 1)]
         quantiles = self.study.subjects.agg(F.percentile_approx("first_line_no", shares)).first()[0] or [0]
-        # Where one id dominates the list, the quantiles coincide; then its last line starts a batch.
-        starts = sorted(set(quantiles) - {quantiles[0]})[: self.n_batches - 1]
-        return F.size(F.filter(F.lit(starts).cast("array<bigint>"), lambda start: start <= F.col("first_line_no")))
+        # The first line also ends a stretch if need be, so that several subjects always make several batches.
+        ends = set(quantiles[1:]) - {quantiles[-1]} or {quantiles[0]}
+        return F.size(F.filter(constant(sorted(ends), "array<bigint>"), lambda end: end < F.col("first_line_no")))
 
 
 def resume_stopped_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

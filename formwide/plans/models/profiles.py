@@ -57,14 +57,18 @@ def _cluster(baskets: DataFrame, n_options: int, k: int) -> DataFrame:
         return vectorizer.transform(rows.withColumn("ticks", F.col("options").cast("array<string>")))
 
     # Starting points are sampled by partition and row, so the data alone must decide that layout.
-    laid_out = distinct.repartition(math.ceil(n_distinct / VECTORS_PER_TASK), "options").sortWithinPartitions("options")
+    n_tasks = math.ceil(n_distinct / VECTORS_PER_TASK)
+    training = vectors(distinct.repartition(n_tasks, "options").sortWithinPartitions("options"))
+    # From a handful of vectors, k-means|| may sample fewer than k starting points, which Spark cannot handle.
+    k, start = min(k, n_distinct), "k-means||" if n_distinct > 25 * k else "random"
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01, weightCol="weight", predictionCol="cluster").fit(vectors(laid_out))
+        return KMeans(k=k, initMode=start, seed=seed, maxIter=50, tol=0.01, weightCol="weight").fit(training)
 
-    best = min(map_concurrently(baskets.sparkSession, fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
-    clustered = best.transform(vectors(baskets)).select("form_id", "options", "cluster")
-    return _fill_empty_clusters(materialize(clustered), min(k, n_distinct))
+    models = map_concurrently(baskets.sparkSession, fit, range(RESTARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    clustered = best.transform(vectors(baskets)).select("form_id", "options", F.col("prediction").alias("cluster"))
+    return _fill_empty_clusters(materialize(clustered), k)
 
 
 def _fill_empty_clusters(clustered: DataFrame, k: int) -> DataFrame:
@@ -98,8 +102,8 @@ def respondent_profiles(spark: SparkSession, source: Source, output: str | None
     _store_by_option(shares, numbered, "profile", "share", f"{output_folder(spark, output, 'profiles')}/shares")
 
     profile = F.array_position(constant(list(place), "array<int>"), F.col("cluster")).cast("int")
-    mean = F.element_at(constant(shares.tolist(), "array<array<double>>"), F.col("profile"))
-    mean_square = F.element_at(constant((shares**2).sum(axis=1).tolist(), "array<double>"), F.col("profile"))
+    mean = F.get(constant(shares.tolist(), "array<array<double>>"), F.col("profile") - 1)
+    mean_square = F.get(constant((shares**2).sum(axis=1).tolist(), "array<double>"), F.col("profile") - 1)
     distance = F.greatest(F.size("options") - 2 * _dot(mean) + mean_square, F.lit(0.0))
     profiled = clustered.withColumn("profile", profile)
     return profiled.select("form_id", F.size("options").alias("n_options"), "profile", distance.alias("distance"))

@@ -107,6 +107,8 @@ def _forms(random: Random) -> list[tuple]:
     days = [None, date(1400, 1, 1), date(2021, 12, 31), date(2022, 1, 1), date(2022, 12, 31), date(2023, 1, 1)]
     days += [date(2021, 3, day) for day in range(1, 8)]
     forms = [(HOT_FORM, HOT_PATIENT, 1, days[2], 0, _instant(random)), (HOT_HISTORY_FORM, 3, 11, days[3], None, None)]
+    for patient in range(9):
+        forms += [(2 * patient + 1, patient, 1, days[6], 0, None), (2 * patient + 2, patient, 3, days[4], 24, None)]
     for number in range(150):
         patient = random.choices([HOT_PATIENT, random.randrange(16), None, 99], [7, 12, 1, 1])[0]
         form_type = random.choice([1, 1, 1, 3, 3, 3, 3, 3, 5, 5, 11, 11, 11, 12, 40, None])

@@ -44,8 +44,8 @@ def _type_name(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """Require the same columns, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Require the same columns, types and rows, in any row order. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert [(field.name, _type_name(field.type)) for field in actual.schema] == [
         (field.name, _type_name(field.type)) for field in expected.schema
@@ -54,3 +54,4 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     in_order = (sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))
     for found, wanted in zip(*in_order, strict=True):
         assert all(_same(found[name], wanted[name]) for name in wanted), f"{found} differs from {wanted}"
+    return actual.num_rows

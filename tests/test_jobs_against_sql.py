@@ -22,8 +22,8 @@ def comparisons(request, spark, data_dir, awkward_folder) -> Iterator[dict[str,
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
-    def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, folder), load_statement(name), folder)
+    def compare(name: str) -> int:
+        return assert_matches_sql(JOBS[name](spark, folder), load_statement(name), folder)
 
     with as_if_large(spark) if awkward else nullcontext(), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
@@ -32,4 +32,4 @@ def comparisons(request, spark, data_dir, awkward_folder) -> Iterator[dict[str,
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_returns_what_its_sql_states(comparisons, name):
-    comparisons[name].result()
+    assert comparisons[name].result() > 0
