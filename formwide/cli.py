@@ -4,7 +4,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 from formwide.plans.analysis.datasets import load_dataset
@@ -12,6 +14,7 @@ from formwide.plans.catalog import list_jobs
 from formwide.plans.delivery.runs import run_extraction
 from formwide.plans.loading.dumps import load_dump
 from formwide.plans.loading.snapshots import DATABASE_TABLES, ingest_database
+from formwide.scale.scratch import discarding_scratch
 from formwide.session import build_session
 from formwide.sources.database import Database
 from formwide.sources.dumps import read_dump
@@ -71,39 +74,42 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open_study(settings: argparse.Namespace) -> Study:
+@contextmanager
+def _open_study(settings: argparse.Namespace) -> Iterator[Study]:
     spark = build_session()
     from_files = {
         "cohort_lines": (read_cohort_file, settings.cohort_file),
         "rename_vars": (read_rename_file, settings.rename_file),
         "archive_lines": (read_archive_folder, settings.archive_folder),
     }
-    frames = {name: read(spark, path) for name, (read, path) in from_files.items() if path}
     options = Options(
         subject_id_pattern=settings.id_pattern,
         collated_ids=settings.collated,
         date_format=settings.date_format,
         strict=settings.strict,
     )
-    return Study(spark, settings.source, frames, options)
+    with discarding_scratch(spark):
+        frames = {name: read(spark, path) for name, (read, path) in from_files.items() if path}
+        yield Study(spark, settings.source, frames, options)
 
 
 def _extract(settings: argparse.Namespace) -> None:
-    study = _open_study(settings)
-    delivery = run_extraction(
-        study, settings.output, settings.subset, settings.history, form_type=settings.form_type, n_files=settings.files
-    )
-    written = [delivery.extract_folder, delivery.recode_script, delivery.label_script]
-    if settings.dataset:
-        written.append(f"{delivery.extract_folder.removesuffix('.csv')}_dataset")
-        load_dataset(study, delivery.extract_folder, delivery.layout, written[-1])
-    print(*written, sep="\n")
+    with _open_study(settings) as study:
+        switches = {"do_subset": settings.subset, "do_history": settings.history, "form_type": settings.form_type}
+        delivery = run_extraction(study, settings.output, n_files=settings.files, **switches)
+        print(delivery.extract_folder, delivery.recode_script, delivery.label_script, sep="\n")
+        if settings.dataset:
+            folder = f"{delivery.extract_folder.removesuffix('.csv')}_dataset"
+            load_dataset(study, delivery.extract_folder, delivery.layout, folder)
+            print(folder)
 
 
 def _run(settings: argparse.Namespace) -> None:
-    study, job = _open_study(settings), list_jobs()[settings.job]
-    stores = {"output": settings.output} if "output" in inspect.signature(job).parameters else {}
-    job(study.spark, study, **stores).write.parquet(f"{settings.output}/{settings.job}")
+    job = list_jobs()[settings.job]
+    offered = {"output": settings.output, "run_time": datetime.now()}
+    arguments = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters.keys()}
+    with _open_study(settings) as study:
+        job(study.spark, study, **arguments).write.parquet(f"{settings.output}/{settings.job}")
 
 
 def _print_jobs(_: argparse.Namespace) -> None:

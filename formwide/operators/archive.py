@@ -48,10 +48,14 @@ def run_time(file_name: Column) -> Column:
     return F.when(file_name.rlike(REGULAR_NAME), instant)
 
 
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.char_length(line) - 1)).otherwise(line)
+
+
 def parse_archive(lines: DataFrame) -> Archive:
     """Find each file's header with an aggregate and check its lines in a join, so no file has to fit one task."""
     line, file_name = F.col("line"), F.col("file_name")
-    lines = lines.withColumn("line", F.regexp_replace("raw_line", r"\r\z", "")).drop("raw_line")
+    lines = lines.withColumn("line", _without_carriage_return(F.col("raw_line"))).drop("raw_line")
     first_line = F.min_by(line, F.when(line != "", F.struct("line_no", "line_id")))
     is_header = line.startswith(LEADING_COLUMNS[0] + SEPARATOR) & line.endswith(SEPARATOR + TERMINATOR)
     files = materialize_if_large(
@@ -67,14 +71,14 @@ def parse_archive(lines: DataFrame) -> Archive:
     )
     reason = (
         F.when(F.col("header").isNull(), NO_HEADER)
-        .when(F.element_at("fields", -1) != TERMINATOR, BAD_TERMINATOR)
+        .when(F.substring_index(line, SEPARATOR, -1) != TERMINATOR, BAD_TERMINATOR)
         .when(F.size("fields") != F.size("column_names"), FIELD_COUNT)
     )
     records = (
         lookup_join(lines.where(line != ""), files, ["file_name"], spread_by="line_id", sized_by=lines)
         .where(~line.eqNullSafe(F.col("header")))
         .withColumn("fields", F.split(line, SEPARATOR))
-        .withColumns({"idsubj": F.col("fields")[0], "reason": reason})
+        .withColumns({"idsubj": F.substring_index(line, SEPARATOR, 1), "reason": reason})
     )
     return Archive(files, records)
 

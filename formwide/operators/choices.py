@@ -47,7 +47,8 @@ def number_options(options: DataFrame) -> DataFrame:
     """Give the options of one questionnaire the matrix coordinates ``option_no``, from 0, in column order."""
     rows = collect_small(options.select("ordinal", "input_id", "elem_id", "column_name"), "options", MAX_OPTIONS)
     numbered = [(option_no, *row[1:]) for option_no, row in enumerate(sorted(rows))]
-    return local_frame(options.sparkSession, numbered, "option_no int, input_id bigint, elem_id bigint, column_name string")
+    schema = "option_no int, input_id bigint, elem_id bigint, column_name string"
+    return local_frame(options.sparkSession, numbered, schema)
 
 
 def option_baskets(chosen: DataFrame, numbered: DataFrame) -> DataFrame:

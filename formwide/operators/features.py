@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from formwide.functions.values import parse_date, parse_number
 from formwide.operators.cells import CELL
 from formwide.operators.pivot import pivot_onto
-from formwide.scale.small import broadcast_if_small
+from formwide.scale.small import broadcast_if_small, count_small
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -44,10 +44,15 @@ def standardize(answers: DataFrame, scales: DataFrame) -> DataFrame:
     return scored.where(F.col("nominal") | (F.abs("score") <= MAX_PLAUSIBLE_SCORE))
 
 
-def feature_vectors(forms: DataFrame, answers: DataFrame, scales: DataFrame, n_entries: int) -> DataFrame:
+def count_features(entries: DataFrame) -> int:
+    """The length of a questionnaire's feature vectors. Spark's models cannot take empty ones."""
+    return max(count_small(entries), 1)
+
+
+def feature_vectors(forms: DataFrame, answers: DataFrame, scales: DataFrame, n_features: int) -> DataFrame:
     """Add ``features`` to every form: one coordinate per dictionary entry, zero where nothing is known."""
     # Halved scores vary about as much as ticks do, so one penalty suits the coefficients of both.
     value = F.when(F.col("nominal"), 1.0).otherwise(F.col("score") / 2)
     placed = standardize(answers, scales).select("form_id", F.col("ordinal").alias("column_no"), value.alias("value"))
-    dense = pivot_onto(forms, placed, "form_id", max(n_entries, 1), blank=0.0)
+    dense = pivot_onto(forms, placed, "form_id", n_features, blank=0.0)
     return dense.withColumn("features", array_to_vector("cells")).drop("cells")

@@ -23,6 +23,15 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Sampler(NamedTuple):
+    """How many copies are drawn, from how many classes, and after how many passes over the forms."""
+
+    n_imputations: int = 5
+    n_classes: int = 6
+    sweeps: int = 15
+    seed: int = 0
+
+
 class ClassModel(NamedTuple):
     """One chain's parameters. ``options`` has, per class, each option's probability within its question."""
 
@@ -32,25 +41,22 @@ class ClassModel(NamedTuple):
     covariance: np.ndarray
 
 
-def impute(
-    forms: DataFrame,
-    question_of_option: Sequence[int],
-    n_measurements: int,
-    n_imputations: int,
-    n_classes: int,
-    sweeps: int,
-    seed: int = 0,
-) -> DataFrame:
+def impute(forms: DataFrame, question_of_option: Sequence[int], n_measurements: int, sampler: Sampler) -> DataFrame:
     """One copy of each form per ``imputation``, with no gaps left in its ``answers`` and ``scores``."""
     questions = np.asarray(question_of_option, dtype=np.int64)
-    random = np.random.default_rng(seed)
-    shape = (n_imputations, n_classes + n_measurements, 1 + len(questions) + n_measurements)
-    totals = np.zeros(shape)
-    for sweep in range(sweeps + 1):
-        models = [_draw_model(chain_totals, questions, n_classes, random) for chain_totals in totals]
-        seeded = forms.select("form_id", "answers", "scores", F.xxhash64("form_id", F.lit([seed, sweep])).alias("seed"))
-        if sweep < sweeps:
-            totals = _add_up(seeded, models, questions, shape)
+    random = np.random.default_rng(sampler.seed)
+    shape = (sampler.n_imputations, sampler.n_classes + n_measurements, 1 + len(questions) + n_measurements)
+
+    def seeded(sweep: int) -> DataFrame:
+        seed = F.xxhash64("form_id", F.lit(sampler.seed), F.lit(sweep))
+        return forms.select("form_id", "answers", "scores", seed.alias("seed"))
+
+    def draw_models(totals: np.ndarray) -> list[ClassModel]:
+        return [_draw_model(chain_totals, questions, sampler.n_classes, random) for chain_totals in totals]
+
+    models = draw_models(np.zeros(shape))
+    for sweep in range(sampler.sweeps):
+        models = draw_models(_add_up(seeded(sweep), models, questions, shape))
 
     def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +66,8 @@ def impute(
                 columns = [number, batch["form_id"], _lists(answers.astype(np.int32)), _lists(scores)]
                 yield pa.record_batch(columns, ["imputation", "form_id", "answers", "scores"])
 
-    return seeded.mapInArrow(completed, "imputation int, form_id bigint, answers array<int>, scores array<double>")
+    schema = "imputation int, form_id bigint, answers array<int>, scores array<double>"
+    return seeded(sampler.sweeps).mapInArrow(completed, schema)
 
 
 def pool_estimates(estimates: DataFrame, *keys: str) -> DataFrame:
@@ -121,7 +128,9 @@ def _complete(
     offsets = np.nan_to_num(scores)[:, None, :] - model.means
     # The appended zeros are what an unanswered question, numbered -1, adds to the evidence.
     log_options = np.r_[np.log(model.options).T, np.zeros((1, len(model.classes)))]
-    evidence = np.log(model.classes) + log_options[answers].sum(axis=1) - (offsets @ precision * offsets).sum(axis=2) / 2
+    distances = (offsets @ precision * offsets).sum(axis=2)
+    evidence = np.log(model.classes) + log_options[answers].sum(axis=1) - distances / 2
+    # Both draws use the rule that the largest suitably perturbed weight wins in proportion to its size.
     classes = (evidence - np.log(-np.log(for_class))).argmax(axis=1)
 
     drawn = np.empty_like(answers)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formwide.scale.scratch import materialize
 from formwide.scale.skew import lookup_join, matching_join
 
-# Unrelated questionnaires overlap by about this much, because they pick from the same few options.
+# Unrelated questionnaires overlap by up to about this much, because they pick from the same few options.
 UNRELATED_SIMILARITY = 0.3
 
 # The chance of missing a pair right at the threshold. It falls steeply for more similar pairs.

@@ -1,6 +1,7 @@
 -- uses: exported_fields
 SELECT mode, form_type_id, true AS is_header,
-       concat_ws(';', 'idsubj;date_formulaire;mois_visite', string_agg(header_name, ';' ORDER BY column_no), 'FIN') AS line
+       concat_ws(';', 'idsubj;date_formulaire;mois_visite',
+                 string_agg(header_name, ';' ORDER BY column_no), 'FIN') AS line
 FROM (SELECT DISTINCT mode, form_type_id FROM mode_records) LEFT JOIN mode_columns USING (mode, form_type_id)
 GROUP BY mode, form_type_id
 UNION ALL

@@ -10,7 +10,7 @@ from formwide.operators.cells import CELL
 from formwide.operators.dictionary import DATE, select_kind
 from formwide.operators.pivot import fill_unanswered, pivot_cells, unpivot_cells
 from formwide.operators.visits import attach_forms
-from formwide.scale.small import broadcast_if_small
+from formwide.scale.small import broadcast_if_small, count_small
 from formwide.study import Source, Study
 
 
@@ -60,7 +60,7 @@ def subject_input_grid(spark: SparkSession, source: Source, form_type: int = BAS
     """
     study = Study.of(spark, source)
     entries = study.entries(form_type)
-    width = entries.count()
+    width = count_small(entries)
     placed = study.cells(entries).withColumns(
         {"column_no": F.col("ordinal"), "value": F.struct("value", "detail")}
     )

@@ -3,4 +3,6 @@ SELECT form_type_id, input_id, ordinal, false AS is_detail, column_name, qualifi
        CASE WHEN nominal THEN 'code' WHEN date_var THEN 'date' ELSE 'text' END AS kind
 FROM dictionary_entries
 UNION ALL
-SELECT form_type_id, input_id, ordinal, true, column_name || '_pr', NULL, 'text' FROM dictionary_entries WHERE has_detail
+SELECT form_type_id, input_id, ordinal, true, column_name || '_pr', NULL, 'text'
+FROM dictionary_entries
+WHERE has_detail

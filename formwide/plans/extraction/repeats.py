@@ -8,7 +8,7 @@ from formwide.functions.text import or_blank
 from formwide.operators.history import GROUP_NAME, collect_values, count_values, fill_slots, repeat_spec
 from formwide.operators.pivot import pivot_onto, unpivot_cells
 from formwide.scale.scratch import materialize, output_folder
-from formwide.scale.small import broadcast_if_small
+from formwide.scale.small import broadcast_if_small, count_small
 from formwide.sources.store import Store, Table
 from formwide.study import Source, Study
 
@@ -22,7 +22,7 @@ def history_slot_values(spark: SparkSession, source: Source) -> DataFrame:
     placed = fill_slots(study.responses, slots).select(
         "form_id", F.col("ordinal").alias("column_no"), F.struct("value", "response_id").alias("value")
     )
-    records = pivot_onto(study.forms_of(HISTORY).select("form_id"), placed, "form_id", slots.count(), None)
+    records = pivot_onto(study.forms_of(HISTORY).select("form_id"), placed, "form_id", count_small(slots), None)
     names = broadcast_if_small(slots.select("ordinal", "column_name"))
     padded = unpivot_cells(records).withColumnRenamed("column_no", "ordinal").join(names, "ordinal")
     value = or_blank(F.col("value.value")).alias("value")

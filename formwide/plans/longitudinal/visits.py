@@ -13,7 +13,7 @@ from formwide.operators.pivot import pack_columns, pivot_onto, spread_cells
 from formwide.operators.timelines import as_of_join
 from formwide.operators.visits import kept_forms
 from formwide.scale.scratch import output_folder, save_table
-from formwide.scale.small import collect_small, constant
+from formwide.scale.small import collect_small, constant, count_small
 from formwide.study import Source, Study
 
 
@@ -81,7 +81,7 @@ def attach_latest_lab(spark: SparkSession, source: Source) -> DataFrame:
     lab_days = study.forms_of(LABORATORY).groupBy("patient_id", "form_date").agg(F.max("form_id").alias("form_id"))
     placed = study.cells(entries).withColumnRenamed("ordinal", "column_no")
     labs = (
-        pivot_onto(lab_days, placed, "form_id", entries.count())
+        pivot_onto(lab_days, placed, "form_id", count_small(entries))
         .withColumnsRenamed({"form_id": "lab_form_id", "cells": "lab_values"})
         .withColumn("lab_date", F.col("form_date"))
     )
@@ -96,10 +96,10 @@ def answer_transitions(spark: SparkSession, source: Source) -> DataFrame:
     visit_no = F.row_number().over(Window.partitionBy("patient_id").orderBy("visit_month"))
     visits = kept_forms(study.forms_of(FOLLOW_UP)).withColumn("visit_no", visit_no)
     chosen = study.cells(single_choice_options(study.entries(FOLLOW_UP)), visits)
-    earlier = F.lag(F.struct("visit_no", "input_id")).over(Window.partitionBy("patient_id", "elem_id").orderBy("visit_no"))
+    by_visit = Window.partitionBy("patient_id", "elem_id").orderBy("visit_no")
     steps = (
         single_answers(chosen, "patient_id", "visit_no")
-        .withColumn("earlier", earlier)
+        .withColumn("earlier", F.lag(F.struct("visit_no", "input_id")).over(by_visit))
         .where(F.col("earlier.visit_no") == F.col("visit_no") - 1)
         .groupBy("elem_id", F.col("earlier.input_id").alias("from_input_id"), F.col("input_id").alias("to_input_id"))
         .agg(F.count("*").alias("n_steps"), F.count_distinct("patient_id").alias("n_patients"))

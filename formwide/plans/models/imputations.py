@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE
@@ -13,7 +13,7 @@ from formwide.functions.values import parse_number
 from formwide.operators.choices import MAX_OPTIONS, single_answers, single_choice_options
 from formwide.operators.dictionary import TEXT, select_kind
 from formwide.operators.features import fit_scales, standardize
-from formwide.operators.imputation import impute, pool_estimates
+from formwide.operators.imputation import Sampler, impute, pool_estimates
 from formwide.operators.layout import storable_names
 from formwide.operators.pivot import pivot_onto
 from formwide.operators.visits import forms_of_subjects
@@ -43,12 +43,7 @@ class _Variables:
 
 
 def multiple_imputation_datasets(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    n_imputations: int = 5,
-    n_classes: int = 6,
-    sweeps: int = 15,
+    spark: SparkSession, source: Source, output: str | None = None, sampler: Sampler = Sampler()
 ) -> DataFrame:
     """Store completed copies of the cohort's baseline forms, and return the estimates pooled across them.
 
@@ -65,13 +60,14 @@ def multiple_imputation_datasets(
         F.min("amount").alias("low"), F.max("amount").alias("high")
     )
     variables = _Variables(
-        sorted(collect_small(options.select("ordinal", "input_id", "elem_id", "name", "column_name"), "options", MAX_OPTIONS)),
-        sorted(collect_small(ranges, "measurements", MAX_MEASUREMENTS)),
+        sorted(collect_small(options, "options", MAX_OPTIONS), key=lambda row: row.ordinal),
+        sorted(collect_small(ranges, "measurements", MAX_MEASUREMENTS), key=lambda row: row.ordinal),
     )
     observed = materialize(_observed(forms, single_answers(study.cells(options, forms)), measured, variables))
-    drawn = impute(observed, variables.question_of_option, len(variables.measurements), n_imputations, n_classes, sweeps)
+    drawn = impute(observed, variables.question_of_option, len(variables.measurements), sampler)
     copies = materialize(_in_original_units(drawn, observed, variables))
-    _as_wide(copies, variables).write.parquet(f"{output_folder(spark, output, 'imputations')}/completed", partitionBy="imputation")
+    folder = f"{output_folder(spark, output, 'imputations')}/completed"
+    _as_wide(copies, variables).write.parquet(folder, partitionBy="imputation")
     return _pooled(copies, variables)
 
 
@@ -86,15 +82,18 @@ def _plausible_measurements(study: Study, forms: DataFrame) -> DataFrame:
 
 def _observed(forms: DataFrame, chosen: DataFrame, measured: DataFrame, variables: _Variables) -> DataFrame:
     """Per form, the ``answers`` and ``scores`` that the model takes, and the ``amounts`` as typed."""
-    spark = forms.sparkSession
-    places = zip(variables.options, variables.question_of_option)
-    option_places = [(option.input_id, question + 1, number) for number, (option, question) in enumerate(places)]
-    answers = chosen.join(broadcast_if_small(local_frame(spark, option_places, "input_id bigint, column_no int, value int")), "input_id")
-    measurement_places = [(row.input_id, number) for number, row in enumerate(variables.measurements, start=1)]
-    numbers = measured.join(broadcast_if_small(local_frame(spark, measurement_places, "input_id bigint, column_no int")), "input_id")
+    places = [
+        (option.input_id, question + 1, number)
+        for number, (option, question) in enumerate(zip(variables.options, variables.question_of_option))
+    ]
+    places += [(row.input_id, number, None) for number, row in enumerate(variables.measurements, start=1)]
+    placing = broadcast_if_small(local_frame(forms.sparkSession, places, "input_id bigint, column_no int, value int"))
+    answers = chosen.join(placing, "input_id")
+    numbers = measured.join(placing, "input_id").withColumn("value", F.struct("amount", "score"))
+
     rows = forms.select("form_id", "patient_id", "idsubj")
-    rows = pivot_onto(rows, answers, "form_id", len(variables.questions), blank=-1).withColumnRenamed("cells", "answers")
-    rows = pivot_onto(rows, numbers.withColumn("value", F.struct("amount", "score")), "form_id", len(variables.measurements), None)
+    rows = pivot_onto(rows, answers, "form_id", len(variables.questions), -1).withColumnRenamed("cells", "answers")
+    rows = pivot_onto(rows, numbers, "form_id", len(variables.measurements), None)
     scores = F.transform("cells", lambda cell: F.coalesce(cell["score"], F.lit(float("nan"))))
     return rows.withColumns({"scores": scores, "amounts": F.col("cells.amount")}).drop("cells")
 
@@ -102,37 +101,42 @@ def _observed(forms: DataFrame, chosen: DataFrame, measured: DataFrame, variable
 def _in_original_units(drawn: DataFrame, observed: DataFrame, variables: _Variables) -> DataFrame:
     """Add ``numbers``: measurements as typed, or else as drawn and kept within the range that was observed."""
     scales = constant(
-        [row.asDict() for row in variables.measurements], "array<struct<center:double, spread:double, low:double, high:double>>"
-    )
-    unscaled = F.zip_with(
-        "scores", scales, lambda score, scale: F.least(F.greatest(scale["center"] + score * scale["spread"], scale["low"]), scale["high"])
+        [row.asDict() for row in variables.measurements],
+        "array<struct<center:double, spread:double, low:double, high:double>>",
     )
+
+    def typed_or_drawn(scale: Column, at: Column) -> Column:
+        amount = scale["center"] + F.get("scores", at) * scale["spread"]
+        return F.coalesce(F.get("amounts", at), F.least(F.greatest(amount, scale["low"]), scale["high"]))
+
     given = observed.drop("scores").withColumnRenamed("answers", "given_answers")
-    return drawn.join(given, "form_id").withColumn("numbers", F.zip_with("amounts", unscaled, lambda typed, guess: F.coalesce(typed, guess))).drop("scores")
+    return drawn.join(given, "form_id").withColumn("numbers", F.transform(scales, typed_or_drawn)).drop("scores")
 
 
 def _as_wide(copies: DataFrame, variables: _Variables) -> DataFrame:
     leading = ("imputation", "form_id", "patient_id", "idsubj")
+    columns = {f"chosen[{at}]": name for at, name in enumerate(variables.questions.values())}
+    columns |= {f"numbers[{at}]": row.column_name for at, row in enumerate(variables.measurements)}
+    names = storable_names(columns.values(), taken=leading)
     input_ids = constant([option.input_id for option in variables.options], "array<bigint>")
-    sources = [f"chosen[{at}]" for at in range(len(variables.questions))]
-    sources += [f"numbers[{at}]" for at in range(len(variables.measurements))]
-    names = storable_names([*variables.questions.values(), *(row.column_name for row in variables.measurements)], leading)
-    named = copies.withColumn("chosen", F.transform("answers", lambda number: F.get(input_ids, number)))
-    return named.selectExpr(*leading, *(f"{source} AS {quoted(name)}" for source, name in zip(sources, names)))
+    chosen = copies.withColumn("chosen", F.transform("answers", lambda number: F.get(input_ids, number)))
+    return chosen.selectExpr(*leading, *(f"{item} AS {quoted(name)}" for item, name in zip(columns, names)))
 
 
 def _pooled(copies: DataFrame, variables: _Variables) -> DataFrame:
     """Treat each option as a variable of ones and zeros, so that shares pool like the means of measurements."""
-    ticks = F.transform(
-        constant(variables.question_of_option, "array<int>"),
-        lambda question, option: F.struct(
-            (F.get("answers", question) == option).cast("double").alias("amount"),
-            (F.get("given_answers", question) < 0).alias("imputed"),
-        ),
-    )
-    numbers = F.zip_with("numbers", "amounts", lambda number, typed: F.struct(number.alias("amount"), typed.isNull().alias("imputed")))
+
+    def tick(question: Column, option: Column) -> Column:
+        amount = (F.get("answers", question) == option).cast("double")
+        return F.struct(amount.alias("amount"), (F.get("given_answers", question) < 0).alias("imputed"))
+
+    def measurement(number: Column, typed: Column) -> Column:
+        return F.struct(number.alias("amount"), typed.isNull().alias("imputed"))
+
+    ticks = F.transform(constant(variables.question_of_option, "array<int>"), tick)
+    items = F.concat(ticks, F.zip_with("numbers", "amounts", measurement))
     estimates = (
-        copies.select("imputation", F.posexplode(F.concat(ticks, numbers)).alias("variable_no", "item"))
+        copies.select("imputation", F.posexplode(items).alias("variable_no", "item"))
         .groupBy("variable_no", "imputation")
         .agg(
             F.count("*").alias("n_forms"),
@@ -147,4 +151,5 @@ def _pooled(copies: DataFrame, variables: _Variables) -> DataFrame:
         [(number, row.input_id, row.column_name, statistic) for number, (row, statistic) in enumerate(listed)],
         "variable_no int, input_id bigint, column_name string, statistic string",
     )
-    return described.join(pool_estimates(estimates, "variable_no", "n_forms", "n_imputed"), "variable_no").drop("variable_no")
+    pooled = pool_estimates(estimates, "variable_no", "n_forms", "n_imputed")
+    return described.join(pooled, "variable_no").drop("variable_no")

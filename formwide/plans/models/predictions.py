@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE, FOLLOW_UP
-from formwide.operators.features import feature_vectors, fit_scales, numeric_answers
+from formwide.operators.dictionary import TEXT, select_kind
+from formwide.operators.features import count_features, feature_vectors, fit_scales, numeric_answers
 from formwide.operators.visits import enrolment_forms, flag_stayers
 from formwide.scale.scratch import materialize, output_folder, save_table
-from formwide.scale.small import local_frame, pin
+from formwide.scale.small import keep_listed, pin
 from formwide.sources.reports import write_report
 from formwide.study import Source, Study
 
@@ -37,6 +38,22 @@ def _training_scales(answers: DataFrame, forms: DataFrame) -> DataFrame:
     return fit_scales(answers.join(forms.where(~F.col("held_out")), "form_id", "left_semi"))
 
 
+def _fit_dropout(training: DataFrame, n_rows: int, n_features: int) -> LogisticRegressionModel:
+    # One blank form of each outcome, as a prior, keeps the fit finite when the data has one outcome or none.
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), n_features))
+    prior = training.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), blank)
+    rows = training.select(F.col("dropped_out").cast("double").alias("label"), "features").union(prior)
+    return LogisticRegression(regParam=DROPOUT_PENALTY / (n_rows + 2), standardization=False, tol=1e-4).fit(rows)
+
+
+def _dropout_quality(scored: DataFrame) -> dict:
+    unseen = scored.where("held_out").withColumn("label", F.col("dropped_out").cast("double"))
+    n_unseen, n_dropouts = unseen.agg(F.count("*"), F.count_if("dropped_out")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+    area = evaluator.evaluate(unseen) if 0 < n_dropouts < n_unseen else None
+    return {"held_out_patients": n_unseen, "held_out_area_under_roc": area}
+
+
 def score_dropout_risk(forms: DataFrame, answers: DataFrame, folder: str) -> DataFrame:
     """Add ``risk`` to baseline forms from their :func:`numeric_answers`, with the model stored in ``folder``."""
     model = LogisticRegressionModel.load(f"{folder}/model")
@@ -53,32 +70,36 @@ def dropout_risk_scores(spark: SparkSession, source: Source, output: str | None
     study = Study.of(spark, source)
     folder = f"{output_folder(spark, output, 'dropout')}/dropout_model"
     entries = study.entries(BASELINE)
-    n_entries = max(entries.count(), 1)
+    n_features = count_features(entries)
     enrolled = flag_stayers(enrolment_forms(study.forms).join(study.subjects, "patient_id"), study.forms)
     patients = materialize(
         enrolled.select("form_id", "patient_id", _held_out("patient_id"), (~F.col("stayed")).alias("dropped_out"))
     )
     answers = materialize(numeric_answers(study.cells(entries)))
     scales = save_table(_training_scales(answers, patients), f"{folder}/scales")
-
-    label = F.col("dropped_out").cast("double").alias("label")
     learners = patients.where(~F.col("held_out"))
-    training = feature_vectors(learners, answers, scales, n_entries).select(label, "features")
-    # One blank form of each outcome, as a prior, keeps the fit finite when the data has one outcome or none.
-    prior = local_frame(spark, [(0.0, [0.0] * n_entries), (1.0, [0.0] * n_entries)], "label double, zeros array<double>")
-    training = training.union(prior.select("label", array_to_vector("zeros")))
-    learner = LogisticRegression(regParam=DROPOUT_PENALTY / (learners.count() + 2), standardization=False, tol=1e-4)
-    learner.fit(training).save(f"{folder}/model")
+    training = feature_vectors(learners, answers, scales, n_features)
+    _fit_dropout(training, learners.count(), n_features).save(f"{folder}/model")
 
     scored = materialize(score_dropout_risk(patients, answers, folder).drop("form_id"))
-    unseen = scored.where("held_out").select(label, "risk")
-    n_unseen, n_dropouts = unseen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    area = evaluator.evaluate(unseen) if 0 < n_dropouts < n_unseen else None
-    write_report(spark, folder, figures={"held_out_patients": n_unseen, "held_out_area_under_roc": area})
+    write_report(spark, folder, figures=_dropout_quality(scored))
     return scored
 
 
+def _predict_weights(forms: DataFrame) -> DataFrame:
+    """Add ``predicted``, by ridge regression of ``observed`` on ``features``, and the training ``median``."""
+    training = forms.where(~F.col("held_out")).dropna(subset="observed")
+    summary = training.agg(F.count("*"), F.stddev_pop("observed"), F.percentile_approx("observed", 0.5))
+    n_training, deviation, median = summary.first()
+    forms = forms.withColumn("median", F.lit(median).cast("double"))
+    if not deviation:
+        return forms.withColumn("predicted", F.col("median"))
+    # Spark states this penalty in units of the label's standard deviation.
+    penalty = WEIGHT_PENALTY * deviation / n_training
+    model = LinearRegression(labelCol="observed", predictionCol="predicted", regParam=penalty).fit(training)
+    return model.transform(forms)
+
+
 def impute_body_weight(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Each follow-up form's body weight as observed, as predicted from its other answers, and completed.
 
@@ -88,31 +109,19 @@ def impute_body_weight(spark: SparkSession, source: Source, output: str | None =
     entries = study.entries(FOLLOW_UP)
     answers = materialize(numeric_answers(study.cells(entries)))
     is_weight = F.col("name") == WEIGHT_VARIABLE
-    weight_ordinal = entries.where(is_weight).agg(F.min("ordinal")).first()[0]
-    typed = (F.col("ordinal") == weight_ordinal) & ~F.col("nominal") & ~F.col("date_var")
-    weights = answers.where(typed & F.col("amount").between(*PLAUSIBLE_WEIGHTS))
+    weight_entry = select_kind(entries.where(is_weight).orderBy("ordinal").limit(1), TEXT)
+    weights = keep_listed(answers, weight_entry, "input_id").where(F.col("amount").between(*PLAUSIBLE_WEIGHTS))
     forms = study.forms_of(FOLLOW_UP).select("form_id", _held_out("form_id"))
-    others = answers.where(~is_weight)
     observed = forms.join(weights.select("form_id", F.col("amount").alias("observed")), "form_id", "left")
-    rows = materialize(feature_vectors(observed, others, pin(_training_scales(others, forms)), entries.count()))
-
-    training = rows.where(~F.col("held_out")).dropna(subset="observed")
-    n_training, deviation, median = training.agg(
-        F.count("*"), F.stddev_pop("observed"), F.percentile_approx("observed", 0.5)
-    ).first()
-    guess = F.lit(median).cast("double")
-    if deviation:
-        # Spark states this penalty in units of the label's standard deviation.
-        penalty = WEIGHT_PENALTY * deviation / n_training
-        rows = LinearRegression(labelCol="observed", predictionCol="predicted", regParam=penalty).fit(training).transform(rows)
-    else:
-        rows = rows.withColumn("predicted", guess)
-
-    errors = rows.where("held_out").agg(
+    others = answers.where(~is_weight)
+    features = feature_vectors(observed, others, pin(_training_scales(others, forms)), count_features(entries))
+    predicted = _predict_weights(materialize(features))
+
+    errors = predicted.where("held_out").agg(
         F.count("observed").alias("held_out_forms"),
         F.avg(F.abs(F.col("observed") - F.col("predicted"))).alias("held_out_mean_absolute_error"),
-        F.avg(F.abs(F.col("observed") - guess)).alias("error_of_guessing_the_median"),
+        F.avg(F.abs(F.col("observed") - F.col("median"))).alias("error_of_guessing_the_median"),
     )
-    write_report(spark, output_folder(spark, output, "weights"), figures=errors.first().asDict())
+    write_report(spark, f"{output_folder(spark, output, 'weights')}/weight_model", figures=errors.first().asDict())
     completed = F.coalesce("observed", "predicted").alias("completed")
-    return rows.select("form_id", "held_out", "observed", "predicted", completed)
+    return predicted.select("form_id", "held_out", "observed", "predicted", completed)

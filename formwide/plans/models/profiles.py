@@ -15,7 +15,7 @@ from formwide.conventions import BASELINE
 from formwide.operators.choices import cross_tabulate, number_options, option_baskets
 from formwide.operators.dictionary import CODE, select_kind
 from formwide.scale.scratch import materialize, output_folder
-from formwide.scale.small import constant, local_frame
+from formwide.scale.small import constant, count_small, local_frame
 from formwide.scale.threads import map_concurrently
 from formwide.study import Source, Study
 
@@ -23,7 +23,7 @@ from formwide.study import Source, Study
 RESTARTS = 3
 VECTORS_PER_TASK = 200_000
 
-# A component with less variance is rounding noise.
+# A component with less variance is floating-point noise.
 MIN_VARIANCE = 1e-9
 
 
@@ -90,7 +90,7 @@ def respondent_profiles(spark: SparkSession, source: Source, output: str | None
     share of each profile that chose each option.
     """
     numbered, baskets = _baskets(Study.of(spark, source))
-    n_options = numbered.count()
+    n_options = count_small(numbered)
     clustered = _cluster(baskets, n_options, k)
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("n_forms"), F.min("form_id").alias("first_form"))
     ranked = sorted(sizes.collect(), key=lambda size: (-size.n_forms, size.first_form))
@@ -117,22 +117,36 @@ def answer_components(
     Spark counts how often options are chosen together. Only that square matrix is decomposed locally.
     """
     numbered, baskets = _baskets(Study.of(spark, source))
-    n_options, n_forms = numbered.count(), baskets.count()
-    counts = cross_tabulate(baskets, n_options).toArrow()
-    together = np.zeros((n_options, n_options))
-    together[counts["option_a"].to_numpy(), counts["option_b"].to_numpy()] = counts["n_forms"].to_numpy()
-    means = together.diagonal() / max(n_forms, 1)
-    variances, vectors = np.linalg.eigh((together - n_forms * np.outer(means, means)) / max(n_forms - 1, 1))
+    means, covariance = _moments(baskets, count_small(numbered))
+    variances, vectors = np.linalg.eigh(covariance)
     leading = [at for at in np.argsort(-variances)[:n_components] if variances[at] >= MIN_VARIANCE]
     loadings = vectors[:, leading].T
+    # A component's sign is arbitrary; making its strongest loading positive keeps it the same in every run.
     for loading in loadings:
         loading *= np.sign(loading[np.abs(loading).argmax()])
-    _store_by_option(loadings, numbered, "component", "loading", f"{output_folder(spark, output, 'components')}/loadings")
-
-    component = F.explode(constant(list(range(1, len(leading) + 1)), "array<int>"))
-    variance, offset, loading = (
-        F.element_at(constant(values.tolist(), f"array<{item_type}>"), F.col("component"))
-        for values, item_type in ((variances[leading], "double"), (loadings @ means, "double"), (loadings, "array<double>"))
+    folder = f"{output_folder(spark, output, 'components')}/loadings"
+    _store_by_option(loadings, numbered, "component", "loading", folder)
+
+    components = constant(
+        [
+            {"component": number, "variance": variance, "loadings": loading.tolist(), "offset": loading @ means}
+            for number, (variance, loading) in enumerate(zip(variances[leading], loadings), start=1)
+        ],
+        "array<struct<component:int, variance:double, loadings:array<double>, offset:double>>",
     )
-    scored = baskets.withColumn("component", component)
-    return scored.select("form_id", "component", variance.alias("variance"), (_dot(loading) - offset).alias("score"))
+
+    def project(component: Column) -> Column:
+        score = _dot(component["loadings"]) - component["offset"]
+        return component.dropFields("loadings", "offset").withField("score", score)
+
+    return baskets.select("form_id", F.inline(F.transform(components, project)))
+
+
+def _moments(baskets: DataFrame, n_options: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the sample covariance matrix of the options."""
+    n_forms = baskets.count()
+    counts = cross_tabulate(baskets, n_options).toArrow()
+    together = np.zeros((n_options, n_options))
+    together[counts["option_a"].to_numpy(), counts["option_b"].to_numpy()] = counts["n_forms"].to_numpy()
+    means = together.diagonal() / max(n_forms, 1)
+    return means, (together - n_forms * np.outer(means, means)) / max(n_forms - 1, 1)

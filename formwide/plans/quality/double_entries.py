@@ -1,6 +1,6 @@
 """Answers and visits that were entered more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.conventions import HISTORY
@@ -38,6 +38,10 @@ def conflicting_answers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _count(items: Column) -> Column:
+    return F.coalesce(F.array_size(items), F.lit(0))
+
+
 def duplicate_visit_forms(spark: SparkSession, source: Source) -> DataFrame:
     """Each form that a later entry of the same visit supersedes, compared cell by cell with the kept one."""
     study = Study.of(spark, source)
@@ -54,10 +58,9 @@ def duplicate_visit_forms(spark: SparkSession, source: Source) -> DataFrame:
     compared = lookup_join(superseded, contents.toDF("kept_form_id", "kept"), ["kept_form_id"], "form_id", "left")
     compared = compared.join(contents.toDF("form_id", "here"), "form_id", "left")
 
-    n_here, n_kept, n_equal, n_both = (
-        F.coalesce(F.array_size(cells), F.lit(0))
-        for cells in ("here", "kept", F.array_intersect("here", "kept"), F.array_intersect("here.input_id", "kept.input_id"))
-    )
+    n_here, n_kept = _count(F.col("here")), _count(F.col("kept"))
+    n_both = _count(F.array_intersect("here.input_id", "kept.input_id"))
+    n_equal = _count(F.array_intersect("here", "kept"))
     return compared.select(
         "form_id",
         "kept_form_id",

@@ -35,7 +35,8 @@ def question_missingness(spark: SparkSession, source: Source) -> DataFrame:
     study = Study.of(spark, source)
     question, month = ("elem_id", "form_type_id"), "visit_month"
     questions = broadcast_if_small(study.dictionary.select(*question).distinct())
-    asked = study.forms.groupBy("form_type_id", month).agg(F.count("*").alias("n_forms")).join(questions, "form_type_id")
+    forms = study.forms.groupBy("form_type_id", month).agg(F.count("*").alias("n_forms"))
+    asked = forms.join(questions, "form_type_id")
     answered = _filled_cells(study).groupBy(*question, month).agg(F.count_distinct("form_id").alias("n_answered"))
     # A union, unlike a join, needs no special care for the null month.
     counts = asked.unionByName(answered, allowMissingColumns=True).fillna(0, ["n_forms", "n_answered"])
@@ -60,6 +61,6 @@ def numeric_outliers(spark: SparkSession, source: Source, reach: int = 3) -> Dat
     )
     number, q1, q3 = F.col("number"), F.col("q1"), F.col("q3")
     side = F.when(number < q1 - reach * (q3 - q1), "low").when(number > q3 + reach * (q3 - q1), "high")
-    judged = numbers.join(broadcast_if_small(pin(quartiles)), "input_id").withColumn("side", side)
+    flagged = numbers.join(broadcast_if_small(pin(quartiles)), "input_id").withColumn("side", side)
     figures = (figure.cast("double") for figure in (number, q1, q3))
-    return judged.dropna(subset="side").select(*CELL, "column_name", *figures, "side")
+    return flagged.dropna(subset="side").select(*CELL, "column_name", *figures, "side")

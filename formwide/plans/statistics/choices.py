@@ -19,9 +19,12 @@ from formwide.operators.choices import (
 )
 from formwide.operators.dictionary import CODE, select_kind
 from formwide.scale.scratch import materialize
-from formwide.scale.small import broadcast_if_small
+from formwide.scale.small import broadcast_if_small, count_small
 from formwide.study import Source, Study
 
+# A smaller statistic is floating-point noise.
+MIN_CHI_SQUARE = 1e-9
+
 
 def collapse_choice_questions(spark: SparkSession, source: Source) -> DataFrame:
     """One answer per form and choice question. ``is_violation`` marks several picks where one is allowed."""
@@ -48,7 +51,8 @@ def option_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     table = options.join(counts, "input_id", "left").fillna(0, counts.columns)
     table = table.withColumn("n_respondents", F.sum("n_first").over(Window.partitionBy("elem_id")))
     share = F.try_divide("n_forms", "n_respondents").alias("share")
-    return table.select("input_id", "form_type_id", "column_name", "label", "n_forms", "n_patients", "n_respondents", share)
+    option = ("input_id", "form_type_id", "column_name", "label")
+    return table.select(*option, "n_forms", "n_patients", "n_respondents", share)
 
 
 def question_associations(spark: SparkSession, source: Source, form_type: int = BASELINE) -> DataFrame:
@@ -56,7 +60,7 @@ def question_associations(spark: SparkSession, source: Source, form_type: int =
     study = Study.of(spark, source)
     options = single_choice_options(study.entries(form_type))
     numbered = number_options(options)
-    together = cross_tabulate(option_baskets(single_answers(study.cells(options)), numbered), numbered.count())
+    together = cross_tabulate(option_baskets(single_answers(study.cells(options)), numbered), count_small(numbered))
     for side in "ab":
         questions = numbered.select("option_no", "elem_id").toDF(f"option_{side}", f"elem_{side}")
         together = together.join(broadcast_if_small(questions), f"option_{side}")
@@ -72,8 +76,9 @@ def question_associations(spark: SparkSession, source: Source, form_type: int =
         (F.sum(observed) * (F.sum("term") - 1)).alias("chi_square"),
     )
     freedom = F.least("levels_a", "levels_b") - 1
-    chi_square = F.when((freedom > 0) & (F.col("chi_square") >= 1e-9), F.col("chi_square")).otherwise(0.0)
-    return tables.withColumns({"chi_square": chi_square, "cramers_v": F.sqrt(F.try_divide(chi_square / observed, freedom))})
+    chi_square = F.when((freedom > 0) & (F.col("chi_square") >= MIN_CHI_SQUARE), F.col("chi_square")).otherwise(0.0)
+    cramers_v = F.sqrt(F.try_divide(chi_square / F.col("n_forms"), freedom))
+    return tables.withColumns({"chi_square": chi_square, "cramers_v": cramers_v})
 
 
 def frequent_option_sets(

@@ -60,8 +60,8 @@ def approx_numeric_quantiles(
         F.count("*").alias("n_numbers"),
         F.percentile_approx(F.col("number").cast("double"), shares, QUANTILE_ACCURACY).alias("estimates"),
     )
-    bands = groups.select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate"))
-    return bands.select("input_id", "visit_month", "pct", "n_numbers", "estimate")
+    bands = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
+    return groups.select("*", bands).select("input_id", "visit_month", "pct", "n_numbers", "estimate")
 
 
 def _estimate_distinct(name: str) -> Column:

@@ -27,16 +27,16 @@ def monitoring_form_sample(
     forms as CSV, and returns all forms with their stratum, weight and whether they were drawn.
     """
     stratum = ("form_type_id", "form_year")
-    forms = Study.of(spark, source).forms.select(
-        "form_id", "form_type_id", F.year("form_date").alias("form_year"), F.xxhash64("form_id", F.lit(seed)).alias("lot")
-    )
+    lot = F.xxhash64("form_id", F.lit(seed))
+    forms = Study.of(spark, source).forms.withColumns({"form_year": F.year("form_date"), "lot": lot})
     strata = OrderedGroups.of(forms, stratum, ["lot", "form_id"], sized_by=forms)
     ranked = strata.row_number("place").group_sum("stratum_size", F.lit(1)).rows()
     size = F.col("stratum_size")
     n_drawn = F.ceil(size / one_in)
     outcome = ((size / n_drawn).alias("weight"), (F.col("place") <= n_drawn).alias("drawn"))
     draw = materialize(ranked.select("form_id", *stratum, size, *outcome))
-    draw.where("drawn").drop("drawn").write.csv(f"{output_folder(spark, output, 'monitoring')}/drawn_forms", header=True)
+    folder = f"{output_folder(spark, output, 'monitoring')}/drawn_forms"
+    draw.where("drawn").drop("drawn").write.csv(folder, header=True)
     return draw
 
 
@@ -72,7 +72,9 @@ def rake_attrition_weights(
     answers = forms.join(study.cells(options).select("form_id", "name", "input_id"), "form_id", "left")
     categorized = answers.groupBy("patient_id").agg(F.array(*map(category, variables)).alias("categories"))
     patients = materialize(flag_stayers(categorized, study.forms))
-    counts = patients.groupBy("categories").agg(F.count("*").alias("n_patients"), F.count_if("stayed").alias("n_stayers"))
+    counts = patients.groupBy("categories").agg(
+        F.count("*").alias("n_patients"), F.count_if("stayed").alias("n_stayers")
+    )
     table = sorted(collect_small(counts, "combinations of categories"), key=str)
     raked = zip((cell.categories for cell in table), _rake(table, len(variables), sweeps))
     weights = broadcast_if_small(local_frame(spark, raked, "categories array<bigint>, weight double"))

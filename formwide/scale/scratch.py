@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formwide.scale.small import fits_one_task
+from formwide.sources.files import locate
+
+# The scratch tables that this process has written, oldest first.
+_scratch_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +45,26 @@ def save_table(frame: DataFrame, folder: str, partition_by: str | None = None) -
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once. Later plans start from the written copy and know its real size."""
-    return save_table(frame, fresh_folder(frame.sparkSession, "scratch"), partition_by)
+    folder = fresh_folder(frame.sparkSession, "scratch")
+    _scratch_tables.append(folder)
+    return save_table(frame, folder, partition_by)
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
     """:func:`materialize` a table, unless it is known to be so small that recomputing it costs less."""
     return frame if fits_one_task(frame) else materialize(frame)
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this process writes during a block, when the block ends.
+
+    Results are lazy and may read those tables, so store or collect them inside the block.
+    """
+    n_earlier = len(_scratch_tables)
+    try:
+        yield
+    finally:
+        while len(_scratch_tables) > n_earlier:
+            file_system, own_table = locate(spark, _scratch_tables.pop())
+            file_system.delete(own_table, True)

@@ -47,6 +47,11 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> li
     return rows
 
 
+def count_small(frame: DataFrame) -> int:
+    """The number of rows of a pinned table, without the job that ``count`` would run."""
+    return len(collect_small(frame.select(), "rows"))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of given rows. Going through Arrow gives it an exact size and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

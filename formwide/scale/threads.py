@@ -1,7 +1,8 @@
 """Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,3 +21,10 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``action`` alongside a block, which ends only when the action has ended too."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))

@@ -8,20 +8,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -30,11 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that is not taken."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -55,7 +56,7 @@ def publishing(spark: SparkSession, target: str, keep_earlier_as: str | None = N
             move(spark, target, keep_earlier_as)
         move(spark, draft, target)
     except BaseException:
-        file_system, own_draft = _locate(spark, draft)
+        file_system, own_draft = locate(spark, draft)
         file_system.delete(own_draft, True)
         raise
 
@@ -63,7 +64,7 @@ def publishing(spark: SparkSession, target: str, keep_earlier_as: str | None = N
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small UTF-8 file, which appears whole or not at all."""
     with publishing(spark, path) as draft:
-        file_system, location = _locate(spark, draft)
+        file_system, location = locate(spark, draft)
         stream = file_system.create(location, False)
         try:
             stream.write(text.encode())
@@ -73,7 +74,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -41,18 +41,65 @@ class Table:
     locality: str = "0"
 
 
-class Store:
-    """The tables in ``folder``. The number of ``buckets`` is fixed by the first update."""
+class _Version:
+    """Read access to the tables of a store as one list of folders describes them."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, state: dict):
         self.spark = spark
         self.folder = folder
+        self._state = state
+
+    def read(self, table: Table) -> DataFrame:
+        """All current rows of a table; none if it was never written."""
+        return self._read_buckets(table, self._folders(table))
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows of only those buckets into which ``rows`` would fall."""
+        return self._read_buckets(table, self._touched_buckets(table, rows))
+
+    def _folders(self, table: Table) -> dict[str, list[str]]:
+        entry = self._state["tables"].get(table.name)
+        if entry is None:
+            return {}
+        if (entry["schema"], entry["locality"]) != (table.schema, table.locality):
+            raise ValueError(f"table {table.name} in {self.folder} has another layout; build it anew")
+        return entry["folders"]
+
+    def _bucket(self, table: Table) -> Column:
+        return F.expr(f"coalesce(pmod({table.locality}, {self._state['buckets']}), 0)")
+
+    def _bucket_folders(self, write: str) -> dict[str, str]:
+        names = files.list_names(self.spark, f"{self.folder}/{write}")
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+
+    def _touched_buckets(self, table: Table, rows: DataFrame) -> set[str]:
+        """The stored buckets among those of ``rows``; at most one number per bucket is collected."""
+        if not self._folders(table):
+            return set()
+        touched = rows.select(self._bucket(table)).distinct().collect()
+        return {str(bucket) for (bucket,) in touched} & self._folders(table).keys()
+
+    def _read_buckets(self, table: Table, buckets: Collection[str]) -> DataFrame:
+        folders = self._folders(table)
+        return self._read_folders(table, [folder for bucket in buckets for folder in folders[bucket]])
+
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{name}" for name in folders))
+
+
+class Store(_Version):
+    """The tables in ``folder``. The number of ``buckets`` is fixed by the first update."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         versions = files.list_names(spark, f"{folder}/versions")
         if versions:
-            self._state = json.loads(files.read_text(spark, f"{folder}/versions/{versions[-1]}"))
+            state = json.loads(files.read_text(spark, f"{folder}/versions/{versions[-1]}"))
         else:
             buckets = buckets or spark.sparkContext.defaultParallelism
-            self._state = {"version": 0, "last_batch": -1, "buckets": buckets, "tables": {}}
+            state = {"version": 0, "last_batch": -1, "buckets": buckets, "tables": {}}
+        super().__init__(spark, folder, state)
 
     @property
     def version(self) -> int:
@@ -64,14 +111,6 @@ class Store:
         """The number of the last stream batch that was applied, or -1."""
         return self._state["last_batch"]
 
-    def read(self, table: Table) -> DataFrame:
-        """All current rows of a table; none if it was never written."""
-        return self._read_buckets(table, self._folders(table))
-
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The current rows of only those buckets into which ``rows`` would fall."""
-        return self._read_buckets(table, self._touched_buckets(table, rows))
-
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed updates, for a retention job to expire between updates."""
         unused = []
@@ -98,45 +137,12 @@ class Store:
             files.write_text(self.spark, path, json.dumps(state))
             self._state = state
 
-    def _folders(self, table: Table) -> dict[str, list[str]]:
-        entry = self._state["tables"].get(table.name)
-        if entry is None:
-            return {}
-        if (entry["schema"], entry["locality"]) != (table.schema, table.locality):
-            raise ValueError(f"table {table.name} in {self.folder} has another layout; build it anew")
-        return entry["folders"]
-
-    def _bucket(self, table: Table) -> Column:
-        return F.expr(f"coalesce(pmod({table.locality}, {self._state['buckets']}), 0)")
-
-    def _bucket_folders(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.folder}/{write}")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
-
-    def _touched_buckets(self, table: Table, rows: DataFrame) -> set[str]:
-        """The stored buckets among those of ``rows``; at most one number per bucket is collected."""
-        if not self._folders(table):
-            return set()
-        touched = rows.select(self._bucket(table)).distinct().collect()
-        return {str(bucket) for (bucket,) in touched} & self._folders(table).keys()
-
-    def _read_buckets(self, table: Table, buckets: Collection[str]) -> DataFrame:
-        folders = self._folders(table)
-        return self._read_folders(table, [folder for bucket in buckets for folder in folders[bucket]])
-
-    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{name}" for name in folders))
-
 
-class Update(Store):
+class Update(_Version):
     """A store with unpublished changes. Reads see the changes made so far."""
 
     def __init__(self, store: Store):
-        self.spark = store.spark
-        self.folder = store.folder
-        self._state = copy.deepcopy(store._state)
+        super().__init__(store.spark, store.folder, copy.deepcopy(store._state))
         self._cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8")
         F.decode(F.col("value").cast("binary"), encoding).alias("raw_line"),
     )
     # Ids rise within each block of a file, and stay the same once they are written.
-    in_files = OrderedGroups.of(materialize(scanned), ["file_path"], ["file_block_start", "line_id"], scanned)
+    lines = materialize(scanned)
+    in_files = OrderedGroups.of(lines, ["file_path"], ["file_block_start", "line_id"], sized_by=lines)
     return in_files.row_number("line_no").rows().select("line_id", "file_name", "line_no", "raw_line")
 
 

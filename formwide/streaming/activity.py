@@ -37,6 +37,8 @@ NEW_FORMS = Table(
 )
 EARLY_SAVES = Table("early_saves", "response_id bigint, form_id bigint, saved_at timestamp", id_range("form_id"))
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def _timed_saves(responses: DataFrame) -> DataFrame:
     blank = (or_blank(F.col("val")) == "").alias("blank")
@@ -49,8 +51,8 @@ def maintain_daily_activity(
     """Keep ``DAILY_ACTIVITY``: responses, blanks and forms per UTC day and questionnaire. Late rows revise it."""
     counters = ("n_responses", "n_blank", "n_forms")
 
-    def add_up(*counts: DataFrame) -> DataFrame:
-        days = counts[0].unionByName(counts[1], allowMissingColumns=True).groupBy("entry_day", "form_type_id")
+    def add_up(counts: DataFrame, more: DataFrame) -> DataFrame:
+        days = counts.unionByName(more, allowMissingColumns=True).groupBy("entry_day", "form_type_id")
         return days.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters))
 
     def count(update: Update, batch: DataFrame) -> None:
@@ -72,11 +74,16 @@ def maintain_sessions(
     """Keep ``SESSIONS``: each form's runs of saves without a longer pause. A late save may unite two."""
 
     def extend(sessions: DataFrame, saves: DataFrame) -> DataFrame:
-        spans = sessions.union(saves.select("form_id", "saved_at", "saved_at", F.lit(1))).select(
-            "form_id", F.unix_micros("started_at"), F.unix_micros("ended_at"), "n_responses"
+        moments = saves.select("form_id", "saved_at", "saved_at", F.lit(1))
+        spans = sessions.union(moments).withColumns(
+            {"start": F.unix_micros("started_at"), "end": F.unix_micros("ended_at"), "weight": F.col("n_responses")}
+        )
+        return merge_intervals(spans, "form_id", max_pause // _MICROSECOND).select(
+            "form_id",
+            F.timestamp_micros("start").alias("started_at"),
+            F.timestamp_micros("end").alias("ended_at"),
+            F.col("weight").alias("n_responses"),
         )
-        merged = merge_intervals(spans.toDF("form_id", "start", "end", "weight"), "form_id", max_pause // timedelta(microseconds=1))
-        return merged.select("form_id", F.timestamp_micros("start"), F.timestamp_micros("end"), "weight").toDF(*sessions.columns)
 
     def upsert(update: Update, batch: DataFrame) -> None:
         update.merge(SESSIONS, update.append_new(SAVES, batch, ["response_id"]), extend)
@@ -113,8 +120,8 @@ def maintain_new_forms(
         released = lookup_join(update.read_near(EARLY_SAVES, arrived), arrived, ["form_id"], spread_by="response_id")
         matched = lookup_join(saves, known, ["form_id"], spread_by="response_id", how="left")
         update.append(EARLY_SAVES, matched.where(F.col("created_at").isNull()))
-        prompt = matched.unionByName(released).where(delay.between(0, grace // timedelta(microseconds=1)))
-        counted = prompt.select("form_id", "created_at", F.lit(1).alias("n_prompt"), F.col("saved_at").alias("first_saved_at"))
+        prompt = matched.unionByName(released).where(delay.between(0, grace // _MICROSECOND))
+        counted = prompt.withColumns({"n_prompt": F.lit(1), "first_saved_at": F.col("saved_at")})
         changes = add_up(counted.unionByName(arrived, allowMissingColumns=True))
         update.merge(NEW_FORMS, changes, lambda old, new: add_up(old.unionByName(new)))
 

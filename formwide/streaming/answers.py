@@ -54,6 +54,7 @@ def maintain_slots(responses: DataFrame, study: Study, folder: str, trigger: str
 
     def upsert(update: Update, batch: DataFrame) -> None:
         leading = leading_values(repeated_values(batch), slots, spare=1).join(study.forms_of(HISTORY), "form_id")
-        update.merge(CURRENT_SLOTS, leading.select("form_id", "group_name", "max_occ", "response_id", "val"), _merge_slots)
+        changes = leading.select("form_id", "group_name", "max_occ", "response_id", "val")
+        update.merge(CURRENT_SLOTS, changes, _merge_slots)
 
     return maintain(as_responses(responses), folder, upsert, trigger)

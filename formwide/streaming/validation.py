@@ -1,4 +1,4 @@
-"""Judge each response as it arrives, and file it once: as accepted, or in a quarantine."""
+"""Check each response as it arrives, and file it once: as accepted, or in a quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,15 @@ from formwide.sources.store import Table, Update, id_range
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
 
-_JUDGED_RESPONSE = (
+_CHECKED_RESPONSE = (
     "response_id bigint, form_id bigint, input_id bigint, var_name string, val string, resp_precision string, "
     "saved_at timestamp, status string"
 )
-ACCEPTED = Table("accepted", _JUDGED_RESPONSE, id_range("response_id"))
-QUARANTINE = Table("quarantine", _JUDGED_RESPONSE, id_range("response_id"))
+ACCEPTED = Table("accepted", _CHECKED_RESPONSE, id_range("response_id"))
+QUARANTINE = Table("quarantine", _CHECKED_RESPONSE, id_range("response_id"))
 
 
-def judge_responses(responses: DataFrame, study: Study) -> DataFrame:
+def check_responses(responses: DataFrame, study: Study) -> DataFrame:
     """Add a ``status``: the first fault that a response has, or ``accepted``."""
     forms = study.forms.select("form_id", "form_type_id", F.lit(True).alias("form_exists"))
     entries = study.dictionary.select(
@@ -37,7 +37,8 @@ def judge_responses(responses: DataFrame, study: Study) -> DataFrame:
         .otherwise("accepted")
     )
     on_forms = lookup_join(responses, forms, ["form_id"], spread_by="response_id", how="left")
-    return on_forms.join(broadcast_if_small(entries), "input_id", "left").select(*responses.columns, status.alias("status"))
+    described = on_forms.join(broadcast_if_small(entries), "input_id", "left")
+    return described.select(*responses.columns, status.alias("status"))
 
 
 def maintain_validation(
@@ -47,9 +48,9 @@ def maintain_validation(
 
     def route(update: Update, batch: DataFrame) -> None:
         filed = update.read_near(ACCEPTED, batch).union(update.read_near(QUARANTINE, batch))
-        judged = update.cache(judge_responses(batch.distinct().join(filed, "response_id", "left_anti"), study))
+        checked = update.cache(check_responses(batch.distinct().join(filed, "response_id", "left_anti"), study))
         is_sound = F.col("status") == "accepted"
-        update.append(ACCEPTED, judged.where(is_sound))
-        update.append(QUARANTINE, judged.where(~is_sound))
+        update.append(ACCEPTED, checked.where(is_sound))
+        update.append(QUARANTINE, checked.where(~is_sound))
 
     return maintain(as_responses(responses), folder, route, trigger)

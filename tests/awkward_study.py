@@ -100,7 +100,8 @@ def _subjects(random: Random) -> dict[str, list[tuple]]:
     listed = [random.choice(["{}", " {}", "{}\r", "\t{} "]).format(f"9000{number:02d}") for number in range(2, 17)]
     listed += ["900005"] * 8 + [*SUBJECT_IDS, "9000011", "90000", "900001 900002", "900000\n", "# dep-01", "Dep-01"]
     random.shuffle(listed)
-    return {"patients": list(enumerate(subject_ids)), "cohort_lines": [(3 * at, line) for at, line in enumerate(listed)]}
+    lines = [(3 * at, line) for at, line in enumerate(listed)]
+    return {"patients": list(enumerate(subject_ids)), "cohort_lines": lines}
 
 
 def _forms(random: Random) -> list[tuple]:

@@ -47,7 +47,8 @@ def test_spellings_are_grouped_as_by_comparing_them_all(spark, awkward_folder, l
     counts = Counter((variables[slot["ordinal"]], fold(slot["value"])) for slot in values if fold(slot["value"]))
 
     def neighbours(first: tuple, second: tuple) -> bool:
-        return first[0] == second[0] and min(len(first[1]), len(second[1])) >= 5 and edit_distance(first[1], second[1]) == 1
+        (variable, text), (other_variable, other) = first, second
+        return variable == other_variable and min(len(text), len(other)) >= 5 and edit_distance(text, other) == 1
 
     expected = [
         (*spelling, counts[spelling], min(group, key=lambda member: (-counts[member], member))[1], len(group))
@@ -63,7 +64,10 @@ def answer_sets() -> dict[int, set[tuple[int, str]]]:
     """Unrelated forms, edited copies on both sides of the threshold, short forms, and a flood of exact copies."""
     random = Random(6)
     originals = [{(field, random.choice("abc")) for field in range(36)} for _ in range(40)]
-    edited = [{(field, "new" if field < at % 7 else value) for field, value in sets} for at, sets in enumerate(originals)]
+    edited = [
+        {(field, "new" if field < at % 7 else value) for field, value in original}
+        for at, original in enumerate(originals)
+    ]
     short = {(field, "a") for field in range(19)}
     return dict(enumerate([*originals, *edited, short, short, *[originals[1]] * 40]))
 
@@ -82,7 +86,7 @@ def copies(spark, answer_sets):
 @pytest.fixture(scope="module")
 def true_pairs(answer_sets) -> dict[tuple[int, int], float]:
     long_enough = [(form_id, answers) for form_id, answers in answer_sets.items() if len(answers) >= 20]
-    pairs = {(a, b): len(first & second) / len(first | second) for (a, first), (b, second) in combinations(long_enough, 2)}
+    pairs = {(a, b): len(one & other) / len(one | other) for (a, one), (b, other) in combinations(long_enough, 2)}
     return {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.8}
 
 

@@ -70,7 +70,8 @@ def answers(population) -> dict[int, dict[int, str]]:
 
 def test_profiles_are_tight_ordered_and_repeatable(spark, population, answers, tmp_path):
     found = rows(profiles.respondent_profiles(spark, study_of(spark, tables_of(answers)), tmp_path))
-    assert found == rows(profiles.respondent_profiles(spark, study_of(spark, tables_of(dict(reversed(answers.items()))))))
+    backwards = study_of(spark, tables_of(dict(reversed(answers.items()))))
+    assert found == rows(profiles.respondent_profiles(spark, backwards))
     form_ids, n_options, profile, distance = map(np.array, zip(*found))
     assert list(form_ids) == list(range(N_PATIENTS)) and set(n_options) == {N_QUESTIONS}
     sizes = list(np.bincount(profile)[1:])
@@ -135,7 +136,7 @@ def test_weights_are_predicted_better_than_by_the_median(spark, population, answ
     assert np.isfinite(predicted).all() and list(completed) == list(np.where(np.isnan(observed), predicted, observed))
     error = np.abs(observed - predicted)[held_out == 1].mean()
     assert error < 0.5 * np.abs(observed - np.nanmedian(observed[held_out == 0]))[held_out == 1].mean()
-    assert read_report(spark, str(tmp_path))["held_out_mean_absolute_error"] == pytest.approx(error)
+    assert read_report(spark, f"{tmp_path}/weight_model")["held_out_mean_absolute_error"] == pytest.approx(error)
 
 
 def test_held_out_weights_are_nothing_to_learn_from(spark):

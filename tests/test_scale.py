@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from formwide.scale import small
 from formwide.scale.ordering import OrderedGroups, first_rows
-from formwide.scale.scratch import materialize, shared_folder
+from formwide.scale.scratch import discarding_scratch, materialize, shared_folder
 from formwide.scale.skew import lookup_join, matching_join
+from formwide.sources import files
 from tests.support import rows, settings
 
 
@@ -74,5 +75,9 @@ def test_large_tables_are_neither_collected_nor_broadcast(spark):
     assert rows(small.keep_listed(spark.range(-2, 2), spark.range(20_000), "id")) == [(0,), (1,)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
+    kept = materialize(spark.range(3)).inputFiles()[0]
+    with discarding_scratch(spark):
+        discarded = materialize(spark.range(3)).inputFiles()[0]
+    assert shared_folder(spark).removeprefix("file:") in kept
+    assert files.exists(spark, kept) and not files.exists(spark, discarded)

@@ -104,7 +104,8 @@ def test_the_sample_is_exact_even_and_repeatable(spark, tmp_path, large):
 @pytest.mark.parametrize("awkward", [True, False])
 def test_raking_equals_reweighting_patient_by_patient(spark, awkward_folder, data_dir, awkward):
     folder = awkward_folder if awkward else str(data_dir / "sf0.01")
-    options = {entry["input_id"]: entry["name"] for entry in stated_rows("dictionary_entries", folder) if entry["nominal"]}
+    entries = stated_rows("dictionary_entries", folder)
+    options = {entry["input_id"]: entry["name"] for entry in entries if entry["nominal"]}
     chosen = defaultdict(list)
     for cell in stated_rows("answer_cells", folder):
         chosen[cell["form_id"], options.get(cell["input_id"])].append(cell["input_id"])

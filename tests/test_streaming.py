@@ -67,7 +67,7 @@ def test_a_late_lower_id_pushes_slots_along(example, inbox):
 
 
 def test_each_response_is_filed_once_under_its_first_fault(example, inbox):
-    judged = {
+    faulty = {
         response(1, None, 999): "unknown_form",
         response(2, 10, 112): "unknown_input",
         response(3, 13, 106, "hier"): "wrong_form_type",
@@ -75,8 +75,8 @@ def test_each_response_is_filed_once_under_its_first_fault(example, inbox):
         response(5, 10, 108, "hier", "x"): "stray_detail",
     }
     sound = response(6, 10, 106, " ", "")
-    inbox.run(validation.maintain_validation, example, deliveries=[[*judged, sound, sound], [*judged, sound]])
-    assert inbox.rows(validation.QUARANTINE) == [(*row, status) for row, status in judged.items()]
+    inbox.run(validation.maintain_validation, example, deliveries=[[*faulty, sound, sound], [*faulty, sound]])
+    assert inbox.rows(validation.QUARANTINE) == [(*row, status) for row, status in faulty.items()]
     assert inbox.rows(validation.ACCEPTED) == [(*sound, "accepted")]
 
 
@@ -119,7 +119,8 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(inbox, monkeypatch, after_pub
     publish = files.write_text
 
     def run():
-        maintain(inbox.stream(), inbox.store_folder, lambda update, batch: update.append(ids, batch), None).awaitTermination()
+        query = maintain(inbox.stream(), inbox.store_folder, lambda update, batch: update.append(ids, batch), None)
+        query.awaitTermination()
 
     def crash(*arguments):
         if after_publishing:
