@@ -48,17 +48,16 @@ def publishing(spark: SparkSession, target: str, keep_earlier_as: str | None = N
     """
     if keep_earlier_as is None and exists(spark, target):
         raise FileExistsError(target)
-    parent, slash, _ = target.rpartition("/")
-    draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+    parent, slash, name = target.rpartition("/")
+    workplace = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
     try:
-        yield draft
+        yield f"{workplace}/{name}"
         if keep_earlier_as is not None and exists(spark, target):
             move(spark, target, keep_earlier_as)
-        move(spark, draft, target)
-    except BaseException:
-        file_system, own_draft = locate(spark, draft)
-        file_system.delete(own_draft, True)
-        raise
+        move(spark, f"{workplace}/{name}", target)
+    finally:
+        file_system, own_workplace = locate(spark, workplace)
+        file_system.delete(own_workplace, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
