@@ -3,17 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE, FOLLOW_UP, HISTORY, LEADING_COLUMNS
 from formwide.functions.text import export_text
 from formwide.operators.cells import narrow_to_forms, place_answers, responses_on
 from formwide.operators.history import fill_slots
-from formwide.operators.layout import Layout, collect_layouts, output_columns
-from formwide.operators.pivot import fill_unanswered, pivot_cells, spread_cells
+from formwide.operators.layout import Layout, collect_columns, layouts_of, output_columns
+from formwide.operators.pivot import pivot_cells, spread_cells
+from formwide.operators.ticks import MAX_MASK_BITS, is_ticked, tick_masks
 from formwide.operators.visits import attach_forms, forms_of_subjects
-from formwide.scale.small import pin
+from formwide.scale.small import constant, local_frame
 from formwide.study import Study
 
 RECORD_COLUMNS = ("patient_id", "form_id", *LEADING_COLUMNS)
@@ -73,7 +74,7 @@ def extract_history(
 def extract_questionnaires(
     study: Study, subjects: DataFrame | None = None, clean: bool = False
 ) -> tuple[dict[int, Layout], DataFrame]:
-    """The layouts and records of every listed questionnaire that has variables, in one pass over the answers."""
+    """The layouts and records of every listed questionnaire that has variables, at the cost of one extract."""
     return _assemble(study, study.entries(*study.form_codes), place_answers, [], subjects, clean)
 
 
@@ -87,22 +88,46 @@ def _assemble(
 ) -> tuple[dict[int, Layout], DataFrame]:
     """Layouts and records of the form types that have ``variables``, and of ``form_types`` in any case.
 
-    ``place`` assigns responses to output columns.
+    A form's answers arrive in two parts, which are interleaved only in the last projection: a bit mask of
+    its ticked options, and an array of the texts that ``place`` assigns to all other columns.
     """
-    columns = pin(output_columns(variables, study.options.naming.max_length))
-    layouts = dict.fromkeys(form_types, Layout()) | collect_layouts(columns)
-    width = F.lit(0)
-    for form_type, layout in layouts.items():
-        if study.options.strict and any(layout.name_problems().values()):
-            raise ValueError(f"form type {form_type} has unusable column names: {layout.name_problems()}")
-        width = F.when(F.col("form_type_id") == form_type, layout.width).otherwise(width)
-
+    strict = study.options.strict
+    described = output_columns(variables, study.options.naming.max_length)
+    columns = collect_columns(described)
+    layouts = dict.fromkeys(form_types, Layout()) | layouts_of(columns)
+    if strict and (unusable := [column.column_name for column in columns if column.clashes or column.too_long]):
+        raise ValueError(f"unusable column names: {unusable}")
+
+    # A strict run may fail only on forms that it exports, and must see an option that was ticked twice.
     subjects = study.subjects if subjects is None else subjects
-    forms = forms_of_subjects(study.forms_of(*layouts), subjects)
-    # A strict run must not trip over forms that it does not export.
-    restrict = responses_on if study.options.strict else narrow_to_forms
-    placed = place(restrict(study.responses, forms), columns, study.options.strict)
+    restrict = responses_on if strict else narrow_to_forms
+    responses = restrict(study.responses, forms_of_subjects(study.forms_of(*layouts), subjects))
+    use_mask = not strict and sum(column.only_ticked for column in columns) <= MAX_MASK_BITS
+    ticked = [column for column in columns if use_mask and column.only_ticked]
+    typed = [column for column in columns if not (use_mask and column.only_ticked)]
+
+    renumbered = (column.asDict() | {"column_no": number} for number, column in enumerate(typed, start=1))
+    placed = place(responses, local_frame(study.spark, renumbered, described.schema), strict)
     if clean:
         placed = placed.withColumn("value", export_text(F.col("value")))
-    contents = pivot_cells(placed, ["form_id", "form_type_id"], width)
-    return layouts, fill_unanswered(attach_forms(subjects, study.forms, list(layouts), contents), width)
+    texts = pivot_cells(placed, "form_id", len(typed)).withColumnRenamed("cells", "texts")
+    masks = tick_masks(responses, [column.input_id for column in ticked])
+    records = attach_forms(subjects, study.forms, list(layouts), texts, masks)
+    return layouts, records.withColumn("cells", _interleave(layouts, ticked, typed, clean)).drop("texts", "ticks")
+
+
+def _interleave(layouts: dict[int, Layout], ticked: list[Row], typed: list[Row], clean: bool) -> Column:
+    """A record's cells in column order, from its ``ticks`` and ``texts``; blank where it has neither."""
+    sources = {form_type: [None] * layout.width for form_type, layout in layouts.items()}
+    for at, column in enumerate(typed):
+        sources[column.form_type_id][column.column_no - 1] = {"at": at}
+    for at, column in enumerate(ticked):
+        label = column.exported_label if clean else column.label
+        sources[column.form_type_id][column.column_no - 1] = {"at": at, "label": label}
+
+    def cell(source: Column) -> Column:
+        at, label = source["at"], source["label"]
+        return F.coalesce(F.when(label.isNull(), F.get("texts", at)).when(is_ticked(at), label), F.lit(""))
+
+    by_type = constant(sources, "map<string, array<struct<at:int, label:string>>>")
+    return F.transform(F.try_element_at(by_type, F.col("form_type_id").cast("string")), cell)

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwide.functions.text import or_blank
+from formwide.operators.ticks import MAX_MASK_BITS, tick_masks, unpack_ticks
 from formwide.scale.scratch import materialize_if_large
 from formwide.scale.skew import lookup_join
-from formwide.scale.small import broadcast_if_small, fits_one_task, keep_listed
+from formwide.scale.small import broadcast_if_small, collect_if_small, fits_one_task, keep_listed
 
 CELL = ("form_id", "input_id")
 
@@ -53,9 +54,9 @@ def latest_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
 def latest_responses_to(responses: DataFrame, entries: DataFrame, strict: bool = False) -> DataFrame:
     """:func:`latest_responses` of the responses to ``entries``, with texts only where an entry shows them.
 
-    Nine responses in ten merely tick an option. Without their texts they can be hashed instead of sorted.
+    Without their texts, the many responses that merely tick an option can be hashed instead of sorted.
     """
-    only_ticked = F.col("nominal") & ~F.col("has_detail")
+    only_ticked = F.col("only_ticked")
     ticks = responses_to(responses, entries.where(only_ticked)).drop("var_name", "val", "resp_precision")
     texts = responses_to(responses, entries.where(~only_ticked))
     return latest_responses(texts, strict).unionByName(latest_responses(ticks, strict), allowMissingColumns=True)
@@ -77,12 +78,29 @@ def on_own_forms(answers: DataFrame, entries: DataFrame, forms: DataFrame) -> Da
     return answers.join(forms, "form_id").join(broadcast_if_small(entries), ["input_id", "form_type_id"])
 
 
-def current_cells(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
-    """The ``value`` and ``detail`` of each answered entry on each form, with the columns of both."""
-    latest = latest_responses_to(responses, entries)
+def _as_cells(latest: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
     return on_own_forms(latest, entries, forms).withColumns({"value": cell_value(), "detail": cell_detail()})
 
 
+def current_cells(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
+    """The ``value`` and ``detail`` of each answered entry on each form, with entry, form and winning response."""
+    return _as_cells(latest_responses_to(responses, entries), entries, forms)
+
+
+def cell_values(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
+    """:func:`current_cells` without the winning response, which lets ticked options travel as bit masks."""
+    options = collect_if_small(entries.where("only_ticked").select("input_id"), MAX_MASK_BITS)
+    others = entries.where("NOT only_ticked") if options else entries
+    cells = _as_cells(latest_responses(responses_to(responses, others)), others, forms)
+    cells = cells.drop(*(name for name in responses.columns if name not in CELL))
+    if not options:
+        return cells
+    input_ids = [input_id for (input_id,) in options]
+    ticked = unpack_ticks(tick_masks(responses, input_ids).join(forms, "form_id"), input_ids)
+    chosen = ticked.join(broadcast_if_small(entries), ["input_id", "form_type_id"])
+    return cells.unionByName(chosen.withColumns({"value": F.col("label"), "detail": F.lit("")}))
+
+
 def place_answers(responses: DataFrame, columns: DataFrame, strict: bool = False) -> DataFrame:
     """The text for each answered output column: ``form_id, form_type_id, column_no, value, response_id``.
 

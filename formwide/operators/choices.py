@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwide.functions.names import SINGLE_CHOICE
@@ -14,22 +14,25 @@ from formwide.scale.small import broadcast_if_small, collect_small, local_frame
 MAX_OPTIONS = 5_000
 
 
-def collapse_choices(option_cells: DataFrame, *keep: str) -> DataFrame:
-    """One row per form and answered question, listing its chosen options. ``keep`` names columns of the form."""
-    chosen = F.sort_array(F.collect_list(F.struct("ordinal", "input_id", "option_code", "label")))
-    answers = option_cells.groupBy("form_id", "elem_id", "question_type", *keep).agg(
-        F.count("*").cast("int").alias("n_chosen"), chosen.alias("chosen"), F.min("input_id").alias("any_input")
+def collapse_choices(option_cells: DataFrame) -> DataFrame:
+    """One row per form and answered question, listing its chosen options in column order."""
+    # Nearly every group is one row. A window passes over those twice as fast as an aggregate that builds lists.
+    in_order = Window.partitionBy("form_id", "elem_id").orderBy("ordinal")
+    whole_question = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chosen = F.collect_list(F.struct("input_id", "option_code", "label")).over(whole_question)
+    listed = option_cells.withColumns({"chosen": chosen, "place": F.row_number().over(in_order)})
+    n_chosen, single_choice = F.size("chosen"), F.col("question_type") == SINGLE_CHOICE
+    return listed.where(F.col("place") == 1).select(
+        "form_id",
+        "elem_id",
+        "question_type",
+        n_chosen.alias("n_chosen"),
+        F.col("chosen.input_id").alias("input_ids"),
+        F.col("chosen.option_code").alias("option_codes"),
+        F.col("chosen.label").alias("labels"),
+        F.when(single_choice & (n_chosen == 1), F.col("chosen")[0]["input_id"]).alias("single_input_id"),
+        (single_choice & (n_chosen > 1)).alias("is_violation"),
     )
-    single_choice = F.col("question_type") == SINGLE_CHOICE
-    return answers.withColumns(
-        {
-            "input_ids": F.col("chosen.input_id"),
-            "option_codes": F.col("chosen.option_code"),
-            "labels": F.col("chosen.label"),
-            "single_input_id": F.when(single_choice & (F.col("n_chosen") == 1), F.col("any_input")),
-            "is_violation": single_choice & (F.col("n_chosen") > 1),
-        }
-    ).drop("chosen", "any_input")
 
 
 def single_choice_options(entries: DataFrame) -> DataFrame:
@@ -38,9 +41,11 @@ def single_choice_options(entries: DataFrame) -> DataFrame:
 
 
 def single_answers(option_cells: DataFrame, *keep: str) -> DataFrame:
-    """The ``input_id`` chosen for each single-choice question that has exactly one."""
-    answers = collapse_choices(option_cells, *keep).dropna(subset="single_input_id")
-    return answers.select("form_id", "elem_id", *keep, F.col("single_input_id").alias("input_id"))
+    """The ``input_id`` of each question with exactly one chosen option. ``keep`` names columns of the form."""
+    answers = option_cells.groupBy("form_id", "elem_id", *keep).agg(
+        F.count("*").alias("n_chosen"), F.min("input_id").alias("input_id")
+    )
+    return answers.where(F.col("n_chosen") == 1).drop("n_chosen")
 
 
 def number_options(options: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ def build_dictionary(
         nominal.alias("nominal"),
         names.is_date(name, rules.date_overrides).alias("date_var"),
         F.col("type_fld_details").isNotNull().alias("has_detail"),
+        (nominal & F.col("type_fld_details").isNull()).alias("only_ticked"),
         F.col("type_resp_inputs").alias("question_type"),
         code.alias("option_code"),
         "pos",

@@ -52,9 +52,11 @@ def build_slots(entries: DataFrame, spec: DataFrame, rules: NamingRules) -> Data
             "ordinal": F.row_number().over(episode_first),
             "column_name": column_name,
             "qualified_name": column_name,
+            "label": column_name,
             "date_var": date_var,
             "nominal": ~date_var,
             "has_detail": F.lit(False),
+            "only_ticked": F.lit(False),
         }
     )
 

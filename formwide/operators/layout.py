@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -89,15 +90,19 @@ class Layout:
         }
 
 
-def collect_layouts(columns: DataFrame) -> dict[int, Layout]:
-    """The layout of each form type that occurs in a result of :func:`output_columns`."""
-    header_name = export_text(F.col("column_name"))
-    described = F.struct("column_name", header_name, "kind", "variable_label", "clashes", "too_long")
-    rows = collect_small(columns.select("form_type_id", "column_no", described.alias("column")), "columns")
-    rows.sort(key=lambda row: (row.form_type_id, row.column_no))
+def collect_columns(columns: DataFrame) -> list[Row]:
+    """The rows of :func:`output_columns` in order, with name and label also as a delivered file spells them."""
+    exported = columns.withColumn("exported", F.transform(F.array("column_name", "label"), export_text))
+    spelled = exported.selectExpr("*", "exported[0] AS header_name", "exported[1] AS exported_label")
+    return sorted(collect_small(spelled.drop("exported"), "columns"), key=lambda row: (row.form_type_id, row.column_no))
+
+
+def layouts_of(columns: Iterable[Row]) -> dict[int, Layout]:
+    """The layout of each form type that occurs in a result of :func:`collect_columns`."""
+    described = itemgetter("column_name", "header_name", "kind", "variable_label", "clashes", "too_long")
     return {
-        form_type: Layout(tuple(OutputColumn(*row.column) for row in of_type))
-        for form_type, of_type in groupby(rows, key=lambda row: row.form_type_id)
+        form_type: Layout(tuple(OutputColumn(*described(column)) for column in of_type))
+        for form_type, of_type in groupby(columns, key=lambda column: column.form_type_id)
     }
 
 

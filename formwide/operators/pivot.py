@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from formwide.functions.names import quoted
 from formwide.operators.layout import storable_names
 
+# What stands in a column for which a record has no cell.
+Blank = Column | str | float | None
 
-def pivot_cells(
-    placed: DataFrame, keys: Sequence[str], width: Column | int, blank: Column | str | float | None = ""
-) -> DataFrame:
+
+def pivot_cells(placed: DataFrame, key: str, width: int, blank: Blank = "") -> DataFrame:
     """Gather rows of ``column_no`` and ``value`` into one ``cells`` array of ``width`` items per key.
 
     A key must have at most one row per column, which also bounds the size of its group.
     """
     in_order = F.sort_array(F.collect_list(F.struct("column_no", "value")))
-    gathered = placed.groupBy(*keys).agg(in_order.alias("filled"))
+    gathered = placed.groupBy(key).agg(in_order.alias("filled"))
 
     def after_its_gap(cell: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("filled", index - 1)["column_no"], F.lit(0))
@@ -29,21 +30,17 @@ def pivot_cells(
 
     last_gap = F.array_repeat(F.lit(blank), width - F.element_at("filled", -1)["column_no"])
     cells = F.concat(F.flatten(F.transform("filled", after_its_gap)), last_gap)
-    return gathered.select(*keys, cells.alias("cells"))
+    return gathered.select(key, cells.alias("cells"))
 
 
-def fill_unanswered(
-    records: DataFrame, width: Column | int, blank: Column | str | float | None = ""
-) -> DataFrame:
+def fill_unanswered(records: DataFrame, width: int, blank: Blank = "") -> DataFrame:
     """Give all-blank ``cells`` to the records that an outer join left without any."""
     return records.withColumn("cells", F.coalesce("cells", F.array_repeat(F.lit(blank), width)))
 
 
-def pivot_onto(
-    rows: DataFrame, placed: DataFrame, key: str, width: int, blank: Column | str | float | None = ""
-) -> DataFrame:
+def pivot_onto(rows: DataFrame, placed: DataFrame, key: str, width: int, blank: Blank = "") -> DataFrame:
     """Add ``cells`` to every one of ``rows``, answered or not."""
-    pivoted = pivot_cells(placed, [key], width, blank)
+    pivoted = pivot_cells(placed, key, width, blank)
     return fill_unanswered(rows.join(pivoted, key, "left"), width, blank)
 
 

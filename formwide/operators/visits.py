@@ -18,18 +18,16 @@ def forms_of_subjects(forms: DataFrame, subjects: DataFrame) -> DataFrame:
     return lookup_join(forms, subjects, ["patient_id"], spread_by="form_id")
 
 
-def attach_forms(
-    subjects: DataFrame, forms: DataFrame, form_types: Sequence[int], contents: DataFrame | None = None
-) -> DataFrame:
+def attach_forms(subjects: DataFrame, forms: DataFrame, form_types: Sequence[int], *contents: DataFrame) -> DataFrame:
     """One record per subject and form of each type, and a blank record where a subject has no such form.
 
-    ``contents`` adds columns by ``form_id`` and ``form_type_id``. It is joined before the blank records
-    are added, because their null form ids would otherwise all be sent to one task.
+    ``contents`` add columns by ``form_id``. They are joined before the blank records are added,
+    because their null form ids would otherwise all be sent to one task.
     """
     forms = select_form_type(forms, *form_types)
     attended = forms_of_subjects(forms, subjects)
-    if contents is not None:
-        attended = attended.join(contents, ["form_id", "form_type_id"], "left")
+    for content in contents:
+        attended = attended.join(content, "form_id", "left")
     expected = subjects.withColumn("form_type_id", F.explode(F.lit(list(form_types)).cast("array<bigint>")))
     seen = forms.select("patient_id", "form_type_id").distinct()
     absent = expected.join(seen, ["patient_id", "form_type_id"], "left_anti")

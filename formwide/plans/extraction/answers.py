@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formwide.conventions import BASELINE
 from formwide.functions.text import clean_text, count_unconvertible, or_blank, to_latin1
 from formwide.functions.values import date_status, parse_date
-from formwide.operators.cells import CELL
+from formwide.operators.cells import CELL, current_cells
 from formwide.operators.dictionary import DATE, select_kind
 from formwide.operators.pivot import fill_unanswered, pivot_cells, unpivot_cells
 from formwide.operators.visits import attach_forms
@@ -17,7 +17,7 @@ from formwide.study import Source, Study
 def answer_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The current answer per form and input: an option's label or the typed value, and its detail text."""
     study = Study.of(spark, source)
-    cells = study.cells(study.dictionary)
+    cells = current_cells(study.responses, study.dictionary, study.forms)
     return cells.select(*CELL, "form_type_id", "column_name", "response_id", "value", "detail")
 
 
@@ -64,7 +64,7 @@ def subject_input_grid(spark: SparkSession, source: Source, form_type: int = BAS
     placed = study.cells(entries).withColumns(
         {"column_no": F.col("ordinal"), "value": F.struct("value", "detail")}
     )
-    contents = pivot_cells(placed, ["form_id", "form_type_id"], width, blank=None)
+    contents = pivot_cells(placed, "form_id", width, blank=None)
     records = fill_unanswered(attach_forms(study.subjects, study.forms, [form_type], contents), width, None)
     inputs = broadcast_if_small(entries.select("input_id", "ordinal", "column_name"))
     grid = unpivot_cells(records).withColumnRenamed("column_no", "ordinal").join(inputs, "ordinal")

@@ -94,11 +94,11 @@ def shifted_record_audit(spark: SparkSession, source: Source, form_type: int = B
     n_expected = entries.agg(F.sum("width")).first()[0] or 0
     lost = (~F.col("nominal") & F.col("val").isNull()) | (F.col("has_detail") & F.col("resp_precision").isNull())
     pieces = responses_to(study.responses, entries).join(broadcast_if_small(entries), "input_id")
-    pieces = pieces.select(*CELL, "form_type_id", "response_id", "width", lost.alias("lost")).distinct()
+    pieces = pieces.select(*CELL, "response_id", "width", lost.alias("lost")).distinct()
     # Each answered input is entitled to one piece; a form's set of them is bounded by its questionnaire.
     answered = F.collect_set(F.struct("input_id", "width"))
     entitled = F.aggregate(answered, F.lit(0).cast("bigint"), lambda total, cell: total + cell["width"])
-    per_form = pieces.groupBy("form_id", "form_type_id").agg(
+    per_form = pieces.groupBy("form_id").agg(
         (F.sum("width") - entitled).alias("n_repeated"), F.sum(F.when(F.col("lost"), F.col("width"))).alias("n_lost")
     )
     records = attach_forms(study.subjects, study.forms, [form_type], per_form).fillna(0, ["n_repeated", "n_lost"])

@@ -10,7 +10,7 @@ from formwide.conventions import FOLLOW_UP
 from formwide.functions.names import quoted
 from formwide.functions.values import period_number
 from formwide.operators.cells import place_answers
-from formwide.operators.layout import Layout, collect_layouts, output_columns, storable_names
+from formwide.operators.layout import Layout, collect_columns, layouts_of, output_columns, storable_names
 from formwide.operators.pivot import fill_unanswered, pack_columns, pivot_cells, spread_cells
 from formwide.scale.scratch import output_folder
 from formwide.scale.small import pin
@@ -28,7 +28,7 @@ class WideTable:
         self.store = Store(study.spark, folder)
         self._forms = study.forms_of(form_type).select("form_id", "patient_id")
         self._columns = pin(output_columns(study.entries(form_type)))
-        layout = collect_layouts(self._columns).get(form_type, Layout())
+        layout = layouts_of(collect_columns(self._columns)).get(form_type, Layout())
         self._names = storable_names(layout.names, taken=_BOOKKEEPING)
         fields = _BOOKKEEPING | {quoted(name): "string" for name in self._names}
         self._table = Table("answers", ", ".join(map(" ".join, fields.items())), id_range("form_id"))
@@ -45,7 +45,7 @@ class WideTable:
         """Take in a batch of responses, all or nothing. Batches may come twice and in any order."""
         blank = F.struct(F.lit("").alias("value"), F.lit(None).cast("bigint").alias("response_id"))
         placed = place_answers(responses, self._columns).withColumn("value", F.struct("value", "response_id"))
-        answered = pivot_cells(placed, ["form_id"], len(self._names), blank).withColumn("last_batch", F.lit(batch))
+        answered = pivot_cells(placed, "form_id", len(self._names), blank).withColumn("last_batch", F.lit(batch))
         changes = self._forms.join(answered, "form_id", "left" if add_unanswered_forms else "inner")
         with self.store.update() as update:
             update.merge(self._table, fill_unanswered(changes, len(self._names), blank), self._combine)

@@ -52,10 +52,10 @@ def count_small(frame: DataFrame) -> int:
     return len(collect_small(frame.select(), "rows"))
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: StructType | str) -> DataFrame:
     """A table of given rows. Going through Arrow gives it an exact size and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

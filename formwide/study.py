@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formwide.conventions import HISTORY, SUBJECT_ID_PATTERN
 from formwide.functions.names import NamingRules
-from formwide.operators.cells import current_cells, narrow_to_forms
+from formwide.operators.cells import cell_values, narrow_to_forms
 from formwide.operators.cohort import restrict_cohort, valid_cohort
 from formwide.operators.dictionary import build_dictionary, select_by_prefix, select_form_type
 from formwide.operators.history import build_slots, fill_slots
@@ -126,8 +126,8 @@ class Study:
     def cells(self, entries: DataFrame, forms: DataFrame | None = None) -> DataFrame:
         """The current answers to ``entries``, on the given forms or on all."""
         if forms is None:
-            return current_cells(self.responses, entries, keep_listed(self.forms, entries, "form_type_id"))
-        return current_cells(narrow_to_forms(self.responses, forms), entries, forms)
+            return cell_values(self.responses, entries, keep_listed(self.forms, entries, "form_type_id"))
+        return cell_values(narrow_to_forms(self.responses, forms), entries, forms)
 
     def filled_slots(self, slots: DataFrame) -> DataFrame:
         """The values that history forms hold in ``slots``, with the columns of slot and form."""

@@ -136,10 +136,23 @@ def test_wide_tables_equal_a_cell_by_cell_lookup(spark, awkward_folder, job, mod
     assert sorted(rows(job(spark, awkward_folder)), key=repr) == sorted(map(record, visits), key=repr)
 
 
+def test_a_definition_too_long_for_bit_masks_gives_the_same_answers(spark, data_dir, monkeypatch):
+    study = Study(spark, str(data_dir / "sf0.001"))
+
+    def answers() -> tuple[list, list]:
+        cells = study.cells(study.dictionary)
+        return rows(extract_form(study, clean=True).records), rows(cells, "form_id", "input_id", "value", "detail")
+
+    with_masks = answers()
+    monkeypatch.setattr("formwide.extracts.MAX_MASK_BITS", 64)
+    monkeypatch.setattr("formwide.operators.cells.MAX_MASK_BITS", 64)
+    assert answers() == with_masks
+
+
 def test_the_plan_stays_in_the_jvm_and_filters_at_the_scan(spark, data_dir):
     records = extract_form(Study(spark, str(data_dir / "sf0.001")), clean=True).records
     plan = spark._jvm.PythonSQLUtils.explainString(records._jdf.queryExecution(), "formatted")
     assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition", "Window"))
     assert "In(form_part_elem_input_id" in plan
-    assert "partial_max_by" in plan
+    assert "partial_max_by" in plan and "partial_bit_or" in plan
     assert "saved_at" not in plan
