@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--id-pattern", default=Options.subject_id_pattern, help="what a listed subject id looks like")
     reads.add_argument("--collated", action="store_true", help="match subject ids whatever their case and accents")
     reads.add_argument("--date-format", help="pattern of typed dates, if they are not ISO dates")
+    reads.add_argument("--code-blanks", action="store_true", help="recode a blank as a category, not as missing")
     reads.add_argument("--strict", action="store_true", help="fail on repeated answers and unusable column names")
 
     extract = commands.add_parser("extract", parents=[reads], help="deliver an extract and its two scripts")
@@ -86,6 +87,7 @@ def _open_study(settings: argparse.Namespace) -> Iterator[Study]:
         subject_id_pattern=settings.id_pattern,
         collated_ids=settings.collated,
         date_format=settings.date_format,
+        code_blanks=settings.code_blanks,
         strict=settings.strict,
     )
     with discarding_scratch(spark):

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formwide.operators.components import link_by_shared_keys
 from formwide.scale.scratch import materialize
 from formwide.scale.skew import lookup_join, matching_join
 
@@ -50,19 +51,55 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ``sets`` is a stored table of ``set_id`` and distinct ``tokens``. Candidates come from shared MinHash
     bands, and every one of them is then measured exactly.
     """
+    bands = _bands(sets, threshold)
+    return _keep_similar(_sharing_a_band(bands, bands), sets, threshold)
+
+
+def similar_set_roots(sets: DataFrame, threshold: float) -> DataFrame:
+    """``set_id`` and ``root`` of the groups that :func:`similar_sets` connects, without listing all its pairs.
+
+    A set is first compared with only the lowest set of each of its bands, which already unites a crowd of
+    near copies. After that, only the sets outside a band's largest group are compared with the whole band.
+    """
+    bands = _bands(sets, threshold)
+    lowest = bands.groupBy("band").agg(F.min("set_id").alias("other_id"))
+    first_links = materialize(_keep_similar(lookup_join(bands, lowest, ["band"], "set_id"), sets, threshold))
+    rooted = bands.join(_roots(first_links), "set_id", "left")
+    grouped = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")))
+    sizes = grouped.groupBy("band", "root").count()
+    largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    outsiders = lookup_join(grouped, largest, ["band"], "set_id").where(F.col("root") != F.col("largest"))
+    other_links = _keep_similar(_sharing_a_band(materialize(outsiders), bands), sets, threshold)
+    return _roots(first_links.union(other_links))
+
+
+def _bands(sets: DataFrame, threshold: float) -> DataFrame:
     keys = band_keys(F.col("tokens"), *band_shape(sets.count(), threshold))
-    bands = materialize(sets.select("set_id", F.explode(keys).alias("band")))
-    sharing = matching_join(bands.toDF("set_a", "band"), bands.toDF("set_b", "band"), ["band"])
-    candidates = materialize(sharing.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct())
-    compared = candidates
+    return materialize(sets.select("set_id", F.explode(keys).alias("band")))
+
+
+def _sharing_a_band(some: DataFrame, bands: DataFrame) -> DataFrame:
+    return matching_join(some, bands.withColumnRenamed("set_id", "other_id"), ["band"])
+
+
+def _keep_similar(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Measure each pair of ``set_id`` and ``other_id`` once, and keep those that reach the threshold."""
+    ordered = (F.least("set_id", "other_id").alias("set_a"), F.greatest("set_id", "other_id").alias("set_b"))
+    pairs = materialize(candidates.where(F.col("set_id") != F.col("other_id")).select(*ordered).distinct())
+    compared = pairs
     for side, other in (("a", "b"), ("b", "a")):
         tokens = sets.select("set_id", "tokens").toDF(f"set_{side}", f"tokens_{side}")
-        compared = lookup_join(compared, tokens, [f"set_{side}"], spread_by=f"set_{other}", sized_by=candidates)
+        compared = lookup_join(compared, tokens, [f"set_{side}"], spread_by=f"set_{other}", sized_by=pairs)
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
     return compared.select("set_a", "set_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
+def _roots(pairs: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("set_a", "set_b")).alias("node"), F.col("set_a").alias("key"))
+    return link_by_shared_keys(ends).toDF("set_id", "root")
+
+
 def one_edit_keys(text: Column) -> Column:
     """Keys that two different texts share exactly when one insertion, deletion or substitution separates them.
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE, FOLLOW_UP
-from formwide.operators.components import link_by_shared_keys
-from formwide.operators.similarity import similar_sets
+from formwide.operators.similarity import similar_set_roots, similar_sets
 from formwide.scale.scratch import materialize
 from formwide.scale.skew import lookup_join, matching_join
 from formwide.study import Source, Study
@@ -62,9 +61,7 @@ def copied_form_pairs(spark: SparkSession, source: Source, min_similarity: float
 def copied_form_groups(spark: SparkSession, source: Source, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Each form that has a near copy, with the ``first_form_id`` of its chain of copies and that chain's size."""
     sets, members = _answer_sets(Study.of(spark, source))
-    ends = F.explode(F.array("set_a", "set_b")).alias("node")
-    roots = link_by_shared_keys(similar_sets(sets, min_similarity).select(ends, F.col("set_a").alias("key")))
-    linked = lookup_join(members, roots.toDF("set_id", "root"), ["set_id"], spread_by="form_id", how="left")
+    linked = lookup_join(members, similar_set_roots(sets, min_similarity), ["set_id"], spread_by="form_id", how="left")
     forms = materialize(linked.select("form_id", "patient_id", F.coalesce("root", "set_id").alias("first_form_id")))
     groups = forms.groupBy("first_form_id").agg(
         F.count("*").alias("n_forms"), F.count_distinct("patient_id").alias("n_patients")

@@ -24,12 +24,15 @@ from formwide.sources import files
 # Appending to a bucket that has this many folders rewrites it as one.
 MAX_FOLDERS_PER_BUCKET = 16
 
+# Session setting: the number of buckets of a new store. More buckets make small updates cheaper.
+BUCKETS_SETTING = "spark.formwide.storeBuckets"
+
 _BUCKET = "store_bucket"
 
 
 def id_range(column: str) -> str:
-    """Locality that keeps runs of 65,536 ids together: recent ids then touch few buckets."""
-    return f"shiftright({column}, 16)"
+    """Locality that keeps runs of 4,096 ids together: recent ids then touch few buckets."""
+    return f"shiftright({column}, 12)"
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class Table:
 
     name: str
     schema: str
-    locality: str = "0"
+    locality: str | None = None
 
 
 class _Version:
@@ -66,7 +69,7 @@ class _Version:
         return entry["folders"]
 
     def _bucket(self, table: Table) -> Column:
-        return F.expr(f"coalesce(pmod({table.locality}, {self._state['buckets']}), 0)")
+        return F.expr(f"coalesce(pmod({table.locality or 0}, {self._state['buckets']}), 0)")
 
     def _bucket_folders(self, write: str) -> dict[str, str]:
         names = files.list_names(self.spark, f"{self.folder}/{write}")
@@ -90,14 +93,14 @@ class _Version:
 
 
 class Store(_Version):
-    """The tables in ``folder``. The number of ``buckets`` is fixed by the first update."""
+    """The tables in ``folder``. The number of buckets, by default one per core, is fixed by the first update."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         versions = files.list_names(spark, f"{folder}/versions")
         if versions:
             state = json.loads(files.read_text(spark, f"{folder}/versions/{versions[-1]}"))
         else:
-            buckets = buckets or spark.sparkContext.defaultParallelism
+            buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
             state = {"version": 0, "last_batch": -1, "buckets": buckets, "tables": {}}
         super().__init__(spark, folder, state)
 
@@ -186,7 +189,8 @@ class Update(_Version):
         write = f"tables/{table.name}/{uuid.uuid4().hex}"
         bucketed = rows.to(StructType.fromDDL(table.schema)).withColumn(_BUCKET, self._bucket(table))
         # Rebalancing gives a small bucket one file and lets several tasks write a large one.
-        bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.folder}/{write}")
+        balanced = bucketed.hint("rebalance", _BUCKET) if table.locality else bucketed
+        balanced.write.partitionBy(_BUCKET).parquet(f"{self.folder}/{write}")
         written = self._bucket_folders(write)
         folders = kept | {bucket: [*kept.get(bucket, []), folder] for bucket, folder in written.items()}
         layout = {"schema": table.schema, "locality": table.locality}

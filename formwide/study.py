@@ -27,6 +27,7 @@ class Options:
         subject_id_pattern: The regular expression that a whole cohort entry must match.
         collated_ids: Match cohort entries to patients whatever their case, accents and trailing spaces.
         date_format: The pattern of typed dates, if they are not ISO dates.
+        code_blanks: Give a blank the first code of its column, instead of treating it as missing.
         strict: Fail an extract on repeated answers, surplus history values and unusable column names,
             instead of resolving and reporting them.
     """
@@ -35,6 +36,7 @@ class Options:
     subject_id_pattern: str = SUBJECT_ID_PATTERN
     collated_ids: bool = False
     date_format: str | None = None
+    code_blanks: bool = False
     strict: bool = False
 
 

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from formwide.operators import similarity
 from formwide.operators.components import link_by_shared_keys
 from formwide.operators.similarity import UNRELATED_SIMILARITY, band_shape, one_edit_keys
 from formwide.plans.linkage import copied_forms, identities
@@ -87,12 +88,12 @@ def copies(spark, answer_sets):
 def true_pairs(answer_sets) -> dict[tuple[int, int], float]:
     long_enough = [(form_id, answers) for form_id, answers in answer_sets.items() if len(answers) >= 20]
     pairs = {(a, b): len(one & other) / len(one | other) for (a, one), (b, other) in combinations(long_enough, 2)}
-    return {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.8}
+    return {pair: overlap for pair, overlap in pairs.items() if overlap >= 0.8}
 
 
 def test_copied_forms_are_found_with_their_exact_similarity(spark, copies, true_pairs, large):
     assert 0.8 in true_pairs.values()
-    expected = [(a, b, similarity, a % 4 == b % 4 != 0) for (a, b), similarity in true_pairs.items()]
+    expected = [(a, b, overlap, a % 4 == b % 4 != 0) for (a, b), overlap in true_pairs.items()]
     assert rows(copied_forms.copied_form_pairs(spark, copies)) == expected
 
 
@@ -107,6 +108,22 @@ def test_copies_are_grouped_through_their_pairs(spark, copies, answer_sets, true
     assert rows(copied_forms.copied_form_groups(spark, copies)) == sorted(expected)
 
 
+def test_a_crowd_of_near_copies_is_grouped_without_measuring_its_pairs(spark, monkeypatch):
+    crowd = [(number, [*range(40), 1_000 + number]) for number in range(1, 2_000)]
+    lookalike = (0, [*range(35), *range(100, 105)])
+    listed = local_frame(spark, [lookalike, *crowd], "set_id bigint, tokens array<bigint>")
+    sets = listed.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
+    keep_similar, n_candidates = similarity._keep_similar, []
+
+    def counting(candidates, *arguments):
+        n_candidates.append(candidates.count())
+        return keep_similar(candidates, *arguments)
+
+    monkeypatch.setattr(similarity, "_keep_similar", counting)
+    assert rows(similarity.similar_set_roots(sets, 0.8)) == [(number, 1) for number in range(2, 2_000)]
+    assert sum(n_candidates) < 50 * len(crowd)
+
+
 @pytest.mark.parametrize("n_sets", [0, 10**4, 10**10])
 def test_bands_keep_recall_while_candidates_per_form_stay_few(n_sets):
     n_bands, length = band_shape(n_sets, 0.8)

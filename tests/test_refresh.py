@@ -4,7 +4,7 @@ from formwide.plans.refresh.wide_table import WideTable
 from tests.example_study import example_with, form, response
 from tests.support import rows, study_of
 
-DISTANT_FORM = 2**16
+DISTANT_FORM = 2**12
 
 
 def test_only_higher_ids_replace_cells_and_other_forms_are_left_alone(spark, tmp_path):

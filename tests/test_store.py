@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from formwide.scale.small import local_frame
 from formwide.sources import files, store
 from formwide.sources.store import Store, Table
-from tests.support import rows
+from tests.support import rows, settings
 
 NOTES = Table("notes", "id bigint, note string", locality="id")
 LOG = Table("log", "id bigint")
@@ -21,7 +21,8 @@ def notes(spark):
 
 @pytest.fixture
 def filled(spark, tmp_path, notes) -> Store:
-    opened = Store(spark, str(tmp_path), buckets=4)
+    with settings(spark, {store.BUCKETS_SETTING: "4"}):
+        opened = Store(spark, str(tmp_path))
     with opened.update() as update:
         update.replace(NOTES, notes((0, "a"), (1, "b"), (5, "c")))
     return opened
