@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
+from formwide.conventions import Dialect
 from formwide.plans.analysis.datasets import load_dataset
 from formwide.plans.catalog import list_jobs
 from formwide.plans.delivery.runs import run_extraction
@@ -45,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--id-pattern", default=Options.subject_id_pattern, help="what a listed subject id looks like")
     reads.add_argument("--collated", action="store_true", help="match subject ids whatever their case and accents")
     reads.add_argument("--date-format", help="pattern of typed dates, if they are not ISO dates")
+    reads.add_argument("--separator", default=Dialect.separator, choices=[";", ","], help="between delivered fields")
+    reads.add_argument("--encoding", default=Dialect.encoding, choices=[Dialect.encoding, "UTF-8"])
     reads.add_argument("--code-blanks", action="store_true", help="recode a blank as a category, not as missing")
     reads.add_argument("--strict", action="store_true", help="fail on repeated answers and unusable column names")
 
@@ -84,6 +87,7 @@ def _open_study(settings: argparse.Namespace) -> Iterator[Study]:
         "archive_lines": (read_archive_folder, settings.archive_folder),
     }
     options = Options(
+        dialect=Dialect(settings.separator, encoding=settings.encoding),
         subject_id_pattern=settings.id_pattern,
         collated_ids=settings.collated,
         date_format=settings.date_format,

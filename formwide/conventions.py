@@ -1,5 +1,7 @@
 """Values that the study's database, its delivered files and its analysts have agreed on."""
 
+from dataclasses import dataclass
+
 # Ids of the questionnaires in ``form_types``.
 BASELINE = 1
 FOLLOW_UP = 3
@@ -26,3 +28,24 @@ MAX_NAME_LENGTH = 64
 # A subject id has six digits. All zeros is a placeholder that stands for the header line.
 SUBJECT_ID_PATTERN = "[0-9]{6}"
 PLACEHOLDER_SUBJECT = "000000"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a delivered file is spelled, for a recipient who needs something else than the agreed layout.
+
+    Attributes:
+        separator: The character between fields: ``;``, ``,`` or ``|``.
+        substitute: What that character becomes inside a field.
+        encoding: ``ISO-8859-1``, for which texts are transliterated, or ``UTF-8``, which loses nothing.
+    """
+
+    separator: str = SEPARATOR
+    substitute: str = SEPARATOR_SUBSTITUTE
+    encoding: str = ENCODING
+
+    def __post_init__(self) -> None:
+        if self.separator not in (";", ",", "|") or self.separator in self.substitute:
+            raise ValueError(f"cannot separate fields by {self.separator!r} and replace it by {self.substitute!r}")
+        if self.encoding not in (ENCODING, "UTF-8"):
+            raise ValueError(f"cannot write {self.encoding}")

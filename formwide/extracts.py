@@ -93,7 +93,7 @@ def _assemble(
     """
     strict = study.options.strict
     described = output_columns(variables, study.options.naming.max_length)
-    columns = collect_columns(described)
+    columns = collect_columns(described, study.options.dialect)
     layouts = dict.fromkeys(form_types, Layout()) | layouts_of(columns)
     if strict and (unusable := [column.column_name for column in columns if column.clashes or column.too_long]):
         raise ValueError(f"unusable column names: {unusable}")
@@ -109,7 +109,7 @@ def _assemble(
     renumbered = (column.asDict() | {"column_no": number} for number, column in enumerate(typed, start=1))
     placed = place(responses, local_frame(study.spark, renumbered, described.schema), strict)
     if clean:
-        placed = placed.withColumn("value", export_text(F.col("value")))
+        placed = placed.withColumn("value", export_text(F.col("value"), study.options.dialect))
     texts = pivot_cells(placed, "form_id", len(typed)).withColumnRenamed("cells", "texts")
     masks = tick_masks(responses, [column.input_id for column in ticked])
     records = attach_forms(subjects, study.forms, list(layouts), texts, masks)

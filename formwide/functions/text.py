@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formwide.conventions import SEPARATOR, SEPARATOR_SUBSTITUTE
+from formwide.conventions import ENCODING, Dialect
 
 # Characters that would break a line-oriented file, with their escapes. The backslash must come first.
 CONTROL_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
@@ -41,9 +41,9 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def escape_separator(text: Column) -> Column:
+def escape_separator(text: Column, dialect: Dialect = Dialect()) -> Column:
     """Keep a text from being read as two fields."""
-    return _replace_each(text, {SEPARATOR: SEPARATOR_SUBSTITUTE})
+    return _replace_each(text, {dialect.separator: dialect.substitute})
 
 
 def escape_controls(text: Column) -> Column:
@@ -69,10 +69,10 @@ def strip_trailing_colon(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<! ) *+: *+\z", "")
 
 
-def clean_text(text: Column) -> Column:
+def clean_text(text: Column, dialect: Dialect = Dialect()) -> Column:
     """Make a text fit for one field of a delimited file: ``Autre (précisez) :`` gives ``Autre``."""
-    cleaned = strip_trailing_colon(strip_prompts(escape_controls(escape_separator(text))))
-    return F.when(text.rlike(rf"[{SEPARATOR}\\\t\n\r(:]"), cleaned).otherwise(text)
+    cleaned = strip_trailing_colon(strip_prompts(escape_controls(escape_separator(text, dialect))))
+    return F.when(text.rlike(rf"[{dialect.separator}\\\t\n\r(:]"), cleaned).otherwise(text)
 
 
 def to_latin1(text: Column) -> Column:
@@ -86,9 +86,10 @@ def count_unconvertible(text: Column) -> Column:
     return F.regexp_count(text, F.lit(rf"[^\x00-\xFF{''.join(LATIN1_SPELLINGS)}]"))
 
 
-def export_text(text: Column) -> Column:
-    """A text as it stands in a delivered extract: cleaned, then converted to Latin-1."""
-    return to_latin1(clean_text(text))
+def export_text(text: Column, dialect: Dialect = Dialect()) -> Column:
+    """A text as it stands in a delivered extract: cleaned, then converted if the file is in Latin-1."""
+    cleaned = clean_text(text, dialect)
+    return to_latin1(cleaned) if dialect.encoding == ENCODING else cleaned
 
 
 def fold(text: Column) -> Column:

@@ -56,10 +56,12 @@ def latest_responses_to(responses: DataFrame, entries: DataFrame, strict: bool =
 
     Without their texts, the many responses that merely tick an option can be hashed instead of sorted.
     """
-    only_ticked = F.col("only_ticked")
-    ticks = responses_to(responses, entries.where(only_ticked)).drop("var_name", "val", "resp_precision")
-    texts = responses_to(responses, entries.where(~only_ticked))
-    return latest_responses(texts, strict).unionByName(latest_responses(ticks, strict), allowMissingColumns=True)
+    texts = latest_responses(responses_to(responses, entries.where("NOT only_ticked")), strict)
+    options = entries.where("only_ticked")
+    if options.isEmpty():
+        return texts
+    ticks = latest_responses(responses_to(responses, options).drop("var_name", "val", "resp_precision"), strict)
+    return texts.unionByName(ticks, allowMissingColumns=True)
 
 
 def cell_value() -> Column:
@@ -78,21 +80,17 @@ def on_own_forms(answers: DataFrame, entries: DataFrame, forms: DataFrame) -> Da
     return answers.join(forms, "form_id").join(broadcast_if_small(entries), ["input_id", "form_type_id"])
 
 
-def _as_cells(latest: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
-    return on_own_forms(latest, entries, forms).withColumns({"value": cell_value(), "detail": cell_detail()})
-
-
 def current_cells(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
     """The ``value`` and ``detail`` of each answered entry on each form, with entry, form and winning response."""
-    return _as_cells(latest_responses_to(responses, entries), entries, forms)
+    cells = on_own_forms(latest_responses_to(responses, entries), entries, forms)
+    return cells.withColumns({"value": cell_value(), "detail": cell_detail()})
 
 
-def cell_values(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
+def cell_contents(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> DataFrame:
     """:func:`current_cells` without the winning response, which lets ticked options travel as bit masks."""
     options = collect_if_small(entries.where("only_ticked").select("input_id"), MAX_MASK_BITS)
     others = entries.where("NOT only_ticked") if options else entries
-    cells = _as_cells(latest_responses(responses_to(responses, others)), others, forms)
-    cells = cells.drop(*(name for name in responses.columns if name not in CELL))
+    cells = current_cells(responses, others, forms).drop(*(name for name in responses.columns if name not in CELL))
     if not options:
         return cells
     input_ids = [input_id for (input_id,) in options]
@@ -102,11 +100,11 @@ def cell_values(responses: DataFrame, entries: DataFrame, forms: DataFrame) -> D
 
 
 def place_answers(responses: DataFrame, columns: DataFrame, strict: bool = False) -> DataFrame:
-    """The text for each answered output column: ``form_id, form_type_id, column_no, value, response_id``.
+    """The text for each answered output column: ``form_id``, ``column_no``, ``value`` and ``response_id``.
 
-    ``form_type_id`` is the column's; the caller's join with the forms drops answers on other types.
+    The form is not checked here; the caller's join with its forms drops answers filed under other ones.
     """
     latest = latest_responses_to(responses, columns, strict)
     value = F.when(F.col("is_detail"), cell_detail()).otherwise(cell_value())
     placed = latest.join(broadcast_if_small(columns), "input_id")
-    return placed.select("form_id", "form_type_id", "column_no", value.alias("value"), "response_id")
+    return placed.select("form_id", "column_no", value.alias("value"), "response_id")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formwide.conventions import DETAIL_SUFFIX, LEADING_COLUMNS, MAX_NAME_LENGTH, SEPARATOR, TERMINATOR
+from formwide.conventions import DETAIL_SUFFIX, LEADING_COLUMNS, MAX_NAME_LENGTH, TERMINATOR, Dialect
 from formwide.functions.text import export_text
 from formwide.operators.dictionary import TEXT, variable_kind
 from formwide.scale.small import collect_small
@@ -73,11 +73,6 @@ class Layout:
         """The column names as spelled in a delivered file."""
         return [column.header_name for column in self.columns]
 
-    @property
-    def header_line(self) -> str:
-        """The first line of a delivered file."""
-        return SEPARATOR.join([*LEADING_COLUMNS, *self.header_names, TERMINATOR])
-
     def numbers_of(self, kind: str) -> list[int]:
         """The places, from 1, of the columns of one kind."""
         return [number for number, column in enumerate(self.columns, start=1) if column.kind == kind]
@@ -90,9 +85,10 @@ class Layout:
         }
 
 
-def collect_columns(columns: DataFrame) -> list[Row]:
+def collect_columns(columns: DataFrame, dialect: Dialect = Dialect()) -> list[Row]:
     """The rows of :func:`output_columns` in order, with name and label also as a delivered file spells them."""
-    exported = columns.withColumn("exported", F.transform(F.array("column_name", "label"), export_text))
+    both = F.transform(F.array("column_name", "label"), lambda text: export_text(text, dialect))
+    exported = columns.withColumn("exported", both)
     spelled = exported.selectExpr("*", "exported[0] AS header_name", "exported[1] AS exported_label")
     return sorted(collect_small(spelled.drop("exported"), "columns"), key=lambda row: (row.form_type_id, row.column_no))
 

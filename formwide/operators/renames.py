@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwide.functions.names import name_stem
+from formwide.operators.layout import storable_names
 from formwide.scale.small import collect_small, constant, local_frame
 
 
@@ -39,6 +40,6 @@ class RenameMap:
 
 
 def rename_variables(wide: DataFrame, renames: RenameMap) -> DataFrame:
-    """Apply the map to the column names of a wide table."""
+    """Apply the map to the column names of a wide table, keeping apart any that it would make equal."""
     names = local_frame(wide.sparkSession, [(wide.columns,)], "names array<string>")
-    return wide.toDF(*names.select(F.transform("names", renames.apply)).first()[0])
+    return wide.toDF(*storable_names(names.select(F.transform("names", renames.apply)).first()[0]))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formwide.scale.small import broadcast_if_small, is_among, local_frame
+from formwide.scale.small import broadcast_if_small, constant, is_among, local_frame
 
 # Every response updates every word of a mask, so a longer one would cost more than it saves.
 MAX_MASK_BITS = 4_096
@@ -41,6 +41,7 @@ def is_ticked(bit_no: Column) -> Column:
 
 def unpack_ticks(masks: DataFrame, input_ids: Sequence[int]) -> DataFrame:
     """Replace ``ticks`` by one row per set bit, with its ``input_id``."""
-    listed = ", ".join(f"{input_id:d}L" for input_id in input_ids)
-    candidates = masks.selectExpr("*", f"posexplode(array({listed})) AS (_bit_no, input_id)")
-    return candidates.where(is_ticked(F.col("_bit_no"))).drop("ticks", "_bit_no")
+    words = masks.selectExpr("*", "posexplode(ticks) AS (_word_no, _word)").where("_word <> 0")
+    bits = words.selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS _bit").where("bit_get(_word, _bit) = 1")
+    input_id = F.get(constant(list(input_ids), "array<bigint>"), F.col("_word_no") * _WORD_BITS + F.col("_bit"))
+    return bits.withColumn("input_id", input_id).drop("ticks", "_word_no", "_word", "_bit")

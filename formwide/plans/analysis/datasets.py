@@ -58,7 +58,7 @@ def _code_listing(codes: CodeTable, layout: Layout, folder: str) -> list[str]:
 
 def load_dataset(study: Study, extract_folder: str, layout: Layout, folder: str) -> Dataset:
     """Store a delivered extract as a dataset, checking every line's terminator and number of fields."""
-    records = read_extract(study.spark, extract_folder, layout.header_line)
+    records = read_extract(study.spark, extract_folder, layout.header_names, study.options.dialect)
     return write_dataset(records, layout, folder, study.options.date_format, study.options.code_blanks)
 
 

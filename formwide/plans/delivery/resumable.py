@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwide.conventions import FOLLOW_UP, SEPARATOR
+from formwide.conventions import FOLLOW_UP
 from formwide.extracts import extract_form
 from formwide.scale.scratch import output_folder
 from formwide.scale.small import constant, local_frame
@@ -46,13 +46,13 @@ class BatchedExport:
         spark, prepared = self.study.spark, f"{self.folder}/prepared"
         if not files.exists(spark, prepared):
             self._prepare(prepared)
-        header = read_report(spark, prepared)["header"]
+        names = read_report(spark, prepared)["column_names"]
         finished = self.finished_batches()
         this_run = max(finished.values(), default=0) + 1
         pending = [batch for batch in files.list_names(spark, prepared) if batch not in finished]
         for done, batch in enumerate(pending, start=len(finished) + 1):
             with files.publishing(spark, f"{self.folder}/records/{batch}") as draft:
-                write_extract(spark.read.parquet(f"{prepared}/{batch}"), header, draft)
+                write_extract(spark.read.parquet(f"{prepared}/{batch}"), names, draft, self.study.options.dialect)
                 if should_stop():
                     raise ExportStopped(batch)
                 write_report(spark, draft, figures={"run": this_run})
@@ -66,20 +66,21 @@ class BatchedExport:
 
     def records(self) -> DataFrame:
         """``idsubj``, ``line`` and ``written_in_run`` of every delivered record."""
-        finished = self.finished_batches()
+        finished, dialect = self.finished_batches(), self.study.options.dialect
         delivered = local_frame(self.study.spark, [], "line string, written_in_run int")
         for run in sorted(set(finished.values())):
             folders = [f"{self.folder}/records/{batch}" for batch in finished if finished[batch] == run]
-            lines = read_lines(self.study.spark, folders).where(~F.col("is_header"))
+            lines = read_lines(self.study.spark, folders, dialect).where(~F.col("is_header"))
             delivered = delivered.unionByName(lines.select("line", F.lit(run).alias("written_in_run")))
-        return delivered.select(F.substring_index("line", SEPARATOR, 1).alias("idsubj"), "*")
+        return delivered.select(F.substring_index("line", dialect.separator, 1).alias("idsubj"), "*")
 
     def _prepare(self, prepared: str) -> None:
         extract = extract_form(self.study, self.form_type, clean=True)
-        lines = record_lines(extract.records).withColumn("batch", F.format_string("%05d", self._batch_number()))
+        batch = F.format_string("%05d", self._batch_number())
+        lines = record_lines(extract.records, self.study.options.dialect).withColumn("batch", batch)
         with files.publishing(self.study.spark, prepared) as draft:
             lines.write.parquet(draft, partitionBy="batch")
-            header = {"header": extract.layout.header_line}
+            header = {"column_names": extract.layout.header_names}
             write_report(self.study.spark, draft, extract.layout.name_problems(), header)
 
     def _batch_number(self) -> Column:

@@ -8,14 +8,14 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwide.conventions import SEPARATOR
+from formwide.conventions import Dialect
 from formwide.operators.layout import Layout
 from formwide.operators.scripts import label_script, recode_script
 from formwide.plans.delivery.exports import DEFAULT_RUN_TIME, deliver_extract, tag_extract
 from formwide.plans.delivery.modes import Mode, choose_mode
 from formwide.scale.scratch import output_folder
 from formwide.scale.threads import map_concurrently
-from formwide.sources.extract_files import read_lines
+from formwide.sources.extract_files import read_lines, split_fields
 from formwide.sources.text_files import read_script, write_script
 from formwide.study import Source, Study
 
@@ -26,6 +26,7 @@ class Delivery:
 
     mode: Mode
     layout: Layout
+    dialect: Dialect
     output_name: str
     extract_folder: str
     recode_script: str
@@ -53,7 +54,8 @@ def run_extraction(
     extract, folder = deliver_extract(study, mode, output, run_time, n_files)
     stem = folder.removesuffix(".csv")
     name = f"{tag_extract(study, mode.form_type, run_time)}.csv"
-    delivery = Delivery(mode, extract.layout, name, folder, f"{stem}_recode.sps", f"{stem}_labels.sps")
+    scripts = (f"{stem}_recode.sps", f"{stem}_labels.sps")
+    delivery = Delivery(mode, extract.layout, study.options.dialect, name, folder, *scripts)
     write_script(study.spark, delivery.recode_script, recode_script(extract.variables))
     write_script(study.spark, delivery.label_script, label_script(extract.variables))
     return delivery
@@ -64,16 +66,17 @@ def measure_delivery(spark: SparkSession, delivery: Delivery) -> DataFrame:
     part = F.col("part")
     header_or_record = F.when(F.col("is_header"), "header").otherwise("record")
     parts = [
-        read_lines(spark, delivery.extract_folder).select("line", header_or_record.alias("part")),
+        read_lines(spark, delivery.extract_folder, delivery.dialect).select("line", header_or_record.alias("part")),
         read_script(spark, delivery.recode_script).select("line", F.lit("recode").alias("part")),
         read_script(spark, delivery.label_script).select("line", F.lit("label").alias("part")),
     ]
+    n_fields = F.size(split_fields(F.col("line"), delivery.dialect))
     return reduce(DataFrame.unionByName, parts).agg(
         F.lit(delivery.mode.name).alias("mode"),
         F.lit(delivery.mode.form_type).cast("bigint").alias("form_type_id"),
         F.lit(delivery.output_name).alias("output_name"),
         F.count_if(part == "record").alias("n_records"),
-        F.max(F.when(part.isin("header", "record"), F.size(F.split("line", SEPARATOR)))).alias("n_fields"),
+        F.max(F.when(part.isin("header", "record"), n_fields)).alias("n_fields"),
         F.count_if(part == "recode").cast("int").alias("recode_lines"),
         F.count_if(part == "label").cast("int").alias("label_lines"),
     )

@@ -1,11 +1,10 @@
 """Whom a delivery leaves out and which texts it alters, neither of which its files show."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE
 from formwide.functions.text import clean_text, count_unconvertible, escape_controls, escape_separator, is_blank
-from formwide.operators.cells import place_answers
 from formwide.operators.cohort import cohort_entries, whole_study
 from formwide.operators.layout import output_columns
 from formwide.scale.skew import lookup_join
@@ -43,21 +42,26 @@ def export_text_losses(spark: SparkSession, source: Source) -> DataFrame:
     to nothing (``n_emptied``). Characters outside Latin-1 become question marks (``n_garbled``).
     """
     study = Study.of(spark, source)
-    columns = pin(output_columns(study.dictionary))
-    value, cleaned = F.col("value"), F.col("cleaned")
-    losses = (
-        place_answers(study.responses, columns)
-        .join(study.forms, ["form_id", "form_type_id"])
-        .where(~is_blank(value))
-        .withColumn("cleaned", clean_text(value))
-        .groupBy("form_type_id", "column_no")
-        .agg(
-            F.count("*").alias("n_filled"),
-            F.count_if(cleaned != escape_controls(escape_separator(value))).alias("n_shortened"),
-            F.count_if(is_blank(cleaned)).alias("n_emptied"),
-            F.count_if(count_unconvertible(cleaned) > 0).alias("n_garbled"),
-        )
-        .where((F.col("n_shortened") > 0) | (F.col("n_garbled") > 0))
+    columns = pin(output_columns(study.dictionary).select("form_type_id", "input_id", "is_detail", "column_name"))
+    cells = study.cells(study.dictionary).select("input_id", "value", "detail")
+    text, cleaned = F.col("text"), F.col("cleaned")
+    # Labels repeat on every form, so each distinct text is counted first and then cleaned once.
+    texts = (
+        cells.join(broadcast_if_small(columns), "input_id")
+        .withColumn("text", F.when(F.col("is_detail"), F.col("detail")).otherwise(F.col("value")))
+        .where(~is_blank(text))
+        .groupBy(*columns.columns, text)
+        .count()
+        .withColumn("cleaned", clean_text(text))
     )
-    names = broadcast_if_small(columns.select("form_type_id", "column_no", "input_id", "is_detail", "column_name"))
-    return names.join(losses, ["form_type_id", "column_no"]).drop("column_no")
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    losses = texts.groupBy(*columns.columns).agg(
+        F.sum("count").alias("n_filled"),
+        cells_where(cleaned != escape_controls(escape_separator(text))).alias("n_shortened"),
+        cells_where(is_blank(cleaned)).alias("n_emptied"),
+        cells_where(count_unconvertible(cleaned) > 0).alias("n_garbled"),
+    )
+    return losses.where((F.col("n_shortened") > 0) | (F.col("n_garbled") > 0))

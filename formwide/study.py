@@ -8,9 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formwide.conventions import HISTORY, SUBJECT_ID_PATTERN
+from formwide.conventions import HISTORY, SUBJECT_ID_PATTERN, Dialect
 from formwide.functions.names import NamingRules
-from formwide.operators.cells import cell_values, narrow_to_forms
+from formwide.operators.cells import cell_contents, narrow_to_forms
 from formwide.operators.cohort import restrict_cohort, valid_cohort
 from formwide.operators.dictionary import build_dictionary, select_by_prefix, select_form_type
 from formwide.operators.history import build_slots, fill_slots
@@ -24,6 +24,7 @@ class Options:
 
     Attributes:
         naming: How column names are derived.
+        dialect: How delivered files are spelled.
         subject_id_pattern: The regular expression that a whole cohort entry must match.
         collated_ids: Match cohort entries to patients whatever their case, accents and trailing spaces.
         date_format: The pattern of typed dates, if they are not ISO dates.
@@ -33,6 +34,7 @@ class Options:
     """
 
     naming: NamingRules = field(default_factory=NamingRules)
+    dialect: Dialect = field(default_factory=Dialect)
     subject_id_pattern: str = SUBJECT_ID_PATTERN
     collated_ids: bool = False
     date_format: str | None = None
@@ -128,8 +130,8 @@ class Study:
     def cells(self, entries: DataFrame, forms: DataFrame | None = None) -> DataFrame:
         """The current answers to ``entries``, on the given forms or on all."""
         if forms is None:
-            return cell_values(self.responses, entries, keep_listed(self.forms, entries, "form_type_id"))
-        return cell_values(narrow_to_forms(self.responses, forms), entries, forms)
+            return cell_contents(self.responses, entries, keep_listed(self.forms, entries, "form_type_id"))
+        return cell_contents(narrow_to_forms(self.responses, forms), entries, forms)
 
     def filled_slots(self, slots: DataFrame) -> DataFrame:
         """The values that history forms hold in ``slots``, with the columns of slot and form."""

@@ -4,8 +4,8 @@ import unicodedata
 from collections.abc import Callable, Hashable, Iterable
 
 
-def clean(text: str) -> str:
-    rest = text.translate(str.maketrans({";": "|", "\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}))
+def clean(text: str, separator: str = ";") -> str:
+    rest = text.translate(str.maketrans({separator: "|", "\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}))
     kept = ""
     while rest:
         if rest.lstrip(" ").startswith(("(pr", "(Pr")) and ")" in rest:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from formwide import Dialect
 from formwide.operators import codes
 from formwide.plans.analysis import datasets, saved_codes
 from formwide.plans.delivery.modes import FULL
@@ -67,7 +68,7 @@ def test_a_damaged_extract_is_not_loaded(spark, tmp_path, line, complaint):
     header = "idsubj;date_formulaire;mois_visite;note;FIN"
     (tmp_path / "part-0.csv").write_text(f"{header}\n900002;;;a;FIN\n{line}\n")
     with pytest.raises(PySparkException, match=complaint):
-        read_extract(spark, str(tmp_path), header).collect()
+        read_extract(spark, str(tmp_path), ["note"], Dialect()).collect()
 
 
 def test_saved_codes_keep_their_numbers(spark, tmp_path):

@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from formwide import Study, cli
-from formwide.plans.delivery import exports, resumable
+from formwide import Dialect, Options, Study, cli, extract_form
+from formwide.plans.delivery import exports, reloads, resumable
 from formwide.plans.delivery.modes import FULL, HISTORY
 from formwide.plans.delivery.runs import run_extraction
 from formwide.sources import files
+from formwide.sources.extract_files import header_line
 from formwide.sources.reports import read_report
 from formwide.sources.tables import MissingInputError
+from tests import brute_force
 from tests.example_study import EXAMPLE, LONG_NAME, SHORTENED_NAME, example_with, history_value
 from tests.sql_comparison import stated_rows
 from tests.support import rows, study_of, write_study
@@ -54,12 +56,33 @@ def test_a_delivery_byte_for_byte(spark, tmp_path):
 def test_every_part_has_the_header_and_parts_keep_the_order_of_the_list(spark, awkward_folder, tmp_path):
     extract, folder = exports.deliver_extract(Study(spark, awkward_folder), FULL, str(tmp_path), n_files=3)
     lines = [part.decode("latin-1").split("\n")[:-1] for part in parts(folder)]
-    assert [part[0] for part in lines] == [extract.layout.header_line] * 3
+    assert [part[0] for part in lines] == [header_line(extract.layout.header_names, Dialect())] * 3
     places = {row["idsubj"]: row["first_line_no"] for row in stated_rows("read_cohort_list", awkward_folder)}
     written = [places[line[:6]] for part in lines for line in part[1:]]
     assert written == sorted(written) and len(set(written)) > 5
 
 
+def test_a_comma_separated_utf8_delivery_loses_no_character(spark, awkward_folder, tmp_path):
+    study = Study(spark, awkward_folder, options=Options(dialect=Dialect(",", encoding="UTF-8")))
+    _, folder = exports.deliver_extract(study, FULL, str(tmp_path))
+    typed = rows(extract_form(study).to_wide().drop("patient_id", "form_id"))
+    expected = sorted(tuple(brute_force.clean(text, separator=",") for text in record) for record in typed)
+    assert rows(reloads.load_extract_table(spark, folder, study.options.dialect)) == expected
+    with pytest.raises(ValueError, match="cannot separate"):
+        Dialect("|")
+
+
+def test_a_delivery_is_loaded_back_under_short_names(spark):
+    study = study_of(spark, example_with(rename_vars=[("canal", "c"), ("quantite", "accord")]))
+    table = reloads.reload_with_short_names(spark, study)
+    assert "FIN" not in table.columns
+    assert rows(table, "idsubj", "c__888", "c__888_pr", "accord", "accord_col14") == [
+        ("000903", "", "", "", ""),
+        ("900001", "Autre", "radio|web", "12", "Oui"),
+        ("900002", "", "", "", ""),
+    ]
+
+
 def test_history_values_without_a_slot_are_reported(spark, tmp_path):
     lost = [history_value(20, 11, "epi_name_1", "toux"), *[history_value(21, 11, "epi_name_3", "toux")] * 2]
     study = study_of(spark, example_with(form_responses=[*lost, history_value(22, 11, "epi_name_1", None)]))

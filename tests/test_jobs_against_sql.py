@@ -25,7 +25,7 @@ def comparisons(request, spark, data_dir, awkward_folder) -> Iterator[dict[str,
     def compare(name: str) -> int:
         return assert_matches_sql(JOBS[name](spark, folder), load_statement(name), folder)
 
-    with as_if_large(spark) if awkward else nullcontext(), ThreadPoolExecutor(4) as pool:
+    with as_if_large(spark) if awkward else nullcontext(), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
