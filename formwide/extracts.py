@@ -20,21 +20,36 @@ from formwide.study import Study
 RECORD_COLUMNS = ("patient_id", "form_id", *LEADING_COLUMNS)
 
 
+@dataclass(frozen=True)
+class PackedRecords:
+    """Records whose answers are still sparse, and the expression that unfolds them into ``cells``."""
+
+    packed: DataFrame
+    cells: Column
+
+    def unfold(self, rearrange: Callable[[DataFrame], DataFrame] = lambda packed: packed) -> DataFrame:
+        """The records with their ``cells``. Sorting or shuffling is cheaper beforehand, in ``rearrange``."""
+        return rearrange(self.packed).withColumn("cells", self.cells).drop("texts", "ticks")
+
+
 @dataclass(frozen=True)
 class Extract:
     """One record per subject and form of a questionnaire, and a blank one for a subject without any.
 
     Attributes:
-        form_type: The questionnaire.
         variables: The dictionary entries or history slots behind the columns.
         layout: The variable and detail columns.
-        records: The ``RECORD_COLUMNS``, and ``cells`` with one text per column of the layout.
+        answers: The records before they are made wide.
     """
 
-    form_type: int
     variables: DataFrame
     layout: Layout
-    records: DataFrame
+    answers: PackedRecords
+
+    @property
+    def records(self) -> DataFrame:
+        """The ``RECORD_COLUMNS``, and ``cells`` with one text per column of the layout."""
+        return self.answers.unfold()
 
     def to_wide(self) -> DataFrame:
         """The records with one named text column per variable and detail."""
@@ -50,7 +65,7 @@ def extract_form(
     """
     entries = study.entries(form_type)
     layouts, records = _assemble(study, entries, place_answers, [form_type], subjects, clean)
-    return Extract(form_type, entries, layouts[form_type], records)
+    return Extract(entries, layouts[form_type], records)
 
 
 def extract_subset(
@@ -59,7 +74,7 @@ def extract_subset(
     """Like :func:`extract_form`, for the variables that match the study's table of name prefixes."""
     entries = study.selected_entries(form_type)
     layouts, records = _assemble(study, entries, place_answers, [form_type], subjects, clean)
-    return Extract(form_type, entries, layouts[form_type], records)
+    return Extract(entries, layouts[form_type], records)
 
 
 def extract_history(
@@ -68,12 +83,12 @@ def extract_history(
     """Like :func:`extract_form`, with a column per variable, episode and slot."""
     slots = study.slots(form_type)
     layouts, records = _assemble(study, slots, fill_slots, [form_type], subjects, clean)
-    return Extract(form_type, slots, layouts[form_type], records)
+    return Extract(slots, layouts[form_type], records)
 
 
 def extract_questionnaires(
     study: Study, subjects: DataFrame | None = None, clean: bool = False
-) -> tuple[dict[int, Layout], DataFrame]:
+) -> tuple[dict[int, Layout], PackedRecords]:
     """The layouts and records of every listed questionnaire that has variables, at the cost of one extract."""
     return _assemble(study, study.entries(*study.form_codes), place_answers, [], subjects, clean)
 
@@ -85,7 +100,7 @@ def _assemble(
     form_types: Sequence[int],
     subjects: DataFrame | None,
     clean: bool,
-) -> tuple[dict[int, Layout], DataFrame]:
+) -> tuple[dict[int, Layout], PackedRecords]:
     """Layouts and records of the form types that have ``variables``, and of ``form_types`` in any case.
 
     A form's answers arrive in two parts, which are interleaved only in the last projection: a bit mask of
@@ -113,7 +128,7 @@ def _assemble(
     texts = pivot_cells(placed, "form_id", len(typed)).withColumnRenamed("cells", "texts")
     masks = tick_masks(responses, [column.input_id for column in ticked])
     records = attach_forms(subjects, study.forms, list(layouts), texts, masks)
-    return layouts, records.withColumn("cells", _interleave(layouts, ticked, typed, clean)).drop("texts", "ticks")
+    return layouts, PackedRecords(records, _interleave(layouts, ticked, typed, clean))
 
 
 def _interleave(layouts: dict[int, Layout], ticked: list[Row], typed: list[Row], clean: bool) -> Column:

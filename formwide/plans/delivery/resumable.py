@@ -13,7 +13,7 @@ from formwide.extracts import extract_form
 from formwide.scale.scratch import output_folder
 from formwide.scale.small import constant, local_frame
 from formwide.sources import files
-from formwide.sources.extract_files import read_lines, record_lines, write_extract
+from formwide.sources.extract_files import in_list_order, read_lines, record_lines, write_extract
 from formwide.sources.reports import read_report, write_report
 from formwide.study import Source, Study
 
@@ -52,7 +52,8 @@ class BatchedExport:
         pending = [batch for batch in files.list_names(spark, prepared) if batch not in finished]
         for done, batch in enumerate(pending, start=len(finished) + 1):
             with files.publishing(spark, f"{self.folder}/records/{batch}") as draft:
-                write_extract(spark.read.parquet(f"{prepared}/{batch}"), names, draft, self.study.options.dialect)
+                lines = in_list_order(spark.read.parquet(f"{prepared}/{batch}"))
+                write_extract(lines, names, draft, self.study.options.dialect)
                 if should_stop():
                     raise ExportStopped(batch)
                 write_report(spark, draft, figures={"run": this_run})

@@ -125,24 +125,24 @@ def _as_wide(copies: DataFrame, variables: _Variables) -> DataFrame:
 
 def _pooled(copies: DataFrame, variables: _Variables) -> DataFrame:
     """Treat each option as a variable of ones and zeros, so that shares pool like the means of measurements."""
-
-    def tick(question: Column, option: Column) -> Column:
-        amount = (F.get("answers", question) == option).cast("double")
-        return F.struct(amount.alias("amount"), (F.get("given_answers", question) < 0).alias("imputed"))
-
-    def measurement(number: Column, typed: Column) -> Column:
-        return F.struct(number.alias("amount"), typed.isNull().alias("imputed"))
-
-    ticks = F.transform(constant(variables.question_of_option, "array<int>"), tick)
-    items = F.concat(ticks, F.zip_with("numbers", "amounts", measurement))
+    questions = constant(variables.question_of_option, "array<int>")
+    ticks = copies.select("*", F.posexplode(questions).alias("variable_no", "question")).select(
+        "variable_no",
+        "imputation",
+        (F.get("answers", "question") == F.col("variable_no")).cast("double").alias("amount"),
+        (F.get("given_answers", "question") < 0).alias("imputed"),
+    )
+    numbers = copies.select("*", F.posexplode("numbers").alias("at", "amount")).select(
+        F.col("at") + len(variables.options), "imputation", "amount", F.get("amounts", "at").isNull()
+    )
     estimates = (
-        copies.select("imputation", F.posexplode(items).alias("variable_no", "item"))
+        ticks.union(numbers)
         .groupBy("variable_no", "imputation")
         .agg(
             F.count("*").alias("n_forms"),
-            F.count_if("item.imputed").alias("n_imputed"),
-            F.avg("item.amount").alias("estimate"),
-            (F.var_samp("item.amount") / F.count("*")).alias("variance"),
+            F.count_if("imputed").alias("n_imputed"),
+            F.avg("amount").alias("estimate"),
+            (F.var_samp("amount") / F.count("*")).alias("variance"),
         )
     )
     listed = [(row, "share") for row in variables.options] + [(row, "mean") for row in variables.measurements]

@@ -37,11 +37,19 @@ def id_range(column: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Rows with the same ``locality``, an integer SQL expression, share a bucket."""
+    """A table of a store.
+
+    Attributes:
+        name: Its name in the store.
+        schema: Its columns, as DDL.
+        locality: An integer SQL expression; rows with the same value share a bucket.
+        spread_by: Where one locality may hold a large share of all rows, a column that tells them apart.
+    """
 
     name: str
     schema: str
     locality: str | None = None
+    spread_by: str | None = None
 
 
 class _Version:
@@ -188,11 +196,16 @@ class Update(_Version):
         kept = {bucket: names for bucket, names in self._folders(table).items() if bucket not in superseded}
         write = f"tables/{table.name}/{uuid.uuid4().hex}"
         bucketed = rows.to(StructType.fromDDL(table.schema)).withColumn(_BUCKET, self._bucket(table))
-        # Rebalancing gives a small bucket one file and lets several tasks write a large one.
-        balanced = bucketed.hint("rebalance", _BUCKET) if table.locality else bucketed
-        balanced.write.partitionBy(_BUCKET).parquet(f"{self.folder}/{write}")
+        _share_out(bucketed, table).write.partitionBy(_BUCKET).parquet(f"{self.folder}/{write}")
         written = self._bucket_folders(write)
         folders = kept | {bucket: [*kept.get(bucket, []), folder] for bucket, folder in written.items()}
         layout = {"schema": table.schema, "locality": table.locality}
         self._state["tables"][table.name] = {**layout, "folders": folders}
         return list(written.values())
+
+
+def _share_out(bucketed: DataFrame, table: Table) -> DataFrame:
+    """Give a small bucket one file, and let several tasks write a large one."""
+    if table.spread_by:
+        return bucketed.repartitionByRange(_BUCKET, table.spread_by)
+    return bucketed.hint("rebalance", _BUCKET) if table.locality else bucketed

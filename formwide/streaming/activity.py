@@ -6,7 +6,7 @@ These tables count responses, so a resent row must be recognised. Each job logs
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,9 @@ NEW_FORMS = Table(
     "form_id bigint, created_at timestamp, n_prompt bigint, first_saved_at timestamp, awaiting boolean",
     id_range("form_id"),
 )
-EARLY_SAVES = Table("early_saves", "response_id bigint, form_id bigint, saved_at timestamp", id_range("form_id"))
+EARLY_SAVES = Table(
+    "early_saves", "response_id bigint, form_id bigint, saved_at timestamp", id_range("form_id"), "response_id"
+)
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -45,15 +47,19 @@ def _timed_saves(responses: DataFrame) -> DataFrame:
     return as_responses(responses).dropna(subset="saved_at").select("response_id", "form_id", "saved_at", blank)
 
 
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+
+def _add_days(counts: DataFrame, more: DataFrame) -> DataFrame:
+    days = counts.unionByName(more, allowMissingColumns=True).groupBy("entry_day", "form_type_id")
+    return days.agg(_total("n_responses"), _total("n_blank"), _total("n_forms"))
+
+
 def maintain_daily_activity(
     responses: DataFrame, study: Study, folder: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Keep ``DAILY_ACTIVITY``: responses, blanks and forms per UTC day and questionnaire. Late rows revise it."""
-    counters = ("n_responses", "n_blank", "n_forms")
-
-    def add_up(counts: DataFrame, more: DataFrame) -> DataFrame:
-        days = counts.unionByName(more, allowMissingColumns=True).groupBy("entry_day", "form_type_id")
-        return days.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters))
 
     def count(update: Update, batch: DataFrame) -> None:
         per_form = update.cache(
@@ -63,7 +69,7 @@ def maintain_daily_activity(
             .join(study.forms.select("form_id", "form_type_id"), "form_id", "left")
         )
         first_of_day = update.append_new(FORM_DAYS, per_form.dropna(subset="form_id"), ["form_id", "entry_day"])
-        update.merge(DAILY_ACTIVITY, add_up(per_form, first_of_day.withColumn("n_forms", F.lit(1))), add_up)
+        update.merge(DAILY_ACTIVITY, _add_days(per_form, first_of_day.withColumn("n_forms", F.lit(1))), _add_days)
 
     return maintain(_timed_saves(responses), folder, count, trigger)
 
@@ -104,25 +110,28 @@ def maintain_new_forms(
     """
     created = with_key_names(conform(forms, "forms"), "forms").select("form_id", "created_at").dropna()
     events = created.unionByName(_timed_saves(responses).dropna(subset="form_id"), allowMissingColumns=True)
-    delay = F.unix_micros("saved_at") - F.unix_micros("created_at")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        per_form = rows.groupBy("form_id", "created_at").agg(
-            F.coalesce(F.sum("n_prompt"), F.lit(0)).alias("n_prompt"), F.min("first_saved_at").alias("first_saved_at")
-        )
-        return per_form.withColumn("awaiting", F.col("n_prompt") == 0)
 
     def match(update: Update, batch: DataFrame) -> None:
-        stored = update.read_near(NEW_FORMS, batch).select("form_id", "created_at")
-        arrived = update.cache(batch.select(*stored.columns).dropna().distinct().join(stored, "form_id", "left_anti"))
-        known = stored.union(arrived)
-        saves = update.append_new(SAVES, batch.dropna(subset="response_id"), ["response_id"]).drop("blank")
+        stored = update.read_near(NEW_FORMS, batch).select(*created.columns)
+        arrived = update.cache(batch.select(*created.columns).dropna().distinct().join(stored, "form_id", "left_anti"))
         released = lookup_join(update.read_near(EARLY_SAVES, arrived), arrived, ["form_id"], spread_by="response_id")
-        matched = lookup_join(saves, known, ["form_id"], spread_by="response_id", how="left")
-        update.append(EARLY_SAVES, matched.where(F.col("created_at").isNull()))
-        prompt = matched.unionByName(released).where(delay.between(0, grace // _MICROSECOND))
-        counted = prompt.withColumns({"n_prompt": F.lit(1), "first_saved_at": F.col("saved_at")})
-        changes = add_up(counted.unionByName(arrived, allowMissingColumns=True))
-        update.merge(NEW_FORMS, changes, lambda old, new: add_up(old.unionByName(new)))
+
+        saves = update.append_new(SAVES, batch.dropna(subset="response_id"), ["response_id"]).drop("blank")
+        matched = lookup_join(saves, stored.union(arrived), ["form_id"], spread_by="response_id", how="left")
+        update.append(EARLY_SAVES, update.cache(matched).where(F.col("created_at").isNull()))
+
+        update.merge(NEW_FORMS, _add_prompt(arrived, _prompt_saves(matched.unionByName(released), grace)), _add_prompt)
 
     return maintain(events, folder, match, trigger)
+
+
+def _prompt_saves(saves: DataFrame, grace: timedelta) -> DataFrame:
+    delay = F.unix_micros("saved_at") - F.unix_micros("created_at")
+    prompt = saves.where(delay.between(0, grace // _MICROSECOND))
+    return prompt.withColumns({"n_prompt": F.lit(1), "first_saved_at": F.col("saved_at")})
+
+
+def _add_prompt(forms: DataFrame, more: DataFrame) -> DataFrame:
+    per_form = forms.unionByName(more, allowMissingColumns=True).groupBy("form_id", "created_at")
+    totals = per_form.agg(_total("n_prompt"), F.min("first_saved_at").alias("first_saved_at"))
+    return totals.withColumn("awaiting", F.col("n_prompt") == 0)

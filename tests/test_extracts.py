@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from formwide import Study, extract_form, extract_history, extract_subset
+from formwide.conventions import BASELINE, LABORATORY
 from formwide.operators.layout import storable_names
 from formwide.operators.renames import RenameMap, rename_variables
 from formwide.plans.extraction import subjects, variables, wide
@@ -11,7 +12,7 @@ from formwide.sources.reports import read_report
 from formwide.sources.store import Store
 from tests.example_study import EXAMPLE, SHORTENED_NAME, example_with, form, history_value, response
 from tests.sql_comparison import stated_rows
-from tests.support import rows, study_of
+from tests.support import rows, settings, study_of
 
 
 def test_columns_follow_the_definition_even_if_nobody_answered(example):
@@ -156,3 +157,14 @@ def test_the_plan_stays_in_the_jvm_and_filters_at_the_scan(spark, data_dir):
     assert "In(form_part_elem_input_id" in plan
     assert "partial_max_by" in plan and "partial_bit_or" in plan
     assert "saved_at" not in plan
+
+
+def test_the_number_of_jobs_grows_with_neither_subjects_nor_columns(spark, data_dir):
+    def count_jobs(scale: str, form_type: int) -> int:
+        spark.sparkContext.setJobGroup(f"extract-{scale}", "count the jobs of an extract")
+        extract_form(Study(spark, str(data_dir / scale)), form_type).to_wide().write.save(format="noop", mode="append")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"extract-{scale}"))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert count_jobs("sf0.01", BASELINE) <= count_jobs("sf0.001", LABORATORY)
