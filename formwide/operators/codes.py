@@ -45,9 +45,9 @@ def category(text: Column) -> Column:
     return F.when(is_blank(text), "").otherwise(text)
 
 
-def number_categories(categories: DataFrame) -> DataFrame:
-    """Add ``code``: each column's distinct values numbered from 1, in code point order."""
-    numbered = OrderedGroups.of(categories, ["column_no"], ["value"]).row_number("code").rows()
+def number_categories(categories: DataFrame, column: str) -> DataFrame:
+    """Add ``code``: the distinct values of each ``column`` numbered from 1, in code point order."""
+    numbered = OrderedGroups.of(categories, [column], ["value"]).row_number("code").rows()
     return numbered.withColumn("code", F.col("code").cast("int"))
 
 
@@ -59,15 +59,15 @@ def _categories_in(records: DataFrame, column_numbers: Sequence[int]) -> DataFra
 def fit_codes(records: DataFrame, column_numbers: Sequence[int], code_blanks: bool = False) -> DataFrame:
     """The code table of the given items of ``cells``, in one pass. Blanks are missing, or else code 1."""
     values = _categories_in(records.select("cells"), column_numbers)
-    return number_categories((values if code_blanks else values.where(F.col("value") != "")).distinct())
+    return number_categories((values if code_blanks else values.where(F.col("value") != "")).distinct(), "column_no")
 
 
-def new_codes(saved: DataFrame, values: DataFrame) -> DataFrame:
-    """Codes for the ``values`` that a saved code table lacks, continuing each column's numbering."""
-    unseen = values.select(*CATEGORY).distinct().join(saved, list(CATEGORY), "left_anti")
-    highest = saved.groupBy("column_no").agg(F.max("code").alias("highest"))
-    numbered = lookup_join(number_categories(unseen), highest, ["column_no"], spread_by="value", how="left")
-    return numbered.select(*CATEGORY, (F.col("code") + F.coalesce("highest", F.lit(0))).alias("code"))
+def new_codes(saved: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Codes for the ``values`` that a saved code table lacks, continuing the numbering of each ``column``."""
+    unseen = values.select(column, "value").distinct().join(saved, [column, "value"], "left_anti")
+    highest = saved.groupBy(column).agg(F.max("code").alias("highest"))
+    numbered = lookup_join(number_categories(unseen, column), highest, [column], spread_by="value", how="left")
+    return numbered.select(column, "value", (F.col("code") + F.coalesce("highest", F.lit(0))).alias("code"))
 
 
 def apply_codes(records: DataFrame, codes: CodeTable, column_numbers: Sequence[int], width: int) -> DataFrame:

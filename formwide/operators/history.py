@@ -50,6 +50,7 @@ def build_slots(entries: DataFrame, spec: DataFrame, rules: NamingRules) -> Data
     return slots.withColumns(
         {
             "ordinal": F.row_number().over(episode_first),
+            "slot_key": F.concat_ws("_", "group_key", "slot"),
             "column_name": column_name,
             "qualified_name": column_name,
             "label": column_name,

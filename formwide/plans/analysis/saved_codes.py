@@ -1,4 +1,8 @@
-"""Code tables for the hand-typed history columns: fit one, apply it to later forms, and extend it."""
+"""Code tables for the hand-typed history columns: fit one, apply it to later forms, and extend it.
+
+A saved table knows a column by its ``slot_key``. Unlike the column's place and name, that stays the same when
+the repeat spec gains variables or slots.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,54 +12,57 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import HISTORY
 from formwide.functions.text import is_blank
-from formwide.operators.codes import CATEGORY, new_codes, number_categories
+from formwide.operators.codes import new_codes, number_categories
 from formwide.scale.scratch import materialize, output_folder, save_table
 from formwide.scale.skew import lookup_join
 from formwide.scale.small import broadcast_if_small, pin
 from formwide.sources.store import Store, Table
 from formwide.study import Source, Study
 
-SAVED_CODES = Table("codes", "column_no int, value string, code int, delivery int")
+CATEGORY = ("slot_key", "value")
+SAVED_CODES = Table("codes", "slot_key string, value string, code int, delivery int")
 
 # The first visit days of the second and third delivery of history forms.
 DELIVERY_STARTS = (date(2022, 1, 1), date(2023, 1, 1))
 
 
-def _categories(study: Study, slots: DataFrame) -> DataFrame:
+def history_categories(study: Study, slots: DataFrame) -> DataFrame:
     """The non-blank values in the nominal slots of every history form."""
     filled = study.filled_slots(slots.where("nominal")).where(~is_blank(F.col("value")))
-    return filled.select("form_id", "form_date", F.col("ordinal").alias("column_no"), "value")
+    return filled.select("form_id", "form_date", *CATEGORY)
 
 
-def _named(rows: DataFrame, slots: DataFrame) -> DataFrame:
-    names = broadcast_if_small(slots.select("ordinal", "column_name"))
-    return rows.withColumnRenamed("column_no", "ordinal").join(names, "ordinal")
+def recode_with(values: DataFrame, saved: DataFrame) -> DataFrame:
+    """Add the ``code`` from a saved table to :func:`history_categories`; a text without one is ``unseen``."""
+    coded = lookup_join(values, saved.select(*CATEGORY, "code"), CATEGORY, spread_by="form_id", how="left")
+    return coded.withColumn("unseen", F.isnull("code"))
 
 
-def _delivery(starts: Sequence[date]) -> Column:
-    """The delivery, from 1, that a form belongs to. Undated forms come with the last."""
-    return sum((F.coalesce(F.col("form_date") >= start, F.lit(True)).cast("int") for start in starts), F.lit(1))
+def merge_delivery(store: Store, values: DataFrame, delivery: int) -> None:
+    """Give the next free codes to those of a delivery's :func:`history_categories` that the store lacks."""
+    additions = new_codes(store.read(SAVED_CODES), values, "slot_key").withColumn("delivery", F.lit(delivery))
+    with store.update() as update:
+        update.append(SAVED_CODES, additions)
 
 
 def fit_category_codes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the codes and frequencies of each history column, with blanks as missing and as a category."""
     study = Study.of(spark, source)
     slots = study.slots()
-    tally = materialize(_categories(study, slots).groupBy(*CATEGORY).agg(F.count("*").alias("n_forms")))
+    tally = materialize(history_categories(study, slots).groupBy(*CATEGORY).agg(F.count("*").alias("n_forms")))
     # Most slots are blank, so blanks are counted by subtraction instead of being spelled out.
-    filled = tally.groupBy("column_no").agg(F.sum("n_forms").alias("n_filled"))
+    filled = tally.groupBy("slot_key").agg(F.sum("n_forms").alias("n_filled"))
     n_blank = study.forms_of(HISTORY).count() - F.coalesce("n_filled", F.lit(0))
-    columns = slots.where("nominal").select(F.col("ordinal").alias("column_no"))
-    blanks = pin(columns.join(filled, "column_no", "left").select("column_no", n_blank.alias("n_blank")))
+    blanks = pin(slots.where("nominal").join(filled, "slot_key", "left").select("slot_key", n_blank.alias("n_blank")))
     has_blank = F.col("n_blank") > 0
-    coded = number_categories(tally).join(broadcast_if_small(blanks), "column_no")
+    coded = number_categories(tally, "slot_key").join(broadcast_if_small(blanks), "slot_key")
     coded = coded.withColumn("code_with_blank", F.col("code") + has_blank.cast("int"))
     blank_rows = blanks.where(has_blank).withColumns(
         {"value": F.lit(""), "n_forms": F.col("n_blank"), "code_with_blank": F.lit(1)}
     )
-    table = _named(coded.unionByName(blank_rows, allowMissingColumns=True), slots)
-    table = table.select("ordinal", "value", "column_name", "n_forms", "code", "code_with_blank")
-    return save_table(table, f"{output_folder(spark, output, 'codes')}/codes")
+    table = coded.unionByName(blank_rows, allowMissingColumns=True).drop("n_blank")
+    saved = save_table(_named(table, slots), f"{output_folder(spark, output, 'codes')}/codes")
+    return saved.select("ordinal", "value", "column_name", "n_forms", "code", "code_with_blank")
 
 
 def apply_saved_codes(
@@ -64,19 +71,13 @@ def apply_saved_codes(
     """Store the codes of the earlier history forms and recode the later ones with them, flagging new texts."""
     study = Study.of(spark, source)
     slots = study.slots()
-    values = materialize(_categories(study, slots).withColumn("delivery", _delivery([fitted_before])), "delivery")
+    delivered = history_categories(study, slots).withColumn("delivery", _delivery([fitted_before]))
+    values = materialize(delivered, partition_by="delivery")
     earlier, later = values.where(F.col("delivery") == 1), values.where(F.col("delivery") == 2)
-    fitted = number_categories(earlier.select(*CATEGORY).distinct())
-    saved = save_table(fitted, f"{output_folder(spark, output, 'codes')}/codes")
-    recoded = _named(lookup_join(later, saved, CATEGORY, spread_by="form_id", how="left"), slots)
-    return recoded.select("form_id", "ordinal", "column_name", "value", "code", F.isnull("code").alias("unseen"))
-
-
-def merge_delivery(store: Store, values: DataFrame, delivery: int) -> None:
-    """Give the next free codes to those of a delivery's ``values`` that the stored table lacks."""
-    additions = new_codes(store.read(SAVED_CODES), values).withColumn("delivery", F.lit(delivery))
-    with store.update() as update:
-        update.append(SAVED_CODES, additions)
+    fitted = number_categories(earlier.select(*CATEGORY).distinct(), "slot_key")
+    saved = save_table(fitted, f"{output_folder(spark, output, 'codes')}/codes_before_{fitted_before}")
+    recoded = _named(recode_with(later, saved), slots)
+    return recoded.select("form_id", "ordinal", "column_name", "value", "code", "unseen")
 
 
 def extend_saved_codes(
@@ -85,9 +86,18 @@ def extend_saved_codes(
     """Grow a stored code table delivery by delivery, never renumbering a code that analysts already use."""
     study = Study.of(spark, source)
     slots = study.slots()
-    delivered = _categories(study, slots).select(*CATEGORY, _delivery(starts).alias("delivery"))
-    values = materialize(delivered.distinct(), "delivery")
+    delivered = history_categories(study, slots).select(*CATEGORY, _delivery(starts).alias("delivery"))
+    values = materialize(delivered.distinct(), partition_by="delivery")
     store = Store(spark, output_folder(spark, output, "codes"))
     for delivery in range(1, len(starts) + 2):
         merge_delivery(store, values.where(F.col("delivery") == delivery), delivery)
     return _named(store.read(SAVED_CODES), slots).select("ordinal", "value", "column_name", "code", "delivery")
+
+
+def _named(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(slots.select("slot_key", "ordinal", "column_name")), "slot_key")
+
+
+def _delivery(starts: Sequence[date]) -> Column:
+    """The delivery, from 1, that a form belongs to. Undated forms come with the last."""
+    return sum((F.when(F.col("form_date") < start, 0).otherwise(1) for start in starts), F.lit(1))

@@ -55,7 +55,10 @@ def _dropout_quality(scored: DataFrame) -> dict:
 
 
 def score_dropout_risk(forms: DataFrame, answers: DataFrame, folder: str) -> DataFrame:
-    """Add ``risk`` to baseline forms from their :func:`numeric_answers`, with the model stored in ``folder``."""
+    """Add ``risk`` to baseline forms from their :func:`numeric_answers`, with the model stored in ``folder``.
+
+    A model knows inputs by their place in the questionnaire, so it must be fitted anew when that changes.
+    """
     model = LogisticRegressionModel.load(f"{folder}/model")
     scales = forms.sparkSession.read.parquet(f"{folder}/scales")
     scored = model.transform(feature_vectors(forms, answers, scales, model.numFeatures))

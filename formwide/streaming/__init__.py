@@ -5,7 +5,7 @@ therefore hold no streaming state. Each micro-batch is reduced, then merged into
 that it touches, and the batch's number is published in the same step. A restart skips what was published
 and redoes what was not, and the result depends neither on the order of rows nor on where batches are cut.
 
-Every ``maintain_*`` function takes streams with the columns of the study's tables, and returns the running
-query. With ``trigger=None`` it stops once it has caught up. Where a job also takes a study, its forms and
-definition are those that exist when the job starts.
+Every ``maintain_*`` function takes streams with the columns of the study's tables and a folder of its own, and
+returns the running query. With ``trigger=None`` it stops once it has caught up. Where a job also takes a study,
+its forms and definition are those that exist when the job starts.
 """

@@ -14,9 +14,9 @@ from formwide.scale.small import local_frame
 from formwide.sources.extract_files import read_extract
 from formwide.sources.reports import read_report
 from formwide.sources.store import Store
-from tests.example_study import LONG_NAME, SHORTENED_NAME
+from tests.example_study import LONG_NAME, SHORTENED_NAME, example_with, form, history_value
 from tests.sql_comparison import assert_matches_sql
-from tests.support import rows
+from tests.support import rows, study_of
 
 
 def test_types_labels_and_levels_are_stored_with_the_table(spark, example, tmp_path):
@@ -71,11 +71,17 @@ def test_a_damaged_extract_is_not_loaded(spark, tmp_path, line, complaint):
         read_extract(spark, str(tmp_path), ["note"], Dialect()).collect()
 
 
-def test_saved_codes_keep_their_numbers(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    for delivery, values in ((1, "db"), (2, "cab"), (2, "cab")):
-        arriving = local_frame(spark, [(1, value) for value in values], "column_no int, value string")
-        saved_codes.merge_delivery(store, arriving, delivery)
-    saved = rows(store.read(saved_codes.SAVED_CODES), "code", "value", "delivery")
-    assert saved == [(1, "b", 1), (2, "d", 1), (3, "a", 2), (4, "c", 2)]
-    assert store.version == 2
+def test_saved_codes_keep_their_numbers_even_if_the_slots_change(spark, example, tmp_path):
+    saved_codes.extend_saved_codes(spark, example, tmp_path, starts=[])
+    values = [history_value(20 + at, 12, "epi_name_1", text) for at, text in enumerate(["asthme", "otite", "toux"])]
+    more_slots = [(-1, "epi_name", 0, 1), (0, "epi_name", 1, 3)]
+    later = study_of(spark, example_with(idxs=more_slots, forms=[form(12, 2, 11)], form_responses=values))
+    for _ in range(2):
+        extended = saved_codes.extend_saved_codes(spark, later, tmp_path, starts=[])
+        assert rows(extended, "column_name", "code", "value") == [
+            ("epi_name_1_1", 1, "rhume"),
+            ("epi_name_1_1", 2, "asthme"),
+            ("epi_name_1_2", 1, "otite"),
+            ("epi_name_1_3", 1, "toux"),
+        ]
+    assert Store(spark, str(tmp_path)).version == 2
