@@ -37,9 +37,7 @@ def cast_dates(records: DataFrame, layout: Layout, date_format: str | None = Non
     )
 
 
-def analysis_table(
-    records: DataFrame, layout: Layout, codes: CodeTable, date_format: str | None = None
-) -> DataFrame:
+def analysis_table(records: DataFrame, layout: Layout, codes: CodeTable, date_format: str | None = None) -> DataFrame:
     """Recode, date and label the ``cells`` of records. Columns keep their names and their order."""
     typed = cast_dates(apply_codes(records, codes, layout.numbers_of(CODE), layout.width), layout, date_format)
     sources = {number: f"cells[{number - 1}]" for number in layout.numbers_of(TEXT)}

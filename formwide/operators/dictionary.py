@@ -28,9 +28,7 @@ def column_order() -> Column:
     return F.row_number().over(Window.partitionBy("form_type_id").orderBy(*printed))
 
 
-def build_dictionary(
-    parts: DataFrame, elements: DataFrame, inputs: DataFrame, rules: names.NamingRules
-) -> DataFrame:
+def build_dictionary(parts: DataFrame, elements: DataFrame, inputs: DataFrame, rules: names.NamingRules) -> DataFrame:
     """Flatten the three levels of the form definition. Unnamed and orphaned inputs give no entry."""
     sections = parts.select(F.col("id").alias("form_part_id"), "form_type_id", "part_idx")
     questions = answerable_elements(elements).withColumnRenamed("id", "elem_id")

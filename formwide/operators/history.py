@@ -24,9 +24,7 @@ def repeat_spec(variables: DataFrame, episodes: int) -> DataFrame:
 
 def expand_episodes(entries: DataFrame, spec: DataFrame) -> DataFrame:
     """One group per variable and episode of the spec. Inputs that share a name are one variable."""
-    variables = entries.groupBy("form_type_id", F.lower("name").alias("variable")).agg(
-        F.min("pos").alias("pos")
-    )
+    variables = entries.groupBy("form_type_id", F.lower("name").alias("variable")).agg(F.min("pos").alias("pos"))
     groups = (
         spec.where(F.col("max_occ") >= 1)
         .groupBy(F.lower("var_name").alias("variable"), "idx")

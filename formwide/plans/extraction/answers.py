@@ -61,9 +61,7 @@ def subject_input_grid(spark: SparkSession, source: Source, form_type: int = BAS
     study = Study.of(spark, source)
     entries = study.entries(form_type)
     width = count_small(entries)
-    placed = study.cells(entries).withColumns(
-        {"column_no": F.col("ordinal"), "value": F.struct("value", "detail")}
-    )
+    placed = study.cells(entries).withColumns({"column_no": F.col("ordinal"), "value": F.struct("value", "detail")})
     contents = pivot_cells(placed, "form_id", width, blank=None)
     records = fill_unanswered(attach_forms(study.subjects, study.forms, [form_type], contents), width, None)
     inputs = broadcast_if_small(entries.select("input_id", "ordinal", "column_name"))

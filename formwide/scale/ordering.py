@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formwide.scale.scratch import materialize, materialize_if_large
@@ -18,6 +18,11 @@ _SUMMARY = "_summary"
 _CARRIED = "_carried"
 
 
+def _count_pieces(spark: SparkSession) -> int:
+    """Several pieces per core, because hashing them to the window's tasks evens out only when they are many."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _plus(own: Column, carried: Column) -> Column:
     return own + F.coalesce(carried, F.lit(0))
 
@@ -55,7 +60,7 @@ class OrderedGroups:
             return cls(rows, keys, order, is_cut=False)
         marked = with_shares(rows, keys, hot_keys).withColumn(_GROUP, F.struct(*keys))
         whole = marked.where(F.col(SHARES) == 1).withColumn(_PIECE, F.lit(0))
-        ranged = marked.where(F.col(SHARES) > 1).repartitionByRange(*keys, *order)
+        ranged = marked.where(F.col(SHARES) > 1).repartitionByRange(_count_pieces(rows.sparkSession), *keys, *order)
         # Range bounds differ from one evaluation to the next; writing the pieces fixes them.
         cut = materialize(ranged.withColumn(_PIECE, F.spark_partition_id() + 1))
         return cls(whole.unionByName(cut).drop(SHARES), keys, order, is_cut=True)

@@ -171,9 +171,7 @@ class Update(_Version):
         """Make ``rows`` the whole table."""
         self._write(table, rows, superseded=set(self._folders(table)))
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the buckets that ``changes`` touch as ``combine(their stored rows, changes)``."""
         if self._folders(table):
             changes = self.cache(changes)

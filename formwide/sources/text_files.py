@@ -14,12 +14,14 @@ from formwide.sources.tables import conform
 
 def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """``line_id``, ``file_name``, ``line_no`` and ``raw_line`` of text files, however large one of them is."""
+    # A stray byte in a hand-edited file should spoil its own line, not the whole job.
+    text = F.make_valid_utf8("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     scanned = spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
-        F.decode(F.col("value").cast("binary"), encoding).alias("raw_line"),
+        text.alias("raw_line"),
     )
     # Ids rise within each block of a file, and stay the same once they are written.
     lines = materialize(scanned)

@@ -41,9 +41,7 @@ def check_responses(responses: DataFrame, study: Study) -> DataFrame:
     return described.select(*responses.columns, status.alias("status"))
 
 
-def maintain_validation(
-    responses: DataFrame, study: Study, folder: str, trigger: str | None = None
-) -> StreamingQuery:
+def maintain_validation(responses: DataFrame, study: Study, folder: str, trigger: str | None = None) -> StreamingQuery:
     """Append each new response, whole and with its status, to ``ACCEPTED`` or to ``QUARANTINE``."""
 
     def route(update: Update, batch: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Build small studies from rows, and look at results."""
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -36,6 +37,17 @@ def write_study(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def embedded_database_url(spark: SparkSession) -> str:
+    """A new, empty database in the memory of the session's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def fill_database(url: str, name: str, table: DataFrame) -> None:
+    """Create a table whose columns can be named without quotes."""
+    table.toDF(*map(str.upper, table.columns)).write.jdbc(url, name)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result as tuples, sorted by all their columns with nulls first."""
     found = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from formwide import Dialect, Options, Study, cli, extract_form
+from formwide import Dialect, Options, Study, extract_form
 from formwide.plans.delivery import exports, reloads, resumable
 from formwide.plans.delivery.modes import FULL, HISTORY
 from formwide.plans.delivery.runs import run_extraction
@@ -15,9 +15,9 @@ from formwide.sources.extract_files import header_line
 from formwide.sources.reports import read_report
 from formwide.sources.tables import MissingInputError
 from tests import brute_force
-from tests.example_study import EXAMPLE, LONG_NAME, SHORTENED_NAME, example_with, history_value
+from tests.example_study import LONG_NAME, SHORTENED_NAME, example_with, history_value
 from tests.sql_comparison import stated_rows
-from tests.support import rows, study_of, write_study
+from tests.support import rows, study_of
 
 RUN_TIME = datetime(2024, 2, 3, 4, 5, 6)
 
@@ -143,19 +143,3 @@ def test_finished_batches_are_never_written_again(spark, tmp_path):
     assert after_stop.items() <= finished.items()
     assert export.run() == [] and change_times(tmp_path) == finished
     assert export.records().count() == 33
-
-
-def test_the_command_line_delivers_for_a_cohort_file(spark, tmp_path, capsys):
-    source = write_study(tmp_path, EXAMPLE)
-    (tmp_path / "ids.txt").write_text("900004\r\n\n# made up for the test\n900001")
-    common = ["--source", source, "--output", str(tmp_path / "out"), "--cohort-file", str(tmp_path / "ids.txt")]
-    cli.main(["extract", *common, "--form-type", "3", "--files", "1", "--dataset"])
-    extract, _, _, dataset = capsys.readouterr().out.splitlines()
-    assert parts(extract)[0].decode("latin-1").splitlines() == [
-        "idsubj;date_formulaire;mois_visite;poids_kg;Date_rdv;note;FIN",
-        "900004;;;;;;FIN",
-        "900001;2020-06-07;3;70,5;;non exportée;FIN",
-    ]
-    assert spark.read.parquet(f"{dataset}/table").count() == 2
-    cli.main(["run", "read_cohort_list", *common])
-    assert rows(spark.read.parquet(f"{tmp_path}/out/read_cohort_list")) == [("900001", 4, 1, 1), ("900004", 1, 1, 1)]

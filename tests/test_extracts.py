@@ -1,5 +1,8 @@
 """Wide extracts of the hand-worked example, and the shape of their plans."""
 
+import re
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -159,6 +162,17 @@ def test_the_plan_stays_in_the_jvm_and_filters_at_the_scan(spark, data_dir):
     assert "saved_at" not in plan
 
 
+def test_responses_bucketed_by_form_are_not_shuffled(spark, example, tmp_path):
+    writer = example.table("form_responses").write.bucketBy(4, "form_id").option("path", str(tmp_path / "responses"))
+    writer.saveAsTable("bucketed_responses")
+    bucketed = replace(example, frames={**example.frames, "form_responses": spark.table("bucketed_responses")})
+    records = extract_form(bucketed).records
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\(form_id.*\n(.*)", plan)
+    assert len(shuffles) <= 1 and all("idsubj" in shuffled for shuffled in shuffles)
+    assert rows(records) == rows(extract_form(example).records)
+
+
 def test_the_number_of_jobs_grows_with_neither_subjects_nor_columns(spark, data_dir):
     def count_jobs(scale: str, form_type: int) -> int:
         spark.sparkContext.setJobGroup(f"extract-{scale}", "count the jobs of an extract")

@@ -1,7 +1,5 @@
 """Every value survives the way through a dump or a database."""
 
-import uuid
-
 import pytest
 
 from formwide.plans.loading import dumps, snapshots
@@ -10,19 +8,13 @@ from formwide.sources.database import Database
 from formwide.sources.dumps import parse_dump, read_dump, write_dump
 from formwide.sources.store import Store
 from formwide.sources.tables import load_table
-from tests.support import rows
+from tests.support import embedded_database_url, fill_database, rows
 
 
 @pytest.fixture
 def database(spark) -> Database:
-    """An embedded database in the memory of the test's own JVM. Its password is made up for the test."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return Database(url, {"password": "made-up"}, max_connections=4, min_piece_rows=10)
-
-
-def fill(database: Database, name: str, table) -> None:
-    table.toDF(*map(str.upper, table.columns)).write.jdbc(database.url, name)
+    """An empty database. Its password is made up for the test."""
+    return Database(embedded_database_url(spark), {"password": "made-up"}, max_connections=4, min_piece_rows=10)
 
 
 @pytest.mark.parametrize("name", ["patients", "forms", "form_responses"])
@@ -49,7 +41,7 @@ def test_unusable_lines_are_quarantined_and_a_reload_adds_nothing(spark, tmp_pat
 def test_a_snapshot_equals_the_database(spark, awkward_folder, database, tmp_path):
     tables = {name: load_table(spark, awkward_folder, name) for name in ("forms", "form_responses", "std_vars")}
     for name, table in tables.items():
-        fill(database, name, table)
+        fill_database(database.url, name, table)
     totals = snapshots.ingest_database(spark, database, str(tmp_path), list(tables))
     assert dict(rows(totals, "table_name", "n_rows")) == {name: table.count() for name, table in tables.items()}
     for name, table in tables.items():
@@ -58,14 +50,15 @@ def test_a_snapshot_equals_the_database(spark, awkward_folder, database, tmp_pat
 
 def test_pieces_are_even_however_the_ids_are_spread(spark, database):
     ids = [-(2**63), *range(100), *range(2**62, 2**62 + 298), 2**63 - 1]
-    fill(database, "patients", local_frame(spark, [(key, "900001") for key in ids], "id bigint, idsubj string"))
+    patients = local_frame(spark, [(key, "900001") for key in ids], "id bigint, idsubj string")
+    fill_database(database.url, "patients", patients)
     sizes = [piece.n_rows for piece in database.pieces(spark, "patients")]
     assert sum(sizes) == len(ids) and max(sizes) <= 120
     assert rows(database.read_table(spark, "patients"), "id") == [(key,) for key in ids]
 
 
 def test_an_incomplete_copy_is_not_published(spark, example, database, tmp_path, monkeypatch):
-    fill(database, "patients", example.table("patients"))
+    fill_database(database.url, "patients", example.table("patients"))
     monkeypatch.setattr(Database, "count_rows", lambda *_: 6)
     with pytest.raises(snapshots.IncompleteCopyError, match="copied 5 rows of patients"):
         snapshots.ingest_database(spark, database, str(tmp_path), ["patients"])

@@ -59,6 +59,14 @@ def test_cut_groups_give_what_whole_windows_give(skewed, large):
     assert rows(cut) == rows(whole.select("*", F.row_number().over(window), F.lead(F.struct("id")).over(window)))
 
 
+def test_cut_groups_survive_the_loss_of_all_shuffle_output(spark, skewed, large):
+    numbered = OrderedGroups.of(skewed, ["key"], ["id"]).row_number("place").rows()
+    before = rows(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(numbered) == before
+
+
 def test_first_rows_are_cut_down_before_the_shuffle_or_numbered_in_pieces(spark, skewed, large):
     limited = first_rows(skewed, ["key"], ["id"], 5, "place")
     assert "Partial" in limited._jdf.queryExecution().executedPlan().toString()
