@@ -10,7 +10,10 @@ from formwide.sources.tables import SCHEMAS, conform, with_key_names
 
 
 def read_table_stream(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the declared schema of the table ``name``."""
+    """The Parquet files that arrive in a folder, with the declared schema of the table ``name``.
+
+    A file must appear whole: write it elsewhere and move it in.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 

@@ -20,13 +20,15 @@ class Inbox:
     def __init__(self, spark, root):
         self.spark, self.root, self.store_folder = spark, root, str(root / "store")
 
-    def stream(self, name="form_responses"):
+    def stream(self, name="form_responses", files_per_batch=None):
         (self.root / name).mkdir(exist_ok=True)
-        return read_table_stream(self.spark, str(self.root / name), name)
+        return read_table_stream(self.spark, str(self.root / name), name, files_per_batch)
 
     def deliver(self, delivered, name="form_responses"):
         (self.root / name).mkdir(exist_ok=True)
-        write_table(self.root / name / f"{uuid.uuid4().hex}.parquet", name, delivered)
+        parcel = self.root / f"{uuid.uuid4().hex}.parquet"
+        write_table(parcel, name, delivered)
+        parcel.rename(self.root / name / parcel.name)
 
     def run(self, job, *arguments, deliveries):
         for delivered in deliveries:
@@ -57,6 +59,19 @@ def test_a_late_lower_id_never_replaces_a_cell(example, inbox):
     ]
 
 
+def test_a_running_job_takes_in_one_file_after_another(example, inbox):
+    stream = inbox.stream(files_per_batch=1)
+    query = answers.maintain_cells(stream, example, inbox.store_folder, trigger="100 milliseconds")
+    try:
+        for response_id in (2, 1):
+            inbox.deliver([response(response_id, 10, 107, f"answer {response_id}")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert inbox.rows(answers.CURRENT_CELLS, "value") == [("answer 2",)]
+    assert Store(inbox.spark, inbox.store_folder).last_batch == 1
+
+
 def test_a_late_lower_id_pushes_slots_along(example, inbox):
     full = [history_value(5, 11, "epi_name_1", "b"), history_value(6, 11, "EPI_NAME_1", "c")]
     inbox.run(answers.maintain_slots, example, deliveries=[full, full])
