@@ -4,14 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formwide.scale.small import fits_one_task
 from formwide.sources.files import locate
 
-# The scratch tables that this process has written, oldest first.
-_scratch_tables: list[str] = []
+# The scratch tables of the innermost ``discarding_scratch`` block. Other threads have blocks of their own.
+_block_tables: ContextVar[list[str] | None] = ContextVar("block_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,11 +44,17 @@ def save_table(frame: DataFrame, folder: str, partition_by: str | None = None) -
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh path that is removed at the end of the enclosing :func:`discarding_scratch` block, if any."""
+    folder = fresh_folder(spark, "scratch")
+    if (tables := _block_tables.get()) is not None:
+        tables.append(folder)
+    return folder
+
+
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once. Later plans start from the written copy and know its real size."""
-    folder = fresh_folder(frame.sparkSession, "scratch")
-    _scratch_tables.append(folder)
-    return save_table(frame, folder, partition_by)
+    return save_table(frame, scratch_folder(frame.sparkSession), partition_by)
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
@@ -57,14 +64,16 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def discarding_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this process writes during a block, when the block ends.
+    """Remove the scratch tables that a block writes, when the block ends.
 
     Results are lazy and may read those tables, so store or collect them inside the block.
     """
-    n_earlier = len(_scratch_tables)
+    tables: list[str] = []
+    outer_block = _block_tables.set(tables)
     try:
         yield
     finally:
-        while len(_scratch_tables) > n_earlier:
-            file_system, own_table = locate(spark, _scratch_tables.pop())
+        _block_tables.reset(outer_block)
+        for folder in tables:
+            file_system, own_table = locate(spark, folder)
             file_system.delete(own_table, True)

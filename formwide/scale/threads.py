@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,7 +18,7 @@ MAX_CONCURRENT_ACTIONS = 4
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to each item and return the results in order, under the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
@@ -25,4 +26,4 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 def in_background(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run ``action`` alongside a block, which ends only when the action has ended too."""
     with ThreadPoolExecutor(1) as pool:
-        yield pool.submit(inheritable_thread_target(spark)(action))
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
