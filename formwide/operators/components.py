@@ -21,7 +21,12 @@ def link_by_shared_keys(memberships: DataFrame) -> DataFrame:
     holders = memberships.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("highest"))
     shared = holders.where(F.col("low") < F.col("highest")).drop("highest")
     linked = lookup_join(memberships, shared, ["key"], spread_by="node").where(F.col("node") != F.col("low"))
-    links = materialize(linked.select(F.col("node").alias("high"), "low").distinct())
+    return connect(linked.select("node", "low"))
+
+
+def connect(links: DataFrame) -> DataFrame:
+    """From links of two integer columns, the higher node first, the ``root`` of each ``node`` that is not one."""
+    links = materialize(links.toDF("high", "low").distinct())
     while not _all_point_to_roots(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links.toDF("node", "root")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formwide.scale.small import fits_one_task, local_frame
+from formwide.scale.small import constant, fits_one_task
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.formwide.hotKeyRows"
@@ -48,8 +48,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int) -> DataF
     largest = sizes.where(F.col("count") > task_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not largest:
         return None
-    shares = [(key, min(math.ceil(count / fraction / task_rows), MAX_SHARES)) for key, count in largest]
-    return local_frame(rows.sparkSession, shares, f"{_KEY_HASH} bigint, {SHARES} bigint")
+    shares = [{_KEY_HASH: key, SHARES: min(math.ceil(n / fraction / task_rows), MAX_SHARES)} for key, n in largest]
+    listed = constant(shares, f"array<struct<{_KEY_HASH}: bigint, {SHARES}: bigint>>")
+    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def with_shares(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:

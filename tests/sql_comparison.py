@@ -8,17 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from formwide.plans.statements import load_statement
-from formwide.sources.tables import SCHEMAS, table_path
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    """The result of a statement over the tables of a study folder."""
+    """The result of a statement over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 
