@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwide.functions.names import NamingRules, is_date
-from formwide.scale.ordering import first_rows
+from formwide.scale.ordering import OrderedGroups, first_rows
 from formwide.scale.small import broadcast_if_small, collect_small
 
 GROUP = ("form_id", "group_key")
@@ -79,8 +79,8 @@ def repeated_values(responses: DataFrame) -> DataFrame:
 def collect_values(responses: DataFrame) -> DataFrame:
     """All values of each group as one list, in order of entry.
 
-    The result has a group in one row, so a group must fit in memory. Extracts use :func:`fill_slots`,
-    which has no such limit.
+    The result has a group in one row, so a group must fit in memory. :func:`number_values` and
+    :func:`fill_slots` have no such limit.
     """
     numbered = F.when(F.col("val").isNotNull(), F.struct("response_id", "val"))
     distinct = named_responses(responses).drop("var_name").distinct()
@@ -89,16 +89,24 @@ def collect_values(responses: DataFrame) -> DataFrame:
     )
 
 
-def leading_values(values: DataFrame, slots: DataFrame, spare: int = 0) -> DataFrame:
-    """Number each known group's first ``max_occ + spare`` distinct ``values`` in ``slot``."""
+def number_values(responses: DataFrame) -> DataFrame:
+    """Every value with its ``value_no`` in its group, from 1 and in order of entry, however large the group is."""
+    groups = OrderedGroups.of(repeated_values(responses), GROUP, ["response_id"], sized_by=named_responses(responses))
+    return groups.row_number("value_no").rows()
+
+
+def leading_values(responses: DataFrame, slots: DataFrame, spare: int = 0) -> DataFrame:
+    """Number each known group's first ``max_occ + spare`` values in ``slot``."""
     most_slots = max((row.max_occ for row in collect_small(slots.select("max_occ"), "slots")), default=0)
+    groups = slot_groups(slots)
+    values = named_responses(responses).dropna(subset="val").drop("var_name").join(groups, "group_key", "left_semi")
     leading = first_rows(values, GROUP, ["response_id"], most_slots + spare, "slot")
-    return leading.join(slot_groups(slots), "group_key").where(F.col("slot") <= F.col("max_occ") + spare)
+    return leading.join(groups, "group_key").where(F.col("slot") <= F.col("max_occ") + spare)
 
 
 def fill_slots(responses: DataFrame, slots: DataFrame, strict: bool = False) -> DataFrame:
     """The ``value`` of each filled slot, with the slot's columns. ``strict`` refuses a surplus value."""
-    leading = leading_values(repeated_values(responses), slots, spare=int(strict))
+    leading = leading_values(responses, slots, spare=int(strict))
     if strict:
         problem = F.format_string("form %d has more values for %s than slots", *GROUP)
         checked = F.when(F.col("slot") > F.col("max_occ"), F.raise_error(problem)).otherwise(F.col("slot"))

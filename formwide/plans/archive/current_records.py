@@ -21,9 +21,9 @@ CURRENT_RECORDS = Table(
     "records",
     "form_code string, idsubj string, n_records bigint, run_at timestamp, line_no int, line_id bigint, "
     "file_name string, column_names array<string>, vals array<string>",
-    locality="xxhash64(form_code, idsubj)",
+    keys=("idsubj", "form_code"),
 )
-MERGED_FILES = Table("merged_files", "file_name string, new_names array<string>")
+MERGED_FILES = Table("merged_files", "file_name string, new_names array<string>", keys=("file_name",))
 QUARANTINE = Table("quarantine", "line_id bigint, file_name string, line_no int, line string, reason string")
 
 IRREGULAR_NAME = "irregular_file_name"
@@ -46,7 +46,7 @@ def merge_archive(store: Store, lines: DataFrame, renames: RenameMap) -> None:
     renamed = archive.files.select("file_name", F.transform("column_names", renames.apply).alias("new_names"))
     reason = F.coalesce("reason", F.when(F.col("run_at").isNull(), IRREGULAR_NAME))
     with store.update() as update:
-        new_files = update.append_new(MERGED_FILES, renamed, ["file_name"])
+        new_files = update.append_new(MERGED_FILES, renamed)
         records = lookup_join(archive.records, new_files, ["file_name"], "line_id", "left_semi", sized_by=lines)
         records = records.withColumn("reason", reason)
         update.append(QUARANTINE, records.dropna(subset="reason"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formwide.operators.totals import control_totals
 from formwide.scale.threads import map_concurrently
 from formwide.sources.dumps import parse_dump
-from formwide.sources.store import Store, Table, id_range
+from formwide.sources.store import Store, Table
 from formwide.sources.tables import SCHEMAS, table_schema
 
 # Per table: why a readable row is of no use, and the condition under which that holds.
@@ -22,12 +22,12 @@ REJECTIONS = {
     },
 }
 
-QUARANTINE = Table("quarantine", "line string, reason string")
+QUARANTINE = Table("quarantine", "line string, reason string, digest string", keys=("digest",))
 
 
 def loaded_table(name: str) -> Table:
-    """The stored table that a study table's dumps are loaded into."""
-    return Table(name, SCHEMAS[name], id_range("id"))
+    """The stored table that a study table's dumps are loaded into. Its key is its first column, as a rule the id."""
+    return Table(name, SCHEMAS[name], keys=(table_schema(name).names[0],))
 
 
 def read_loaded(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -38,17 +38,17 @@ def read_loaded(spark: SparkSession, output: str, name: str) -> DataFrame:
 def load_dump(lines: DataFrame, name: str, output: str) -> DataFrame:
     """Add a dump's new rows to ``<output>/<name>``, and its unreadable or useless lines to a quarantine there.
 
-    Rows are known by their id, so loading a dump again adds nothing. Returns one row that accounts for the
+    Rows are known by their key, so loading a dump again adds nothing. Returns one row that accounts for the
     dump's lines and gives control totals of the stored table.
     """
-    conditions = {"no_id": "id IS NULL", **REJECTIONS.get(name, {})}
-    reason = F.coalesce("fault", *(F.when(F.expr(condition), why) for why, condition in conditions.items()))
     store, table = Store(lines.sparkSession, f"{output}/{name}"), loaded_table(name)
+    conditions = {"no_id": f"{table.keys[0]} IS NULL", **REJECTIONS.get(name, {})}
+    reason = F.coalesce("fault", *(F.when(F.expr(condition), why) for why, condition in conditions.items()))
     with store.update() as update:
         rows = update.cache(parse_dump(lines.groupBy("line").count(), name).withColumn("reason", reason))
         n_read, n_distinct, n_rejected = rows.agg(F.sum("count"), F.count("*"), F.count("reason")).first()
-        update.append_new(table, rows.where(F.isnull("reason")).select(*table_schema(name).names), ["id"])
-        update.append_new(QUARANTINE, rows.select("line", "reason").dropna(), ["line"])
+        update.append_new(table, rows.where(F.isnull("reason")).select(*table_schema(name).names))
+        update.append_new(QUARANTINE, rows.select("line", "reason", F.md5("line").alias("digest")).dropna())
     tally = {"n_read": n_read or 0, "n_repeats": (n_read or 0) - n_distinct, "n_rejected": n_rejected}
     return control_totals(store.read(table), name).select(
         "table_name",

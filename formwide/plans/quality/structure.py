@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import BASELINE, HISTORY
 from formwide.operators.cells import CELL, responses_to
-from formwide.operators.history import GROUP, named_responses, repeated_values, slot_groups
+from formwide.operators.history import named_responses, number_values, slot_groups
 from formwide.operators.layout import output_columns
 from formwide.operators.visits import attach_forms
-from formwide.scale.ordering import OrderedGroups
 from formwide.scale.skew import lookup_join
 from formwide.scale.small import broadcast_if_small, keep_listed, local_frame, pin
 from formwide.study import Source, Study
@@ -74,8 +73,7 @@ def history_lost_values(spark: SparkSession, source: Source) -> DataFrame:
     """The history values that reach no slot: their group is full (``overflow``) or unknown (``no_group``)."""
     study = Study.of(spark, source)
     named = named_responses(study.responses)
-    groups = OrderedGroups.of(repeated_values(study.responses), GROUP, ["response_id"], sized_by=named)
-    numbered = groups.row_number("value_no").rows().join(slot_groups(study.slots()), "group_key", "left")
+    numbered = number_values(study.responses).join(slot_groups(study.slots()), "group_key", "left")
     unplaced = numbered.where(F.col("value_no") > F.coalesce("max_occ", F.lit(0)))
     forms = study.forms_of(HISTORY).select("form_id")
     lost = lookup_join(unplaced, forms, ["form_id"], spread_by="response_id", sized_by=named)

@@ -14,7 +14,7 @@ from formwide.operators.layout import Layout, collect_columns, layouts_of, outpu
 from formwide.operators.pivot import fill_unanswered, pack_columns, pivot_cells, spread_cells
 from formwide.scale.scratch import output_folder
 from formwide.scale.small import pin
-from formwide.sources.store import Store, Table, id_range
+from formwide.sources.store import Store, Table
 from formwide.study import Source, Study
 
 # ``response_ids`` remembers the response behind each variable column, so that an older one cannot win later.
@@ -31,7 +31,7 @@ class WideTable:
         layout = layouts_of(collect_columns(self._columns)).get(form_type, Layout())
         self._names = storable_names(layout.names, taken=_BOOKKEEPING)
         fields = _BOOKKEEPING | {quoted(name): "string" for name in self._names}
-        self._table = Table("answers", ", ".join(map(" ".join, fields.items())), id_range("form_id"))
+        self._table = Table("answers", ", ".join(map(" ".join, fields.items())), ("form_id",))
 
     def read(self) -> DataFrame:
         """The table as stored."""

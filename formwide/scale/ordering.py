@@ -16,6 +16,7 @@ _GROUP = "_group"
 _PIECE = "_piece"
 _SUMMARY = "_summary"
 _CARRIED = "_carried"
+_ORIGINAL = "_original"
 
 
 def _count_pieces(spark: SparkSession) -> int:
@@ -126,12 +127,16 @@ class OrderedGroups:
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str) -> DataFrame:
-    """The first ``n`` rows of each group, with their place in the int column ``name``.
+    """The first ``n`` distinct rows of each group, with their place in the int column ``name``.
 
-    For a modest ``n`` Spark cuts every group down before the shuffle, which tames hot groups by itself.
+    Rows that tie in ``order`` must be copies of each other. For a modest ``n`` Spark cuts every group down before
+    the only shuffle, which tames hot groups by itself.
     """
     if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        is_original = F.row_number().over(in_order) == F.rank().over(in_order)
+        ranked = rows.withColumns({name: F.dense_rank().over(in_order), _ORIGINAL: is_original})
+        numbered = ranked.where(_ORIGINAL).drop(_ORIGINAL)
     else:
-        numbered = OrderedGroups.of(rows, keys, order).row_number(name).rows()
+        numbered = OrderedGroups.of(rows.distinct(), keys, order).row_number(name).rows()
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))

@@ -1,8 +1,10 @@
 """Parquet tables that are updated together, all or nothing, where no table format is installed.
 
-A table is a set of bucket folders. An update writes new folders for the buckets it touches and then adds
-one numbered file to ``versions/`` that lists the current folders of every table. Readers follow the newest
-list, so they never see half an update. Nothing is overwritten or removed. A store has one writer at a time.
+A table is a short stack of layers, each sorted by the table's keys. An update writes only its own rows as a new
+layer, with a marker for each key whose older rows it retires. It then adds one numbered file to ``versions/``
+that lists every table's files with their key bounds. Readers follow the newest list, so they never see half an
+update, and a lookup opens only the files that can hold its keys. Small layers are compacted from time to time.
+Nothing is overwritten or removed. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,29 +12,27 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formwide.scale.small import local_frame
+from formwide.scale.skew import lookup_join
+from formwide.scale.small import collect_if_small, local_frame
 from formwide.sources import files
 
-# Appending to a bucket that has this many folders rewrites it as one.
-MAX_FOLDERS_PER_BUCKET = 16
+# Beyond this many layers, the newest ones of a table are rewritten as one.
+MAX_LAYERS = 16
 
-# Session setting: the number of buckets of a new store. More buckets make small updates cheaper.
-BUCKETS_SETTING = "spark.formwide.storeBuckets"
+# A lookup of up to this many keys hands the scan their list; a larger one hands it their range.
+MAX_LISTED_KEYS = 200
 
-_BUCKET = "store_bucket"
-
-
-def id_range(column: str) -> str:
-    """Locality that keeps runs of 4,096 ids together: recent ids then touch few buckets."""
-    return f"shiftright({column}, 12)"
+_LAYER = "store_layer"
+_RETIRES = "store_retires"
 
 
 @dataclass(frozen=True)
@@ -42,18 +42,25 @@ class Table:
     Attributes:
         name: Its name in the store.
         schema: Its columns, as DDL.
-        locality: An integer SQL expression; rows with the same value share a bucket.
-        spread_by: Where one locality may hold a large share of all rows, a column that tells them apart.
+        keys: The columns by which rows are sorted, looked up and replaced; the first is an integer or a text.
+            A table without keys is a log that is only appended to, or so small that it is replaced whole.
+        spread_by: Where one key may hold a large share of all rows, a column that tells them apart.
     """
 
     name: str
     schema: str
-    locality: str | None = None
+    keys: tuple[str, ...] = ()
     spread_by: str | None = None
 
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+        """Join rows of this table to a table with one row per key."""
+        if self.spread_by is None:
+            return rows.join(per_key, list(self.keys), how)
+        return lookup_join(rows, per_key, self.keys, self.spread_by, how)
+
 
 class _Version:
-    """Read access to the tables of a store as one list of folders describes them."""
+    """Read access to the tables of a store as one list of files describes them."""
 
     def __init__(self, spark: SparkSession, folder: str, state: dict):
         self.spark = spark
@@ -62,54 +69,64 @@ class _Version:
 
     def read(self, table: Table) -> DataFrame:
         """All current rows of a table; none if it was never written."""
-        return self._read_buckets(table, self._folders(table))
-
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The current rows of only those buckets into which ``rows`` would fall."""
-        return self._read_buckets(table, self._touched_buckets(table, rows))
-
-    def _folders(self, table: Table) -> dict[str, list[str]]:
+        return self._current(table, _files_of(self._layers(table)))
+
+    def look_up(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows that have the key of one of ``rows``."""
+        stored, leading = _files_of(self._layers(table)), F.col(table.keys[0])
+        keys = rows.select(*table.keys).dropna().distinct()
+        listed = collect_if_small(keys.select(leading).distinct()) if stored else []
+        if listed == []:
+            return self._current(table, [])
+        values = sorted(value for (value,) in listed) if listed else keys.agg(F.min(leading), F.max(leading)).first()
+
+        def may_hold(file: dict) -> bool:
+            if listed is None:
+                return file["low"] <= values[-1] and values[0] <= file["high"]
+            return bisect_left(values, file["low"]) < bisect_right(values, file["high"])
+
+        is_short = listed is not None and len(values) <= MAX_LISTED_KEYS
+        near = leading.isin(values) if is_short else leading.between(values[0], values[-1])
+        candidates = [file for file in stored if file["low"] is not None and may_hold(file)]
+        return self._current(table, candidates, lambda scanned: table.join(scanned.where(near), keys, "left_semi"))
+
+    def _layers(self, table: Table) -> list[list[dict]]:
         entry = self._state["tables"].get(table.name)
         if entry is None:
-            return {}
-        if (entry["schema"], entry["locality"]) != (table.schema, table.locality):
+            return []
+        if (entry["schema"], entry.get("keys")) != (table.schema, list(table.keys)):
             raise ValueError(f"table {table.name} in {self.folder} has another layout; build it anew")
-        return entry["folders"]
+        return entry["layers"]
 
-    def _bucket(self, table: Table) -> Column:
-        return F.expr(f"coalesce(pmod({table.locality or 0}, {self._state['buckets']}), 0)")
+    def _scan(self, table: Table, *paths: str) -> DataFrame:
+        schema = f"{table.schema}, {_LAYER} int, {_RETIRES} boolean"
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
 
-    def _bucket_folders(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.folder}/{write}")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+    def _markers(self, table: Table, stored: list[dict]) -> DataFrame:
+        return self._scan(table, *(file["path"] for file in stored if file["n_markers"])).where(_RETIRES)
 
-    def _touched_buckets(self, table: Table, rows: DataFrame) -> set[str]:
-        """The stored buckets among those of ``rows``; at most one number per bucket is collected."""
-        if not self._folders(table):
-            return set()
-        touched = rows.select(self._bucket(table)).distinct().collect()
-        return {str(bucket) for (bucket,) in touched} & self._folders(table).keys()
-
-    def _read_buckets(self, table: Table, buckets: Collection[str]) -> DataFrame:
-        folders = self._folders(table)
-        return self._read_folders(table, [folder for bucket in buckets for folder in folders[bucket]])
-
-    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{name}" for name in folders))
+    def _current(
+        self, table: Table, stored: list[dict], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of some files, without those that a marker in a newer one retires."""
+        rows = narrow(self._scan(table, *(file["path"] for file in stored)).where(~F.col(_RETIRES)))
+        if any(file["n_markers"] for file in stored):
+            retired = narrow(self._markers(table, stored)).groupBy(*table.keys).agg(F.max(_LAYER).alias("_newest"))
+            rows = table.join(rows, retired, "left").where(F.col(_LAYER) >= F.coalesce("_newest", F.lit(0)))
+        return rows.to(StructType.fromDDL(table.schema))
 
 
 class Store(_Version):
-    """The tables in ``folder``. The number of buckets, by default one per core, is fixed by the first update."""
+    """The tables in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         versions = files.list_names(spark, f"{folder}/versions")
         if versions:
             state = json.loads(files.read_text(spark, f"{folder}/versions/{versions[-1]}"))
         else:
-            buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-            state = {"version": 0, "last_batch": -1, "buckets": buckets, "tables": {}}
+            state = {"version": 0, "last_batch": -1, "tables": {}}
         super().__init__(spark, folder, state)
 
     @property
@@ -123,15 +140,12 @@ class Store(_Version):
         return self._state["last_batch"]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed updates, for a retention job to expire between updates."""
-        unused = []
-        for name in files.list_names(self.spark, f"{self.folder}/tables"):
-            buckets = self._state["tables"].get(name, {}).get("folders", {})
-            current = {folder for folders in buckets.values() for folder in folders}
-            for write in files.list_names(self.spark, f"{self.folder}/tables/{name}"):
-                written = self._bucket_folders(f"tables/{name}/{write}").values()
-                unused += [f"{self.folder}/{folder}" for folder in written if folder not in current]
-        return unused
+        """Folders of compacted layers and failed updates, for a retention job to expire between updates."""
+        stored = (file for table in self._state["tables"].values() for file in _files_of(table["layers"]))
+        current = {f"{self.folder}/{file['path']}".rpartition("/")[0] for file in stored}
+        tables = (f"{self.folder}/tables/{name}" for name in files.list_names(self.spark, f"{self.folder}/tables"))
+        written = (f"{table}/{name}" for table in tables for name in files.list_names(self.spark, table))
+        return [folder for folder in written if folder not in current]
 
     @contextmanager
     def update(self, batch: int | None = None) -> Iterator[Update]:
@@ -169,41 +183,64 @@ class Update(_Version):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(table, rows, superseded=set(self._folders(table)))
+        self._write(table, [], rows)
+
+    def append(self, table: Table, rows: DataFrame, retiring: DataFrame | None = None) -> DataFrame:
+        """Add rows, in place of all stored rows with a key of ``retiring``, and return them as written."""
+        written = self._write(table, self._layers(table), rows, retiring)
+        if len(self._layers(table)) > MAX_LAYERS:
+            self._compact(table)
+        return self._current(table, written)
+
+    def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add one row for each key that the table lacks, and return the added rows."""
+        keys = list(table.keys)
+        return self.append(table, rows.dropDuplicates(keys).join(self.look_up(table, rows), keys, "left_anti"))
 
     def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets that ``changes`` touch as ``combine(their stored rows, changes)``."""
-        if self._folders(table):
-            changes = self.cache(changes)
-        touched = self._touched_buckets(table, changes)
-        self._write(table, combine(self._read_buckets(table, touched), changes), superseded=touched)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written."""
-        stored = self._folders(table)
-        if fragmented := {bucket for bucket in stored if len(stored[bucket]) >= MAX_FOLDERS_PER_BUCKET}:
-            self._write(table, self._read_buckets(table, fragmented), superseded=fragmented)
-        return self._read_folders(table, self._write(table, rows, superseded=set()))
-
-    def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add one row for each non-null key that the table lacks, and return the added rows."""
-        known = self.read_near(table, rows).select(*keys)
-        return self.append(table, rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti"))
-
-    def _write(self, table: Table, rows: DataFrame, superseded: set[str]) -> list[str]:
-        kept = {bucket: names for bucket, names in self._folders(table).items() if bucket not in superseded}
-        write = f"tables/{table.name}/{uuid.uuid4().hex}"
-        bucketed = rows.to(StructType.fromDDL(table.schema)).withColumn(_BUCKET, self._bucket(table))
-        _share_out(bucketed, table).write.partitionBy(_BUCKET).parquet(f"{self.folder}/{write}")
-        written = self._bucket_folders(write)
-        folders = kept | {bucket: [*kept.get(bucket, []), folder] for bucket, folder in written.items()}
-        layout = {"schema": table.schema, "locality": table.locality}
-        self._state["tables"][table.name] = {**layout, "folders": folders}
-        return list(written.values())
-
-
-def _share_out(bucketed: DataFrame, table: Table) -> DataFrame:
-    """Give a small bucket one file, and let several tasks write a large one."""
-    if table.spread_by:
-        return bucketed.repartitionByRange(_BUCKET, table.spread_by)
-    return bucketed.hint("rebalance", _BUCKET) if table.locality else bucketed
+        """Replace the rows of the keys that ``changes`` has by ``combine(their stored rows, changes)``."""
+        changes = self.cache(changes)
+        if not self._layers(table):
+            self.append(table, combine(self.read(table), changes))
+            return
+        stored = self.cache(self.look_up(table, changes))
+        self.append(table, combine(stored, changes), retiring=stored)
+
+    def _compact(self, table: Table) -> None:
+        """Unite the newest layers, as far down as they are of a size. A large layer is thus rarely rewritten."""
+
+        def n_rows(some: list[list[dict]]) -> int:
+            return sum(file["n_rows"] for file in _files_of(some))
+
+        layers = self._layers(table)
+        first = len(layers) - 2
+        while first > 0 and n_rows([layers[first - 1]]) <= n_rows(layers[first:]):
+            first -= 1
+        united = _files_of(layers[first:])
+        still_retiring = self._markers(table, united) if first else None
+        self._write(table, layers[:first], self._current(table, united), still_retiring)
+
+    def _write(
+        self, table: Table, below: list[list[dict]], rows: DataFrame, retiring: DataFrame | None = None
+    ) -> list[dict]:
+        """Make the table the layers ``below`` and a new one. Returns the files of that."""
+        layer = rows.to(StructType.fromDDL(table.schema)).withColumn(_RETIRES, F.lit(False))
+        if retiring is not None:
+            markers = retiring.select(*table.keys).distinct().withColumn(_RETIRES, F.lit(True))
+            layer = layer.unionByName(markers, allowMissingColumns=True)
+        order = list(filter(None, [*table.keys, table.spread_by]))
+        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
+        arranged = layer.orderBy(*order) if order else layer.hint("rebalance")
+        arranged.withColumn(_LAYER, F.lit(len(below))).write.parquet(f"{self.folder}/{folder}")
+
+        leading = F.col(table.keys[0]) if table.keys else F.lit(None).cast("int")
+        by_file = self._scan(table, folder).groupBy(F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("path"))
+        described = by_file.agg(F.min(leading), F.max(leading), F.count("*"), F.count_if(_RETIRES))
+        written = [file.asDict() for file in described.toDF("path", "low", "high", "n_rows", "n_markers").collect()]
+        layers = [*below, written] if written else below
+        self._state["tables"][table.name] = {"schema": table.schema, "keys": list(table.keys), "layers": layers}
+        return written
+
+
+def _files_of(layers: list[list[dict]]) -> list[dict]:
+    return [file for layer in layers for file in layer]

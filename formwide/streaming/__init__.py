@@ -1,9 +1,10 @@
 """Keep stored tables current while answers stream in.
 
-Offline devices upload weeks late and resend rows at any time, so no watermark would ever be safe. These jobs
-therefore hold no streaming state. Each micro-batch is reduced, then merged into the buckets of a stored table
-that it touches, and the batch's number is published in the same step. A restart skips what was published
-and redoes what was not, and the result depends neither on the order of rows nor on where batches are cut.
+Offline devices upload weeks late and resend rows at any time, so no watermark would ever be safe. Jobs that count
+or file responses recognise resent rows with Spark's keyed state, which keeps one small entry per response on disk.
+Each micro-batch is then reduced and merged into a stored table by key, and the batch's number is published in the
+same step. A restart skips what was published and redoes what was not, and the result depends neither on the order
+of rows nor on where batches are cut.
 
 Every ``maintain_*`` function takes streams with the columns of the study's tables and a folder of its own, and
 returns the running query. With ``trigger=None`` it stops once it has caught up. Where a job also takes a study,

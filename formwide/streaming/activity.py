@@ -1,7 +1,6 @@
 """Follow the work of data entry: per day, per sitting, and on the first day of each new form.
 
-These tables count responses, so a resent row must be recognised. Each job logs the saves it has counted in
-``SAVES``, and checks a batch against only the id ranges of the log that the batch touches.
+These tables count responses, so resent rows are dropped in the stream, before a batch is counted.
 """
 
 from datetime import timedelta
@@ -14,64 +13,59 @@ from formwide.functions.text import or_blank
 from formwide.functions.values import utc_day
 from formwide.operators.timelines import merge_intervals
 from formwide.scale.skew import lookup_join
-from formwide.sources.store import Table, Update, id_range
+from formwide.sources.store import Table, Update
 from formwide.sources.tables import conform, with_key_names
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
 
-SAVES = Table("saves", "response_id bigint, form_id bigint, saved_at timestamp, blank boolean", id_range("response_id"))
-
 DAILY_ACTIVITY = Table(
     "daily_activity", "entry_day date, form_type_id bigint, n_responses bigint, n_blank bigint, n_forms bigint"
 )
-FORM_DAYS = Table("form_days", "form_id bigint, entry_day date, form_type_id bigint", id_range("form_id"))
-
+FORM_DAYS = Table("form_days", "form_id bigint, entry_day date, form_type_id bigint", ("form_id", "entry_day"))
 SESSIONS = Table(
-    "sessions", "form_id bigint, started_at timestamp, ended_at timestamp, n_responses bigint", id_range("form_id")
+    "sessions", "form_id bigint, started_at timestamp, ended_at timestamp, n_responses bigint", ("form_id",)
 )
-
 NEW_FORMS = Table(
     "new_forms",
     "form_id bigint, created_at timestamp, n_prompt bigint, first_saved_at timestamp, awaiting boolean",
-    id_range("form_id"),
+    ("form_id",),
 )
 EARLY_SAVES = Table(
-    "early_saves", "response_id bigint, form_id bigint, saved_at timestamp", id_range("form_id"), "response_id"
+    "early_saves", "response_id bigint, form_id bigint, saved_at timestamp", ("form_id",), spread_by="response_id"
 )
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
 def _timed_saves(responses: DataFrame) -> DataFrame:
+    """The responses that have a time, each only when it first arrives."""
     blank = (or_blank(F.col("val")) == "").alias("blank")
-    return as_responses(responses).dropna(subset="saved_at").select("response_id", "form_id", "saved_at", blank)
+    timed = as_responses(responses).dropna(subset="saved_at").select("response_id", "form_id", "saved_at", blank)
+    return timed.dropDuplicates(["response_id"])
 
 
 def _total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
-def _add_days(counts: DataFrame, more: DataFrame) -> DataFrame:
-    days = counts.unionByName(more, allowMissingColumns=True).groupBy("entry_day", "form_type_id")
-    return days.agg(_total("n_responses"), _total("n_blank"), _total("n_forms"))
-
-
 def maintain_daily_activity(
     responses: DataFrame, study: Study, folder: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Keep ``DAILY_ACTIVITY``: responses, blanks and forms per UTC day and questionnaire. Late rows revise it."""
+    saves = _timed_saves(responses).select("form_id", utc_day(F.col("saved_at")).alias("entry_day"), "blank")
 
     def count(update: Update, batch: DataFrame) -> None:
         per_form = update.cache(
-            update.append_new(SAVES, batch, ["response_id"])
-            .groupBy("form_id", utc_day(F.col("saved_at")).alias("entry_day"))
+            batch.groupBy("form_id", "entry_day")
             .agg(F.count("*").alias("n_responses"), F.count_if("blank").alias("n_blank"))
             .join(study.forms.select("form_id", "form_type_id"), "form_id", "left")
         )
-        first_of_day = update.append_new(FORM_DAYS, per_form.dropna(subset="form_id"), ["form_id", "entry_day"])
-        update.merge(DAILY_ACTIVITY, _add_days(per_form, first_of_day.withColumn("n_forms", F.lit(1))), _add_days)
+        first_of_day = update.append_new(FORM_DAYS, per_form.dropna(subset="form_id")).withColumn("n_forms", F.lit(1))
+        counts = update.read(DAILY_ACTIVITY).unionByName(per_form, True).unionByName(first_of_day, True)
+        days = counts.groupBy("entry_day", "form_type_id")
+        update.replace(DAILY_ACTIVITY, days.agg(_total("n_responses"), _total("n_blank"), _total("n_forms")))
 
-    return maintain(_timed_saves(responses), folder, count, trigger)
+    return maintain(saves, folder, count, trigger)
 
 
 def maintain_sessions(
@@ -92,7 +86,7 @@ def maintain_sessions(
         )
 
     def upsert(update: Update, batch: DataFrame) -> None:
-        update.merge(SESSIONS, update.append_new(SAVES, batch, ["response_id"]), extend)
+        update.merge(SESSIONS, batch, extend)
 
     return maintain(_timed_saves(responses).dropna(subset="form_id"), folder, upsert, trigger)
 
@@ -106,21 +100,19 @@ def maintain_new_forms(
 ) -> StreamingQuery:
     """Keep ``NEW_FORMS`` from two streams: the responses that each form got within ``grace`` of its creation.
 
-    A response that overtakes its form waits in ``EARLY_SAVES``, and is counted when the form arrives.
+    A response that overtakes its form waits in ``EARLY_SAVES``. When the form arrives, it is counted and leaves.
     """
-    created = with_key_names(conform(forms, "forms"), "forms").select("form_id", "created_at").dropna()
+    created = with_key_names(conform(forms, "forms"), "forms").select("form_id", "created_at").dropna().distinct()
     events = created.unionByName(_timed_saves(responses).dropna(subset="form_id"), allowMissingColumns=True)
 
     def match(update: Update, batch: DataFrame) -> None:
-        stored = update.read_near(NEW_FORMS, batch).select(*created.columns)
-        arrived = update.cache(batch.select(*created.columns).dropna().distinct().join(stored, "form_id", "left_anti"))
-        released = lookup_join(update.read_near(EARLY_SAVES, arrived), arrived, ["form_id"], spread_by="response_id")
-
-        saves = update.append_new(SAVES, batch.dropna(subset="response_id"), ["response_id"]).drop("blank")
-        matched = lookup_join(saves, stored.union(arrived), ["form_id"], spread_by="response_id", how="left")
-        update.append(EARLY_SAVES, update.cache(matched).where(F.col("created_at").isNull()))
-
-        update.merge(NEW_FORMS, _add_prompt(arrived, _prompt_saves(matched.unionByName(released), grace)), _add_prompt)
+        arrived = update.cache(batch).select(*created.columns).dropna()
+        waiting = update.cache(update.look_up(EARLY_SAVES, arrived))
+        saves = batch.select(*waiting.columns).dropna(subset="saved_at")
+        known = update.look_up(NEW_FORMS, saves).select(*created.columns).union(arrived)
+        matched = lookup_join(saves.union(waiting), known, ["form_id"], spread_by="response_id", how="left")
+        update.append(EARLY_SAVES, update.cache(matched).where(F.col("created_at").isNull()), retiring=waiting)
+        update.merge(NEW_FORMS, _add_prompt(arrived, _prompt_saves(matched, grace)), _add_prompt)
 
     return maintain(events, folder, match, trigger)
 

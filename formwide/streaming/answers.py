@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formwide.conventions import HISTORY
 from formwide.operators.cells import CELL, current_cells, latest_responses
-from formwide.operators.history import leading_values, repeated_values
-from formwide.sources.store import Table, Update, id_range
+from formwide.operators.history import leading_values
+from formwide.sources.store import Table, Update
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
 
 CURRENT_CELLS = Table(
     "cells",
     "form_id bigint, input_id bigint, response_id bigint, value string, detail string, saved_at timestamp",
-    id_range("form_id"),
+    CELL,
 )
 
 # ``leading`` holds a group's first responses, one more than it has slots. That is enough to place any
@@ -23,7 +23,7 @@ CURRENT_SLOTS = Table(
     "slots",
     "form_id bigint, group_name string, slots array<string>, overflow boolean, max_occ int, "
     "leading array<struct<response_id:bigint, val:string>>",
-    id_range("form_id"),
+    ("form_id", "group_name"),
 )
 
 
@@ -53,7 +53,7 @@ def maintain_slots(responses: DataFrame, study: Study, folder: str, trigger: str
     slots = study.slots()
 
     def upsert(update: Update, batch: DataFrame) -> None:
-        leading = leading_values(repeated_values(batch), slots, spare=1).join(study.forms_of(HISTORY), "form_id")
+        leading = leading_values(batch, slots, spare=1).join(study.forms_of(HISTORY), "form_id")
         changes = leading.select("form_id", "group_name", "max_occ", "response_id", "val")
         update.merge(CURRENT_SLOTS, changes, _merge_slots)
 

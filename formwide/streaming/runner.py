@@ -1,13 +1,20 @@
 """Read a study table as a stream, and apply each batch to a store exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from formwide.scale.scratch import discarding_scratch
 from formwide.sources.store import Store, Update
 from formwide.sources.tables import SCHEMAS, conform, with_key_names
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
 
 def read_table_stream(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, with the declared schema of the table ``name``.
@@ -30,9 +37,25 @@ def maintain(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, folder)
-        if number > store.last_batch:
-            with store.update(number) as update:
-                apply_batch(update, batch)
+        if number <= store.last_batch:
+            # Spark saves the state of a stream only when its batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with discarding_scratch(batch.sparkSession), store.update(number) as update:
+            apply_batch(update, batch)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/progress")
-    return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
+    timed = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
+    return _start(stream.sparkSession, timed)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with state in RocksDB, unless the session names a provider. Spark's default holds it all on the heap."""
+    with _starting:
+        if spark.conf.get(_STATE_PROVIDER, None):
+            return writer.start()
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_PROVIDER)

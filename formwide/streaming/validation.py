@@ -9,7 +9,7 @@ from formwide.functions.values import date_status
 from formwide.operators.dictionary import DATE, variable_kind
 from formwide.scale.skew import lookup_join
 from formwide.scale.small import broadcast_if_small
-from formwide.sources.store import Table, Update, id_range
+from formwide.sources.store import Table, Update
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
 
@@ -17,8 +17,8 @@ _CHECKED_RESPONSE = (
     "response_id bigint, form_id bigint, input_id bigint, var_name string, val string, resp_precision string, "
     "saved_at timestamp, status string"
 )
-ACCEPTED = Table("accepted", _CHECKED_RESPONSE, id_range("response_id"))
-QUARANTINE = Table("quarantine", _CHECKED_RESPONSE, id_range("response_id"))
+ACCEPTED = Table("accepted", _CHECKED_RESPONSE)
+QUARANTINE = Table("quarantine", _CHECKED_RESPONSE)
 
 
 def check_responses(responses: DataFrame, study: Study) -> DataFrame:
@@ -45,10 +45,9 @@ def maintain_validation(responses: DataFrame, study: Study, folder: str, trigger
     """Append each new response, whole and with its status, to ``ACCEPTED`` or to ``QUARANTINE``."""
 
     def route(update: Update, batch: DataFrame) -> None:
-        filed = update.read_near(ACCEPTED, batch).union(update.read_near(QUARANTINE, batch))
-        checked = update.cache(check_responses(batch.distinct().join(filed, "response_id", "left_anti"), study))
+        checked = update.cache(check_responses(update.cache(batch), study))
         is_sound = F.col("status") == "accepted"
         update.append(ACCEPTED, checked.where(is_sound))
         update.append(QUARANTINE, checked.where(~is_sound))
 
-    return maintain(as_responses(responses), folder, route, trigger)
+    return maintain(as_responses(responses).dropDuplicates(["response_id"]), folder, route, trigger)

@@ -21,4 +21,5 @@ def test_only_higher_ids_replace_cells_and_other_forms_are_left_alone(spark, tmp
         (13, "70", "2020-09-01", "", 2),
         (DISTANT_FORM, "", "", "", 0),
     ]
-    assert len(first_files & set(table.read().inputFiles())) == len(first_files) - 1
+    later_files = set(table.read().inputFiles()) - first_files
+    assert set(rows(spark.read.parquet(*later_files), "form_id")) == {(13,)}

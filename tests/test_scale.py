@@ -1,5 +1,6 @@
 """The helpers for large and skewed tables change where rows are processed, never the result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from formwide.scale import small
 from formwide.scale.ordering import OrderedGroups, first_rows
 from formwide.scale.scratch import discarding_scratch, materialize, shared_folder
 from formwide.scale.skew import lookup_join, matching_join
+from formwide.scale.threads import map_concurrently
 from formwide.sources import files
 from tests.support import rows, settings
 
@@ -68,10 +70,11 @@ def test_cut_groups_survive_the_loss_of_all_shuffle_output(spark, skewed, large)
 
 
 def test_first_rows_are_cut_down_before_the_shuffle_or_numbered_in_pieces(spark, skewed, large):
-    limited = first_rows(skewed, ["key"], ["id"], 5, "place")
+    limited = first_rows(skewed.union(skewed), ["key"], ["id"], 5, "place")
     assert "Partial" in limited._jdf.queryExecution().executedPlan().toString()
+    assert rows(limited.where("key = 7"), "place") == [(place,) for place in range(1, 6)]
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
-        assert rows(first_rows(skewed, ["key"], ["id"], 5, "place")) == rows(limited)
+        assert rows(first_rows(skewed.union(skewed), ["key"], ["id"], 5, "place")) == rows(limited)
 
 
 def test_large_tables_are_neither_collected_nor_broadcast(spark):
@@ -89,3 +92,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
         discarded = materialize(spark.range(3)).inputFiles()[0]
     assert shared_folder(spark).removeprefix("file:") in kept
     assert files.exists(spark, kept) and not files.exists(spark, discarded)
+
+
+def test_a_block_discards_the_tables_of_its_own_helpers_but_not_of_other_threads(spark):
+    def write(_=None) -> str:
+        return materialize(spark.range(3)).inputFiles()[0]
+
+    with discarding_scratch(spark), ThreadPoolExecutor(1) as other_thread:
+        foreign, (own,) = other_thread.submit(write).result(), map_concurrently(spark, write, [1])
+    assert files.exists(spark, foreign) and not files.exists(spark, own)

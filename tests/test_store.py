@@ -1,16 +1,18 @@
 """Stored tables change all together or not at all, and only where they have to."""
 
-from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formwide.scale.small import local_frame
 from formwide.sources import files, store
 from formwide.sources.store import Store, Table
 from tests.support import rows, settings
 
-NOTES = Table("notes", "id bigint, note string", locality="id")
+NOTES = Table("notes", "id bigint, note string", keys=("id",))
 LOG = Table("log", "id bigint")
 
 
@@ -21,22 +23,43 @@ def notes(spark):
 
 @pytest.fixture
 def filled(spark, tmp_path, notes) -> Store:
-    with settings(spark, {store.BUCKETS_SETTING: "4"}):
-        opened = Store(spark, str(tmp_path))
+    opened = Store(spark, str(tmp_path))
     with opened.update() as update:
         update.replace(NOTES, notes((0, "a"), (1, "b"), (5, "c")))
     return opened
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, filled, notes):
+def rows_in(paths) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in paths)
+
+
+def test_a_merge_rewrites_no_stored_file(spark, filled, notes):
     before = set(filled.read(NOTES).inputFiles())
     with filled.update(batch=3) as update:
-        update.merge(NOTES, notes((9, "d"), (2, "e")), DataFrame.union)
+        update.merge(NOTES, notes((9, "d"), (1, "e")), DataFrame.union)
     reopened = Store(spark, filled.folder)
-    assert rows(reopened.read(NOTES)) == [(0, "a"), (1, "b"), (2, "e"), (5, "c"), (9, "d")]
+    assert rows(reopened.read(NOTES)) == [(0, "a"), (1, "b"), (1, "e"), (5, "c"), (9, "d")]
     assert (reopened.version, reopened.last_batch) == (2, 3)
-    assert len(before & set(reopened.read(NOTES).inputFiles())) == 1
-    assert [Path(folder).name for folder in reopened.unused_folders()] == ["store_bucket=1"]
+    assert before < set(reopened.read(NOTES).inputFiles()) and reopened.unused_folders() == []
+
+
+def test_a_batch_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path, notes):
+    batch, costs = notes((3, "late"), (720, "changed"), (10**6, "new")), []
+    for size in (1_000, 10_000):
+        opened = Store(spark, f"{tmp_path}/{size}")
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}), opened.update() as update:
+            update.replace(NOTES, spark.range(size).withColumn("note", F.lit("old")))
+        before, looked_up = opened.read(NOTES).inputFiles(), opened.look_up(NOTES, batch)
+        with opened.update() as update:
+            update.merge(NOTES, batch, lambda _, new: new)
+        costs.append((rows_in(looked_up.inputFiles()), rows_in({*opened.read(NOTES).inputFiles()} - {*before})))
+        assert rows(opened.read(NOTES).where("note <> 'old'")) == rows(batch) and opened.read(NOTES).count() == size + 1
+    assert costs == [(200, 5)] * 2
+
+
+def test_a_lookup_of_too_many_keys_to_list_goes_by_their_range(filled, notes, monkeypatch):
+    monkeypatch.setattr(store, "collect_if_small", lambda _: None)
+    assert rows(filled.look_up(NOTES, notes((0, ""), (5, ""), (None, "")))) == [(0, "a"), (5, "c")]
 
 
 def test_a_failed_update_changes_no_table(spark, filled, notes):
@@ -52,22 +75,29 @@ def test_known_keys_are_not_appended_again(filled, notes):
     arriving = notes((1, "again"), (2, "new"), (2, "new"))
     for expected in ([(2, "new")], []):
         with filled.update() as update:
-            assert rows(update.append_new(NOTES, arriving, ["id"])) == expected
+            assert rows(update.append_new(NOTES, arriving)) == expected
     assert filled.version == 2
 
 
-def test_many_appends_are_compacted(filled, notes, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS_PER_BUCKET", 2)
-    for number in (4, 8, 12):
+def test_replaced_and_removed_rows_stay_so_through_compactions(filled, notes, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+    random, expected = Random(0), dict.fromkeys(range(15), "old")
+    with filled.update() as update:
+        update.replace(NOTES, notes(*expected.items()))
+    for turn in range(10):
+        changed, removed = random.sample(range(20), 2)
         with filled.update() as update:
-            update.append(NOTES, notes((number, "more")))
-    assert [key for key, _ in rows(filled.read(NOTES))] == [0, 1, 4, 5, 8, 12]
-    assert len(filled.read(NOTES).inputFiles()) == 3
+            update.append(NOTES, notes((changed, str(turn))), retiring=notes((changed, ""), (removed, "")))
+            update.append(LOG, notes((turn, "")))
+        expected = {key: note for key, note in expected.items() if key != removed} | {changed: str(turn)}
+        assert rows(filled.read(NOTES)) == sorted(expected.items())
+    assert filled.read(LOG).count() == 10
+    assert len(filled.read(NOTES).inputFiles()) <= 2 < len(filled.unused_folders())
 
 
 def test_a_changed_layout_is_refused(filled):
     with pytest.raises(ValueError, match="another layout"):
-        filled.read(Table("notes", "id bigint, remark string", locality="id"))
+        filled.read(Table("notes", "id bigint, remark string", keys=("id",)))
 
 
 def test_a_file_is_never_overwritten(spark, tmp_path):

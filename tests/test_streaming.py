@@ -126,6 +126,7 @@ def test_responses_may_overtake_their_form(inbox):
     answered, awaiting = inbox.rows(activity.NEW_FORMS)
     assert answered[2:] == (2, answered[1], False)
     assert awaiting[2:] == (0, None, True)
+    assert inbox.rows(activity.EARLY_SAVES) == []
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -134,8 +135,8 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(inbox, monkeypatch, after_pub
     publish = files.write_text
 
     def run():
-        query = maintain(inbox.stream(), inbox.store_folder, lambda update, batch: update.append(ids, batch), None)
-        query.awaitTermination()
+        stream = inbox.stream().dropDuplicates(["id"])
+        maintain(stream, inbox.store_folder, lambda update, batch: update.append(ids, batch), None).awaitTermination()
 
     def crash(*arguments):
         if after_publishing:
@@ -148,3 +149,6 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(inbox, monkeypatch, after_pub
         run()
     run()
     assert inbox.rows(ids) == [(1,)]
+    inbox.deliver([response(1, 10, 107), response(2, 10, 107)])
+    run()
+    assert inbox.rows(ids) == [(1,), (2,)]
