@@ -4,6 +4,7 @@ A code table has the columns ``column_no``, ``value`` and ``code``. Hand-typed c
 categories as rows, so nothing here assumes that a code table is small.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formwide.functions.text import is_blank
-from formwide.operators.pivot import pivot_onto, unpivot_cells
+from formwide.operators.pivot import pivot_onto
 from formwide.scale.ordering import OrderedGroups
 from formwide.scale.scratch import materialize
 from formwide.scale.skew import lookup_join
-from formwide.scale.small import constant, is_among
+from formwide.scale.small import constant
 
 CATEGORY = ("column_no", "value")
 
@@ -24,6 +25,9 @@ CATEGORY = ("column_no", "value")
 MAX_EMBEDDED_CODES = 20_000
 MAX_EMBEDDED_BYTES = 1024 * 1024
 
+# Spark searches a map from end to end, so a column's codes are hashed into maps of about this size.
+_CODES_PER_MAP = 4
+
 
 @dataclass(frozen=True)
 class CodeTable:
@@ -51,15 +55,21 @@ def number_categories(categories: DataFrame, column: str) -> DataFrame:
     return numbered.withColumn("code", F.col("code").cast("int"))
 
 
-def _categories_in(records: DataFrame, column_numbers: Sequence[int]) -> DataFrame:
-    values = unpivot_cells(records).where(is_among("column_no", column_numbers))
-    return values.withColumn("value", category(F.col("value")))
+def _categories_in(records: DataFrame, column_numbers: Sequence[int], with_blanks: bool) -> DataFrame:
+    """A row per wanted cell. The others, nearly all, are dropped inside the array before it is exploded."""
+    numbers = constant(list(column_numbers), "array<int>")
+    wanted = numbers if with_blanks else F.filter(numbers, lambda number: ~is_blank(F.element_at("cells", number)))
+
+    def described(number: Column) -> Column:
+        return F.struct(number.alias("column_no"), category(F.element_at("cells", number)).alias("value"))
+
+    return records.select("*", F.inline(F.transform(wanted, described))).drop("cells")
 
 
 def fit_codes(records: DataFrame, column_numbers: Sequence[int], code_blanks: bool = False) -> DataFrame:
     """The code table of the given items of ``cells``, in one pass. Blanks are missing, or else code 1."""
-    values = _categories_in(records.select("cells"), column_numbers)
-    return number_categories((values if code_blanks else values.where(F.col("value") != "")).distinct(), "column_no")
+    values = _categories_in(records.select("cells"), column_numbers, code_blanks)
+    return number_categories(values.distinct(), "column_no")
 
 
 def new_codes(saved: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -77,21 +87,26 @@ def apply_codes(records: DataFrame, codes: CodeTable, column_numbers: Sequence[i
     books: list[dict[str, int]] = [{} for _ in range(width)]
     for column_no, value, code in codes.rows_if_small:
         books[column_no - 1][value] = code
-    # Most cells are blank; looking their code up directly spares a search through the column's values.
-    embedded = [{"blank": book.pop("", None), "filled": book} for book in books]
-    by_column = constant(embedded, "array<struct<blank:int, filled:map<string,int>>>")
+    by_column = constant(list(map(_hashed, books)), "array<array<map<string,int>>>")
 
-    def look_up(text: Column, book: Column) -> Column:
-        return F.when(is_blank(text), book["blank"]).otherwise(F.try_element_at(book["filled"], text))
+    def look_up(text: Column, maps: Column) -> Column:
+        value = category(text)
+        return F.try_element_at(maps[(F.crc32(value) % F.size(maps)).cast("int")], value)
 
     return records.withColumn("codes", F.zip_with("cells", by_column, look_up))
 
 
+def _hashed(book: dict[str, int]) -> list[dict[str, int]]:
+    maps: list[dict[str, int]] = [{} for _ in range(len(book) // _CODES_PER_MAP + 1)]
+    for value, code in book.items():
+        maps[zlib.crc32(value.encode()) % len(maps)][value] = code
+    return maps
+
+
 def _join_codes(records: DataFrame, codes: DataFrame, column_numbers: Sequence[int], width: int) -> DataFrame:
     numbered = materialize(records.withColumn("_record", F.monotonically_increasing_id()))
-    values = _categories_in(numbered.select("_record", "cells"), column_numbers)
-    if codes.where(F.col("value") == "").isEmpty():
-        values = values.where(F.col("value") != "")
+    has_blank_codes = not codes.where(F.col("value") == "").isEmpty()
+    values = _categories_in(numbered.select("_record", "cells"), column_numbers, has_blank_codes)
     coded = lookup_join(values, codes.select(*CATEGORY, "code"), CATEGORY, spread_by="_record")
     placed = coded.select("_record", "column_no", F.col("code").alias("value"))
     rejoined = pivot_onto(numbered.withColumnRenamed("cells", "_texts"), placed, "_record", width, blank=None)

@@ -1,18 +1,19 @@
 """The analysis table: one typed column per variable, described by its own field metadata.
 
-Each variable column carries ``name`` (as in the delivered header) and ``kind``, and where they apply
-``label``, ``level`` and ``value_labels``, in which code 1 is the first item. Parquet keeps all of them.
+Each variable column carries ``name`` (as in the delivered header) and ``kind``, and where they apply ``label``,
+``level``, ``format`` and ``value_labels``. Parquet keeps all of them. A column can have as many value labels as
+the table has rows, so ``value_labels`` names their rows in the code table that is stored with the table.
 """
 
-from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from formwide.conventions import LEADING_COLUMNS
 from formwide.functions.names import quoted
-from formwide.functions.values import parse_date
+from formwide.functions.values import display_date, parse_date
 from formwide.operators.codes import CodeTable, apply_codes
 from formwide.operators.dictionary import CODE, DATE, TEXT
 from formwide.operators.layout import Layout, OutputColumn, storable_names
@@ -20,6 +21,10 @@ from formwide.operators.pivot import pack_columns
 from formwide.scale.small import local_frame
 
 ORDINAL_LEVEL = "ordinal"
+DATE_DISPLAY = "date9"
+
+# The name of the code table in the folder of a dataset.
+CODE_TABLE = "codes"
 
 # The list that holds each kind of column in a packed record, and the type of its items.
 PACKED_LISTS = {CODE: ("codes", "int"), DATE: ("dates", "date"), TEXT: ("texts", "string")}
@@ -37,44 +42,43 @@ def cast_dates(records: DataFrame, layout: Layout, date_format: str | None = Non
     )
 
 
-def analysis_table(records: DataFrame, layout: Layout, codes: CodeTable, date_format: str | None = None) -> DataFrame:
-    """Recode, date and label the ``cells`` of records. Columns keep their names and their order."""
+def analysis_table(
+    records: DataFrame, layout: Layout, codes: CodeTable, date_format: str | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Recode, date and label the ``cells`` of records. Columns keep their names and order, after any ``keys``."""
     typed = cast_dates(apply_codes(records, codes, layout.numbers_of(CODE), layout.width), layout, date_format)
     sources = {number: f"cells[{number - 1}]" for number in layout.numbers_of(TEXT)}
     sources |= {number: f"codes[{number - 1}]" for number in layout.numbers_of(CODE)}
     sources |= {number: f"dates[{at}]" for at, number in enumerate(layout.numbers_of(DATE))}
-    names = storable_names(layout.header_names, taken=LEADING_COLUMNS)
+    names = storable_names(layout.header_names, taken=[*keys, *LEADING_COLUMNS])
     variables = (f"{sources[number]} AS {quoted(name)}" for number, name in enumerate(names, start=1))
-    return label_variables(typed.selectExpr(*LEADING_COLUMNS, *variables), layout, codes)
-
+    return label_variables(typed.selectExpr(*keys, *LEADING_COLUMNS, *variables), layout)
 
-def label_variables(table: DataFrame, layout: Layout, codes: CodeTable) -> DataFrame:
-    """Attach labels and levels to the variable columns. Recomputing a column loses them, so do it last.
 
-    Value labels are embedded only while the code table is small; the code table itself always has them.
-    """
-    value_labels = defaultdict(list)
-    for row in sorted(codes.rows_if_small or [], key=lambda row: row.code):
-        value_labels[row.column_no].append(row.value)
+def label_variables(table: DataFrame, layout: Layout) -> DataFrame:
+    """Attach labels, levels and formats to the columns. Recomputing a column loses them, so do it last."""
     fields = table.schema.fields
-    leading, variables = fields[: len(fields) - layout.width], fields[len(fields) - layout.width :]
-    labelled = [
-        StructField(field.name, field.dataType, metadata=_metadata(column, value_labels[number]))
-        for number, (field, column) in enumerate(zip(variables, layout.columns, strict=True), start=1)
-    ]
+    leading = fields[: len(fields) - layout.width]
+    metadata = [{"format": DATE_DISPLAY} if field.dataType == DateType() else {} for field in leading]
+    metadata += [_metadata(column, number) for number, column in enumerate(layout.columns, start=1)]
+    labelled = [StructField(field.name, field.dataType, metadata=own) for field, own in zip(fields, metadata)]
     # The optimizer drops metadata that sits on a bare column; giving each column its name again keeps it.
-    return table.to(StructType(leading + labelled)).toDF(*table.columns)
+    return table.to(StructType(labelled)).toDF(*table.columns)
 
 
-def _metadata(column: OutputColumn, value_labels: list[str]) -> dict:
-    described = {
-        "name": column.header_name,
-        "kind": column.kind,
-        "label": column.label,
-        "level": ORDINAL_LEVEL if column.kind == CODE else None,
-        "value_labels": value_labels or None,
+def _metadata(column: OutputColumn, column_no: int) -> dict:
+    by_kind = {
+        CODE: {"level": ORDINAL_LEVEL, "value_labels": {"table": CODE_TABLE, "column_no": column_no}},
+        DATE: {"format": DATE_DISPLAY},
     }
-    return {key: value for key, value in described.items() if value is not None}
+    label = {} if column.label is None else {"label": column.label}
+    return {"name": column.header_name, "kind": column.kind, **label, **by_kind.get(column.kind, {})}
+
+
+def display_dates(table: DataFrame) -> DataFrame:
+    """An analysis table for reading or printing, with its dates in their stored display format."""
+    dated = [field.name for field in table.schema if field.metadata.get("format") == DATE_DISPLAY]
+    return table.withColumns({name: display_date(F.col(quoted(name))) for name in dated})
 
 
 def variable_fields(table: DataFrame, kind: str | None = None) -> list[StructField]:

@@ -8,7 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from formwide.conventions import DETAIL_SUFFIX, LEADING_COLUMNS, MAX_NAME_LENGTH, TERMINATOR, Dialect

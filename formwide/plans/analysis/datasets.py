@@ -1,5 +1,6 @@
 """Turn delivered extracts into stored analysis tables, doing on Spark what the scripts do elsewhere."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.operators.codes import CodeTable, fit_codes
-from formwide.operators.datasets import analysis_table, describe_columns, pack_by_kind
+from formwide.operators.datasets import CODE_TABLE, analysis_table, describe_columns, pack_by_kind
 from formwide.operators.dictionary import CODE
 from formwide.operators.layout import Layout
 from formwide.plans.delivery.exports import deliver_extract
 from formwide.plans.delivery.modes import FULL, HISTORY, MODES, SUBSET, Mode
 from formwide.scale.scratch import output_folder, save_table
-from formwide.scale.small import broadcast_if_small, local_frame
-from formwide.scale.threads import map_concurrently
+from formwide.scale.small import broadcast_if_small, collect_small, local_frame
+from formwide.scale.threads import in_background, map_concurrently
 from formwide.sources import files
 from formwide.sources.extract_files import read_extract
 from formwide.sources.reports import write_report
@@ -28,32 +29,41 @@ class Dataset:
     table: DataFrame
     codes: DataFrame
 
+    def value_labels(self, column: str) -> DataFrame:
+        """Each ``code`` of a recoded column of the table, with the ``value`` that it stands for."""
+        column_no = self.table.schema[column].metadata["value_labels"]["column_no"]
+        return self.codes.where(F.col("column_no") == column_no).select("code", "value")
+
 
 def read_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Open a stored dataset. Types, labels and levels all come from its files."""
-    return Dataset(spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/codes"))
+    return Dataset(spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/{CODE_TABLE}"))
 
 
 def write_dataset(
-    records: DataFrame, layout: Layout, folder: str, date_format: str | None = None, code_blanks: bool = False
+    records: DataFrame,
+    layout: Layout,
+    folder: str,
+    date_format: str | None = None,
+    code_blanks: bool = False,
+    keys: Sequence[str] = (),
 ) -> Dataset:
     """Fit codes to text ``records``, then store the typed and labelled table with its code table."""
     spark = records.sparkSession
     names = local_frame(spark, enumerate(layout.header_names, start=1), "column_no int, column_name string")
     fitted = fit_codes(records, layout.numbers_of(CODE), code_blanks).join(broadcast_if_small(names), "column_no")
     with files.publishing(spark, folder) as draft:
-        codes = CodeTable(save_table(fitted.select("column_no", "column_name", "code", "value"), f"{draft}/codes"))
-        analysis_table(records, layout, codes, date_format).write.parquet(f"{draft}/table")
-        write_report(spark, draft, layout.name_problems(), {"code_table": _code_listing(codes, layout, folder)})
+        codes = save_table(fitted.select("column_no", "column_name", "code", "value"), f"{draft}/{CODE_TABLE}")
+        with in_background(spark, lambda: _count_codes(codes, layout)) as counts:
+            analysis_table(records, layout, CodeTable(codes), date_format, keys).write.parquet(f"{draft}/table")
+        figures = {"code_table": f"{folder}/{CODE_TABLE}", "codes_per_column": counts.result()}
+        write_report(spark, draft, layout.name_problems(), figures)
     return read_dataset(spark, folder)
 
 
-def _code_listing(codes: CodeTable, layout: Layout, folder: str) -> list[str]:
-    if codes.rows_if_small is None:
-        return [f"too long to list; see {folder}/codes"]
-    names = layout.header_names
-    rows = sorted(codes.rows_if_small, key=lambda row: (row.column_no, row.code))
-    return [f"{names[row.column_no - 1]}: {row.code} = {row.value}" for row in rows]
+def _count_codes(codes: DataFrame, layout: Layout) -> list[tuple[str, int]]:
+    counts = dict(collect_small(codes.groupBy("column_no").count(), "columns"))
+    return [(layout.columns[number - 1].header_name, counts.get(number, 0)) for number in layout.numbers_of(CODE)]
 
 
 def load_dataset(study: Study, extract_folder: str, layout: Layout, folder: str) -> Dataset:

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from formwide import Dialect
+from formwide import Dialect, Study
 from formwide.operators import codes
+from formwide.operators.datasets import display_dates, pack_by_kind, variable_fields
 from formwide.plans.analysis import datasets, saved_codes
-from formwide.plans.delivery.modes import FULL
+from formwide.plans.delivery.modes import FULL, HISTORY
 from formwide.plans.statements import load_statement
 from formwide.scale.small import local_frame
 from formwide.sources.extract_files import read_extract
@@ -30,11 +31,15 @@ def test_types_labels_and_levels_are_stored_with_the_table(spark, example, tmp_p
     ]
     metadata = {field.name: field.metadata for field in stored.table.schema}
     assert metadata["niveau__2"]["level"] == "ordinal"
-    assert metadata["niveau__2"]["value_labels"] == ["Moyen| faible"]
+    assert rows(stored.value_labels("niveau__2")) == [(1, "Moyen| faible")]
+    assert metadata["date_formulaire"]["format"] == metadata["date_envoi"]["format"] == "date9"
+    assert ("07-MAR-20", "01-FEB-20") in rows(display_dates(stored.table), "date_formulaire", "date_envoi")
     assert metadata[SHORTENED_NAME]["label"] == f"{LONG_NAME}__0"
     assert metadata["canal__888_pr"] == {"name": "canal__888_pr", "kind": "text"}
     assert (5, "canal__888", 1, "Autre") in rows(stored.codes)
-    assert "canal__888: 1 = Autre" in read_report(spark, f"{tmp_path}/full_dataset")["code_table"]
+    report = read_report(spark, f"{tmp_path}/full_dataset")
+    assert ["canal__888", 1] in report["codes_per_column"] and ["canal__1", 1] in report["codes_per_column"]
+    assert rows(spark.read.parquet(report["code_table"])) == rows(stored.codes)
 
 
 @pytest.mark.parametrize("embedded", [True, False])
@@ -49,10 +54,20 @@ def test_codes_follow_the_sorted_values(spark, monkeypatch, embedded, code_blank
     assert rows(recoded, "at", "codes") == [(at, [None, code]) for at, code in enumerate(expected)]
 
 
-def test_a_code_table_too_large_to_embed_gives_the_same_dataset(spark, awkward_folder, large, monkeypatch):
+def test_a_code_table_too_large_to_embed_gives_the_same_dataset(spark, awkward_folder, large, monkeypatch, tmp_path):
+    embedded = datasets.build_dataset(Study(spark, awkward_folder), HISTORY, tmp_path / "embedded")
     monkeypatch.setattr(codes, "MAX_EMBEDDED_BYTES", 10)
-    result = datasets.analysis_dataset_history(spark, awkward_folder)
-    assert_matches_sql(result, load_statement("analysis_dataset_history"), awkward_folder)
+    joined = datasets.build_dataset(Study(spark, awkward_folder), HISTORY, tmp_path / "joined")
+    packed = pack_by_kind(joined.table).drop("texts")
+    assert_matches_sql(packed, load_statement("analysis_dataset_history"), awkward_folder)
+
+    assert joined.table.schema == embedded.table.schema and rows(joined.codes) == rows(embedded.codes)
+    recoded = variable_fields(joined.table, "code")
+    assert recoded and all("value_labels" in field.metadata for field in recoded)
+    used = {code for (code,) in rows(joined.table, recoded[0].name)} - {None}
+    assert used and used == dict(rows(joined.value_labels(recoded[0].name))).keys()
+    reports = [read_report(spark, f"{tmp_path}/{path}/history_dataset") for path in ("embedded", "joined")]
+    assert reports[0] | {"code_table": ""} == reports[1] | {"code_table": ""}
 
 
 # Lines damaged on purpose for the test.
