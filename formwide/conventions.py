@@ -13,6 +13,9 @@ BASELINE_MONTH = 0
 SCHEDULED_MONTHS = tuple(range(3, 37, 3))
 RETENTION_MONTH = 24
 
+# Numbers that staff type for "refused" and "does not know".
+MISSING_CODES = (-1, 999)
+
 # Layout of a delivered extract.
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
@@ -29,6 +32,9 @@ MAX_NAME_LENGTH = 64
 SUBJECT_ID_PATTERN = "[0-9]{6}"
 PLACEHOLDER_SUBJECT = "000000"
 
+# Admits screening numbers too, however they are spelled.
+ANY_ID_PATTERN = "(?s).+"
+
 
 @dataclass(frozen=True)
 class Dialect:

@@ -1,6 +1,6 @@
 """Read dates and numbers out of answer texts. Nothing here depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -41,6 +41,12 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,15}(?:[.,][0-9]{1,15})?\z"), number)
 
 
+def parse_measurement(text: Column, missing_codes: Collection[float]) -> Column:
+    """The number in a text as a double, or null if there is none or it is a code for a missing answer."""
+    amount = parse_number(text).cast("double")
+    return F.when(~amount.isin(list(missing_codes)), amount)
+
+
 def utc_day(instant: Column) -> Column:
     """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

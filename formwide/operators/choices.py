@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwide.functions.names import SINGLE_CHOICE
-from formwide.scale.small import broadcast_if_small, collect_small, local_frame
+from formwide.scale.small import TooLargeError, broadcast_if_small, collect_small, local_frame
 
 # Cross-tabulating holds a square matrix of options in each task: 200 MB at this limit.
 MAX_OPTIONS = 5_000
@@ -50,7 +50,7 @@ def single_answers(option_cells: DataFrame, *keep: str) -> DataFrame:
 
 def number_options(options: DataFrame) -> DataFrame:
     """Give the options of one questionnaire the matrix coordinates ``option_no``, from 0, in column order."""
-    rows = collect_small(options.select("ordinal", "input_id", "elem_id", "column_name"), "options", MAX_OPTIONS)
+    rows = collect_small(options.select("ordinal", "input_id", "elem_id", "column_name"), "options")
     numbered = [(option_no, *row[1:]) for option_no, row in enumerate(sorted(rows))]
     schema = "option_no int, input_id bigint, elem_id bigint, column_name string"
     return local_frame(options.sparkSession, numbered, schema)
@@ -68,6 +68,8 @@ def cross_tabulate(baskets: DataFrame, n_options: int) -> DataFrame:
     Each task multiplies its matrix of ticks by its transpose and emits the totals. That replaces thousands
     of pair rows per form by at most one square matrix per task.
     """
+    if n_options > MAX_OPTIONS:
+        raise TooLargeError(f"expected at most {MAX_OPTIONS:,} options")
 
     def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = np.zeros((n_options, n_options), np.int64)

@@ -4,7 +4,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formwide.functions.values import parse_date, parse_number
+from formwide.conventions import MISSING_CODES
+from formwide.functions.values import parse_date, parse_measurement
 from formwide.operators.cells import CELL
 from formwide.operators.pivot import pivot_onto
 from formwide.scale.small import broadcast_if_small, count_small
@@ -12,8 +13,8 @@ from formwide.scale.small import broadcast_if_small, count_small
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
-# A typed value this many spreads from its median is a slip or a code such as 999, and counts as missing.
-MAX_PLAUSIBLE_SCORE = 5
+# Beyond about this many spreads from the median, a score grows only with the logarithm of the distance.
+LINEAR_SPREADS = 3
 
 
 def numeric_answers(cells: DataFrame) -> DataFrame:
@@ -22,26 +23,26 @@ def numeric_answers(cells: DataFrame) -> DataFrame:
     amount = (
         F.when(F.col("nominal"), 1.0)
         .when(F.col("date_var"), F.unix_date(parse_date(value)).cast("double"))
-        .otherwise(parse_number(value).cast("double"))
+        .otherwise(parse_measurement(value, MISSING_CODES))
     )
     return cells.select(*CELL, "ordinal", "name", "nominal", "date_var", amount.alias("amount")).dropna()
 
 
 def fit_scales(answers: DataFrame) -> DataFrame:
-    """The ``center`` and ``spread`` of each typed input, from quartiles, which stray values cannot drag away."""
+    """The ``center`` and ``spread`` of each typed input, from its quartiles unless most values are the same."""
     quartiles = answers.where(~F.col("nominal")).groupBy("input_id").agg(
-        F.percentile_approx("amount", [0.25, 0.5, 0.75]).alias("quartiles")
+        F.percentile_approx("amount", [0.25, 0.5, 0.75]).alias("quartiles"), F.stddev_pop("amount").alias("deviation")
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    spread = F.when(upper > lower, (upper - lower) / NORMAL_IQR).otherwise(1.0)
+    spread = F.coalesce(F.nullifzero((upper - lower) / NORMAL_IQR), F.nullifzero("deviation"), F.lit(1.0))
     return quartiles.select("input_id", median.alias("center"), spread.alias("spread"))
 
 
 def standardize(answers: DataFrame, scales: DataFrame) -> DataFrame:
-    """Keep options and plausible typed values, and give the latter a ``score`` in spreads from the center."""
+    """Give typed values a ``score`` in spreads from the center. None is dropped, but a slip cannot dominate."""
     scaled = answers.join(broadcast_if_small(scales), "input_id", "left")
-    scored = scaled.withColumn("score", (F.col("amount") - F.col("center")) / F.col("spread"))
-    return scored.where(F.col("nominal") | (F.abs("score") <= MAX_PLAUSIBLE_SCORE))
+    distance = F.coalesce((F.col("amount") - F.col("center")) / F.col("spread"), F.lit(0.0))
+    return scaled.withColumn("score", LINEAR_SPREADS * F.asinh(distance / LINEAR_SPREADS))
 
 
 def count_features(entries: DataFrame) -> int:

@@ -22,16 +22,30 @@ from pyspark.sql import functions as F
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The chains count as converged when no estimate's potential scale reduction (Gelman and Rubin, 1992) exceeds this.
+MAX_SCALE_REDUCTION = 1.3
+
+# A task completes as many forms at a time as keep each of its arrays below this many numbers.
+_ARRAY_ITEMS = 2**22
+
 
 class Sampler(NamedTuple):
-    """How many copies are drawn, from how many classes, and after how many passes over the forms."""
+    """How many copies are drawn, from how many classes, and how many passes over the forms convergence may take."""
 
     n_imputations: int = 5
     n_classes: int = 6
-    sweeps: int = 15
+    min_sweeps: int = 15
+    max_sweeps: int = 60
     seed: int = 0
 
 
+class Convergence(NamedTuple):
+    """The passes that were made, and the largest potential scale reduction after them; 1 is ideal."""
+
+    sweeps: int
+    scale_reduction: float
+
+
 class ClassModel(NamedTuple):
     """One chain's parameters. ``options`` has, per class, each option's probability within its question."""
 
@@ -41,7 +55,9 @@ class ClassModel(NamedTuple):
     covariance: np.ndarray
 
 
-def impute(forms: DataFrame, question_of_option: Sequence[int], n_measurements: int, sampler: Sampler) -> DataFrame:
+def impute(
+    forms: DataFrame, question_of_option: Sequence[int], n_measurements: int, sampler: Sampler
+) -> tuple[DataFrame, Convergence]:
     """One copy of each form per ``imputation``, with no gaps left in its ``answers`` and ``scores``."""
     questions = np.asarray(question_of_option, dtype=np.int64)
     random = np.random.default_rng(sampler.seed)
@@ -54,12 +70,16 @@ def impute(forms: DataFrame, question_of_option: Sequence[int], n_measurements:
     def draw_models(totals: np.ndarray) -> list[ClassModel]:
         return [_draw_model(chain_totals, questions, sampler.n_classes, random) for chain_totals in totals]
 
-    models = draw_models(np.zeros(shape))
-    for sweep in range(sampler.sweeps):
-        models = draw_models(_add_up(seeded(sweep), models, questions, shape))
+    models, trace = draw_models(np.zeros(shape)), []
+    for sweep in range(sampler.max_sweeps):
+        totals = _add_up(seeded(sweep), models, questions, shape)
+        models = draw_models(totals)
+        trace.append(totals[:, : sampler.n_classes].sum(axis=1))
+        if len(trace) >= sampler.min_sweeps and _scale_reduction(trace) <= MAX_SCALE_REDUCTION:
+            break
 
     def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches, models[0]):
             for chain, model in enumerate(models):
                 _, answers, scores = _complete(batch, model, questions, chain)
                 number = np.full(len(batch), chain + 1, np.int32)
@@ -67,7 +87,7 @@ def impute(forms: DataFrame, question_of_option: Sequence[int], n_measurements:
                 yield pa.record_batch(columns, ["imputation", "form_id", "answers", "scores"])
 
     schema = "imputation int, form_id bigint, answers array<int>, scores array<double>"
-    return seeded(sampler.sweeps).mapInArrow(completed, schema)
+    return seeded(len(trace)).mapInArrow(completed, schema), Convergence(len(trace), _scale_reduction(trace))
 
 
 def pool_estimates(estimates: DataFrame, *keys: str) -> DataFrame:
@@ -81,12 +101,25 @@ def pool_estimates(estimates: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _scale_reduction(trace: list[np.ndarray]) -> float:
+    """How much more each variable's total varies over all chains than within one, in the later half of the sweeps."""
+    recent = np.array(trace[len(trace) // 2 :]).round(6)
+    within, overall = recent.var(axis=0).mean(axis=0), recent.var(axis=(0, 1))
+    varies = within > 1e-9
+    return float(np.sqrt((overall[varies] / within[varies]).max(initial=1)))
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa.RecordBatch]:
+    n_forms = max(_ARRAY_ITEMS // max(model.covariance.size, model.options.shape[1], 1), 1)
+    return (batch.slice(first, n_forms) for batch in batches for first in range(0, len(batch), n_forms))
+
+
 def _add_up(forms: DataFrame, models: list[ClassModel], questions: np.ndarray, shape: tuple) -> np.ndarray:
     """Per chain, the products of (class, scores) with (1, options, scores), summed over all completed forms."""
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
+        for batch in _in_slices(batches, models[0]):
             for chain, model in enumerate(models):
                 classes, answers, scores = _complete(batch, model, questions, chain)
                 ticks = np.zeros((len(batch), len(questions)))

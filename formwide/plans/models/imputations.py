@@ -1,28 +1,30 @@
 """Complete the baseline table several times over, so that estimates carry the uncertainty of what is missing."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from formwide.conventions import BASELINE
-from formwide.functions.names import quoted
+from formwide.conventions import MISSING_CODES
+from formwide.extracts import RECORD_COLUMNS
 from formwide.functions.text import is_blank
-from formwide.functions.values import parse_number
-from formwide.operators.choices import MAX_OPTIONS, single_answers, single_choice_options
-from formwide.operators.dictionary import TEXT, select_kind
-from formwide.operators.features import fit_scales, standardize
-from formwide.operators.imputation import Sampler, impute, pool_estimates
-from formwide.operators.layout import storable_names
-from formwide.operators.pivot import pivot_onto
-from formwide.operators.visits import forms_of_subjects
+from formwide.functions.values import parse_measurement, parse_number
+from formwide.operators.choices import single_choice_options
+from formwide.operators.dictionary import TEXT
+from formwide.operators.imputation import MAX_SCALE_REDUCTION, Sampler, impute, pool_estimates
+from formwide.operators.layout import collect_columns, output_columns
+from formwide.operators.pivot import unpivot_cells
+from formwide.plans.analysis.datasets import write_dataset
+from formwide.plans.delivery.modes import FULL
 from formwide.scale.scratch import materialize, output_folder
-from formwide.scale.small import broadcast_if_small, collect_small, constant, local_frame, pin
+from formwide.scale.small import broadcast_if_small, collect_small, constant, keep_listed, local_frame, pin
+from formwide.sources.reports import write_report
 from formwide.study import Source, Study
 
-# Each form's measurements are drawn from a matrix with a row and a column per measurement.
-MAX_MEASUREMENTS = 100
+# A drawn measurement is one of so many evenly spaced quantiles of the observed ones.
+N_QUANTILES = 400
 
 
 @dataclass(frozen=True)
@@ -32,124 +34,147 @@ class _Variables:
     options: Sequence[Row]
     measurements: Sequence[Row]
 
-    @property
-    def questions(self) -> dict[int, str]:
-        return {option.elem_id: option.name for option in self.options}
-
     @property
     def question_of_option(self) -> list[int]:
-        place = {elem_id: at for at, elem_id in enumerate(self.questions)}
-        return [place[option.elem_id] for option in self.options]
+        places: dict[int, int] = {}
+        return [places.setdefault(option.elem_id, len(places)) for option in self.options]
 
 
 def multiple_imputation_datasets(
-    spark: SparkSession, source: Source, output: str | None = None, sampler: Sampler = Sampler()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    sampler: Sampler = Sampler(),
+    missing_codes: Collection[float] = MISSING_CODES,
 ) -> DataFrame:
-    """Store completed copies of the cohort's baseline forms, and return the estimates pooled across them.
+    """Store completed copies of the baseline analysis table, and return the estimates pooled across them.
+
+    The dataset ``<output>/completed`` has every column and label of the analysis table, after ``imputation`` and
+    ``form_id``. Skipped single-choice questions are drawn jointly with the measurements that are blank, unreadable
+    or one of the ``missing_codes``. Every other cell stays as observed, and so does the blank record of a subject
+    without a form. The report in ``output`` tells whether the sampler converged.
 
-    A copy has one column per single-choice question, holding the chosen option's input id, and one per
-    measurement. Skipped and doubly answered questions and unreadable or implausible measurements are drawn
-    jointly. The result has each option's share and each measurement's mean, with a standard error and the
-    fraction of its variance that is due to missing answers.
+    The result has each option's share and each measurement's mean, with a standard error and the fraction of its
+    variance that is due to missing answers.
     """
     study = Study.of(spark, source)
-    forms = materialize(forms_of_subjects(study.forms_of(BASELINE), study.subjects))
-    options = single_choice_options(study.entries(BASELINE))
-    measured = _plausible_measurements(study, forms)
-    ranges = measured.groupBy("ordinal", "input_id", "column_name", "center", "spread").agg(
-        F.min("amount").alias("low"), F.max("amount").alias("high")
-    )
+    output = output_folder(spark, output, "imputations")
+    extract = FULL.extract(study)
+    records = materialize(extract.records)
+    forms = records.dropna(subset="form_id")
+    columns = pin(output_columns(extract.variables).where("NOT is_detail"))
     variables = _Variables(
-        sorted(collect_small(options, "options", MAX_OPTIONS), key=lambda row: row.ordinal),
-        sorted(collect_small(ranges, "measurements", MAX_MEASUREMENTS), key=lambda row: row.ordinal),
+        collect_columns(single_choice_options(columns), study.options.dialect),
+        _measurements(forms, columns.where(F.col("kind") == TEXT), missing_codes),
     )
-    observed = materialize(_observed(forms, single_answers(study.cells(options, forms)), measured, variables))
-    drawn = impute(observed, variables.question_of_option, len(variables.measurements), sampler)
-    copies = materialize(_in_original_units(drawn, observed, variables))
-    folder = f"{output_folder(spark, output, 'imputations')}/completed"
-    _as_wide(copies, variables).write.parquet(folder, partitionBy="imputation")
+    observed = materialize(_observed(forms, variables, missing_codes))
+    drawn, convergence = impute(observed, variables.question_of_option, len(variables.measurements), sampler)
+    copies = materialize(_completed(observed, drawn, variables, extract.layout.width))
+
+    each_copy = F.explode(F.sequence(F.lit(1), F.lit(sampler.n_imputations)))
+    blank_records = records.where(F.isnull("form_id")).withColumn("imputation", each_copy)
+    table, settings = copies.unionByName(blank_records, allowMissingColumns=True), study.options
+    folder, keys = f"{output}/completed", ("imputation", "form_id")
+    write_dataset(table, extract.layout, folder, settings.date_format, settings.code_blanks, keys)
+    unsettled = convergence.scale_reduction > MAX_SCALE_REDUCTION
+    write_report(spark, output, {"chains_still_differ": unsettled}, convergence._asdict())
     return _pooled(copies, variables)
 
 
-def _plausible_measurements(study: Study, forms: DataFrame) -> DataFrame:
-    """The plausible numbers of the free fields in which most respondents typed a number."""
-    cells = study.cells(select_kind(study.entries(BASELINE), TEXT), forms).where(~is_blank(F.col("value")))
-    amount = parse_number(F.col("value")).cast("double").alias("amount")
-    typed = materialize(cells.select("form_id", "input_id", "ordinal", "column_name", "nominal", amount))
-    numeric = typed.groupBy("input_id").agg((2 * F.count("amount") > F.count("*")).alias("numeric")).where("numeric")
-    return standardize(typed, pin(fit_scales(typed).join(numeric, "input_id", "left_semi")))
-
+def _measurements(forms: DataFrame, text_columns: DataFrame, missing_codes: Collection[float]) -> list[Row]:
+    """The free fields in which most respondents typed a number, with the distribution of those numbers."""
+    cells = keep_listed(unpivot_cells(forms.select("cells")), text_columns, "column_no")
+    typed = cells.where(~is_blank(F.col("value")))
+    amount = parse_measurement(F.col("value"), missing_codes)
+    summaries = typed.groupBy("column_no").agg(
+        (2 * F.count(parse_number(F.col("value"))) > F.count("*")).alias("numeric"),
+        F.avg(amount).alias("center"),
+        F.coalesce(F.nullifzero(F.stddev_pop(amount)), F.lit(1.0)).alias("spread"),
+        F.percentile_approx(amount, [(step + 0.5) / N_QUANTILES for step in range(N_QUANTILES)]).alias("quantiles"),
+    )
+    names = text_columns.select("column_no", "input_id", "column_name")
+    return sorted(collect_small(summaries.where("numeric").dropna().join(names, "column_no"), "measurements"))
 
-def _observed(forms: DataFrame, chosen: DataFrame, measured: DataFrame, variables: _Variables) -> DataFrame:
-    """Per form, the ``answers`` and ``scores`` that the model takes, and the ``amounts`` as typed."""
-    places = [
-        (option.input_id, question + 1, number)
-        for number, (option, question) in enumerate(zip(variables.options, variables.question_of_option))
-    ]
-    places += [(row.input_id, number, None) for number, row in enumerate(variables.measurements, start=1)]
-    placing = broadcast_if_small(local_frame(forms.sparkSession, places, "input_id bigint, column_no int, value int"))
-    answers = chosen.join(placing, "input_id")
-    numbers = measured.join(placing, "input_id").withColumn("value", F.struct("amount", "score"))
 
-    rows = forms.select("form_id", "patient_id", "idsubj")
-    rows = pivot_onto(rows, answers, "form_id", len(variables.questions), -1).withColumnRenamed("cells", "answers")
-    rows = pivot_onto(rows, numbers, "form_id", len(variables.measurements), None)
-    scores = F.transform("cells", lambda cell: F.coalesce(cell["score"], F.lit(float("nan"))))
-    return rows.withColumns({"scores": scores, "amounts": F.col("cells.amount")}).drop("cells")
+def _cell(column: Column) -> Column:
+    return F.element_at("cells", column["column_no"])
 
 
-def _in_original_units(drawn: DataFrame, observed: DataFrame, variables: _Variables) -> DataFrame:
-    """Add ``numbers``: measurements as typed, or else as drawn and kept within the range that was observed."""
+def _observed(forms: DataFrame, variables: _Variables, missing_codes: Collection[float]) -> DataFrame:
+    """Add the ``answers`` and ``scores`` that the model takes, and which questions were ``skipped``."""
+    by_question: dict[int, list[dict]] = {}
+    for number, (option, question) in enumerate(zip(variables.options, variables.question_of_option)):
+        by_question.setdefault(question, []).append({"column_no": option.column_no, "number": number})
+    questions = constant(list(by_question.values()), "array<array<struct<column_no:int, number:int>>>")
     scales = constant(
-        [row.asDict() for row in variables.measurements],
-        "array<struct<center:double, spread:double, low:double, high:double>>",
+        [row.asDict() for row in variables.measurements], "array<struct<column_no:int, center:double, spread:double>>"
     )
 
-    def typed_or_drawn(scale: Column, at: Column) -> Column:
-        amount = scale["center"] + F.get("scores", at) * scale["spread"]
-        return F.coalesce(F.get("amounts", at), F.least(F.greatest(amount, scale["low"]), scale["high"]))
-
-    given = observed.drop("scores").withColumnRenamed("answers", "given_answers")
-    return drawn.join(given, "form_id").withColumn("numbers", F.transform(scales, typed_or_drawn)).drop("scores")
-
-
-def _as_wide(copies: DataFrame, variables: _Variables) -> DataFrame:
-    leading = ("imputation", "form_id", "patient_id", "idsubj")
-    columns = {f"chosen[{at}]": name for at, name in enumerate(variables.questions.values())}
-    columns |= {f"numbers[{at}]": row.column_name for at, row in enumerate(variables.measurements)}
-    names = storable_names(columns.values(), taken=leading)
-    input_ids = constant([option.input_id for option in variables.options], "array<bigint>")
-    chosen = copies.withColumn("chosen", F.transform("answers", lambda number: F.get(input_ids, number)))
-    return chosen.selectExpr(*leading, *(f"{item} AS {quoted(name)}" for item, name in zip(columns, names)))
+    def score(scale: Column) -> Column:
+        amount = parse_measurement(_cell(scale), missing_codes)
+        return F.coalesce((amount - scale["center"]) / scale["spread"], F.lit(float("nan")))
+
+    chosen = F.transform(questions, lambda options: F.filter(options, lambda option: _cell(option) != "")["number"])
+    # Two ticks on one question tell the model nothing, but they are no gap to fill either.
+    answers = F.transform("chosen", lambda numbers: F.when(F.size(numbers) == 1, numbers[0]).otherwise(-1))
+    skipped = F.transform("chosen", lambda numbers: F.size(numbers) == 0)
+    described = {"answers": answers, "skipped": skipped, "scores": F.transform(scales, score)}
+    return forms.withColumn("chosen", chosen).withColumns(described).drop("chosen")
+
+
+def _completed(observed: DataFrame, drawn: DataFrame, variables: _Variables, width: int) -> DataFrame:
+    """Each copy's ``cells`` with the draws written into their gaps, and which cells are ``imputed``."""
+    roles: list[dict] = [{} for _ in range(width)]
+    for number, (option, question) in enumerate(zip(variables.options, variables.question_of_option)):
+        roles[option.column_no - 1] = {"question": question, "number": number, "label": option.exported_label}
+    for number, measurement in enumerate(variables.measurements):
+        texts = [np.format_float_positional(amount, trim="-") for amount in measurement.quantiles]
+        roles[measurement.column_no - 1] = {"measurement": number, "quantiles": texts}
+    role_type = "array<struct<question:int, number:int, label:string, measurement:int, quantiles:array<string>>>"
+
+    def draw(role: Column) -> Column:
+        tick = F.when(F.get("drawn_answers", role["question"]) == role["number"], role["label"]).otherwise("")
+        share = _normal_share(F.get("drawn_scores", role["measurement"]))
+        amount = F.get(role["quantiles"], F.least(F.floor(share * N_QUANTILES).cast("int"), F.lit(N_QUANTILES - 1)))
+        is_unmeasured = F.isnan(F.get("scores", role["measurement"]))
+        return F.when(F.get("skipped", role["question"]), tick).when(is_unmeasured, amount)
+
+    paired = observed.join(drawn.withColumnsRenamed({"answers": "drawn_answers", "scores": "drawn_scores"}), "form_id")
+    filled = {
+        "cells": F.zip_with("draws", "cells", lambda new, old: F.coalesce(new, old)),
+        "imputed": F.transform("draws", lambda new: new.isNotNull()),
+    }
+    completed = paired.withColumn("draws", F.transform(constant(roles, role_type), draw)).withColumns(filled)
+    return completed.select("imputation", *RECORD_COLUMNS, *filled)
+
+
+def _normal_share(score: Column) -> Column:
+    """The standard normal distribution function, to within 0.0002 (Page, 1977).
+
+    Mapping a drawn score through it onto the observed quantiles keeps a skewed or mostly zero measurement in shape.
+    """
+    return 1 / (1 + F.exp(-1.5976 * score - 0.070566 * score**3))
 
 
 def _pooled(copies: DataFrame, variables: _Variables) -> DataFrame:
     """Treat each option as a variable of ones and zeros, so that shares pool like the means of measurements."""
-    questions = constant(variables.question_of_option, "array<int>")
-    ticks = copies.select("*", F.posexplode(questions).alias("variable_no", "question")).select(
-        "variable_no",
-        "imputation",
-        (F.get("answers", "question") == F.col("variable_no")).cast("double").alias("amount"),
-        (F.get("given_answers", "question") < 0).alias("imputed"),
-    )
-    numbers = copies.select("*", F.posexplode("numbers").alias("at", "amount")).select(
-        F.col("at") + len(variables.options), "imputation", "amount", F.get("amounts", "at").isNull()
+    listed = [(row, "share") for row in variables.options] + [(row, "mean") for row in variables.measurements]
+    described = local_frame(
+        copies.sparkSession,
+        [(row.column_no - 1, row.input_id, row.column_name, statistic) for row, statistic in listed],
+        "at int, input_id bigint, column_name string, statistic string",
     )
+    cells = copies.select("imputation", F.posexplode(F.arrays_zip("cells", "imputed")).alias("at", "cell"))
+    text = F.col("cell.cells")
+    amount = F.when(F.col("statistic") == "share", (text != "").cast("double")).otherwise(parse_number(text))
     estimates = (
-        ticks.union(numbers)
-        .groupBy("variable_no", "imputation")
+        cells.join(broadcast_if_small(described), "at")
+        .groupBy("input_id", "column_name", "statistic", "imputation")
         .agg(
             F.count("*").alias("n_forms"),
-            F.count_if("imputed").alias("n_imputed"),
-            F.avg("amount").alias("estimate"),
-            (F.var_samp("amount") / F.count("*")).alias("variance"),
+            F.count_if("cell.imputed").alias("n_imputed"),
+            F.avg(amount).alias("estimate"),
+            (F.var_samp(amount) / F.count("*")).alias("variance"),
         )
     )
-    listed = [(row, "share") for row in variables.options] + [(row, "mean") for row in variables.measurements]
-    described = local_frame(
-        copies.sparkSession,
-        [(number, row.input_id, row.column_name, statistic) for number, (row, statistic) in enumerate(listed)],
-        "variable_no int, input_id bigint, column_name string, statistic string",
-    )
-    pooled = pool_estimates(estimates, "variable_no", "n_forms", "n_imputed")
-    return described.join(pooled, "variable_no").drop("variable_no")
+    return pool_estimates(estimates, "input_id", "column_name", "statistic", "n_forms", "n_imputed")

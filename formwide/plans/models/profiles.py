@@ -20,7 +20,9 @@ from formwide.scale.threads import map_concurrently
 from formwide.study import Source, Study
 
 # K-means can end in a poor local optimum, so it starts several times.
-RESTARTS = 3
+RESTARTS = 4
+
+MIN_TASKS = 4
 VECTORS_PER_TASK = 200_000
 
 # A component with less variance is floating-point noise.
@@ -57,13 +59,12 @@ def _cluster(baskets: DataFrame, n_options: int, k: int) -> DataFrame:
         return vectorizer.transform(rows.withColumn("ticks", F.col("options").cast("array<string>")))
 
     # Starting points are sampled by partition and row, so the data alone must decide that layout.
-    n_tasks = math.ceil(n_distinct / VECTORS_PER_TASK)
+    n_tasks = max(math.ceil(n_distinct / VECTORS_PER_TASK), MIN_TASKS)
     training = vectors(distinct.repartition(n_tasks, "options").sortWithinPartitions("options"))
-    # From a handful of vectors, k-means|| may sample fewer than k starting points, which Spark cannot handle.
-    k, start = min(k, n_distinct), "k-means||" if n_distinct > 25 * k else "random"
+    k = min(k, n_distinct)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, initMode=start, seed=seed, maxIter=50, tol=0.01, weightCol="weight").fit(training)
+        return KMeans(k=k, initMode="random", seed=seed, maxIter=50, tol=0.01, weightCol="weight").fit(training)
 
     models = map_concurrently(baskets.sparkSession, fit, range(RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -4,8 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from formwide.operators.features import fit_scales, standardize
+from formwide.operators.imputation import Sampler
+from formwide.plans.analysis.datasets import build_dataset, read_dataset
+from formwide.plans.delivery.modes import FULL
 from formwide.plans.models import imputations, predictions, profiles
+from formwide.scale.small import TooLargeError, local_frame
 from formwide.sources.reports import read_report
 from tests.example_study import form, response
 from tests.support import rows, study_of
@@ -157,10 +163,59 @@ def test_imputation_undoes_the_bias_of_missing_answers(spark, population, tmp_pa
         bias_of_ignoring = abs(np.delete(truth, list(shy)).mean() - truth.mean())
         assert abs(estimates[input_id].estimate - truth.mean()) < bias_of_ignoring / 4
 
-    copies = np.array(rows(spark.read.parquet(f"{tmp_path}/completed"), "form_id", "imputation", "poids_kg", "q0"))
-    weights, picks = copies[:, 2].reshape(N_PATIENTS, 5), copies[:, 3].reshape(N_PATIENTS, 5)
+    options = [f"q0__{code}" for code in range(N_OPTIONS)]
+    completed = read_dataset(spark, f"{tmp_path}/completed").table
+    copies = np.array(rows(completed, "form_id", "imputation", "poids_kg", *options), float).reshape(N_PATIENTS, 5, -1)
+    assert (np.nansum(copies[:, :, 3:], axis=2) == 1).all()
+    weights, picks = copies[:, :, 2], np.nanargmax(copies[:, :, 3:], axis=2)
     drawn = np.isin(np.arange(N_PATIENTS), list(shy))
     assert (weights == population.weights[:, None])[~drawn].all() and (picks == population.picks[:, :1])[~drawn].all()
     assert 2 < weights[drawn].std(axis=1, ddof=1).mean() < 4
     assert np.abs(weights.mean(axis=1) - population.weights)[drawn].mean() < 3.5
     assert (picks == population.picks[:, :1])[drawn].mean() > 0.5
+
+
+def test_copies_are_the_analysis_table_and_keep_a_mostly_zero_measurement(spark, answers, tmp_path):
+    random = np.random.default_rng(8)
+    minutes = np.where(random.random(N_PATIENTS) < 0.8, 0, random.integers(30, 400, N_PATIENTS))
+    gaps = {patient: ("", "nsp", "999")[patient % 3] for patient in range(0, N_PATIENTS, 5)}
+    given = {patient: answers[patient] | {WAIST: gaps.get(patient, str(n))} for patient, n in enumerate(minutes)}
+    given[1] |= {0: "1", 1: "1"}
+    tables = tables_of(given | {N_PATIENTS: {}})
+    study = study_of(spark, tables | {"forms": tables["forms"][:-1]})
+    mean = imputations.multiple_imputation_datasets(spark, study, tmp_path).where(f"input_id = {WAIST}").first()
+    assert mean.n_imputed == len(gaps) and abs(mean.estimate - minutes.mean()) < mean.std_error < 5
+    report = read_report(spark, str(tmp_path))
+    assert 1 <= report["scale_reduction"] < 1.3 and not report["chains_still_differ"]
+
+    original, copies = build_dataset(study, FULL).table, read_dataset(spark, f"{tmp_path}/completed").table
+    assert copies.drop("imputation", "form_id").schema == original.schema
+    without_gaps = ~F.col("idsubj").isin([f"9{patient:05d}" for patient in gaps])
+    expected = [record for record in rows(original.where(without_gaps)) for _ in range(5)]
+    assert rows(copies.where(without_gaps), *original.columns) == expected
+    draws = [int(text) for (text,) in rows(copies.where(~without_gaps), "taille")]
+    assert set(draws) <= set(minutes) and 0.7 < draws.count(0) / len(draws) < 0.9
+
+
+def test_any_number_of_measurements_is_imputed(spark):
+    fields = range(100, 230)
+    given = {n: {field: str(n + field) for field in fields if field % 9 != n} for n in range(30)}
+    inputs = [(field, 99, f"m{field}", field, None, None, None, None) for field in fields]
+    study = study_of(spark, tables_of(given) | {"form_part_elem_inputs": inputs})
+    pooled = imputations.multiple_imputation_datasets(spark, study, sampler=Sampler(max_sweeps=3))
+    assert rows(pooled.dropna(subset="estimate"), "input_id", "n_imputed") == [(field, 1) for field in fields]
+
+
+def test_rare_values_of_a_mostly_constant_field_remain_features(spark):
+    typed = [(1, False, float(amount)) for amount in [0] * 16 + [60, 120, 180, 100_000]]
+    numbers = local_frame(spark, typed, "input_id bigint, nominal boolean, amount double")
+    scores = [score for (score,) in rows(standardize(numbers, fit_scales(numbers)), "score")]
+    assert len(scores) == 20 and len(set(scores)) == 5
+
+
+def test_profiles_take_more_options_than_a_cross_tabulation_could(spark, monkeypatch):
+    monkeypatch.setattr("formwide.operators.choices.MAX_OPTIONS", 3)
+    study = study_of(spark, tables_of({1: {0: "1"}, 2: {39: "1"}}))
+    assert rows(profiles.respondent_profiles(spark, study), "profile") == [(1,), (2,)]
+    with pytest.raises(TooLargeError):
+        profiles.answer_components(spark, study)
