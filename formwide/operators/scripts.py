@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwide.operators.dictionary import CODE, TEXT, renamed_variables, variable_kind
-from formwide.scale.small import collect_small
+from formwide.scale.small import local_frame
 
 # The statements that analysts' scripts consist of. The first placeholder is the variable, the second its label.
 RECODE_STATEMENTS = (
@@ -50,17 +50,20 @@ def label_codebook(variables: DataFrame, only_renamed: bool = False) -> DataFram
     return variables.withColumn("statements", _statements(LABEL_STATEMENTS, name, "qualified_name"))
 
 
-def codebook_lines(codebook: DataFrame, trailer: Sequence[str] = ()) -> list[str]:
-    """The statements of a codebook in column order. Their number follows from the form definition."""
-    rows = collect_small(codebook.select("ordinal", "statements"), "variables")
-    return [*(line for row in sorted(rows) for line in row.statements), *trailer]
+def codebook_lines(codebook: DataFrame, trailer: Sequence[str] = ()) -> DataFrame:
+    """Each ``line`` of a codebook's statements in column order, and then of the trailer, with its ``line_no``."""
+    body = codebook.select("ordinal", F.posexplode("statements").alias("step", "line"))
+    ending = local_frame(codebook.sparkSession, enumerate(trailer), "step int, line string")
+    in_order = Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("ordinal"), "step")
+    lines = body.unionByName(ending, allowMissingColumns=True)
+    return lines.select(F.row_number().over(in_order).alias("line_no"), "line")
 
 
-def recode_script(variables: DataFrame) -> list[str]:
+def recode_script(variables: DataFrame) -> DataFrame:
     """The lines of the script that recodes and dates an extract, and drops its terminator."""
     return codebook_lines(recode_codebook(variables), RECODE_TRAILER)
 
 
-def label_script(variables: DataFrame) -> list[str]:
+def label_script(variables: DataFrame) -> DataFrame:
     """The lines of the script that labels an extract."""
     return codebook_lines(label_codebook(variables))

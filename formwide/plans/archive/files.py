@@ -17,11 +17,9 @@ from formwide.operators.renames import RenameMap
 from formwide.scale.scratch import output_folder, save_table
 from formwide.sources.files import publishing
 from formwide.sources.reports import write_report
+from formwide.sources.text_files import write_archive_folder
 from formwide.study import Source, Study
 
-# A longer file is rewritten as several parts, each with the header and each by its own task.
-LINES_PER_PART = 100_000
-
 
 def archive_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """One row per archived file: what its name says, its width, and its sound and damaged records."""
@@ -56,7 +54,7 @@ def rename_archived_columns(spark: SparkSession, source: Source, output: str | N
     archive = parse_archive(study.table("archive_lines"))
     renames = RenameMap.of(study.table("rename_vars"), study.options.strict)
     with publishing(spark, f"{output_folder(spark, output, 'archive')}/renamed") as draft:
-        _write_under_new_headers(archive, renames, draft)
+        write_archive_folder(_under_new_headers(archive, renames), draft)
         write_report(spark, draft, problems={"conflicting_renames": renames.conflicts})
     fields = inner_fields(archive.files.dropna(subset="header"), "column_names", "old_name")
     named = fields.select("file_name", "field_no", "old_name", renames.apply(F.col("old_name")).alias("new_name"))
@@ -64,23 +62,12 @@ def rename_archived_columns(spark: SparkSession, source: Source, output: str | N
     return named.join(usage, ["file_name", "field_no"], "left").fillna({"n_filled": 0})
 
 
-def _write_under_new_headers(archive: Archive, renames: RenameMap, folder: str) -> None:
+def _under_new_headers(archive: Archive, renames: RenameMap) -> DataFrame:
     def rename_inner(name: Column, index: Column) -> Column:
         return F.when(index.between(1, F.size("column_names") - 2), renames.apply(name)).otherwise(name)
 
-    part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
-    records = archive.accepted().select("file_name", part, "line_no", "line_id", "line")
     new_header = F.array_join(F.transform("column_names", rename_inner), SEPARATOR)
+    # A header has no line number, which sorts it to the top of its file.
     headers = archive.files.dropna(subset="header").select("file_name", new_header.alias("line"))
-    # A header has no line number, which sorts it to the top of each part.
-    part_headers = headers.join(records.select("file_name", "part").distinct(), "file_name", "left")
-    lines = records.unionByName(part_headers, allowMissingColumns=True).withColumn("file", _part_folder())
-    in_order = lines.repartition("file").sortWithinPartitions("file", "line_no", "line_id")
-    in_order.select("file", "line").write.partitionBy("file").text(folder)
-
-
-def _part_folder() -> Column:
-    """A part's folder: the name of its file if any file system can hold that, or else a digest of it."""
-    name = F.col("file_name")
-    safe = F.when(name.rlike(r"\A[\w .~()-]{1,200}\z"), name).otherwise(F.md5(name))
-    return F.concat_ws("+", safe, F.when(F.col("part") != 0, F.col("part")))
+    records = archive.accepted().select("file_name", "line_no", "line_id", "line")
+    return records.unionByName(headers, allowMissingColumns=True)

@@ -56,8 +56,8 @@ def run_extraction(
     name = f"{tag_extract(study, mode.form_type, run_time)}.csv"
     scripts = (f"{stem}_recode.sps", f"{stem}_labels.sps")
     delivery = Delivery(mode, extract.layout, study.options.dialect, name, folder, *scripts)
-    write_script(study.spark, delivery.recode_script, recode_script(extract.variables))
-    write_script(study.spark, delivery.label_script, label_script(extract.variables))
+    write_script(recode_script(extract.variables), delivery.recode_script)
+    write_script(label_script(extract.variables), delivery.label_script)
     return delivery
 
 

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from formwide.operators.scripts import label_script, recode_script
 from formwide.plans.delivery.modes import MODES, Mode
 from formwide.scale.scratch import output_folder
+from formwide.scale.threads import map_concurrently
 from formwide.sources.text_files import read_script, write_script
 from formwide.study import Source, Study
 
 
-def _write_scripts(study: Study, output: str | None, kind: str, script: Callable[[DataFrame], list[str]]) -> DataFrame:
+def _write_scripts(study: Study, output: str | None, kind: str, script: Callable[[DataFrame], DataFrame]) -> DataFrame:
     output = output_folder(study.spark, output, "scripts")
+    variables = {mode: mode.variables(study) for mode in MODES}
 
     def write(mode: Mode) -> DataFrame:
         path = f"{output}/{mode.name}_{kind}.sps"
-        write_script(study.spark, path, script(mode.variables(study)))
+        write_script(script(variables[mode]), path)
         return read_script(study.spark, path).select(F.lit(mode.name).alias("mode"), "*")
 
-    return reduce(DataFrame.unionByName, map(write, MODES))
+    return reduce(DataFrame.unionByName, map_concurrently(study.spark, write, MODES))
 
 
 def write_recode_scripts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -1,32 +1,55 @@
 """Line-oriented files: cohort lists, rename maps, archived extracts and scripts."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formwide.conventions import ENCODING
 from formwide.scale.ordering import OrderedGroups
-from formwide.scale.scratch import materialize
+from formwide.scale.scratch import materialize, materialize_if_large
+from formwide.scale.skew import lookup_join
 from formwide.sources import files
 from formwide.sources.tables import conform
 
+_UNICODE = "UTF-8"
 
-def read_numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """``line_id``, ``file_name``, ``line_no`` and ``raw_line`` of text files, however large one of them is."""
-    # A stray byte in a hand-edited file should spoil its own line, not the whole job.
-    text = F.make_valid_utf8("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    scanned = spark.read.text(path, lineSep="\n").select(
+# What a delivery puts beside its extracts: scripts and analysis tables.
+_NOT_AN_EXTRACT = r"\.(?:sps|parquet)\z"
+
+
+def read_numbered_lines(spark: SparkSession, path: str, encoding: str = _UNICODE) -> DataFrame:
+    """``line_id``, ``file_name``, ``line_no`` and ``raw_line`` of all text files under a path, however large.
+
+    A folder of part files counts as one file, which has the folder's name and the parts' lines in their order.
+    """
+    folder = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")
+    part = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)-", 1).try_cast("int")
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    located = scanned.where(~F.col("_metadata.file_name").rlike(_NOT_AN_EXTRACT)).select(
         F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        text.alias("raw_line"),
+        F.when(part.isNull(), F.col("_metadata.file_path")).otherwise(folder).alias("file"),
+        F.struct(part, "_metadata.file_name", "_metadata.file_block_start").alias("block"),
+        _decoded(F.col("value"), folder, encoding).alias("raw_line"),
     )
     # Ids rise within each block of a file, and stay the same once they are written.
-    lines = materialize(scanned)
-    in_files = OrderedGroups.of(lines, ["file_path"], ["file_block_start", "line_id"], sized_by=lines)
-    return in_files.row_number("line_no").rows().select("line_id", "file_name", "line_no", "raw_line")
+    lines = materialize(located)
+    numbered = OrderedGroups.of(lines, ["file"], ["block", "line_id"], sized_by=lines).row_number("line_no").rows()
+    return numbered.select("line_id", _file_name(F.col("file")).alias("file_name"), "line_no", "raw_line")
+
+
+def _decoded(line: Column, folder: Column, encoding: str) -> Column:
+    is_unicode = F.lit(encoding == _UNICODE) | folder.contains(f"/encoding={_UNICODE}/file=")
+    # A stray byte in a hand-edited file should spoil its own line, not the whole job.
+    return F.when(is_unicode, F.make_valid_utf8(line)).otherwise(F.decode(line.cast("binary"), encoding))
+
+
+def _file_name(uri: Column) -> Column:
+    """The name at the end of a URI. A folder of :func:`write_archive_folder` has it escaped twice more."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    name = unescaped(F.substring_index(uri, "/", -1))
+    return F.when(name.startswith("file="), unescaped(unescaped(F.substring_index(name, "=", -1)))).otherwise(name)
 
 
 def read_cohort_file(spark: SparkSession, path: str) -> DataFrame:
@@ -35,23 +58,48 @@ def read_cohort_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive_folder(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
-    """A folder of formerly delivered extract files, as the ``archive_lines`` table."""
+    """The delivered extracts under a folder, whether single files or folders of parts, as ``archive_lines``."""
     return conform(read_numbered_lines(spark, path, encoding), "archive_lines")
 
 
+def write_archive_folder(lines: DataFrame, folder: str) -> None:
+    """Write each ``file_name``'s ``line`` values by ``line_no`` to ``encoding=<encoding>/file=<name>/part-*``.
+
+    A long file gets several parts, which make up the file in name order. A file is in the archive's encoding
+    unless that would lose one of its characters. A name too long for a file system is replaced by its digest.
+    """
+    beyond_latin1 = lines.where(F.col("line").rlike(r"[^\x00-\xFF]")).select("file_name").distinct()
+    unicode_files = materialize_if_large(beyond_latin1.withColumn("encoding", F.lit(_UNICODE)))
+    marked = lookup_join(lines, unicode_files, ["file_name"], "line_id", "left").fillna({"encoding": ENCODING})
+    escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    readable = F.replace(escaped, F.lit("%7E"), F.lit("~"))
+    fits = F.length(readable) + 2 * F.regexp_count(readable, F.lit(r"[%*]")) <= 240
+    named = marked.withColumn("file", F.when(fits, readable).otherwise(F.md5("file_name")))
+    # The text writer passes bytes through, so they may be in any encoding.
+    data = F.encode("line", ENCODING).cast("string")
+    line = F.when(F.col("encoding") == _UNICODE, F.col("line")).otherwise(data)
+    in_order = named.orderBy("encoding", "file", "line_no", "line_id").select("encoding", "file", line)
+    in_order.write.partitionBy("encoding", "file").text(folder)
+
+
 def read_rename_file(spark: SparkSession, path: str) -> DataFrame:
     """A file of tab-separated long and short names, as the ``rename_vars`` table."""
     names = F.split("value", "\t")
     return spark.read.text(path).select(F.get(names, 0).alias("long_name"), F.get(names, 1).alias("short_name"))
 
 
-def write_script(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
-    """Write the lines of a script to one new UTF-8 file."""
-    files.write_text(spark, path, "".join(f"{line}\n" for line in lines))
+def write_script(lines: DataFrame, path: str) -> None:
+    """Write each ``line`` by ``line_no`` to one new UTF-8 file. Their number follows from the form definition."""
+    spark = lines.sparkSession
+    with files.publishing(spark, path) as draft:
+        lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(f"{draft}.parts")
+        (part,) = files.list_names(spark, f"{draft}.parts")
+        files.move(spark, f"{draft}.parts/{part}", draft)
 
 
 def read_script(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line`` of a script. Its length is bounded by the form definition."""
-    script = spark.read.text(path, wholetext=True)
-    lines = script.select(F.posexplode(F.split("value", "\n")).alias("at", "line")).where(F.col("line") != "")
-    return lines.select((F.col("at") + 1).alias("line_no"), "line")
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "line_id")
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    return numbered.select(F.row_number().over(in_order).alias("line_no"), F.col("value").alias("line"))

@@ -1,15 +1,20 @@
 """Archived files on disk: quarantined, renamed and merged. Their content and damage are made up for the tests."""
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
 from formwide import Study
 from formwide.operators.renames import RenameMap
 from formwide.plans.archive import current_records
-from formwide.plans.archive.files import load_archived_extracts, rename_archived_columns
+from formwide.plans.archive.files import archive_file_audit, load_archived_extracts, rename_archived_columns
+from formwide.plans.delivery.runs import run_extraction
 from formwide.sources.reports import read_report
 from formwide.sources.store import Store
 from formwide.sources.text_files import read_archive_folder, read_numbered_lines, read_rename_file
-from tests.support import rows, settings
+from tests.example_study import example_with
+from tests.support import rows, settings, study_of
 
 OLDER, NEWER = "extr_home_2021-01-01_10~00~00.csv", "extr_home_2022-01-01_10~00~00.csv"
 FILES = {
@@ -47,18 +52,47 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, archive, tmp_pa
     ]
 
 
-def test_files_are_rewritten_in_parts_under_their_new_header(spark, archive, tmp_path, monkeypatch):
-    monkeypatch.setattr("formwide.plans.archive.files.LINES_PER_PART", 4)
-    rename_archived_columns(spark, archive, tmp_path)
-    assert {path.parent.name: path.read_text("utf-8") for path in tmp_path.glob("renamed/*/part-*")} == {
-        f"file={OLDER}": "idsubj;chf__1;note;FIN\n900001;Poêle;vu;FIN\n",
-        f"file={OLDER}+1": "idsubj;chf__1;note;FIN\n900002;Gaz;;FIN\n",
-        f"file={NEWER}": "idsubj;note;chf__1_pr;FIN\n900001;;bois;FIN\n",
-        "file=copie.csv": FILES["copie.csv"],
+def test_files_are_rewritten_in_ordered_parts_under_their_new_header(spark, archive, tmp_path):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        rename_archived_columns(spark, archive, tmp_path)
+    folders = tmp_path.glob("renamed/encoding=ISO-8859-1/*")
+    assert {path.name: [part.read_text("latin-1") for part in sorted(path.glob("part-*"))] for path in folders} == {
+        f"file={OLDER}": ["idsubj;chf__1;note;FIN\n900001;Poêle;vu;FIN\n", "900002;Gaz;;FIN\n"],
+        f"file={NEWER}": ["idsubj;note;chf__1_pr;FIN\n900001;;bois;FIN\n"],
+        "file=copie.csv": [FILES["copie.csv"]],
     }
     assert read_report(spark, f"{tmp_path}/renamed") == {"conflicting_renames": {"note": ["n1", "n2"]}}
 
 
+def test_odd_names_and_characters_beyond_the_encoding_survive_a_rewrite(spark, tmp_path):
+    notes = {"Copie de été (2).csv": "très", "a/b+c=%41*.csv": "cœur \U0001f600", "_notes": "a\tb \"c\""}
+    files = [(name, ["idsubj;note;FIN", f"900001;{note};FIN"]) for name, note in notes.items()]
+    lines = [(name, number, line) for name, content in files for number, line in enumerate(content, start=1)]
+    study = study_of(spark, {"archive_lines": [(line_id, *line) for line_id, line in enumerate(lines)]})
+    rename_archived_columns(spark, study, tmp_path)
+    assert rows(read_archive_folder(spark, f"{tmp_path}/renamed").drop("line_id")) == sorted(lines)
+
+
+def test_an_own_delivery_is_audited_merged_renamed_and_read_again(spark, tmp_path, large):
+    study = study_of(spark, example_with(cohort_lines=[(9, "900004")], rename_vars=[("niveau", "niv")]))
+    delivery = run_extraction(study, f"{tmp_path}/delivered", n_files=3)
+    assert len(list(Path(delivery.extract_folder).glob("part-*"))) == 3
+
+    def archived(folder: str) -> Study:
+        return replace(study, frames={**study.frames, "archive_lines": read_archive_folder(spark, folder)})
+
+    rename_archived_columns(spark, archived(delivery.extract_folder), tmp_path)
+    merged = []
+    for files in map(archived, (f"{tmp_path}/delivered", f"{tmp_path}/renamed")):
+        audit = rows(archive_file_audit(spark, files), "file_name", "form_code", "n_accepted", "n_subjects")
+        assert audit == [(delivery.output_name, "base", 4, 4)]
+        in_order = [line[:6] for _, line in rows(files.table("archive_lines"), "line_no", "raw_line")]
+        assert [start for start in in_order if start != "idsubj"] == ["900002", "000903", "900001", "900004"]
+        merged.append(rows(current_records.merge_archived_records(spark, files), "idsubj", "column_names", "vals"))
+    assert merged[0] == merged[1]
+    assert merged[0][-1] == ("900004", ["date_formulaire", "mois_visite", "niv__1"], ["2020-05-01", "0", "Élevé"])
+
+
 def test_files_merge_in_any_order_and_only_once(spark, archive, tmp_path):
     lines, renames = archive.table("archive_lines"), RenameMap.of(archive.table("rename_vars"))
     store = Store(spark, str(tmp_path))
