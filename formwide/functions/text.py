@@ -95,9 +95,10 @@ def export_text(text: Column, dialect: Dialect = Dialect()) -> Column:
 def fold(text: Column) -> Column:
     """Drop accents, case and outer spaces, so that spellings can be compared. Null gives ``''``.
 
-    Spark has no function for canonical decomposition, so this calls the ICU library that ships with it.
+    Spark has no function for canonical decomposition, so texts beyond ASCII go to the ICU library in it.
     Spark treats such calls as non-deterministic: select the result before grouping or joining on it.
     """
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
     decomposed = F.reflect(normalizer, F.lit("decompose"), or_blank(text), F.lit(False))
-    return F.trim(F.lower(F.regexp_replace(decomposed, r"\p{M}", "")))
+    unaccented = F.when(F.octet_length(text) > F.char_length(text), F.regexp_replace(decomposed, r"\p{M}", ""))
+    return F.trim(F.lower(unaccented.otherwise(or_blank(text))))

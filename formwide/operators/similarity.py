@@ -1,6 +1,5 @@
 """Find near-identical sets and spellings without comparing everything with everything."""
 
-import hashlib
 import math
 
 import numpy as np
@@ -8,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formwide.functions.binding import let
 from formwide.operators.components import link_by_shared_keys
 from formwide.scale.scratch import materialize
 from formwide.scale.skew import lookup_join, matching_join
@@ -15,8 +15,11 @@ from formwide.scale.skew import lookup_join, matching_join
 # Unrelated questionnaires overlap by up to about this much, because they pick from the same few options.
 UNRELATED_SIMILARITY = 0.3
 
-# The chance of missing a pair right at the threshold. It falls steeply for more similar pairs.
-MISS_RATE = 0.005
+# The chance of missing a pair right at the threshold, at any size of table. It falls steeply for more similar pairs.
+MISS_RATE = 1e-4
+
+# Prefixes are digested in blocks of this many characters.
+_BLOCK = 64
 
 
 def band_shape(n_sets: int, threshold: float) -> tuple[int, int]:
@@ -107,20 +110,26 @@ def one_edit_keys(text: Column) -> Column:
     digests of prefixes and suffixes keep the work linear in the length of the text.
     """
 
-    def running_digests(characters: str) -> list[bytes]:
-        state = hashlib.blake2b(digest_size=12)
-        digests = [state.digest()]
-        for character in characters:
-            state.update(character.encode())
-            digests.append(state.digest())
-        return digests
+    def pair_up(before: Column, after: Column) -> Column:
+        n_characters = F.size(before) - 1
+        prefixes = F.concat(before, F.slice(before, 1, n_characters))
+        suffixes = F.concat(after, F.slice(after, 2, n_characters))
+        return F.zip_with(prefixes, suffixes, lambda prefix, suffix: F.concat(prefix, suffix))
+
+    suffix_digests = F.reverse(let(F.reverse(text), _prefix_digests))
+    return let(F.array(_prefix_digests(text), suffix_digests), lambda both: pair_up(both[0], both[1]))
+
+
+def _prefix_digests(text: Column) -> Column:
+    """A digest of each prefix, from the empty one on: that of its whole blocks, chained with the rest of it."""
 
-    def keys_of(spelling: str) -> list[bytes]:
-        before, after = running_digests(spelling), running_digests(spelling[::-1])[::-1]
-        return [prefix + suffix for skipped in (0, 1) for prefix, suffix in zip(before, after[skipped:])]
+    def chained(digest: Column, more: Column) -> Column:
+        return F.unhex(F.md5(F.concat(digest, more.cast("binary"))))
 
-    @F.arrow_udf("array<binary>")
-    def edit_keys(texts: pa.Array) -> pa.Array:
-        return pa.array(map(keys_of, texts.to_pylist()), pa.list_(pa.binary()))
+    def within(block: Column, digest: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(block)), lambda n: chained(digest, F.left(block, n)))
 
-    return edit_keys(text)
+    empty, blocks = F.array(F.lit(bytes(16))), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    chain = F.reverse(F.aggregate(blocks, empty, lambda done, block: F.array_prepend(done, chained(done[0], block))))
+    per_block = let(chain, lambda digests: F.transform(blocks, lambda block, n: within(block, digests[n])))
+    return F.concat(empty, F.flatten(per_block))

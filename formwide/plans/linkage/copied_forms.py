@@ -59,7 +59,11 @@ def copied_form_pairs(spark: SparkSession, source: Source, min_similarity: float
 
 
 def copied_form_groups(spark: SparkSession, source: Source, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Each form that has a near copy, with the ``first_form_id`` of its chain of copies and that chain's size."""
+    """Each form that has a near copy, with the ``first_form_id`` of its chain of copies and that chain's size.
+
+    Identical forms are always grouped, and no link is false. Other links are searched for with MinHash, which
+    misses one that lies right at ``min_similarity`` less than once in 10,000, and closer ones far more rarely.
+    """
     sets, members = _answer_sets(Study.of(spark, source))
     linked = lookup_join(members, similar_set_roots(sets, min_similarity), ["set_id"], spread_by="form_id", how="left")
     forms = materialize(linked.select("form_id", "patient_id", F.coalesce("root", "set_id").alias("first_form_id")))

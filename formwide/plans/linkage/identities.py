@@ -19,7 +19,7 @@ MIN_SPELLING_LENGTH = 5
 
 def _with_roots(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     linked = nodes.join(link_by_shared_keys(memberships), "node", "left")
-    return linked.withColumn("root", F.coalesce("root", "node"))
+    return materialize(linked.withColumn("root", F.coalesce("root", "node")))
 
 
 def link_duplicate_subjects(spark: SparkSession, source: Source) -> DataFrame:

@@ -22,7 +22,7 @@ def conflicting_answers(spark: SparkSession, source: Source) -> DataFrame:
     # Ids alone single out the few repeated cells, so only their texts are compared.
     spans = responses.groupBy(*CELL).agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
     repeated = on_own_forms(spans.where(F.col("first_id") < F.col("last_id")), entries, study.forms)
-    saves = lookup_join(responses, repeated.select(*CELL), CELL, spread_by="response_id")
+    saves = lookup_join(responses, repeated.select(*CELL), CELL, spread_by="response_id", sized_by=study.responses)
     return (
         saves.select(*CELL, "response_id", "val", "resp_precision")
         .distinct()

@@ -15,7 +15,7 @@ MIN_LABEL_LENGTH = 4
 
 
 def _folded_details(study: Study) -> DataFrame:
-    cells = study.cells(study.dictionary.where("has_detail"))
+    cells = study.cells(study.dictionary.where("has_detail")).where(F.col("detail") != "")
     return cells.withColumn("folded_text", fold(F.col("detail"))).where(F.col("folded_text") != "")
 
 

@@ -41,6 +41,16 @@ def test_long_texts_are_compared_to_their_last_character(spark):
     assert first & second and not first & third
 
 
+def test_keys_are_built_in_the_jvm_and_hold_across_blocks(spark):
+    text = "".join(Random(7).choices("abcdefgh", k=200))
+    edits = ("x", 0), ("x", 1), ("", 1)
+    edited = [text[:at] + new + text[at + cut :] for at in (63, 64, 128, 136) for new, cut in edits]
+    original, *others = map(set, evaluate(spark, one_edit_keys(F.col("text")), [text, *edited]))
+    assert all(original & other for other in others)
+    keyed = spark.range(1).select(one_edit_keys(F.col("id").cast("string")))
+    assert "Python" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spellings_are_grouped_as_by_comparing_them_all(spark, awkward_folder, large):
     slots = stated_rows("history_slot_columns", awkward_folder)
     variables = {slot["ordinal"]: slot["var_name"].lower() for slot in slots if slot["nominal"]}
@@ -127,5 +137,13 @@ def test_a_crowd_of_near_copies_is_grouped_without_measuring_its_pairs(spark, mo
 @pytest.mark.parametrize("n_sets", [0, 10**4, 10**10])
 def test_bands_keep_recall_while_candidates_per_form_stay_few(n_sets):
     n_bands, length = band_shape(n_sets, 0.8)
-    assert (1 - 0.8**length) ** n_bands <= 0.005
+    assert (1 - 0.8**length) ** n_bands <= 1e-4
     assert n_sets * UNRELATED_SIMILARITY**length <= 1
+
+
+@pytest.mark.parametrize("n_sets", [0, 10**6], ids=["bands_of_a_small_table", "bands_of_a_large_one"])
+def test_every_pair_right_at_the_threshold_is_grouped(spark, monkeypatch, n_sets):
+    monkeypatch.setattr(similarity, "band_shape", lambda _, threshold: band_shape(n_sets, threshold))
+    tokens = "transform(sequence(id % 2 * 3, id % 2 * 3 + 26), token -> xxhash64(id div 2, token))"
+    sets = spark.range(2_000).selectExpr("id AS set_id", f"{tokens} AS tokens")
+    assert rows(similarity.similar_set_roots(sets, 0.8)) == [(number + 1, number) for number in range(0, 2_000, 2)]
