@@ -7,14 +7,15 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
-from formwide.conventions import Dialect
+from formwide.conventions import ANY_ID_PATTERN, SUBJECT_ID_PATTERN, Dialect
 from formwide.plans.analysis.datasets import load_dataset
 from formwide.plans.catalog import list_jobs
 from formwide.plans.delivery.runs import run_extraction
 from formwide.plans.loading.dumps import load_dump
-from formwide.plans.loading.snapshots import DATABASE_TABLES, ingest_database
+from formwide.plans.loading.snapshots import DATABASE_TABLES, SELECTION_TABLES, ingest_database
 from formwide.scale.scratch import discarding_scratch
 from formwide.session import build_session
 from formwide.sources.database import Database
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--cohort-file", help="text file of subject ids, instead of the table cohort_lines")
     reads.add_argument("--rename-file", help="tab-separated long and short names, instead of the table rename_vars")
     reads.add_argument("--archive-folder", help="delivered extract files, instead of the table archive_lines")
-    reads.add_argument("--id-pattern", default=Options.subject_id_pattern, help="what a listed subject id looks like")
+    reads.add_argument("--id-pattern", help="what a listed id looks like: six digits, or anything with --collated")
     reads.add_argument("--collated", action="store_true", help="match subject ids whatever their case and accents")
     reads.add_argument("--date-format", help="pattern of typed dates, if they are not ISO dates")
     reads.add_argument("--separator", default=Dialect.separator, choices=[";", ","], help="between delivered fields")
@@ -65,14 +66,15 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_print_jobs)
 
+    in_database = DATABASE_TABLES + SELECTION_TABLES
     ingest = commands.add_parser("ingest", parents=[stores], help="copy tables out of a database")
     ingest.add_argument("--connection", required=True, help='JSON file with "url" and JDBC options such as "user"')
-    ingest.add_argument("--tables", nargs="+", choices=sorted(SCHEMAS), default=DATABASE_TABLES, metavar="TABLE")
+    ingest.add_argument("--tables", nargs="+", choices=sorted(SCHEMAS), default=in_database, metavar="TABLE")
     ingest.add_argument("--connections", type=int, default=Database.max_connections, help="parallel reads per table")
     ingest.set_defaults(command=_ingest)
 
     load = commands.add_parser("load", parents=[stores], help="load the delimited dump of a table")
-    load.add_argument("table", choices=DATABASE_TABLES, metavar="TABLE")
+    load.add_argument("table", choices=in_database, metavar="TABLE")
     load.add_argument("dump", help="file or folder of the dump")
     load.set_defaults(command=_load)
     return parser
@@ -84,11 +86,11 @@ def _open_study(settings: argparse.Namespace) -> Iterator[Study]:
     from_files = {
         "cohort_lines": (read_cohort_file, settings.cohort_file),
         "rename_vars": (read_rename_file, settings.rename_file),
-        "archive_lines": (read_archive_folder, settings.archive_folder),
+        "archive_lines": (partial(read_archive_folder, encoding=settings.encoding), settings.archive_folder),
     }
     options = Options(
         dialect=Dialect(settings.separator, encoding=settings.encoding),
-        subject_id_pattern=settings.id_pattern,
+        subject_id_pattern=settings.id_pattern or (ANY_ID_PATTERN if settings.collated else SUBJECT_ID_PATTERN),
         collated_ids=settings.collated,
         date_format=settings.date_format,
         code_blanks=settings.code_blanks,

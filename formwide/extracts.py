@@ -14,7 +14,8 @@ from formwide.operators.layout import Layout, collect_columns, layouts_of, outpu
 from formwide.operators.pivot import pivot_cells, spread_cells
 from formwide.operators.ticks import MAX_MASK_BITS, is_ticked, tick_masks
 from formwide.operators.visits import attach_forms, forms_of_subjects
-from formwide.scale.small import constant, local_frame
+from formwide.scale.scratch import materialize
+from formwide.scale.small import constant, fits_one_task, local_frame
 from formwide.study import Study
 
 RECORD_COLUMNS = ("patient_id", "form_id", *LEADING_COLUMNS)
@@ -113,8 +114,10 @@ def _assemble(
     if strict and (unusable := [column.column_name for column in columns if column.clashes or column.too_long]):
         raise ValueError(f"unusable column names: {unusable}")
 
+    if subjects is None:
+        subjects = study.subjects if fits_one_task(study.patients) else materialize(study.subjects)
+
     # A strict run may fail only on forms that it exports, and must see an option that was ticked twice.
-    subjects = study.subjects if subjects is None else subjects
     restrict = responses_on if strict else narrow_to_forms
     responses = restrict(study.responses, forms_of_subjects(study.forms_of(*layouts), subjects))
     use_mask = not strict and sum(column.only_ticked for column in columns) <= MAX_MASK_BITS

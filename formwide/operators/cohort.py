@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import PLACEHOLDER_SUBJECT, SUBJECT_ID_PATTERN
 from formwide.functions.text import escape_controls
-from formwide.scale.skew import lookup_join
+from formwide.scale.scratch import materialize, materialize_if_large
+from formwide.scale.skew import lookup_join, matching_join
 
 
 def list_subjects(patients: DataFrame) -> DataFrame:
@@ -50,9 +51,19 @@ def whole_study(patients: DataFrame) -> DataFrame:
 
 
 def collated_join(entries: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each entry with each patient that it matches under :func:`collation_key`, or alone if none does."""
-    wanted = entries.withColumn("key", collation_key(F.col("entry")))
-    known = patients.withColumn("key", collation_key(F.col("idsubj")))
-    # Spark can split a skewed inner join on either side, but an outer join on one side only.
-    unmatched = wanted.join(known.select("key").distinct(), "key", "left_anti")
-    return wanted.join(known, "key").unionByName(unmatched, allowMissingColumns=True).drop("key")
+    """Each entry with each patient that it matches under :func:`collation_key`, or alone if none does.
+
+    Only distinct spellings are compared under the collation. Rows then meet under the first spelling of their
+    class, a plain key whose matches can be spread over tasks when it is hot on both sides.
+    """
+    spellings = entries.select("entry").union(patients.select("idsubj")).toDF("spelling").dropna().distinct()
+    keyed = spellings.withColumn("key", collation_key(F.col("spelling")))
+    firsts = keyed.groupBy("key").agg(F.min("spelling").alias("class_id"))
+    classes = materialize(keyed.join(firsts, "key").select("spelling", "class_id"))
+
+    def classified(rows: DataFrame, name: str, spread_by: str) -> DataFrame:
+        return materialize_if_large(lookup_join(rows, classes.toDF(name, "class_id"), [name], spread_by))
+
+    wanted, known = classified(entries, "entry", "line_no"), classified(patients, "idsubj", "patient_id")
+    unmatched = lookup_join(wanted, known.select("class_id").distinct(), ["class_id"], "line_no", "left_anti")
+    return matching_join(wanted, known, ["class_id"]).unionByName(unmatched, allowMissingColumns=True).drop("class_id")

@@ -1,6 +1,7 @@
 """A long export that is delivered in batches of subjects and can be finished after a stop."""
 
 import logging
+import math
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
@@ -36,7 +37,8 @@ class BatchedExport:
     study: Study
     folder: str
     form_type: int = FOLLOW_UP
-    n_batches: int = 4
+    min_batches: int = 4
+    patients_per_batch: int = 10_000_000
 
     def run(self, should_stop: Callable[[], bool] = lambda: False) -> list[str]:
         """Deliver the missing batches and return their names.
@@ -51,7 +53,7 @@ class BatchedExport:
         this_run = max(finished.values(), default=0) + 1
         pending = [batch for batch in files.list_names(spark, prepared) if batch not in finished]
         for done, batch in enumerate(pending, start=len(finished) + 1):
-            with files.publishing(spark, f"{self.folder}/records/{batch}") as draft:
+            with files.publishing(spark, f"{self.folder}/records/{batch}", drafts=self.folder) as draft:
                 lines = in_list_order(spark.read.parquet(f"{prepared}/{batch}"))
                 write_extract(lines, names, draft, self.study.options.dialect)
                 if should_stop():
@@ -86,7 +88,8 @@ class BatchedExport:
 
     def _batch_number(self) -> Column:
         """Cut the cohort list into stretches with about equally many patients."""
-        shares = [step / self.n_batches for step in range(self.n_batches + 1)]
+        n_batches = max(self.min_batches, math.ceil(self.study.subjects.count() / self.patients_per_batch))
+        shares = [step / n_batches for step in range(n_batches + 1)]
         quantiles = self.study.subjects.agg(F.percentile_approx("first_line_no", shares)).first()[0] or [0]
         # The first line also ends a stretch if need be, so that several subjects always make several batches.
         ends = set(quantiles[1:]) - {quantiles[-1]} or {quantiles[0]}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import HISTORY
 from formwide.functions.text import or_blank
-from formwide.operators.history import GROUP_NAME, collect_values, count_values, fill_slots, repeat_spec
+from formwide.operators.history import GROUP_NAME, collect_values, count_values, fill_slots, number_values, repeat_spec
 from formwide.operators.pivot import pivot_onto, unpivot_cells
 from formwide.scale.scratch import materialize, output_folder
 from formwide.scale.small import broadcast_if_small, count_small
@@ -34,6 +34,12 @@ def collect_repeated_values(spark: SparkSession, source: Source) -> DataFrame:
     return collect_values(Study.of(spark, source).responses).withColumnRenamed("group_key", "var_name")
 
 
+def number_repeated_values(spark: SparkSession, source: Source) -> DataFrame:
+    """The values of :func:`collect_repeated_values` as one row each, so that no group has to fit into a task."""
+    numbered = number_values(Study.of(spark, source).responses)
+    return numbered.select("form_id", F.col("group_key").alias("var_name"), "value_no", "response_id", "val")
+
+
 def derive_repeat_spec(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the repeat spec that would lose no history value, beside the slot counts now in use."""
     study = Study.of(spark, source)

@@ -40,8 +40,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def publishing(spark: SparkSession, target: str, keep_earlier_as: str | None = None) -> Iterator[str]:
-    """Yield a hidden draft path that is renamed to ``target`` once the block has finished.
+def publishing(
+    spark: SparkSession, target: str, keep_earlier_as: str | None = None, drafts: str | None = None
+) -> Iterator[str]:
+    """Yield a hidden draft path, beside ``target`` or in ``drafts``, that becomes ``target`` when the block ends.
 
     A failed block leaves nothing, and a killed process leaves only the hidden draft. What already exists
     at ``target`` is never destroyed: it raises ``FileExistsError``, or lives on as ``keep_earlier_as``.
@@ -49,7 +51,7 @@ def publishing(spark: SparkSession, target: str, keep_earlier_as: str | None = N
     if keep_earlier_as is None and exists(spark, target):
         raise FileExistsError(target)
     parent, slash, name = target.rpartition("/")
-    workplace = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+    workplace = f"{drafts or parent}{slash}_draft-{uuid.uuid4().hex}"
     try:
         yield f"{workplace}/{name}"
         if keep_earlier_as is not None and exists(spark, target):

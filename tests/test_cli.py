@@ -6,9 +6,10 @@ from pathlib import Path
 from formwide import cli
 from formwide.plans.catalog import list_jobs
 from formwide.plans.loading.dumps import read_loaded
+from formwide.plans.loading.snapshots import DATABASE_TABLES, SELECTION_TABLES
 from formwide.sources.tables import load_table
-from tests.example_study import EXAMPLE
-from tests.support import embedded_database_url, fill_database, rows, write_study
+from tests.example_study import EXAMPLE, example_with, form, history_value, response
+from tests.support import embedded_database_url, fill_database, rows, study_of, write_study
 
 
 def test_an_extract_is_delivered_for_a_cohort_file(spark, tmp_path, capsys):
@@ -39,6 +40,26 @@ def test_tables_are_brought_in_from_a_database_or_a_dump(spark, example, tmp_pat
     (tmp_path / "dump.tsv").write_text("1\tbase\n")
     cli.main(["load", "form_types", str(tmp_path / "dump.tsv"), f"--output={tmp_path}"])
     assert rows(read_loaded(spark, str(tmp_path), "form_types")) == [(1, "base")]
+    (tmp_path / "prefixes.tsv").write_text("poids\npoids\n\\N\n")
+    cli.main(["load", "std_vars", str(tmp_path / "prefixes.tsv"), f"--output={tmp_path}"])
+    assert rows(read_loaded(spark, str(tmp_path), "std_vars")) == [("poids",)]
+
+
+def test_subset_and_history_go_from_the_database_to_their_files(spark, tmp_path):
+    tables = example_with(patients=[(7, "DÉP-0000012")], forms=[form(70, 7, 3), form(71, 7, 11)])
+    tables["form_responses"] = [response(1, 70, 301, "64"), history_value(2, 71, "epi_name_1", "otite")]
+    url, study = embedded_database_url(spark), study_of(spark, tables)
+    for name in DATABASE_TABLES + SELECTION_TABLES:
+        fill_database(url, name, study.table(name))
+    (tmp_path / "connection.json").write_text(json.dumps({"url": url}))
+    (tmp_path / "ids.txt").write_text("dèp-0000012\n", "utf-8")
+    cli.main(["ingest", f"--connection={tmp_path}/connection.json", f"--output={tmp_path}/study"])
+    for mode, answer in (("subset", "64"), ("history", "otite")):
+        inputs = [f"--source={tmp_path}/study", f"--cohort-file={tmp_path}/ids.txt"]
+        cli.main(["extract", f"--{mode}", "--collated", *inputs, f"--output={tmp_path}/{mode}", "--files=1"])
+        (part,) = (tmp_path / mode).glob("*.csv/part-*")
+        _, record = part.read_text("latin-1").splitlines()
+        assert record.startswith("DÉP-0000012;") and f";{answer};" in record
 
 
 def test_every_job_is_listed_and_in_the_readme(capsys):

@@ -100,6 +100,12 @@ def test_a_stopped_export_leaves_nothing(example, tmp_path, monkeypatch):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_collated_export_adds_ids_in_other_spellings(spark):
+    study = study_of(spark, example_with(patients=[(7, "DÉP-12")], cohort_lines=[(8, "dep-12"), (9, "９00004")]))
+    lines = [line for (line,) in rows(exports.export_collated_cohort(spark, study), "line")]
+    assert lines == sorted([*EXAMPLE_FILE.splitlines(), "DÉP-12;;;;;;;;;;;;;;;FIN"])
+
+
 def test_missing_inputs_are_found_before_anything_is_written(spark, example, tmp_path):
     with pytest.raises(MissingInputError, match="form_types does not exist"):
         run_extraction(Study(spark, str(tmp_path)), str(tmp_path))

@@ -5,9 +5,11 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from formwide import Study, extract_form, extract_history, extract_subset
 from formwide.conventions import BASELINE, LABORATORY
+from formwide.operators.history import fill_slots
 from formwide.operators.layout import storable_names
 from formwide.operators.renames import RenameMap, rename_variables
 from formwide.plans.extraction import subjects, variables, wide
@@ -101,6 +103,20 @@ def test_collated_matching_is_the_same_when_shuffled(spark, large):
     test_ids_can_be_matched_whatever_their_case_and_accents(spark)
 
 
+def test_an_id_that_is_hot_on_both_sides_is_matched_by_several_tasks(spark, large):
+    spellings = [(number, ("DÉP-01", "dep-01")[number % 2]) for number in range(60)]
+    matches = subjects.match_cohort_collated(spark, study_of(spark, {"patients": spellings, "cohort_lines": spellings}))
+    sizes = [count for _, count in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 * 60 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_history_values_are_cut_to_their_slots_before_the_first_shuffle(spark, data_dir):
+    study = Study(spark, str(data_dir / "sf0.001"))
+    plan = fill_slots(study.responses, study.slots())._jdf.queryExecution().executedPlan().toString()
+    _, before_shuffle = plan.split("Exchange hashpartitioning")
+    assert re.search(r"WindowGroupLimit.*Partial", before_shuffle)
+
+
 def test_whole_stems_are_renamed_once(spark, example):
     pairs = [("canal", "c\r"), ("canal", "c"), ("c", "d"), ("niveau", "n"), ("niveau", "m"), ("date", "d")]
     table = study_of(spark, {"rename_vars": pairs}).table("rename_vars")
