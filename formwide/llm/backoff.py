@@ -94,7 +94,7 @@ def _join_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                words = Words.of(batch["texts"][row].values)
+                words = Words.of(batch["texts"][row].values, fold_case=True)
                 ngrams = _ngrams(words.hashes(), unfold(words.counts())[1], n)
                 counts = np.bincount(ngrams.indices).astype(np.int32) * batch["is_counted"][row].as_py()
                 packed = pack(shard_of(ngrams.distinct, n_shards), {"ngram": ngrams.distinct, "count": counts})
@@ -119,7 +119,7 @@ def _join_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
 def _score_block(
     block: pa.Table, counts: pa.Table, order: int, discount: float, corpus_words: int, n_shards: int
 ) -> pa.Table:
-    words, is_counted = Words.of(block["texts"][0].values), block["is_counted"][0].as_py()
+    words, is_counted = Words.of(block["texts"][0].values, fold_case=True), block["is_counted"][0].as_py()
     word_hashes, n_words = words.hashes(), words.counts()
     document, places = unfold(n_words)
 

@@ -63,8 +63,3 @@ def attach(
     packed = facts.select(F.col(DOCUMENT).alias(key_name), F.struct(*facts.drop(DOCUMENT).columns).alias(fact_name))
     joined = docs.withColumn(key_name, document_key() if key is None else key).join(packed, key_name, "left")
     return with_fields(joined, result(F.col(fact_name))).drop(key_name, fact_name)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside lambdas Spark shares no subexpressions by itself."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

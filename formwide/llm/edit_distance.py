@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formwide.llm.documents import let
+from formwide.functions.binding import let
 
 # The band of 2 * bound + 1 diagonals, and a carry, must fit in a positive 64-bit integer.
 MAX_BOUND = 30
@@ -37,7 +37,8 @@ def character_tally(text: Column) -> Column:
     def to_gray_code(tally: Column) -> Column:
         return tally.bitwiseXOR(F.shiftright(tally, 1).bitwiseAND(_LOW_BITS))
 
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), count, to_gray_code)
+    zero = F.lit(0).cast("bigint")
+    return F.when(text == "", zero).otherwise(F.aggregate(F.split(text, ""), zero, count, to_gray_code))
 
 
 def _reversed_after_prefix(pair: Column) -> Column:

@@ -11,7 +11,8 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formwide.llm.documents import DOCUMENT, attach, document_key, id_of_rank, let, squeeze_spaces, whole_text
+from formwide.functions.binding import let
+from formwide.llm.documents import DOCUMENT, attach, document_key, id_of_rank, squeeze_spaces, whole_text
 from formwide.llm.steps import shuffle_partitions, store, stored_result
 from formwide.scale.skew import MAX_HOT_KEYS, lookup_join
 

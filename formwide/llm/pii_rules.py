@@ -52,8 +52,8 @@ GIVEN_NAMES = (
     "Nathalie Patricia Paul Peter Philippe Pierre Richard Robert Sarah Sophie Susan Thomas Ursula William Wolfgang"
 )
 SURNAMES = (
-    "Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer García González Johnson Jones López Martin "
-    "Martínez Meyer Miller Moreau Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor Weber Williams Wilson"
+    "Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer García González Johnson Jones López "
+    "Martin Martínez Meyer Miller Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor Williams Wilson"
 )
 PLACE_WORDS = "Bank City College Company County Hospital Inc Lake License Ltd New North Park San South University"
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way"
