@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -88,8 +89,8 @@ def unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and for each value its index among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    indices, distinct = pd.factorize(values)
+    return distinct, indices
 
 
 def slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[slice]:
