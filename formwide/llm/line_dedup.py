@@ -79,7 +79,9 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Where each distinct line first stands, and its ``keys``. Lines travel as 128-bit fingerprints, not as text."""
     lines = texts.select(DOCUMENT, F.posexplode(F.transform(_lines(), _trimmed)).alias("number", "line"))
-    measured = lines.where(F.col("line") != "").withColumn("length", F.length("line"))
+    # With four bytes for every character, a substring is found without walking the line up to it.
+    fixed_width = {"length": F.length("line"), "characters": F.encode("line", "UTF-32")}
+    measured = lines.where(F.col("line") != "").withColumns(fixed_width)
     keyed = measured.select(
         F.xxhash64("line").alias("hash"),
         F.xxhash64("length", "line").alias("check"),
@@ -94,20 +96,22 @@ def _segment_keys(max_edits: int, min_length: int) -> Column:
     Segments have one width for each step of length, and the last one ends with the line. Some segment i is intact
     with exactly i edits before it, so it is shifted by i at most. A neighbour may also belong to the step below.
     """
-    line, length = F.col("line"), F.col("length")
+    characters, length = F.col("characters"), F.col("length")
 
     def step_of(n_characters: Column) -> Column:
         return F.greatest(n_characters - n_characters % _LENGTH_STEP, F.lit(min_length))
 
-    def keys(step: Column) -> list[Column]:
-        width = F.floor(step / (max_edits + 1)).cast("int")
-        segments = [(n, width * n + 1) for n in range(max_edits)] + [(max_edits, length - width + 1)]
+    def keys(step: Column, width: Column) -> Column:
+        segments = [(n, width * n) for n in range(max_edits)] + [(max_edits, length - width)]
         shifted = [(n, start + shift) for n, start in segments[:-1] for shift in range(-n, n + 1) if shift]
-        return [F.xxhash64(step, F.lit(n), F.substring(line, start, width)) for n, start in segments + shifted]
+        cut = ((n, F.substring(characters, 4 * start + 1, 4 * width)) for n, start in segments + shifted)
+        return F.array(*(F.xxhash64(step, F.lit(n), substring) for n, substring in cut))
 
-    own, lowest = step_of(length), step_of(length - max_edits)
-    below = F.when(lowest < own, F.array(*keys(lowest))).otherwise(F.array())
-    return F.when(length >= min_length, F.concat(F.array(*keys(own)), below))
+    def keys_of(step: Column) -> Column:
+        return let((step / (max_edits + 1)).cast("int"), lambda width: keys(step, width))
+
+    steps = F.array_distinct(F.array(step_of(length), step_of(length - max_edits)))
+    return F.when(length >= min_length, F.flatten(F.transform(steps, keys_of)))
 
 
 @stored_result
