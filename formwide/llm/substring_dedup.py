@@ -23,10 +23,9 @@ from formwide.llm.shards import by_shard, count_shards, pack, shard_of, unpack
 from formwide.llm.steps import store, stored_result
 from formwide.llm.words import Words, number_values, slabs, unfold, window_hashes
 
-_OCCURRENCES = (
-    "shard int, hash array<bigint>, check array<int>, rank array<bigint>, digest array<bigint>, "
-    "place array<int>, settled array<boolean>"
-)
+_LOCATION = "rank", "digest", "place"
+_LOCATIONS = "shard int, rank array<bigint>, digest array<bigint>, place array<int>"
+_OCCURRENCES = f"{_LOCATIONS}, hash array<bigint>, check array<int>, settled array<boolean>"
 _CUT = (
     "n_words bigint, n_removed bigint, removed_spans array<struct<first_word: bigint, end_word: bigint>>, rest binary"
 )
@@ -104,7 +103,7 @@ def _find(texts: DataFrame, places: Places, width: int, rule: Rule, n_shards: in
         # Only a slab's first holder of a run goes to the run's shard. The rest is settled, so no shard gets hot.
         shards = shard_of(np.where(rank == lowest, hashes, digest), n_shards)
         located = {"rank": rank, "digest": digest, "place": place.astype(np.int32)}
-        return pack(shards, {"hash": hashes, "check": checks, **located, "settled": rule(rank, lowest, highest)})
+        return pack(shards, {**located, "hash": hashes, "check": checks, "settled": rule(rank, lowest, highest)})
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (occurrences(batch[slab]) for batch in batches for slab in slabs(batch["data"]))
@@ -113,13 +112,18 @@ def _find(texts: DataFrame, places: Places, width: int, rule: Rule, n_shards: in
         rank = unpack(shard, "rank")
         bounds = _rank_bounds(unpack(shard, "hash"), unpack(shard, "check"), rank)
         wanted = unpack(shard, "settled") | rule(rank, *bounds)
-        found = pa.table({name: unpack(shard, name)[wanted] for name in ("rank", "digest", "place")})
+        found = {name: unpack(shard, name)[wanted] for name in _LOCATION}
+        return pa.table(pack(shard_of(found["digest"], n_shards), found))
+
+    def gather(shard: pa.Table) -> pa.Table:
+        found = pa.table({name: unpack(shard, name) for name in _LOCATION})
         return found.group_by(["rank", "digest"], use_threads=False).aggregate([("place", "list")])
 
-    packed = texts.mapInArrow(emit, _OCCURRENCES)
-    found = by_shard(packed).applyInArrow(decide, "rank bigint, digest bigint, place_list array<int>")
-    gathered = found.groupBy("rank", "digest").agg(F.flatten(F.collect_list("place_list")).alias("places"))
-    return gathered.select(F.struct("rank", "digest").alias(DOCUMENT), F.sort_array("places").alias("places"))
+    # What goes to which shard depends on the slabs, so a repeated task must see its rows in the same order.
+    by_content = by_shard(texts.sortWithinPartitions(DOCUMENT).mapInArrow(emit, _OCCURRENCES))
+    by_document = by_shard(by_content.applyInArrow(decide, _LOCATIONS))
+    gathered = by_document.applyInArrow(gather, "rank bigint, digest bigint, place_list array<int>")
+    return gathered.select(F.struct("rank", "digest").alias(DOCUMENT), F.sort_array("place_list").alias("places"))
 
 
 def _rank_bounds(hashes: np.ndarray, checks: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
