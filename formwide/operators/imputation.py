@@ -72,9 +72,8 @@ def impute(
 
     models, trace = draw_models(np.zeros(shape)), []
     for sweep in range(sampler.max_sweeps):
-        totals = _add_up(seeded(sweep), models, questions, shape)
-        models = draw_models(totals)
-        trace.append(totals[:, : sampler.n_classes].sum(axis=1))
+        models = draw_models(_add_up(seeded(sweep), models, questions, shape))
+        trace.append(np.array([model.classes @ np.c_[model.options, model.means] for model in models]))
         if len(trace) >= sampler.min_sweeps and _scale_reduction(trace) <= MAX_SCALE_REDUCTION:
             break
 
@@ -102,10 +101,10 @@ def pool_estimates(estimates: DataFrame, *keys: str) -> DataFrame:
 
 
 def _scale_reduction(trace: list[np.ndarray]) -> float:
-    """How much more each variable's total varies over all chains than within one, in the later half of the sweeps."""
-    recent = np.array(trace[len(trace) // 2 :]).round(6)
+    """How much more any share or mean varies over all chains than within one, in the later half of the sweeps."""
+    recent = np.array(trace[len(trace) // 2 :])
     within, overall = recent.var(axis=0).mean(axis=0), recent.var(axis=(0, 1))
-    varies = within > 1e-9
+    varies = within > 1e-24
     return float(np.sqrt((overall[varies] / within[varies]).max(initial=1)))
 
 
@@ -115,17 +114,21 @@ def _in_slices(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator
 
 
 def _add_up(forms: DataFrame, models: list[ClassModel], questions: np.ndarray, shape: tuple) -> np.ndarray:
-    """Per chain, the products of (class, scores) with (1, options, scores), summed over all completed forms."""
+    """Per chain, the products of (class, scores) with (1, options, scores), summed over all completed forms.
+
+    Only given answers are counted. Drawn ones say nothing new, and would hold a mostly skipped question in place.
+    """
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in _in_slices(batches, models[0]):
+            ticks = np.zeros((len(batch), 1 + len(questions)))
+            np.put_along_axis(ticks, batch["answers"].flatten().to_numpy().reshape(len(batch), -1) + 1, 1, axis=1)
+            ticks[:, 0] = 1
             for chain, model in enumerate(models):
-                classes, answers, scores = _complete(batch, model, questions, chain)
-                ticks = np.zeros((len(batch), len(questions)))
-                np.put_along_axis(ticks, answers, 1, axis=1)
+                classes, _, scores = _complete(batch, model, questions, chain)
                 membership = np.eye(len(model.classes))[classes]
-                totals[chain] += np.c_[membership, scores].T @ np.c_[np.ones(len(batch)), ticks, scores]
+                totals[chain] += np.c_[membership, scores].T @ np.c_[ticks, scores]
         yield pa.record_batch({"position": np.arange(totals.size), "total": totals.ravel()})
 
     sums = forms.mapInArrow(partial_totals, "position bigint, total double").groupBy("position").sum("total")
