@@ -13,7 +13,7 @@ from formwide.operators.cells import place_answers
 from formwide.operators.layout import Layout, collect_columns, layouts_of, output_columns, storable_names
 from formwide.operators.pivot import fill_unanswered, pack_columns, pivot_cells, spread_cells
 from formwide.scale.scratch import output_folder
-from formwide.scale.small import pin
+from formwide.scale.small import narrow_scan, pin
 from formwide.sources.store import Store, Table
 from formwide.study import Source, Study
 
@@ -46,7 +46,10 @@ class WideTable:
         blank = F.struct(F.lit("").alias("value"), F.lit(None).cast("bigint").alias("response_id"))
         placed = place_answers(responses, self._columns).withColumn("value", F.struct("value", "response_id"))
         answered = pivot_cells(placed, "form_id", len(self._names), blank).withColumn("last_batch", F.lit(batch))
-        changes = self._forms.join(answered, "form_id", "left" if add_unanswered_forms else "inner")
+        if add_unanswered_forms:
+            changes = self._forms.join(answered, "form_id", "left")
+        else:
+            changes = narrow_scan(self._forms, responses, "form_id").join(answered, "form_id")
         with self.store.update() as update:
             update.merge(self._table, fill_unanswered(changes, len(self._names), blank), self._combine)
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 1024 * 1024
 
+# Up to this many integers are handed to a scan as a list.
+MAX_LISTED = 10_000
+
 
 class TooLargeError(ValueError):
     """A table that has to be held in memory, such as a list of columns, exceeds its limit."""
@@ -79,7 +82,18 @@ def is_among(name: str, integers: Iterable[int]) -> Column:
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose integer ``key`` is listed. A short list becomes a filter that reaches the scan."""
     keys = listing.select(key).dropna()
-    listed = collect_if_small(keys, max_rows=10_000)
+    listed = collect_if_small(keys, MAX_LISTED)
     if listed is None:
         return rows.join(broadcast_if_small(keys), key, "left_semi")
     return rows.where(is_among(key, (value for (value,) in listed)))
+
+
+def narrow_scan(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Let a scan skip what cannot hold the integer keys of ``wanted``, by their list or else by their range.
+
+    This only saves work. Callers still join with their keys afterwards.
+    """
+    listed = collect_if_small(wanted.select(key).dropna().distinct(), MAX_LISTED)
+    if listed is None:
+        return table.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    return table.where(is_among(key, (value for (value,) in listed)))

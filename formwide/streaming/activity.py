@@ -13,6 +13,7 @@ from formwide.functions.text import or_blank
 from formwide.functions.values import utc_day
 from formwide.operators.timelines import merge_intervals
 from formwide.scale.skew import lookup_join
+from formwide.scale.small import narrow_scan
 from formwide.sources.store import Table, Update
 from formwide.sources.tables import conform, with_key_names
 from formwide.streaming.runner import as_responses, maintain
@@ -55,10 +56,11 @@ def maintain_daily_activity(
     saves = _timed_saves(responses).select("form_id", utc_day(F.col("saved_at")).alias("entry_day"), "blank")
 
     def count(update: Update, batch: DataFrame) -> None:
+        forms = narrow_scan(study.forms, update.cache(batch), "form_id")
         per_form = update.cache(
             batch.groupBy("form_id", "entry_day")
             .agg(F.count("*").alias("n_responses"), F.count_if("blank").alias("n_blank"))
-            .join(study.forms.select("form_id", "form_type_id"), "form_id", "left")
+            .join(forms.select("form_id", "form_type_id"), "form_id", "left")
         )
         first_of_day = update.append_new(FORM_DAYS, per_form.dropna(subset="form_id")).withColumn("n_forms", F.lit(1))
         counts = update.read(DAILY_ACTIVITY).unionByName(per_form, True).unionByName(first_of_day, True)

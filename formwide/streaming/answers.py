@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formwide.conventions import HISTORY
 from formwide.operators.cells import CELL, current_cells, latest_responses
 from formwide.operators.history import leading_values
+from formwide.scale.small import narrow_scan
 from formwide.sources.store import Table, Update
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
@@ -31,7 +32,7 @@ def maintain_cells(responses: DataFrame, study: Study, folder: str, trigger: str
     """Keep ``CURRENT_CELLS``: per form and input, the response with the highest id seen so far."""
 
     def upsert(update: Update, batch: DataFrame) -> None:
-        cells = current_cells(batch, study.dictionary, study.forms)
+        cells = current_cells(batch, study.dictionary, narrow_scan(study.forms, batch, "form_id"))
         changes = cells.select(*CELL, "response_id", "value", "detail", "saved_at")
         update.merge(CURRENT_CELLS, changes, lambda stored, new: latest_responses(stored.unionByName(new)))
 
@@ -53,7 +54,8 @@ def maintain_slots(responses: DataFrame, study: Study, folder: str, trigger: str
     slots = study.slots()
 
     def upsert(update: Update, batch: DataFrame) -> None:
-        leading = leading_values(batch, slots, spare=1).join(study.forms_of(HISTORY), "form_id")
+        forms = narrow_scan(study.forms_of(HISTORY), batch, "form_id")
+        leading = leading_values(batch, slots, spare=1).join(forms, "form_id")
         changes = leading.select("form_id", "group_name", "max_occ", "response_id", "val")
         update.merge(CURRENT_SLOTS, changes, _merge_slots)
 

@@ -8,7 +8,7 @@ from formwide.functions.text import or_blank
 from formwide.functions.values import date_status
 from formwide.operators.dictionary import DATE, variable_kind
 from formwide.scale.skew import lookup_join
-from formwide.scale.small import broadcast_if_small
+from formwide.scale.small import broadcast_if_small, narrow_scan
 from formwide.sources.store import Table, Update
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
@@ -23,7 +23,8 @@ QUARANTINE = Table("quarantine", _CHECKED_RESPONSE)
 
 def check_responses(responses: DataFrame, study: Study) -> DataFrame:
     """Add a ``status``: the first fault that a response has, or ``accepted``."""
-    forms = study.forms.select("form_id", "form_type_id", F.lit(True).alias("form_exists"))
+    nearby = narrow_scan(study.forms, responses, "form_id")
+    forms = nearby.select("form_id", "form_type_id", F.lit(True).alias("form_exists"))
     entries = study.dictionary.select(
         "input_id", F.col("form_type_id").alias("entry_type"), variable_kind().alias("kind"), "has_detail"
     )

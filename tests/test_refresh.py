@@ -1,12 +1,42 @@
 """A stored wide table takes in batches in any order."""
 
+import uuid
+from dataclasses import replace
+
 from formwide.plans.refresh.wide_table import WideTable
 from tests.example_study import example_with, form, response
-from tests.support import rows, study_of
+from tests.support import rows, settings, study_of
 
 DISTANT_FORM = 2**12
 
 
+def rows_moved(spark, action) -> tuple[int, int]:
+    """How many rows the stages of an action read from files and caches, and how many they write."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "count the rows of an action")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def test_a_small_batch_costs_the_same_with_ten_times_as_many_forms(spark, example, tmp_path):
+    batch, costs = study_of(spark, {"form_responses": [response(1, 700, 301, "70")]}).responses, []
+    for n_forms in (2_000, 20_000):
+        columns = "id", "id patient_id", "3 form_type_id", "current_date() form_date", "3 visit_month"
+        forms = spark.range(n_forms, numPartitions=1).selectExpr(*columns)
+        forms.write.option("maxRecordsPerFile", 500).parquet(f"{tmp_path}/forms{n_forms}")
+        study = replace(example, frames={**example.frames, "forms": spark.read.parquet(f"{tmp_path}/forms{n_forms}")})
+        table = WideTable(study, f"{tmp_path}/wide{n_forms}")
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
+            table.merge(batch.limit(0), 0, add_unanswered_forms=True)
+        costs.append(rows_moved(spark, lambda: table.merge(batch, 1)))
+        assert rows(table.read().where("poids_kg <> ''"), "form_id") == [(700,)]
+    assert costs[0] == costs[1] and costs[0][1] == 2
+
+
 def test_only_higher_ids_replace_cells_and_other_forms_are_left_alone(spark, tmp_path):
     table = WideTable(study_of(spark, example_with(forms=[form(DISTANT_FORM, 2, 3)])), str(tmp_path))
 
