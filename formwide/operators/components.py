@@ -7,7 +7,7 @@ and Beyond" (2014). The number of links never grows, and the passes are about lo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formwide.scale.scratch import materialize
+from formwide.scale.scratch import materialize, materialize_if_large
 from formwide.scale.skew import lookup_join
 
 
@@ -33,7 +33,8 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min(links["low"]).alias("lowest"))
+    # Adaptive execution splits a skewed join with a stored table, but not one with an aggregate.
+    return materialize_if_large(links.groupBy(F.col("high").alias(node)).agg(F.min(links["low"]).alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
