@@ -1,9 +1,8 @@
-"""Connect the matching members of groups of any size, without listing pairs.
+"""Connect the matching members of groups, without listing pairs.
 
-A task searches a tile of members breadth first and returns one link per member, so a group of n near copies costs
-n links and about n comparisons. A group that is too large for a tile is cut into chunks, and every chunk meets the
-first. That already connects all members with many matches. Only the strays, who are then still outside the group's
-largest component, must meet every chunk. The components are exactly those of comparing all pairs of each group.
+A task searches a tile of members breadth first and returns one link per member, so n near copies cost n links
+and about n comparisons. Members have a ``group``, an integer ``node`` and a ``load``, the share of a chunk that
+they fill. A tile holds two chunks; the functions here choose the tiles of groups that are larger.
 """
 
 from collections.abc import Callable
@@ -14,46 +13,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwide.llm.steps import store, stored_result
-from formwide.operators.components import connect
 from formwide.scale.skew import lookup_join
 
+FITS_ONE_TILE = "n_chunks <= 2"
+
 # From the rows of a tile: a function that tells which of several other rows one row matches.
 Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
 
+def search_tiles(tiled: DataFrame, nodes: DataFrame, matcher: Matcher) -> DataFrame:
+    """Link each ``node`` to the ``root``, the lowest node that matches connect it to in its ``group`` and ``tile``.
+
+    ``nodes`` has one row per ``node``, with the columns that ``matcher`` reads.
+    """
+
+    def search(tile: pa.Table) -> pa.Table:
+        matches, ids = matcher(tile), tile["node"].to_numpy()
+        roots, unreached = ids.copy(), np.argsort(ids)
+        while len(unreached) > 1:
+            frontier, unreached = [unreached[0]], unreached[1:]
+            while frontier and len(unreached):
+                row = frontier.pop()
+                reached = matches(row, unreached)
+                roots[unreached[reached]] = roots[row]
+                frontier.extend(unreached[reached])
+                unreached = unreached[~reached]
+        return pa.table({"node": ids, "root": roots}).filter(ids != roots)
+
+    rows = tiled.select("group", "tile", "node").join(nodes, "node")
+    return rows.groupBy("group", "tile").applyInArrow(search, "node bigint, root bigint")
+
+
 @stored_result
-def connect_within_groups(members: DataFrame, nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    """The ``root`` of each ``node`` that matches connect to a lower node: the lowest of those.
+def mixed_groups(members: DataFrame, label: str) -> DataFrame:
+    """The members of groups with several values of ``label``, with ``n_chunks`` and the group's ``lowest`` node.
 
-    ``members`` has a ``group``, an integer ``node`` and its ``load``, the share of a chunk that it fills.
-    ``nodes`` has one row per ``node`` with the columns that ``matcher`` reads.
+    Of several groups with the same members, one is enough.
     """
-    large = store(members.groupBy("group").agg(_count_chunks().alias("n_chunks")).where("n_chunks > 1"))
-    sized = lookup_join(members, large, ["group"], spread_by="node", how="left").fillna({"n_chunks": 1})
-    chunk = _chunk("n_chunks")
-    tiles = F.when((chunk == 0) & (F.col("n_chunks") > 1), F.sequence(F.lit(1), F.col("n_chunks") - 1))
-    first_meeting = sized.select("group", "node", F.explode(tiles.otherwise(F.array(chunk))).alias("tile"))
-    roots = connect(_search_tiles(first_meeting, nodes, matcher))
-    if large.where("n_chunks > 2").isEmpty():
-        return roots
-    second_meeting = store(_stray_tiles(sized.where("n_chunks > 2"), roots))
-    return connect(_search_tiles(second_meeting, nodes, matcher).union(roots))
+    outline = {"lowest": F.min("node"), "checksum": F.bit_xor(F.xxhash64("node")), "n_chunks": _count_chunks()}
+    is_mixed = (F.min(label) < F.max(label)).alias("is_mixed")
+    groups = members.groupBy("group").agg(is_mixed, *(value.alias(name) for name, value in outline.items()))
+    distinct = groups.where("is_mixed").groupBy(*outline).agg(F.min("group").alias("group"))
+    return lookup_join(members, store(distinct.drop("checksum")), ["group"], spread_by="node")
 
 
-def _count_chunks() -> Column:
-    return F.ceil(F.sum(F.least("load", F.lit(1.0))))
+def whole_groups(members: DataFrame) -> DataFrame:
+    """One tile for each group that fits into one."""
+    return members.where(FITS_ONE_TILE).select("group", F.lit(-1).alias("tile"), "node")
 
 
-def _chunk(n_chunks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_chunks))
+def with_chunk_counts(members: DataFrame) -> DataFrame:
+    """Add ``n_chunks``, the number of chunks that each member's group fills."""
+    large = store(members.groupBy("group").agg(_count_chunks().alias("n_chunks")).where("n_chunks > 1"))
+    return lookup_join(members, large, ["group"], spread_by="node", how="left").fillna({"n_chunks": 1})
+
+
+def pivot_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every chunk meets its group's first one. That connects the members with many matches."""
+    chunk, n_chunks = _chunk("n_chunks"), F.col("n_chunks")
+    tiles = F.when((chunk == 0) & (n_chunks > 1), F.sequence(F.lit(1), n_chunks - 1)).otherwise(F.array(chunk))
+    return members.select("group", F.explode(tiles).alias("tile"), "node")
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles in which each chunk of a group's strays meets each chunk of the whole group."""
-    labelled = store(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    sizes = labelled.groupBy("group", "root").count()
+@stored_result
+def stray_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members with different values of ``root`` meet.
+
+    Only the strays, who lack their group's most frequent root, have to meet every chunk.
+    """
+    sizes = members.groupBy("group", "root").count()
     largest = store(sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
-    marked = store(lookup_join(labelled, largest, ["group"], spread_by="node"))
+    marked = store(lookup_join(with_chunk_counts(members), largest, ["group"], spread_by="node"))
     is_stray = F.col("root") != F.col("largest")
     stray_chunks = store(marked.where(is_stray).groupBy("group").agg(_count_chunks().alias("n_stray_chunks")))
 
@@ -67,21 +97,12 @@ def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     as_stray = each_of("n_chunks", lambda other: tile(_chunk("n_stray_chunks"), other))
     tiles = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
     unsettled = lookup_join(marked, stray_chunks, ["group"], spread_by="node")
-    return unsettled.select("group", "node", F.explode(tiles).alias("tile"))
+    return unsettled.select("group", F.explode(tiles).alias("tile"), "node")
 
 
-def _search_tiles(tiled: DataFrame, nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    def search(tile: pa.Table) -> pa.Table:
-        matches, ids = matcher(tile), tile["node"].to_numpy()
-        roots, unreached = ids.copy(), np.argsort(ids)
-        while len(unreached) > 1:
-            frontier, unreached = [unreached[0]], unreached[1:]
-            while frontier and len(unreached):
-                row = frontier.pop()
-                reached = matches(row, unreached)
-                roots[unreached[reached]] = roots[row]
-                frontier.extend(unreached[reached])
-                unreached = unreached[~reached]
-        return pa.table({"node": ids, "root": roots}).filter(ids != roots)
+def _count_chunks() -> Column:
+    return F.ceil(F.sum(F.least("load", F.lit(1.0))))
+
 
-    return tiled.join(nodes, "node").groupBy("group", "tile").applyInArrow(search, "node bigint, root bigint")
+def _chunk(n_chunks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(n_chunks))

@@ -4,6 +4,8 @@
 2. The compressed registers are cut into bands. Nodes that share a band, and whose collision-corrected estimate
    leaves the threshold possible, are connected into families.
 3. Only the texts of family members are fetched. Links are confirmed on their full sets and joined into components.
+4. A family too large for one task is connected through a sample of its members, and then finished exactly by
+   prefix filtering. So neither a crowd of near copies nor one of mere look-alikes is compared pair by pair.
 """
 
 from collections.abc import Callable
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formwide.llm import linking
 from formwide.llm.documents import DOCUMENT, attach, document_key, id_of_rank, text_bytes, unused_name
 from formwide.llm.hyperminhash import (
     N_REGISTERS,
@@ -24,15 +27,19 @@ from formwide.llm.hyperminhash import (
     lowest_estimate,
     sketch,
 )
-from formwide.llm.linking import Matcher, connect_within_groups
+from formwide.llm.linking import FITS_ONE_TILE, Matcher
+from formwide.llm.prefix_filter import shared_prefixes
 from formwide.llm.steps import store, stored_result
 from formwide.llm.words import number_values, slabs
+from formwide.operators.components import connect
 from formwide.scale.skew import lookup_join
 
 # A task compares two chunks at a time. A chunk has about so many documents, or fewer with so many bytes of text.
 CHUNK_DOCUMENTS = 2_000
 CHUNK_BYTES = 8 * 1024 * 1024
 
+_SKETCH = "node", "n_shingles", "registers"
+
 
 def mark_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_documents: int = CHUNK_DOCUMENTS
@@ -73,15 +80,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, chunk_doc
     distinct_sets = sketches.where("n_shingles > 0").groupBy("set", "n_shingles", "registers")
     representatives = distinct_sets.agg(F.min(DOCUMENT).alias(DOCUMENT))
     nodes = store(representatives.withColumn("node", F.monotonically_increasing_id()))
-    sketch_columns = "node", "n_shingles", "registers"
-
-    buckets = _shared_bands(nodes, band_width(threshold)).withColumn("load", F.lit(1 / chunk_documents))
-    relatives = connect_within_groups(buckets, nodes.select(*sketch_columns), _plausible(threshold))
-    families = relatives.union(relatives.select("root", "root").distinct()).toDF("node", "group")
-    suspects = store(texts.join(store(families.join(nodes, "node")), DOCUMENT).dropDuplicates([DOCUMENT]))
-    load = F.greatest(F.lit(1 / chunk_documents), F.length("data") / CHUNK_BYTES)
-    members = store(suspects.select("group", "node", load.alias("load")))
-    roots = connect_within_groups(members, suspects.select(*sketch_columns, "data"), _similar(shingle_words, threshold))
+    families = _families(nodes, threshold, chunk_documents)
+    roots = _confirm(texts.join(families, DOCUMENT), shingle_words, threshold, chunk_documents)
 
     rooted = store(nodes.join(roots, "node", "left").select("set", DOCUMENT, F.coalesce("root", "node").alias("root")))
     firsts = store(rooted.groupBy("root").agg(F.min(DOCUMENT).alias("first")))
@@ -110,15 +110,37 @@ def _sketch_of(text: str, shingle_words: int) -> Column:
 
 
 @stored_result
-def _shared_bands(nodes: DataFrame, width: int) -> DataFrame:
-    """The nodes of each band value that several hold, as a ``group``. Bands with the same holders count once."""
-    n_bands, n_bytes = N_REGISTERS // width, width * REGISTER.itemsize
+def _families(nodes: DataFrame, threshold: float, chunk_documents: int) -> DataFrame:
+    """The nodes that may have a link, each with its ``family``. A band too crowded for a tile is united whole."""
+    n_bands, n_bytes = N_REGISTERS // band_width(threshold), band_width(threshold) * REGISTER.itemsize
     keys = (F.xxhash64(F.lit(n), F.substring("registers", n * n_bytes + 1, n_bytes)) for n in range(n_bands))
-    bands = nodes.select(F.explode(F.array(*keys)).alias("group"), "node")
-    holders = F.min("node").alias("lowest"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("checksum")
-    shared = bands.groupBy("group").agg(*holders).where("size > 1")
-    groups = store(shared.groupBy("lowest", "size", "checksum").agg(F.min("group").alias("group")).select("group"))
-    return lookup_join(bands, groups, ["group"], spread_by="node", how="left_semi")
+    bands = nodes.select(F.explode(F.array(*keys)).alias("group"), "node", F.lit(1 / chunk_documents).alias("load"))
+    shared = linking.mixed_groups(bands, "node")
+    plausible = linking.search_tiles(linking.whole_groups(shared), nodes.select(*_SKETCH), _plausible(threshold))
+    crowded = shared.where(f"NOT {FITS_ONE_TILE} AND node > lowest").select("node", "lowest")
+    relatives = connect(plausible.union(crowded))
+    return relatives.union(relatives.select("root", "root").distinct()).toDF("node", "family").join(nodes, "node")
+
+
+@stored_result
+def _confirm(suspects: DataFrame, shingle_words: int, threshold: float, chunk_documents: int) -> DataFrame:
+    """The ``root`` of each ``node`` that confirmed links connect to a lower one."""
+    load = F.greatest(F.lit(1 / chunk_documents), F.length("data") / CHUNK_BYTES)
+    suspects = store(suspects.dropDuplicates([DOCUMENT]).select(*_SKETCH, "data", "family", load.alias("load")))
+
+    def search(tiles: DataFrame) -> DataFrame:
+        return linking.search_tiles(tiles, suspects.select(*_SKETCH, "data"), _similar(shingle_words, threshold))
+
+    members = linking.with_chunk_counts(suspects.withColumn("group", F.col("family")))
+    roots = connect(search(linking.pivot_tiles(members)))
+    crowds = members.where(f"NOT {FITS_ONE_TILE}").drop("group", "n_chunks", "registers")
+    if crowds.isEmpty():
+        return roots
+    rooted = store(crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    unsettled = shared_prefixes(rooted, shingle_words, threshold)
+    still_crowded = unsettled.where(f"NOT {FITS_ONE_TILE}").selectExpr("family AS group", "node", "root", "load")
+    tiles = linking.whole_groups(unsettled).union(linking.stray_tiles(store(still_crowded.distinct())))
+    return connect(search(tiles).union(roots))
 
 
 def _plausible(threshold: float) -> Matcher:

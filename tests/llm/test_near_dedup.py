@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from formwide.llm import hyperminhash
+from formwide.llm import hyperminhash, linking
 from formwide.llm.hyperminhash import ShingleSets, estimate_jaccard, sketch
 from formwide.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, rank, runs, words_of
@@ -75,6 +75,20 @@ def test_a_family_with_strays_that_spans_many_chunks(spark, large):
     assert bag(mark_near_duplicates(documents(spark, rows), chunk_documents=15), *COLUMNS) == expected
 
 
+def test_look_alikes_are_not_compared_in_pairs_and_their_rare_links_are_found(spark, monkeypatch):
+    pages = [f"{prose(1, 74)} {prose(n + 2, 30)}" for n in range(600)]
+    on_threshold = [" ".join(page.split()[:84]) + f" own{n}" * (n % 2) for n, page in enumerate(pages[:40])]
+    rows, search, n_members = list(enumerate(pages + on_threshold)), linking.search_tiles, []
+
+    def counting(tiles, *arguments):
+        n_members.append(tiles.count())
+        return search(tiles, *arguments)
+
+    monkeypatch.setattr(linking, "search_tiles", counting)
+    assert bag(mark_near_duplicates(documents(spark, rows), chunk_documents=20), *COLUMNS) == by_all_pairs(rows, 5)
+    assert sum(n_members) < 4 * len(rows)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(2, text), (2, text), (2, f"{text} more"), (3, text.upper()), (4, prose(2, 200)), (5, ""), (6, None)]
