@@ -41,18 +41,22 @@ def character_tally(text: Column) -> Column:
     return F.when(text == "", zero).otherwise(F.aggregate(F.split(text, ""), zero, count, to_gray_code))
 
 
-def _reversed_after_prefix(pair: Column) -> Column:
-    """Two texts without their common prefix, which is found by bisection, and reversed."""
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many characters two texts share from their start, found by bisection."""
 
-    def prefix_length(limit: Column) -> Column:
+    def up_to(limit: Column) -> Column:
         def extend(length: Column, step: Column) -> Column:
             longer = length + step
-            agrees = (longer <= limit) & (F.left(pair[0], longer) == F.left(pair[1], longer))
+            agrees = (longer <= limit) & (F.left(left, longer) == F.left(right, longer))
             return F.when(agrees, longer).otherwise(length)
 
         return F.aggregate(F.lit([2**bit for bit in reversed(range(31))]), F.lit(0), extend)
 
-    length = let(F.least(F.length(pair[0]), F.length(pair[1])), prefix_length)
+    return let(F.least(F.length(left), F.length(right)), up_to)
+
+
+def _reversed_after_prefix(pair: Column) -> Column:
+    length = common_prefix_length(pair[0], pair[1])
     return let(length, lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))))
 
 

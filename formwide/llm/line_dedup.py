@@ -1,28 +1,20 @@
 """Remove lines that repeat an earlier line exactly or within a few edits, by a segment-partition edit join.
 
-If two lines are at most k edits apart and one is cut into k + 1 segments, the other holds one of these unchanged
-and close to its place (Li, Deng, Wang and Feng, 2011). So lines index their segments and probe with the few
-substrings that could be one. Candidates are verified inside a semi join, which stops at a line's first earlier
-neighbour and never lists pairs. Everything is built-in DataFrame functions.
+Exact repeats fall together first. The distinct lines then index their segments and probe for those of others.
+Candidates are verified inside a semi join, which stops at a line's first earlier neighbour and never lists pairs.
+Everything is built-in DataFrame functions.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwide.functions.binding import let
 from formwide.llm.documents import DOCUMENT, attach, document_key, whole_text
 from formwide.llm.edit_distance import character_tally, within_edits
-from formwide.llm.steps import shuffle_partitions, store, stored_result
+from formwide.llm.segment_index import contested, finer_entries, segment_keys, varying_parts
+from formwide.llm.steps import store, stored_result
 from formwide.scale.skew import lookup_join
 
-# Lines whose lengths fall into the same step of this many characters are cut alike. That spares most probes.
-_LENGTH_STEP = 32
-
-# The lines that share a segment are compared in tiles of about so many by so many.
-_TILE_LINES = 500
-
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_length: int = 40) -> DataFrame:
     """Cut each line that an earlier line of the corpus equals, or approaches to within ``max_edits``.
@@ -70,8 +62,8 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The numbers of the lines that each document has ``kept``, blank ones aside."""
     texts = docs.select(document_key().alias(DOCUMENT), "text")
     firsts = store(_first_occurrences(texts, max_edits, min_length))
-    candidates = _with_lines(texts, _shared_keys(firsts))
-    near = store(_with_earlier_neighbour(candidates, max_edits))
+    candidates = _with_lines(texts, _shared_keys(firsts, max_edits))
+    near = store(_with_earlier_neighbour(_entries(candidates, max_edits), max_edits))
     flagged = firsts.select(DOCUMENT, "number").unionByName(near.withColumnRenamed("number", "near"), True)
     return flagged.groupBy(DOCUMENT).agg(F.array_except(F.collect_list("number"), F.collect_set("near")).alias("kept"))
 
@@ -79,48 +71,20 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Where each distinct line first stands, and its ``keys``. Lines travel as 128-bit fingerprints, not as text."""
     lines = texts.select(DOCUMENT, F.posexplode(F.transform(_lines(), _trimmed)).alias("number", "line"))
-    # With four bytes for every character, a substring is found without walking the line up to it.
-    fixed_width = {"length": F.length("line"), "characters": F.encode("line", "UTF-32")}
-    measured = lines.where(F.col("line") != "").withColumns(fixed_width)
-    keyed = measured.select(
+    keys = segment_keys(F.col("line"), max_edits, min_length)
+    keyed = lines.where(F.col("line") != "").select(
         F.xxhash64("line").alias("hash"),
-        F.xxhash64("length", "line").alias("check"),
-        F.struct(DOCUMENT, "number", _segment_keys(max_edits, min_length).alias("keys")).alias("place"),
+        F.xxhash64(F.length("line"), "line").alias("check"),
+        F.struct(DOCUMENT, "number", keys.alias("keys")).alias("place"),
     )
     return keyed.groupBy("hash", "check").agg(F.min("place").alias("first")).select("first.*")
 
 
-def _segment_keys(max_edits: int, min_length: int) -> Column:
-    """The keys of a line's ``max_edits + 1`` segments, followed by those of its other probes.
-
-    Segments have one width for each step of length, and the last one ends with the line. Some segment i is intact
-    with exactly i edits before it, so it is shifted by i at most. A neighbour may also belong to the step below.
-    """
-    characters, length = F.col("characters"), F.col("length")
-
-    def step_of(n_characters: Column) -> Column:
-        return F.greatest(n_characters - n_characters % _LENGTH_STEP, F.lit(min_length))
-
-    def keys(step: Column, width: Column) -> Column:
-        segments = [(n, width * n) for n in range(max_edits)] + [(max_edits, length - width)]
-        shifted = [(n, start + shift) for n, start in segments[:-1] for shift in range(-n, n + 1) if shift]
-        cut = ((n, F.substring(characters, 4 * start + 1, 4 * width)) for n, start in segments + shifted)
-        return F.array(*(F.xxhash64(step, F.lit(n), substring) for n, substring in cut))
-
-    def keys_of(step: Column) -> Column:
-        return let((step / (max_edits + 1)).cast("int"), lambda width: keys(step, width))
-
-    steps = F.array_distinct(F.array(step_of(length), step_of(length - max_edits)))
-    return F.when(length >= min_length, F.flatten(F.transform(steps, keys_of)))
-
-
 @stored_result
-def _shared_keys(firsts: DataFrame) -> DataFrame:
-    """Per document, the lines that share ``keys`` with other lines, and how many ``tiles`` wide each key is."""
-    keys = firsts.select(DOCUMENT, "number", F.posexplode("keys").alias("slot", "key"))
-    tiles = F.least(F.ceil(F.col("count") / _TILE_LINES), F.lit(math.isqrt(4 * shuffle_partitions(firsts))))
-    shared = store(keys.groupBy("key").count().where("count > 1").select("key", tiles.alias("tiles")))
-    found = lookup_join(keys, shared, ["key"], spread_by=DOCUMENT).repartition(DOCUMENT)
+def _shared_keys(firsts: DataFrame, max_edits: int) -> DataFrame:
+    """Per document, the lines that are ``wanted`` because they share ``keys`` with other lines."""
+    entries = firsts.select(DOCUMENT, "number", F.posexplode("keys").alias("slot", "key"))
+    found = contested(entries, max_edits).repartition(DOCUMENT)
     lines = found.groupBy(DOCUMENT, "number").agg(F.collect_list(F.struct("slot", "key", "tiles")).alias("keys"))
     return lines.groupBy(DOCUMENT).agg(F.collect_list(F.struct("number", "keys")).alias("wanted"))
 
@@ -135,18 +99,29 @@ def _with_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return store(lines.withColumns({"length": F.length("line"), "tally": character_tally(F.col("line"))}))
 
 
-def _with_earlier_neighbour(candidates: DataFrame, max_edits: int) -> DataFrame:
+def _entries(candidates: DataFrame, max_edits: int) -> DataFrame:
+    """A row for each line and shared key, with finer keys in place of those that a template crowds."""
+    entries = candidates.select("*", F.inline("keys")).drop("keys")
+    crowds = entries.where("tiles > 1")
+    if crowds.isEmpty():
+        return entries
+    parts = varying_parts(crowds, max_edits)
+    finer = contested(finer_entries(crowds, parts, max_edits).drop("parent"), max_edits)
+    unsplit = entries.where("tiles = 1").unionByName(lookup_join(crowds, parts, ["key"], DOCUMENT, "left_anti"))
+    return store(unsplit.unionByName(finer.join(candidates.drop("keys"), [DOCUMENT, "number"])))
+
+
+def _with_earlier_neighbour(entries: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that lie within ``max_edits`` of an earlier one, some of them more than once."""
-    place = F.struct(DOCUMENT, "number").alias("place")
-    entries = candidates.select(place, "line", "length", "tally", F.inline("keys"))
+    entries = entries.withColumn("place", F.struct(DOCUMENT, "number"))
     own_tile, every_tile = F.pmod(F.xxhash64("place"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     later = entries.select("*", own_tile.alias("row"), every_tile.alias("column")).alias("later")
-    earlier = entries.select("*", every_tile.alias("row"), own_tile.alias("column")).alias("earlier")
+    segments = entries.where(F.col("slot") <= max_edits)
+    earlier = segments.select("*", every_tile.alias("row"), own_tile.alias("column")).alias("earlier")
     same_tile = F.expr("later.key = earlier.key AND later.row = earlier.row AND later.column = earlier.column")
     least_flips = F.expr("bit_count(later.tally ^ earlier.tally) + abs(later.length - earlier.length)")
     is_neighbour = (
         (least_flips <= 2 * max_edits)
-        & (F.least("later.slot", "earlier.slot") <= max_edits)
         & (F.col("earlier.place") < F.col("later.place"))
         & within_edits(F.col("later.line"), F.col("earlier.line"), max_edits)
     )

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from formwide.llm import line_dedup
+from formwide.llm import line_dedup, segment_index
 from formwide.llm.edit_distance import character_tally, within_edits
 from formwide.llm.line_dedup import remove_repeated_lines
 from formwide.scale.small import local_frame
@@ -74,11 +74,28 @@ def test_lines_around_the_least_length_and_the_steps_of_length(spark, max_edits)
 
 
 def test_a_segment_that_all_lines_share_is_compared_in_tiles(spark, large, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_TILE_LINES", 20)
+    monkeypatch.setattr(segment_index, "TILE_LINES", 20)
     rows = [(n, f"Page visit no. {n * n * 7_919 % 10**5}\nHome") for n in range(150)]
     assert bag(remove_repeated_lines(documents(spark, rows), 2, 12), *COLUMNS) == by_all_pairs(rows, 2, 12)
 
 
+@pytest.mark.parametrize("template", ["Your session has the key {}", "{} has joined the channel"])
+def test_lines_from_a_template_meet_only_where_their_filling_agrees(spark, monkeypatch, template):
+    chance, verify, n_comparisons = random.Random(0), line_dedup._with_earlier_neighbour, []
+    lines = [template.format("".join(chance.choices("cdefghij", k=chance.randrange(8, 12)))) for _ in range(130)]
+    rows = list(enumerate(lines + [mutated(chance, line, 1 + n % 3) for n, line in enumerate(lines[:90])]))
+
+    def counting(entries, max_edits):
+        probes_by_segments = F.count("*") * F.count_if(F.col("slot") <= max_edits)
+        n_comparisons.extend(count for _, count in entries.groupBy("key").agg(probes_by_segments).collect())
+        return verify(entries, max_edits)
+
+    monkeypatch.setattr(segment_index, "TILE_LINES", 20)
+    monkeypatch.setattr(line_dedup, "_with_earlier_neighbour", counting)
+    assert bag(remove_repeated_lines(documents(spark, rows), 2, 12), *COLUMNS) == by_all_pairs(rows, 2, 12)
+    assert sum(n_comparisons) < len(rows) ** 2 / 3
+
+
 def test_blank_padded_short_and_odd_lines(spark):
     rows = [(1, "Yes\n\n  Home \r\nYes\n"), (2, "Yet\n \nHome\n\n"), (2_000, ODD_ROWS[-1][1]), *ODD_ROWS]
     assert bag(remove_repeated_lines(documents(spark, rows)), *COLUMNS) == by_all_pairs(rows, 2, 40)
