@@ -31,7 +31,8 @@ def document_key(*also: str) -> Column:
     """What stands for a row in working tables: its id as a ``rank``, and a ``digest`` to tell tied rows apart."""
     doc_id = F.col("doc_id").cast("bigint")
     digest = F.xxhash64(doc_id, whole_text(), *also)
-    return F.struct(F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("rank"), digest.alias("digest"))
+    # With the very type of a stored key, a join on it needs no cast and its partitioning serves the next step too.
+    return F.struct(F.coalesce(doc_id, F.lit(_LAST_RANK)), digest).cast(DOCUMENT_TYPE)
 
 
 def id_of_rank(rank: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formwide.llm import linking
-from formwide.llm.documents import DOCUMENT, attach, document_key, id_of_rank, text_bytes, unused_name
+from formwide.llm.documents import DOCUMENT, attach, document_key, id_of_rank, text_bytes, unused_name, with_fields
 from formwide.llm.hyperminhash import (
     N_REGISTERS,
     REGISTER,
@@ -119,14 +119,17 @@ def _families(nodes: DataFrame, threshold: float, chunk_documents: int) -> DataF
     plausible = linking.search_tiles(linking.whole_groups(shared), nodes.select(*_SKETCH), _plausible(threshold))
     crowded = shared.where(f"NOT {FITS_ONE_TILE} AND node > lowest").select("node", "lowest")
     relatives = connect(plausible.union(crowded))
-    return relatives.union(relatives.select("root", "root").distinct()).toDF("node", "family").join(nodes, "node")
+    families = relatives.union(relatives.select("root", "root").distinct()).toDF("node", "family")
+    return families.join(nodes.select("node", DOCUMENT), "node")
 
 
 @stored_result
 def _confirm(suspects: DataFrame, shingle_words: int, threshold: float, chunk_documents: int) -> DataFrame:
     """The ``root`` of each ``node`` that confirmed links connect to a lower one."""
     load = F.greatest(F.lit(1 / chunk_documents), F.length("data") / CHUNK_BYTES)
-    suspects = store(suspects.dropDuplicates([DOCUMENT]).select(*_SKETCH, "data", "family", load.alias("load")))
+    # Sketching these few texts again costs less than shuffling the sketches of all.
+    sketched = with_fields(suspects.dropDuplicates([DOCUMENT]), _sketch_of("data", shingle_words))
+    suspects = store(sketched.select(*_SKETCH, "data", "family", load.alias("load")))
 
     def search(tiles: DataFrame) -> DataFrame:
         return linking.search_tiles(tiles, suspects.select(*_SKETCH, "data"), _similar(shingle_words, threshold))
