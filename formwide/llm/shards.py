@@ -4,7 +4,6 @@ A task packs its rows for each shard into one row of arrays. Spark shuffles thos
 receives a shard unpacks them. The number of shards grows with the corpus, so that each fits in memory.
 """
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -14,13 +13,14 @@ from pyspark.sql import DataFrame, GroupedData
 
 from formwide.llm.steps import shuffle_partitions
 
-# A shard receives the rows that this much text gives rise to.
+# A shard receives the rows that about this much text gives rise to.
 SHARD_TEXT_BYTES = 16 * 1024 * 1024
 
 
 def count_shards(frame: DataFrame, corpus_bytes: int | None) -> int:
-    """Enough shards for a corpus of this size, and at least one for each task."""
-    return max(shuffle_partitions(frame), math.ceil((corpus_bytes or 0) / SHARD_TEXT_BYTES))
+    """Enough shards for a corpus of this size, and equally many for each task."""
+    n_tasks = shuffle_partitions(frame)
+    return n_tasks * max(round((corpus_bytes or 0) / SHARD_TEXT_BYTES / n_tasks), 1)
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -48,6 +48,6 @@ def unpack(packed: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(packed[name]).to_numpy()
 
 
-def by_shard(packed: DataFrame) -> GroupedData:
+def by_shard(packed: DataFrame, *more_keys: str) -> GroupedData:
     """Group packed rows, dealing the shards to the tasks in turn; a hash would give some tasks several times more."""
-    return packed.repartitionById(shuffle_partitions(packed), "shard").groupBy("shard")
+    return packed.repartitionById(shuffle_partitions(packed), "shard").groupBy("shard", *more_keys)
