@@ -12,16 +12,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from formwide.llm.documents import DOCUMENT, DOCUMENT_TYPE, attach, document_key, text_bytes
 from formwide.llm.shards import by_shard, count_shards, pack, shard_of, shard_order, unpack
-from formwide.llm.steps import store, stored_result
+from formwide.llm.steps import shuffle_partitions, store, stored_result
 from formwide.llm.words import Words, number_values, offsets_of, slabs, unfold, window_hashes
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
+
 _BLOCKS = f"documents array<{DOCUMENT_TYPE}>, texts array<binary>, n_words bigint, n_bytes bigint"
 
 
@@ -70,11 +72,18 @@ def _scores(docs: DataFrame, corpus: DataFrame | None, order: int, discount: flo
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _score_block(block, block_counts, order, discount, n_words or 0, n_shards)
 
-    paired = blocks.where("is_scored").groupBy("block").cogroup(counts.groupBy("block"))
+    paired = _by_block(blocks.where("is_scored")).cogroup(_by_block(counts))
     schema = f"{DOCUMENT} {DOCUMENT_TYPE}, n_words bigint, n_unseen bigint, log10_score double"
     return paired.applyInArrow(score, schema).dropDuplicates([DOCUMENT])
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Deal blocks to the tasks evenly: those of one input partition in turn, from a golden-ratio offset on."""
+    partition, number = F.shiftright("block", 33), F.col("block") % 2**33
+    offset = (partition * _GOLDEN_RATIO % 1 * shuffle_partitions(rows)).cast("int")
+    return by_shard(rows.withColumn("shard", (offset + number).cast("int")), "block")
+
+
 def _blocks(docs: DataFrame, is_counted: bool, is_scored: bool) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +122,7 @@ def _join_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     schema = "shard int, ngram array<bigint>, count array<int>, block bigint, is_scored boolean"
     exploded = blocks.select("block", "texts", "is_counted", "is_scored").mapInArrow(explode, schema)
     joined = by_shard(exploded).applyInArrow(join_count_table, "block bigint, shard int, elsewhere array<bigint>")
-    return joined.withColumn("n", F.lit(n))
+    return joined.withColumn("n", F.lit(n)).withColumnRenamed("shard", "table_shard")
 
 
 def _score_block(
@@ -127,7 +136,7 @@ def _score_block(
         """For each word, how often other documents have the n-gram that ends in it."""
         ngrams = _ngrams(word_hashes, places, n)
         elsewhere = np.empty(len(ngrams.distinct), np.int64)
-        joined = counts.filter(pc.field("n") == n).sort_by("shard")
+        joined = counts.filter(pc.field("n") == n).sort_by("table_shard")
         elsewhere[shard_order(shard_of(ngrams.distinct, n_shards))] = unpack(joined, "elsewhere")
         found = np.zeros(len(places), np.int64)
         found[ngrams.last] = elsewhere[ngrams.indices]
