@@ -80,7 +80,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, chunk_doc
     distinct_sets = sketches.where("n_shingles > 0").groupBy("set", "n_shingles", "registers")
     representatives = distinct_sets.agg(F.min(DOCUMENT).alias(DOCUMENT))
     nodes = store(representatives.withColumn("node", F.monotonically_increasing_id()))
-    families = _families(nodes, threshold, chunk_documents)
+    # Families grow with the corpus, so they meet their texts by the same merge join at every size.
+    families = _families(nodes, threshold, chunk_documents).hint("merge")
     roots = _confirm(texts.join(families, DOCUMENT), shingle_words, threshold, chunk_documents)
 
     rooted = store(nodes.join(roots, "node", "left").select("set", DOCUMENT, F.coalesce("root", "node").alias("root")))
