@@ -71,10 +71,11 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Where each distinct line first stands, and its ``keys``. Lines travel as 128-bit fingerprints, not as text."""
     lines = texts.select(DOCUMENT, F.posexplode(F.transform(_lines(), _trimmed)).alias("number", "line"))
-    keys = segment_keys(F.col("line"), max_edits, min_length)
-    keyed = lines.where(F.col("line") != "").select(
+    keys = segment_keys(F.col("line"), F.col("length"), max_edits, min_length)
+    measured = lines.where(F.col("line") != "").withColumn("length", F.length("line"))
+    keyed = measured.select(
         F.xxhash64("line").alias("hash"),
-        F.xxhash64(F.length("line"), "line").alias("check"),
+        F.xxhash64("length", "line").alias("check"),
         F.struct(DOCUMENT, "number", keys.alias("keys")).alias("place"),
     )
     return keyed.groupBy("hash", "check").agg(F.min("place").alias("first")).select("first.*")

@@ -27,13 +27,12 @@ TILE_LINES = 500
 _N_MODELS = 4
 
 
-def segment_keys(line: Column, max_edits: int, min_length: int) -> Column:
-    """The keys of a line, or null if it is shorter than ``min_length``.
+def segment_keys(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
+    """The keys of a line of ``length`` characters, or null if that is less than ``min_length``.
 
     Segments have one width for each step of length. The last one ends with the line and so is never shifted.
     A line also probes an adjacent step if a neighbour could belong to that.
     """
-    length = F.length(line)
 
     def step_of(n_characters: Column) -> Column:
         return F.greatest(n_characters - n_characters % LENGTH_STEP, F.lit(min_length))
