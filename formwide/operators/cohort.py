@@ -34,14 +34,20 @@ def collation_key(subject_id: Column) -> Column:
 
 
 def restrict_cohort(patients: DataFrame, cohort: DataFrame, collated: bool = False) -> DataFrame:
-    """The listed patients, each with the ``first_line_no`` that fixes their place in an extract."""
+    """The listed patients, each with the ``first_line_no`` that fixes their place in an extract.
+
+    ``idsubj`` is spelled as on that line, so that whoever made the list finds their own ids in the extract.
+    """
     listed = cohort.select("idsubj", "first_line_no")
-    if collated:
-        key = collation_key(F.col("idsubj")).alias("key")
-        first_lines = listed.groupBy(key).agg(F.min("first_line_no").alias("first_line_no"))
-        spellings = patients.select("idsubj").distinct().select("idsubj", key)
-        listed = spellings.join(first_lines, "key").drop("key")
-    return lookup_join(patients, listed, ["idsubj"], spread_by="patient_id")
+    if not collated:
+        return lookup_join(patients, listed, ["idsubj"], spread_by="patient_id")
+    key = collation_key(F.col("idsubj")).alias("key")
+    first_lines = listed.groupBy(key).agg(
+        F.min("first_line_no").alias("first_line_no"), F.min_by("idsubj", "first_line_no").alias("entry")
+    )
+    spellings = patients.select("idsubj").distinct().select("idsubj", key)
+    matched = lookup_join(patients, spellings.join(first_lines, "key").drop("key"), ["idsubj"], spread_by="patient_id")
+    return matched.withColumn("idsubj", F.col("entry")).drop("entry")
 
 
 def whole_study(patients: DataFrame) -> DataFrame:

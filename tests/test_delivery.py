@@ -103,7 +103,14 @@ def test_a_stopped_export_leaves_nothing(example, tmp_path, monkeypatch):
 def test_a_collated_export_adds_ids_in_other_spellings(spark):
     study = study_of(spark, example_with(patients=[(7, "DÉP-12")], cohort_lines=[(8, "dep-12"), (9, "９00004")]))
     lines = [line for (line,) in rows(exports.export_collated_cohort(spark, study), "line")]
-    assert lines == sorted([*EXAMPLE_FILE.splitlines(), "DÉP-12;;;;;;;;;;;;;;;FIN"])
+    assert lines == sorted([*EXAMPLE_FILE.replace("900004", "?00004").splitlines(), "dep-12;;;;;;;;;;;;;;;FIN"])
+
+
+def test_ids_that_look_like_comments_or_quotes_are_written_as_listed(spark):
+    ids = list(enumerate(["#12", '"a"', "b,'c"]))
+    study = study_of(spark, {"patients": ids, "cohort_lines": ids})
+    records = exports.export_collated_cohort(spark, study).where("NOT is_header")
+    assert rows(records, "line") == sorted((f"{listed};;;FIN",) for _, listed in ids)
 
 
 def test_missing_inputs_are_found_before_anything_is_written(spark, example, tmp_path):
