@@ -19,6 +19,9 @@ NO_HEADER = "no_header"
 BAD_TERMINATOR = "bad_terminator"
 FIELD_COUNT = "field_count"
 
+# Why a file has no place among the deliveries of a questionnaire.
+IRREGULAR_NAME = "irregular_file_name"
+
 
 @dataclass(frozen=True)
 class Archive:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formwide.conventions import SEPARATOR
 from formwide.functions.values import period_number
-from formwide.operators.archive import parse_archive, run_time
+from formwide.operators.archive import IRREGULAR_NAME, parse_archive, run_time
 from formwide.operators.renames import RenameMap
 from formwide.scale.scratch import output_folder
 from formwide.scale.skew import lookup_join
@@ -26,8 +26,6 @@ CURRENT_RECORDS = Table(
 MERGED_FILES = Table("merged_files", "file_name string, new_names array<string>", keys=("file_name",))
 QUARANTINE = Table("quarantine", "line_id bigint, file_name string, line_no int, line string, reason string")
 
-IRREGULAR_NAME = "irregular_file_name"
-
 _RECENCY = ("run_at", "line_no", "line_id")
 
 

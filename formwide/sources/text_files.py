@@ -62,19 +62,24 @@ def read_archive_folder(spark: SparkSession, path: str, encoding: str = ENCODING
     return conform(read_numbered_lines(spark, path, encoding), "archive_lines")
 
 
+def partition_name(file_name: Column) -> Column:
+    """A file's name as the value of a partition folder. One too long for a file system gives way to its digest."""
+    escaped = F.replace(F.url_encode(file_name), F.lit("+"), F.lit("%20"))
+    readable = F.replace(escaped, F.lit("%7E"), F.lit("~"))
+    fits = F.length(readable) + 2 * F.regexp_count(readable, F.lit(r"[%*]")) <= 240
+    return F.when(fits, readable).otherwise(F.md5(file_name))
+
+
 def write_archive_folder(lines: DataFrame, folder: str) -> None:
     """Write each ``file_name``'s ``line`` values by ``line_no`` to ``encoding=<encoding>/file=<name>/part-*``.
 
     A long file gets several parts, which make up the file in name order. A file is in the archive's encoding
-    unless that would lose one of its characters. A name too long for a file system is replaced by its digest.
+    unless that would lose one of its characters.
     """
     beyond_latin1 = lines.where(F.col("line").rlike(r"[^\x00-\xFF]")).select("file_name").distinct()
     unicode_files = materialize_if_large(beyond_latin1.withColumn("encoding", F.lit(_UNICODE)))
     marked = lookup_join(lines, unicode_files, ["file_name"], "line_id", "left").fillna({"encoding": ENCODING})
-    escaped = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
-    readable = F.replace(escaped, F.lit("%7E"), F.lit("~"))
-    fits = F.length(readable) + 2 * F.regexp_count(readable, F.lit(r"[%*]")) <= 240
-    named = marked.withColumn("file", F.when(fits, readable).otherwise(F.md5("file_name")))
+    named = marked.withColumn("file", partition_name(F.col("file_name")))
     # The text writer passes bytes through, so they may be in any encoding.
     data = F.encode("line", ENCODING).cast("string")
     line = F.when(F.col("encoding") == _UNICODE, F.col("line")).otherwise(data)
