@@ -7,18 +7,20 @@ the table has rows, so ``value_labels`` names their rows in the code table that
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from formwide.conventions import LEADING_COLUMNS
 from formwide.functions.names import quoted
+from formwide.functions.text import is_blank
 from formwide.functions.values import display_date, parse_date
 from formwide.operators.codes import CodeTable, apply_codes
 from formwide.operators.dictionary import CODE, DATE, TEXT
 from formwide.operators.layout import Layout, OutputColumn, storable_names
 from formwide.operators.pivot import pack_columns
-from formwide.scale.small import local_frame
+from formwide.scale.skew import lookup_join
+from formwide.scale.small import constant, local_frame
 
 ORDINAL_LEVEL = "ordinal"
 DATE_DISPLAY = "date9"
@@ -117,3 +119,31 @@ def describe_columns(table: DataFrame, codes: DataFrame) -> DataFrame:
     code_counts = codes.groupBy("column_no").agg(F.count("*").cast("int").alias("n_codes"))
     counted = described.join(code_counts, "column_no", "left").join(presence, "column_no", "left").fillna(0)
     return counted.withColumn("n_codes", F.when(F.col("kind") == CODE, F.col("n_codes")))
+
+
+def list_cases(table: DataFrame, codes: DataFrame) -> DataFrame:
+    """One row per value of an analysis table that is not missing, under its ``caption`` and as it is ``shown``.
+
+    Only codes meet the code table, which may be as long as the data. Texts and dates are not shuffled.
+    """
+    fields = variable_fields(table)
+    readable = display_dates(table).withColumnRenamed("date_formulaire", "form_date_shown")
+    record = ("idsubj", "form_date_shown", "mois_visite")
+
+    def values_of(kinds: set[str], name: str, item_type: str) -> DataFrame:
+        wanted = {number: field.name for number, field in enumerate(fields, 1) if field.metadata["kind"] in kinds}
+        numbers, values = constant(list(wanted), "array<int>"), pack_columns(list(wanted.values()), item_type)
+
+        def is_given(cell: Column) -> Column:
+            return ~is_blank(cell[name].cast("string"))
+
+        cells = F.arrays_zip(numbers.alias("column_no"), values.alias(name))
+        return readable.select(*record, F.inline(F.filter(cells, is_given)))
+
+    coded = values_of({CODE}, "code", "int").withColumn("record", F.xxhash64(*record))
+    labels = codes.select("column_no", "code", F.col("value").alias("shown"))
+    labelled = lookup_join(coded, labels, ["column_no", "code"], spread_by="record")
+    values = labelled.unionByName(values_of({DATE, TEXT}, "shown", "string"), allowMissingColumns=True)
+    captions = constant([field.metadata.get("label", field.metadata["name"]) for field in fields], "array<string>")
+    caption = F.element_at(captions, F.col("column_no")).alias("caption")
+    return values.select(*record, "column_no", caption, "code", "shown")

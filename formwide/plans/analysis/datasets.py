@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwide.operators.codes import CodeTable, fit_codes
-from formwide.operators.datasets import CODE_TABLE, analysis_table, describe_columns, pack_by_kind
+from formwide.operators.datasets import CODE_TABLE, analysis_table, describe_columns, list_cases, pack_by_kind
 from formwide.operators.dictionary import CODE
 from formwide.operators.layout import Layout
 from formwide.plans.delivery.exports import deliver_extract
@@ -103,3 +103,19 @@ def dataset_codebook(spark: SparkSession, source: Source, output: str | None = N
         return describe_columns(dataset.table, dataset.codes).select(F.lit(mode.name).alias("mode"), "*")
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, describe, MODES))
+
+
+def labelled_case_listing(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store all three analysis tables and list their values as analysts read them, in ``<output>/<mode>_listing``.
+
+    Columns go by their labels, codes by the text that they replaced, and dates by their display format. All of
+    these are taken from the stored tables, so a listing shows what a recipient of those would see.
+    """
+    study, output = Study.of(spark, source), output_folder(spark, output, "dataset")
+
+    def listing(mode: Mode) -> DataFrame:
+        dataset = build_dataset(study, mode, output)
+        stored = save_table(list_cases(dataset.table, dataset.codes), f"{output}/{mode.name}_listing")
+        return stored.select(F.lit(mode.name).alias("mode"), "*")
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, listing, MODES))
