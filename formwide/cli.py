@@ -13,6 +13,7 @@ from pathlib import Path
 from formwide.conventions import ANY_ID_PATTERN, SUBJECT_ID_PATTERN, Dialect
 from formwide.plans.analysis.datasets import load_dataset
 from formwide.plans.catalog import list_jobs
+from formwide.plans.delivery.from_database import deliver_from_database
 from formwide.plans.delivery.runs import run_extraction
 from formwide.plans.loading.dumps import load_dump
 from formwide.plans.loading.snapshots import DATABASE_TABLES, SELECTION_TABLES, ingest_database
@@ -39,18 +40,14 @@ def _parser() -> argparse.ArgumentParser:
 
     stores = argparse.ArgumentParser(add_help=False)
     stores.add_argument("--output", required=True, help="folder to write to")
-    reads = argparse.ArgumentParser(add_help=False, parents=[stores])
+    connects = argparse.ArgumentParser(add_help=False, parents=[stores])
+    connects.add_argument("--connection", required=True, help='JSON file with "url" and JDBC options such as "user"')
+    connects.add_argument("--connections", type=int, default=Database.max_connections, help="parallel reads per table")
+    reads = argparse.ArgumentParser(add_help=False, parents=[stores, _options_parser()])
     reads.add_argument("--source", required=True, help="folder of the study's Parquet tables")
     reads.add_argument("--cohort-file", help="text file of subject ids, instead of the table cohort_lines")
     reads.add_argument("--rename-file", help="tab-separated long and short names, instead of the table rename_vars")
     reads.add_argument("--archive-folder", help="delivered extract files, instead of the table archive_lines")
-    reads.add_argument("--id-pattern", help="what a listed id looks like: six digits, or anything with --collated")
-    reads.add_argument("--collated", action="store_true", help="match subject ids whatever their case and accents")
-    reads.add_argument("--date-format", help="pattern of typed dates, if they are not ISO dates")
-    reads.add_argument("--separator", default=Dialect.separator, choices=[";", ","], help="between delivered fields")
-    reads.add_argument("--encoding", default=Dialect.encoding, choices=[Dialect.encoding, "UTF-8"])
-    reads.add_argument("--code-blanks", action="store_true", help="recode a blank as a category, not as missing")
-    reads.add_argument("--strict", action="store_true", help="fail on repeated answers and unusable column names")
 
     extract = commands.add_parser("extract", parents=[reads], help="deliver an extract and its two scripts")
     extract.add_argument("--subset", action="store_true", help="the follow-up variables that match the prefixes")
@@ -62,15 +59,20 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[reads], help="run a job and store its result in OUTPUT/JOB")
     run.add_argument("job", choices=sorted(list_jobs()), metavar="JOB")
+    run.add_argument("--secret-file", help="file whose bytes are the secret behind the pseudonyms of a release")
     run.set_defaults(command=_run)
 
+    deliver = commands.add_parser(
+        "deliver", parents=[connects, _options_parser()], help="go from a database to all three extracts"
+    )
+    deliver.add_argument("--cohort-file", required=True, help="text file of subject ids")
+    deliver.set_defaults(command=_deliver)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_print_jobs)
 
     in_database = DATABASE_TABLES + SELECTION_TABLES
-    ingest = commands.add_parser("ingest", parents=[stores], help="copy tables out of a database")
-    ingest.add_argument("--connection", required=True, help='JSON file with "url" and JDBC options such as "user"')
+    ingest = commands.add_parser("ingest", parents=[connects], help="copy tables out of a database")
     ingest.add_argument("--tables", nargs="+", choices=sorted(SCHEMAS), default=in_database, metavar="TABLE")
-    ingest.add_argument("--connections", type=int, default=Database.max_connections, help="parallel reads per table")
     ingest.set_defaults(command=_ingest)
 
     load = commands.add_parser("load", parents=[stores], help="load the delimited dump of a table")
@@ -80,6 +82,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--id-pattern", help="what a listed id looks like: six digits, or anything with --collated")
+    parser.add_argument("--collated", action="store_true", help="match subject ids whatever their case and accents")
+    parser.add_argument("--date-format", help="pattern of typed dates, if they are not ISO dates")
+    parser.add_argument("--separator", default=Dialect.separator, choices=[";", ","], help="between delivered fields")
+    parser.add_argument("--encoding", default=Dialect.encoding, choices=[Dialect.encoding, "UTF-8"])
+    parser.add_argument("--code-blanks", action="store_true", help="recode a blank as a category, not as missing")
+    parser.add_argument("--strict", action="store_true", help="fail on repeated answers and unusable column names")
+    return parser
+
+
+def _options(settings: argparse.Namespace) -> Options:
+    return Options(
+        dialect=Dialect(settings.separator, encoding=settings.encoding),
+        subject_id_pattern=settings.id_pattern or (ANY_ID_PATTERN if settings.collated else SUBJECT_ID_PATTERN),
+        collated_ids=settings.collated,
+        date_format=settings.date_format,
+        code_blanks=settings.code_blanks,
+        strict=settings.strict,
+    )
+
+
+def _database(settings: argparse.Namespace) -> Database:
+    properties = json.loads(Path(settings.connection).read_text(encoding="utf-8"))
+    return Database(properties.pop("url"), properties, settings.connections)
+
+
 @contextmanager
 def _open_study(settings: argparse.Namespace) -> Iterator[Study]:
     spark = build_session()
@@ -88,17 +118,9 @@ def _open_study(settings: argparse.Namespace) -> Iterator[Study]:
         "rename_vars": (read_rename_file, settings.rename_file),
         "archive_lines": (partial(read_archive_folder, encoding=settings.encoding), settings.archive_folder),
     }
-    options = Options(
-        dialect=Dialect(settings.separator, encoding=settings.encoding),
-        subject_id_pattern=settings.id_pattern or (ANY_ID_PATTERN if settings.collated else SUBJECT_ID_PATTERN),
-        collated_ids=settings.collated,
-        date_format=settings.date_format,
-        code_blanks=settings.code_blanks,
-        strict=settings.strict,
-    )
     with discarding_scratch(spark):
         frames = {name: read(spark, path) for name, (read, path) in from_files.items() if path}
-        yield Study(spark, settings.source, frames, options)
+        yield Study(spark, settings.source, frames, _options(settings))
 
 
 def _extract(settings: argparse.Namespace) -> None:
@@ -114,7 +136,8 @@ def _extract(settings: argparse.Namespace) -> None:
 
 def _run(settings: argparse.Namespace) -> None:
     job = list_jobs()[settings.job]
-    offered = {"output": settings.output, "run_time": datetime.now()}
+    secret = Path(settings.secret_file).read_bytes() if settings.secret_file else None
+    offered = {"output": settings.output, "run_time": datetime.now(), "secret": secret}
     arguments = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters.keys()}
     with _open_study(settings) as study:
         job(study.spark, study, **arguments).write.parquet(f"{settings.output}/{settings.job}")
@@ -125,10 +148,15 @@ def _print_jobs(_: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _deliver(settings: argparse.Namespace) -> None:
+    spark = build_session()
+    with discarding_scratch(spark):
+        cohort_lines = read_cohort_file(spark, settings.cohort_file)
+        deliver_from_database(spark, _database(settings), cohort_lines, settings.output, options=_options(settings))
+
+
 def _ingest(settings: argparse.Namespace) -> None:
-    properties = json.loads(Path(settings.connection).read_text(encoding="utf-8"))
-    database = Database(properties.pop("url"), properties, settings.connections)
-    ingest_database(build_session(), database, settings.output, settings.tables).show(truncate=False)
+    ingest_database(build_session(), _database(settings), settings.output, settings.tables).show(truncate=False)
 
 
 def _load(settings: argparse.Namespace) -> None:

@@ -3,6 +3,9 @@
 import json
 from pathlib import Path
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from formwide import cli
 from formwide.plans.catalog import list_jobs
 from formwide.plans.loading.dumps import read_loaded
@@ -59,7 +62,27 @@ def test_subset_and_history_go_from_the_database_to_their_files(spark, tmp_path)
         cli.main(["extract", f"--{mode}", "--collated", *inputs, f"--output={tmp_path}/{mode}", "--files=1"])
         (part,) = (tmp_path / mode).glob("*.csv/part-*")
         _, record = part.read_text("latin-1").splitlines()
-        assert record.startswith("DÉP-0000012;") and f";{answer};" in record
+        assert record.startswith("dèp-0000012;") and f";{answer};" in record
+
+
+def test_one_run_delivers_all_extracts_from_the_database_or_nothing(spark, example, tmp_path):
+    url, output = embedded_database_url(spark), tmp_path / "out" / "delivery"
+    for name in (*DATABASE_TABLES, "idxs"):
+        fill_database(url, name, example.table(name))
+    (tmp_path / "connection.json").write_text(json.dumps({"url": url}))
+    (tmp_path / "ids.txt").write_text("900001\n")
+    inputs = [f"--connection={tmp_path}/connection.json", f"--cohort-file={tmp_path}/ids.txt"]
+    with pytest.raises(Py4JJavaError, match="STD_VARS"):
+        cli.main(["deliver", *inputs, f"--output={output}"])
+    assert not list(output.parent.iterdir())
+
+    fill_database(url, "std_vars", example.table("std_vars").limit(0))
+    cli.main(["deliver", *inputs, f"--output={output}"])
+    parts = output.glob("*/extr_*.csv/part-*")
+    records = {part.parts[-3]: part.read_text("latin-1").splitlines()[1] for part in parts}
+    assert records.keys() == {"full", "subset", "history"}
+    assert records["subset"] == "900001;2020-06-07;3;FIN" and ";rhume;otite;" in records["history"]
+    assert {path.stem for path in output.glob("snapshots/*")} == {*DATABASE_TABLES, *SELECTION_TABLES}
 
 
 def test_every_job_is_listed_and_in_the_readme(capsys):
