@@ -71,11 +71,12 @@ def release_deidentified_dataset(
     columns = sorted(collect_small(entries, "variables"), key=lambda entry: (entry.form_type_id, entry.ordinal))
     personal = [at for at, entry in enumerate(columns) if entry.nominal and entry.name in policy.profile]
 
-    with publishing(spark, f"{output}/release") as draft:
+    link_folder = str(link_folder or f"{output}/confidential_link").rstrip("/")
+    with publishing(spark, f"{output}/release") as draft, publishing(spark, link_folder) as link_draft:
         records = materialize(_releasable_records(study, policy, entries, columns))
         patients = flag_rare(_summarise(records, personal), "patient_id", "profile", policy.min_patients, "suppressed")
         linked = patients.select(alias.alias("pseudonym"), "patient_id", "idsubj", "first_day", "suppressed")
-        masked = _mask(records, save_table(linked, link_folder or f"{output}/confidential_link"), personal)
+        masked = _mask(records, save_table(linked, link_draft), personal)
         for form_type in policy.form_types:
             _wide_table(masked, form_type, columns).write.parquet(f"{draft}/questionnaire_{form_type}")
     stored = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formwide import cli
 from formwide.operators.privacy import pseudonym
+from formwide.plans.delivery import release
 from formwide.plans.delivery.release import ReleasePolicy, release_deidentified_dataset
 from tests.example_study import EXAMPLE, form, response
 from tests.sql_comparison import stated_rows
@@ -60,6 +61,16 @@ def test_ids_dates_and_texts_stay_out_of_the_released_files(spark, tmp_path):
     assert not any(SECRET in path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file())
 
 
+def test_a_failed_release_leaves_neither_tables_nor_link(spark, example, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(release, "_wide_table", fail)
+    with pytest.raises(OSError, match="disk full"):
+        release_deidentified_dataset(spark, example, tmp_path, SECRET)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_secret_is_in_no_plan_and_cannot_be_empty(spark):
     plans = spark.range(1).select(pseudonym(F.col("id"), SECRET))._jdf.queryExecution().toString().lower()
     assert SECRET.decode() not in plans and SECRET.hex() not in plans
