@@ -4,13 +4,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwide.functions.binding import let
 from formwide.operators.components import link_by_shared_keys
 from formwide.scale.scratch import materialize
-from formwide.scale.skew import lookup_join, matching_join
+from formwide.scale.skew import SHARES, find_hot_keys, hot_key_rows, lookup_join, matching_join, with_shares
 
 # Unrelated questionnaires overlap by up to about this much, because they pick from the same few options.
 UNRELATED_SIMILARITY = 0.3
@@ -18,6 +18,12 @@ UNRELATED_SIMILARITY = 0.3
 # The chance of missing a pair right at the threshold, at any size of table. It falls steeply for more similar pairs.
 MISS_RATE = 1e-4
 
+# A task sorts about this many band keys, which fit in its memory.
+_BANDS_PER_TASK = 2_000_000
+
+# Crowded bands are spotted on a sample that holds about this many sets of a barely crowded one.
+_SETS_PER_ESTIMATE = 100
+
 # Prefixes are digested in blocks of this many characters.
 _BLOCK = 64
 
@@ -77,8 +83,24 @@ def similar_set_roots(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _bands(sets: DataFrame, threshold: float) -> DataFrame:
-    keys = band_keys(F.col("tokens"), *band_shape(sets.count(), threshold))
-    return materialize(sets.select("set_id", F.explode(keys).alias("band")))
+    """``set_id`` and ``band``, for the bands that several sets share.
+
+    Nearly every band belongs to one set and so links nothing. Those are shuffled once and never stored. A
+    crowded band is known to be shared, and is dealt out to several tasks.
+    """
+    n_sets, crowd = sets.count(), hot_key_rows(sets)
+    n_bands, length = band_shape(n_sets, threshold)
+    band = F.explode(band_keys(F.col("tokens"), n_bands, length)).alias("band")
+    bands, group, is_crowded = sets.select("set_id", band), ["band"], F.lit(False)
+    if n_sets > crowd:
+        sampled_crowd = min(crowd, _SETS_PER_ESTIMATE)
+        crowded = find_hot_keys(sets.sample(sampled_crowd / crowd, seed=0).select(band), ["band"], sampled_crowd)
+        if crowded is not None:
+            bands = with_shares(bands, ["band"], crowded).withColumn("share", F.pmod(F.xxhash64("set_id"), SHARES))
+            group, is_crowded = ["band", "share"], F.col(SHARES) > 1
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, n_sets * n_bands // _BANDS_PER_TASK)
+    counted = bands.repartition(tasks, *group).withColumn("n_sets", F.count("*").over(Window.partitionBy(*group)))
+    return materialize(counted.where(is_crowded | (F.col("n_sets") > 1)).select("set_id", "band"))
 
 
 def _sharing_a_band(some: DataFrame, bands: DataFrame) -> DataFrame:

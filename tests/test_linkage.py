@@ -11,11 +11,12 @@ from formwide.operators import similarity
 from formwide.operators.components import link_by_shared_keys
 from formwide.operators.similarity import UNRELATED_SIMILARITY, band_shape, one_edit_keys
 from formwide.plans.linkage import copied_forms, identities
+from formwide.scale.skew import HOT_KEY_ROWS_SETTING
 from formwide.scale.small import local_frame
 from tests.brute_force import connected_groups, edit_distance, fold
 from tests.example_study import EXAMPLE, form, response
 from tests.sql_comparison import stated_rows
-from tests.support import evaluate, rows, study_of
+from tests.support import evaluate, rows, settings, study_of
 
 
 def test_long_chains_and_crowded_keys_are_linked(spark):
@@ -147,3 +148,13 @@ def test_every_pair_right_at_the_threshold_is_grouped(spark, monkeypatch, n_sets
     tokens = "transform(sequence(id % 2 * 3, id % 2 * 3 + 26), token -> xxhash64(id div 2, token))"
     sets = spark.range(2_000).selectExpr("id AS set_id", f"{tokens} AS tokens")
     assert rows(similarity.similar_set_roots(sets, 0.8)) == [(number + 1, number) for number in range(0, 2_000, 2)]
+
+
+@pytest.mark.parametrize("crowd", [4, 100_000])
+def test_only_shared_bands_are_stored(spark, crowd):
+    tokens = "transform(sequence(0, 29), token -> xxhash64(if(id < 40, 0, least(id, 298)), token))"
+    sets = spark.range(300).selectExpr("id AS set_id", f"{tokens} AS tokens")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(crowd)}):
+        stored = similarity._bands(sets, 0.8)
+    n_bands, _ = band_shape(300, 0.8)
+    assert rows(stored.groupBy("set_id").count()) == [(set_id, n_bands) for set_id in (*range(40), 298, 299)]
