@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formwide.functions.text import or_blank
 from formwide.operators.ticks import MAX_MASK_BITS, tick_masks, unpack_ticks
 from formwide.scale.scratch import materialize_if_large
-from formwide.scale.skew import lookup_join
+from formwide.scale.skew import SHARES, find_hot_keys, hot_key_rows, lookup_join, with_shares
 from formwide.scale.small import broadcast_if_small, collect_if_small, fits_one_task, keep_listed
 
 CELL = ("form_id", "input_id")
@@ -51,6 +51,20 @@ def latest_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     return latest.drop("_first_id")
 
 
+def gather_by_form(responses: DataFrame) -> DataFrame:
+    """Shuffle responses by form, so that :func:`current_cells` needs no shuffle of its own for them.
+
+    A form that is saved over and over first loses its superseded responses, or it would swamp one task.
+    """
+    if fits_one_task(responses):
+        return responses
+    hot_forms = find_hot_keys(responses, ["form_id"], hot_key_rows(responses))
+    if hot_forms is not None:
+        marked, is_hot = with_shares(responses, ["form_id"], hot_forms), F.col(SHARES) > 1
+        responses = marked.where(~is_hot).drop(SHARES).unionByName(latest_responses(marked.where(is_hot).drop(SHARES)))
+    return responses.repartition("form_id")
+
+
 def latest_responses_to(responses: DataFrame, entries: DataFrame, strict: bool = False) -> DataFrame:
     """:func:`latest_responses` of the responses to ``entries``, with texts only where an entry shows them.
 

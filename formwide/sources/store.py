@@ -17,12 +17,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formwide.scale.skew import lookup_join
-from formwide.scale.small import collect_if_small, local_frame
+from formwide.scale.small import broadcast_if_small, collect_if_small, local_frame
 from formwide.sources import files
 
 # Beyond this many layers, the newest ones of a table are rewritten as one.
@@ -33,6 +33,7 @@ MAX_LISTED_KEYS = 200
 
 _LAYER = "store_layer"
 _RETIRES = "store_retires"
+_STORED = "store_stored"
 
 
 @dataclass(frozen=True)
@@ -69,15 +70,31 @@ class _Version:
 
     def read(self, table: Table) -> DataFrame:
         """All current rows of a table; none if it was never written."""
-        return self._current(table, _files_of(self._layers(table)))
+        layers = self._layers(table)
+        marked = [number for number, layer in enumerate(layers) if any(file["n_markers"] for file in layer)]
+        # Nothing retires the rows from the newest marked layer up, so they need no join.
+        settled = max(marked, default=0)
+        newer = self._rows(table, _files_of(layers[settled:])).to(StructType.fromDDL(table.schema))
+        if not settled:
+            return newer
+        older, markers = self._rows(table, _files_of(layers[:settled])), self._markers(table, _files_of(layers))
+        return _without_retired(table, older, markers).to(newer.schema).union(newer)
 
     def look_up(self, table: Table, rows: DataFrame) -> DataFrame:
         """The current rows that have the key of one of ``rows``."""
+        keys = rows.select(*table.keys).dropna()
+        candidates, near, listed = self._locate(table, keys)
+        if listed == []:
+            return self._current(table, [])
+        wanted = keys.distinct()
+        return self._current(table, candidates, lambda scanned: table.join(scanned.where(near), wanted, "left_semi"))
+
+    def _locate(self, table: Table, keys: DataFrame) -> tuple[list[dict], Column, list[Row] | None]:
+        """The files that can hold ``keys``, a filter for their scan, and the leading keys if those are few."""
         stored, leading = _files_of(self._layers(table)), F.col(table.keys[0])
-        keys = rows.select(*table.keys).dropna().distinct()
         listed = collect_if_small(keys.select(leading).distinct()) if stored else []
         if listed == []:
-            return self._current(table, [])
+            return [], F.lit(False), listed
         values = sorted(value for (value,) in listed) if listed else keys.agg(F.min(leading), F.max(leading)).first()
 
         def may_hold(file: dict) -> bool:
@@ -87,8 +104,7 @@ class _Version:
 
         is_short = listed is not None and len(values) <= MAX_LISTED_KEYS
         near = leading.isin(values) if is_short else leading.between(values[0], values[-1])
-        candidates = [file for file in stored if file["low"] is not None and may_hold(file)]
-        return self._current(table, candidates, lambda scanned: table.join(scanned.where(near), keys, "left_semi"))
+        return [file for file in stored if file["low"] is not None and may_hold(file)], near, listed
 
     def _layers(self, table: Table) -> list[list[dict]]:
         entry = self._state["tables"].get(table.name)
@@ -104,6 +120,9 @@ class _Version:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
 
+    def _rows(self, table: Table, stored: list[dict]) -> DataFrame:
+        return self._scan(table, *(file["path"] for file in stored)).where(~F.col(_RETIRES))
+
     def _markers(self, table: Table, stored: list[dict]) -> DataFrame:
         return self._scan(table, *(file["path"] for file in stored if file["n_markers"])).where(_RETIRES)
 
@@ -111,10 +130,9 @@ class _Version:
         self, table: Table, stored: list[dict], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The rows of some files, without those that a marker in a newer one retires."""
-        rows = narrow(self._scan(table, *(file["path"] for file in stored)).where(~F.col(_RETIRES)))
+        rows = narrow(self._rows(table, stored))
         if any(file["n_markers"] for file in stored):
-            retired = narrow(self._markers(table, stored)).groupBy(*table.keys).agg(F.max(_LAYER).alias("_newest"))
-            rows = table.join(rows, retired, "left").where(F.col(_LAYER) >= F.coalesce("_newest", F.lit(0)))
+            rows = _without_retired(table, rows, narrow(self._markers(table, stored)))
         return rows.to(StructType.fromDDL(table.schema))
 
 
@@ -206,6 +224,30 @@ class Update(_Version):
         stored = self.cache(self.look_up(table, changes))
         self.append(table, combine(stored, changes), retiring=stored)
 
+    def upsert(self, table: Table, changes: DataFrame, version: str) -> None:
+        """Keep the row with the highest ``version`` of each key, in a table that is changed in no other way.
+
+        Keys and versions must not be null. One shuffle both finds the winners and sorts the new layer, and of the
+        stored rows only key and version take part. Retired ones need not be left out, as they have lost before.
+        """
+        changes = self.cache(changes).to(StructType.fromDDL(table.schema))
+        candidates, near, listed = self._locate(table, changes)
+        stored = self._rows(table, candidates).where(near).select(*table.keys, version, F.lit(True).alias(_STORED))
+        if listed:
+            wanted = local_frame(self.spark, listed, changes.select(table.keys[0]).schema)
+            stored = stored.join(broadcast_if_small(wanted), table.keys[0], "left_semi")
+        rivals = changes.withColumn(_STORED, F.lit(False)).unionByName(stored, allowMissingColumns=True)
+        best_first = Window.partitionBy(*table.keys).orderBy(F.desc(version), F.desc(_STORED))
+        whole_key = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = rivals.repartitionByRange(*table.keys).withColumns(
+            {"_place": F.row_number().over(best_first), "_replaces": F.max(_STORED).over(whole_key)}
+        )
+        with_marker = F.explode(F.when(F.col("_replaces"), F.lit([False, True])).otherwise(F.lit([False])))
+        layer = ranked.where((F.col("_place") == 1) & ~F.col(_STORED)).withColumn(_RETIRES, with_marker)
+        self._add_layer(table, self._layers(table), layer.drop("_place", "_replaces", _STORED))
+        if len(self._layers(table)) > MAX_LAYERS:
+            self._compact(table)
+
     def _compact(self, table: Table) -> None:
         """Unite the newest layers, as far down as they are of a size. A large layer is thus rarely rewritten."""
 
@@ -229,9 +271,12 @@ class Update(_Version):
             markers = retiring.select(*table.keys).distinct().withColumn(_RETIRES, F.lit(True))
             layer = layer.unionByName(markers, allowMissingColumns=True)
         order = list(filter(None, [*table.keys, table.spread_by]))
+        return self._add_layer(table, below, layer.orderBy(*order) if order else layer.hint("rebalance"))
+
+    def _add_layer(self, table: Table, below: list[list[dict]], arranged: DataFrame) -> list[dict]:
+        """Put rows and markers that are already in order on top of the layers ``below``."""
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        arranged = layer.orderBy(*order) if order else layer.hint("rebalance")
-        arranged.withColumn(_LAYER, F.lit(len(below))).write.parquet(f"{self.folder}/{folder}")
+        arranged.withColumn(_LAYER, F.lit(len(below))).write.parquet(f"{self.folder}/{folder}", compression="zstd")
 
         leading = F.col(table.keys[0]) if table.keys else F.lit(None).cast("int")
         by_file = self._scan(table, folder).groupBy(F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("path"))
@@ -242,5 +287,10 @@ class Update(_Version):
         return written
 
 
+def _without_retired(table: Table, rows: DataFrame, markers: DataFrame) -> DataFrame:
+    retired = markers.groupBy(*table.keys).agg(F.max(_LAYER).alias("_newest"))
+    return table.join(rows, retired, "left").where(F.col(_LAYER) >= F.coalesce("_newest", F.lit(0)))
+
+
 def _files_of(layers: list[list[dict]]) -> list[dict]:
     return [file for layer in layers for file in layer]

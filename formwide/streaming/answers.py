@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formwide.conventions import HISTORY
-from formwide.operators.cells import CELL, current_cells, latest_responses
+from formwide.operators.cells import CELL, current_cells, gather_by_form
 from formwide.operators.history import leading_values
 from formwide.scale.small import narrow_scan
 from formwide.sources.store import Table, Update
@@ -32,9 +32,9 @@ def maintain_cells(responses: DataFrame, study: Study, folder: str, trigger: str
     """Keep ``CURRENT_CELLS``: per form and input, the response with the highest id seen so far."""
 
     def upsert(update: Update, batch: DataFrame) -> None:
-        cells = current_cells(batch, study.dictionary, narrow_scan(study.forms, batch, "form_id"))
+        cells = current_cells(gather_by_form(batch), study.dictionary, narrow_scan(study.forms, batch, "form_id"))
         changes = cells.select(*CELL, "response_id", "value", "detail", "saved_at")
-        update.merge(CURRENT_CELLS, changes, lambda stored, new: latest_responses(stored.unionByName(new)))
+        update.upsert(CURRENT_CELLS, changes, version="response_id")
 
     return maintain(as_responses(responses), folder, upsert, trigger)
 

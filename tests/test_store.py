@@ -106,3 +106,16 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.write_text(spark, path, "hiver")
     assert files.read_text(spark, path) == "été"
+
+
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_an_upsert_keeps_the_highest_version_through_compactions(filled, notes, monkeypatch, few_keys):
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+    if not few_keys:
+        monkeypatch.setattr(store, "collect_if_small", lambda _: None)
+    expected = {0: "a", 1: "b", 5: "c"}
+    for changes in ([(1, "d"), (1, "c"), (5, "a")], [(1, "c"), (0, "a"), (7, "a")], [], [(1, "e"), (7, "b")]):
+        with filled.update() as update:
+            update.upsert(NOTES, notes(*changes), version="note")
+        expected = dict(sorted([*expected.items(), *changes]))
+        assert rows(filled.read(NOTES)) == sorted(expected.items())

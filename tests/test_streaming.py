@@ -152,3 +152,12 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(inbox, monkeypatch, after_pub
     inbox.deliver([response(1, 10, 107), response(2, 10, 107)])
     run()
     assert inbox.rows(ids) == [(1,), (2,)]
+
+
+def test_responses_that_win_no_cell_write_nothing(spark, example, inbox, large):
+    saved_often = [response(number, 10, 107, str(number)) for number in range(10, 40)]
+    inbox.run(answers.maintain_cells, example, deliveries=[[*saved_often, response(9, 20, 107, "once")]])
+    before = Store(spark, inbox.store_folder).read(answers.CURRENT_CELLS).inputFiles()
+    inbox.run(answers.maintain_cells, example, deliveries=[[*saved_often, response(1, 20, 107, "late")]])
+    assert set(Store(spark, inbox.store_folder).read(answers.CURRENT_CELLS).inputFiles()) == set(before)
+    assert inbox.rows(answers.CURRENT_CELLS, "form_id", "response_id", "value") == [(10, 39, "39"), (20, 9, "once")]
