@@ -46,12 +46,14 @@ class Table:
         keys: The columns by which rows are sorted, looked up and replaced; the first is an integer or a text.
             A table without keys is a log that is only appended to, or so small that it is replaced whole.
         spread_by: Where one key may hold a large share of all rows, a column that tells them apart.
+        rebalance: Whether the rows of a table without keys are worth a shuffle into files of even size.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     spread_by: str | None = None
+    rebalance: bool = True
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         """Join rows of this table to a table with one row per key."""
@@ -271,7 +273,9 @@ class Update(_Version):
             markers = retiring.select(*table.keys).distinct().withColumn(_RETIRES, F.lit(True))
             layer = layer.unionByName(markers, allowMissingColumns=True)
         order = list(filter(None, [*table.keys, table.spread_by]))
-        return self._add_layer(table, below, layer.orderBy(*order) if order else layer.hint("rebalance"))
+        if order:
+            return self._add_layer(table, below, layer.orderBy(*order))
+        return self._add_layer(table, below, layer.hint("rebalance") if table.rebalance else layer)
 
     def _add_layer(self, table: Table, below: list[list[dict]], arranged: DataFrame) -> list[dict]:
         """Put rows and markers that are already in order on top of the layers ``below``."""

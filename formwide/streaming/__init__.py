@@ -1,7 +1,7 @@
 """Keep stored tables current while answers stream in.
 
 Offline devices upload weeks late and resend rows at any time, so no watermark would ever be safe. Jobs that count
-or file responses recognise resent rows with Spark's keyed state, which keeps one small entry per response on disk.
+or file responses recognise resent rows by a join with a stored table of the ids seen so far, one bit each.
 Each micro-batch is then reduced and merged into a stored table by key, and the batch's number is published in the
 same step. A restart skips what was published and redoes what was not, and the result depends neither on the order
 of rows nor on where batches are cut.

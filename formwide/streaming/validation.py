@@ -10,6 +10,7 @@ from formwide.operators.dictionary import DATE, variable_kind
 from formwide.scale.skew import lookup_join
 from formwide.scale.small import broadcast_if_small, narrow_scan
 from formwide.sources.store import Table, Update
+from formwide.streaming.resent import first_arrivals
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
 
@@ -17,7 +18,7 @@ _CHECKED_RESPONSE = (
     "response_id bigint, form_id bigint, input_id bigint, var_name string, val string, resp_precision string, "
     "saved_at timestamp, status string"
 )
-ACCEPTED = Table("accepted", _CHECKED_RESPONSE)
+ACCEPTED = Table("accepted", _CHECKED_RESPONSE, rebalance=False)
 QUARANTINE = Table("quarantine", _CHECKED_RESPONSE)
 
 
@@ -46,9 +47,9 @@ def maintain_validation(responses: DataFrame, study: Study, folder: str, trigger
     """Append each new response, whole and with its status, to ``ACCEPTED`` or to ``QUARANTINE``."""
 
     def route(update: Update, batch: DataFrame) -> None:
-        checked = update.cache(check_responses(update.cache(batch), study))
+        checked = update.cache(check_responses(update.cache(first_arrivals(update, batch)), study))
         is_sound = F.col("status") == "accepted"
         update.append(ACCEPTED, checked.where(is_sound))
         update.append(QUARANTINE, checked.where(~is_sound))
 
-    return maintain(as_responses(responses).dropDuplicates(["response_id"]), folder, route, trigger)
+    return maintain(as_responses(responses), folder, route, trigger)

@@ -1,6 +1,7 @@
 """Streaming jobs with late and resent rows. Every delivery is followed by a stop and a restart."""
 
 import uuid
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -161,3 +162,21 @@ def test_responses_that_win_no_cell_write_nothing(spark, example, inbox, large):
     inbox.run(answers.maintain_cells, example, deliveries=[[*saved_often, response(1, 20, 107, "late")]])
     assert set(Store(spark, inbox.store_folder).read(answers.CURRENT_CELLS).inputFiles()) == set(before)
     assert inbox.rows(answers.CURRENT_CELLS, "form_id", "response_id", "value") == [(10, 39, "39"), (20, 9, "once")]
+
+
+def test_any_ids_are_filed_once_without_state_per_response(example, inbox, large):
+    first, later = [-(2**63), -1, 0, 63, 63, 64, None], [-64, -1, 1, 1, 63, 65, 2**63 - 1, None]
+    for ids in (first, later, first + later):
+        inbox.deliver([response(response_id, 10, 107, "1") for response_id in ids])
+        query = validation.maintain_validation(inbox.stream(), example, inbox.store_folder)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert Counter(inbox.rows(validation.ACCEPTED, "response_id")) == {(key,): 1 for key in first + later}
+
+
+def test_a_folder_whose_seen_ids_are_in_stream_state_is_refused(example, inbox):
+    inbox.deliver([response(1, 10, 107)])
+    stateful = inbox.stream().dropDuplicates(["id"])
+    maintain(stateful, inbox.store_folder, lambda _, batch: batch.count(), None).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="STATEFUL_OPERATOR_NOT_MATCH"):
+        inbox.run(validation.maintain_validation, example, deliveries=[[response(1, 10, 107)]])
