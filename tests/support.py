@@ -1,12 +1,13 @@
 """Build small studies from rows, and look at results."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, suppress
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -60,6 +61,24 @@ def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None
     return [value for (value,) in frame.select(expression).collect()]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of the stages that an action runs."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "measure an action")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, stages = context._jsc.sc().statusStore(), []
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    for number in {number for job in jobs for number in context.statusTracker().getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages first. The count below shows that none that ran is missing.
+        with suppress(Py4JJavaError):
+            stages.append(status.lastStageAttempt(number))
+    n_completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert n_completed == sum(status.job(job).numCompletedStages() for job in jobs)
+    return stages
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

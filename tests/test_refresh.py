@@ -1,24 +1,17 @@
 """A stored wide table takes in batches in any order."""
 
-import uuid
 from dataclasses import replace
 
 from formwide.plans.refresh.wide_table import WideTable
 from tests.example_study import example_with, form, response
-from tests.support import rows, settings, study_of
+from tests.support import rows, settings, stages_of, study_of
 
 DISTANT_FORM = 2**12
 
 
 def rows_moved(spark, action) -> tuple[int, int]:
     """How many rows the stages of an action read from files and caches, and how many they write."""
-    context = spark.sparkContext
-    context.setJobGroup(group := uuid.uuid4().hex, "count the rows of an action")
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    stages = stages_of(spark, action)
     return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
