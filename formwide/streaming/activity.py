@@ -1,6 +1,6 @@
 """Follow the work of data entry: per day, per sitting, and on the first day of each new form.
 
-These tables count responses, so resent rows are dropped in the stream, before a batch is counted.
+These tables count responses, so resent rows are dropped from a batch before it is counted.
 """
 
 from datetime import timedelta
@@ -16,6 +16,7 @@ from formwide.scale.skew import lookup_join
 from formwide.scale.small import narrow_scan
 from formwide.sources.store import Table, Update
 from formwide.sources.tables import conform, with_key_names
+from formwide.streaming.resent import first_arrivals
 from formwide.streaming.runner import as_responses, maintain
 from formwide.study import Study
 
@@ -39,10 +40,9 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def _timed_saves(responses: DataFrame) -> DataFrame:
-    """The responses that have a time, each only when it first arrives."""
+    """The responses that have a time."""
     blank = (or_blank(F.col("val")) == "").alias("blank")
-    timed = as_responses(responses).dropna(subset="saved_at").select("response_id", "form_id", "saved_at", blank)
-    return timed.dropDuplicates(["response_id"])
+    return as_responses(responses).dropna(subset="saved_at").select("response_id", "form_id", "saved_at", blank)
 
 
 def _total(name: str) -> Column:
@@ -53,12 +53,13 @@ def maintain_daily_activity(
     responses: DataFrame, study: Study, folder: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Keep ``DAILY_ACTIVITY``: responses, blanks and forms per UTC day and questionnaire. Late rows revise it."""
-    saves = _timed_saves(responses).select("form_id", utc_day(F.col("saved_at")).alias("entry_day"), "blank")
+    saves = _timed_saves(responses).withColumn("entry_day", utc_day(F.col("saved_at"))).drop("saved_at")
 
     def count(update: Update, batch: DataFrame) -> None:
         forms = narrow_scan(study.forms, update.cache(batch), "form_id")
         per_form = update.cache(
-            batch.groupBy("form_id", "entry_day")
+            first_arrivals(update, batch)
+            .groupBy("form_id", "entry_day")
             .agg(F.count("*").alias("n_responses"), F.count_if("blank").alias("n_blank"))
             .join(forms.select("form_id", "form_type_id"), "form_id", "left")
         )
@@ -88,7 +89,7 @@ def maintain_sessions(
         )
 
     def upsert(update: Update, batch: DataFrame) -> None:
-        update.merge(SESSIONS, batch, extend)
+        update.merge(SESSIONS, first_arrivals(update, batch), extend)
 
     return maintain(_timed_saves(responses).dropna(subset="form_id"), folder, upsert, trigger)
 
@@ -110,7 +111,7 @@ def maintain_new_forms(
     def match(update: Update, batch: DataFrame) -> None:
         arrived = update.cache(batch).select(*created.columns).dropna()
         waiting = update.cache(update.look_up(EARLY_SAVES, arrived))
-        saves = batch.select(*waiting.columns).dropna(subset="saved_at")
+        saves = update.cache(first_arrivals(update, batch.select(*waiting.columns).dropna(subset="saved_at")))
         known = update.look_up(NEW_FORMS, saves).select(*created.columns).union(arrived)
         matched = lookup_join(saves.union(waiting), known, ["form_id"], spread_by="response_id", how="left")
         update.append(EARLY_SAVES, update.cache(matched).where(F.col("created_at").isNull()), retiring=waiting)

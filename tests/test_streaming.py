@@ -180,3 +180,18 @@ def test_a_folder_whose_seen_ids_are_in_stream_state_is_refused(example, inbox):
     maintain(stateful, inbox.store_folder, lambda _, batch: batch.count(), None).awaitTermination()
     with pytest.raises(StreamingQueryException, match="STATEFUL_OPERATOR_NOT_MATCH"):
         inbox.run(validation.maintain_validation, example, deliveries=[[response(1, 10, 107)]])
+
+
+def test_activity_counts_resent_rows_once_without_state_per_response(spark, example, inbox):
+    first, second = saved(63, 10, instant(1, 9)), saved(62, 10, instant(1, 9, 5))
+    jobs = {
+        activity.DAILY_ACTIVITY: lambda folder: activity.maintain_daily_activity(inbox.stream(), example, folder),
+        activity.SESSIONS: lambda folder: activity.maintain_sessions(inbox.stream(), folder),
+    }
+    for delivered, expected in (([first, first], 1), ([second, first, second], 2)):
+        inbox.deliver(delivered)
+        for table, start in jobs.items():
+            query = start(folder := f"{inbox.store_folder}/{table.name}")
+            query.awaitTermination()
+            assert not query.lastProgress.stateOperators
+            assert rows(Store(spark, folder).read(table), "n_responses") == [(expected,)]
