@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formwide.scale.small import local_frame
+from formwide.scale.small import collect_if_small, local_frame
 from formwide.sources import files, store
 from formwide.sources.store import Store, Table
 from tests.support import rows, settings
@@ -112,7 +112,7 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
 def test_an_upsert_keeps_the_highest_version_through_compactions(filled, notes, monkeypatch, few_keys):
     monkeypatch.setattr(store, "MAX_LAYERS", 2)
     if not few_keys:
-        monkeypatch.setattr(store, "collect_if_small", lambda _: None)
+        monkeypatch.setattr(store, "collect_if_small", lambda keys: collect_if_small(keys, max_rows=0))
     expected = {0: "a", 1: "b", 5: "c"}
     for changes in ([(1, "d"), (1, "c"), (5, "a")], [(1, "c"), (0, "a"), (7, "a")], [], [(1, "e"), (7, "b")]):
         with filled.update() as update:
