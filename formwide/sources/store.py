@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formwide.scale.skew import lookup_join
-from formwide.scale.small import broadcast_if_small, collect_if_small, local_frame
+from formwide.scale.small import broadcast_if_small, collect_if_small, fits_one_task, local_frame
 from formwide.sources import files
 
 # Beyond this many layers, the newest ones of a table are rewritten as one.
@@ -88,9 +88,26 @@ class _Version:
         candidates, near, listed = self._locate(table, keys)
         if listed == []:
             return self._current(table, [])
-        wanted = keys.distinct()
+        if not fits_one_task(keys):
+            return self._look_up_many(table, keys, candidates, near)
+        wanted = F.broadcast(keys.distinct())
         return self._current(table, candidates, lambda scanned: table.join(scanned.where(near), wanted, "left_semi"))
 
+    def _look_up_many(self, table: Table, keys: DataFrame, stored: list[dict], near: Column) -> DataFrame:
+        """The current rows of more keys than can be broadcast, by a single join.
+
+        Joins and aggregates on the same keys run in one task, and each holds a buffer of its own. So keys and
+        markers are first reduced together, to the lowest layer that still counts for each wanted key.
+        """
+        asked = keys.withColumns({_LAYER: F.lit(0), _RETIRES: F.lit(False)})
+        markers = self._markers(table, stored).where(near).select(*asked.columns)
+        per_key = asked.union(markers).groupBy(*table.keys)
+        marked = per_key.agg(F.max(_LAYER).alias("_newest"), F.bool_or(~F.col(_RETIRES)).alias("_asked"))
+        # Without the hint Spark may broadcast the stored rows, which look far smaller in their compressed files.
+        wanted = marked.where("_asked").hint("merge")
+        found = table.join(self._rows(table, stored).where(near), wanted, "inner")
+        return found.where(F.col(_LAYER) >= F.col("_newest")).to(StructType.fromDDL(table.schema))
+
     def _locate(self, table: Table, keys: DataFrame) -> tuple[list[dict], Column, list[Row] | None]:
         """The files that can hold ``keys``, a filter for their scan, and the leading keys if those are few."""
         stored, leading = _files_of(self._layers(table)), F.col(table.keys[0])

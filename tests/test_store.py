@@ -1,5 +1,6 @@
 """Stored tables change all together or not at all, and only where they have to."""
 
+from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from formwide.scale.small import collect_if_small, local_frame
 from formwide.sources import files, store
 from formwide.sources.store import Store, Table
-from tests.support import rows, settings
+from tests.support import as_if_large, rows, settings, stages_of
 
 NOTES = Table("notes", "id bigint, note string", keys=("id",))
 LOG = Table("log", "id bigint")
@@ -62,6 +63,32 @@ def test_a_lookup_of_too_many_keys_to_list_goes_by_their_range(filled, notes, mo
     assert rows(filled.look_up(NOTES, notes((0, ""), (5, ""), (None, "")))) == [(0, "a"), (5, "c")]
 
 
+def test_a_large_lookup_needs_about_as_much_memory_as_reading_the_table(spark, filled, notes, large):
+    def peak_memory(frame: DataFrame) -> int:
+        return max(stage.peakExecutionMemory() for stage in stages_of(spark, frame.collect))
+
+    batch = notes(*((key, "new") for key in range(100)))
+    for _ in range(2):
+        with filled.update() as update:
+            update.append(NOTES, batch, retiring=batch)
+    assert peak_memory(filled.look_up(NOTES, batch)) < 1.25 * peak_memory(filled.read(NOTES))
+
+
+@pytest.mark.parametrize("spread_by", [None, "note"])
+def test_small_and_large_lookups_find_only_current_rows(spark, tmp_path, notes, spread_by):
+    table, opened = replace(NOTES, spread_by=spread_by), Store(spark, str(tmp_path))
+    old, crowd = [(key, "old") for key in range(1, 6)], [(5, f"note {number}") for number in range(10)]
+    with opened.update() as update:
+        update.replace(table, notes((None, "no key"), (0, "twice"), (0, "twice"), *old))
+        update.append(table, notes((1, "newer"), (3, "not asked"), *crowd), retiring=spark.range(1, 6))
+        update.append(table, notes((1, "newest"), (4, "back")), retiring=notes((1, "")))
+    asked = notes(*((key, "") for key in (None, 0, 1, 1, 2, 4, 5, 9)))
+    expected = [(0, "twice"), (0, "twice"), (1, "newest"), (4, "back"), *crowd]
+    assert rows(opened.look_up(table, asked)) == expected
+    with as_if_large(spark):
+        assert rows(opened.look_up(table, asked)) == expected
+
+
 def test_a_failed_update_changes_no_table(spark, filled, notes):
     with pytest.raises(InterruptedError), filled.update() as update:
         update.replace(NOTES, notes())
